@@ -38,6 +38,13 @@ def watched_rows(report: DataFrame, products: Sequence[int]) -> DataFrame:
     return report.where(F.col("product_id").isin(*products))
 
 
+def print_rows(report: DataFrame) -> None:
+    """Print a report in its order as tab-separated text, one partition at a time."""
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def watched_products_report(spark: SparkSession, settings: Settings) -> DataFrame:
     """The SQL report on the watched products, in which every non-negative code is a view."""
     with reporting_rejects("SQL report", read_lines(spark, settings.landing())) as activities:

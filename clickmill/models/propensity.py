@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.actions import is_known_action, is_purchase
 from clickmill.functions.pricing import FORCED_PURCHASE_PCT, total_discount_pct
 from clickmill.models.evaluation import Comparison
-from clickmill.scratch import cached
+from clickmill.scratch import cached, scratch_path
 
 OFFER = ("product_id", "referrer", "retail_price", "product_discount_pct", "cart_discount_pct")
 
@@ -53,7 +53,12 @@ class PropensityModel:
             learner = LogisticRegression(
                 weightCol="weight", regParam=prior_weight / rows, standardization=False, tol=1e-4
             )
-            return cls(purchases / rows, learner.fit(_with_features(examples)))
+            fitted = learner.fit(_with_features(examples))
+        # A stored model sheds its training summary, which holds the session and cannot always be
+        # sent to executors.
+        path = scratch_path(activities.sparkSession, "propensity-model")
+        fitted.save(path)
+        return cls(purchases / rows, LogisticRegressionModel.load(path))
 
     def score(self, offers: DataFrame) -> DataFrame:
         """Add ``probability``. Unseen products and referrers are scored by the other features."""

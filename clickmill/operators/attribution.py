@@ -85,13 +85,27 @@ def _hub_visits(chain: DataFrame, hubs: list[str]) -> DataFrame:
     matrix = np.identity(len(states))
     for source, target, p in _summed(chain).collect():
         matrix[position[source], position[target]] -= p
-    visits = np.linalg.inv(matrix)[: len(hubs)]
+    visits = _inverse(matrix)[: len(hubs)]
     sources, targets = np.nonzero(visits > 0)
     names = pa.array(states, pa.string())
     entries = {"source": names.take(sources), "target": names.take(targets)}
     return chain.sparkSession.createDataFrame(pa.table(entries | {"p": visits[sources, targets]}))
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination, which needs no pivoting where the diagonal dominates.
+
+    ``np.linalg.inv`` can deadlock in OpenBLAS once the process has forked, as it does to start Spark.
+    """
+    work = matrix.copy()
+    for index in range(len(work)):
+        pivot, factors = work[index, index], work[:, index].copy()
+        work[:, index], work[index, index], factors[index] = 0.0, 1.0, 0.0
+        work[index] /= pivot
+        work -= np.outer(factors, work[index])
+    return work
+
+
 def _visits_with_tail(chain: DataFrame, states: DataFrame, hubs: list[str]) -> DataFrame:
     """Terms of the fundamental matrix that sum to its whole diagonal and its whole won column."""
     from_hub = F.col("source").isin(hubs)

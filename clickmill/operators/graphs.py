@@ -1,33 +1,55 @@
 """Iterative graph algorithms as joins and aggregations, with lineage cut in shared storage."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import attach, broadcast_if_small
-from clickmill.scratch import cut_lineage, materialize
+from clickmill.operators.joins import MAX_BROADCAST_ROWS, attach
+from clickmill.scratch import cached, cut_lineage, materialize
+from clickmill.session import task_count
 
 # Steps of the random walk that are planned and run as one job between two checkpoints.
 STEPS_PER_CHECKPOINT = 6
+# Arrow batches of links that a task contracts at a time: a million links by default.
+CHUNK_BATCHES = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, its component's least node, for two columns of linked nodes.
+    """``node`` and ``component``, its component's least node, for two columns of linked ids.
 
-    Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014) turn each component into a star in a logarithmic number of passes, and never
-    need more links than they began with.
+    Tasks first contract the links they hold. Alternating large-star and small-star steps (Kiveris
+    et al., "Connected Components in MapReduce and Beyond", 2014) then turn each component into a
+    star in a logarithmic number of passes, and never need more links than they began with.
     """
-    one, other = links.columns
-    stars = links.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("peer")
-    )
-    stars = materialize(stars.distinct(), "links")
+    stars = materialize(_contract_in_tasks(links).distinct(), "links")
     while not _are_stars(stars):
         stars = materialize(_small_star(_large_star(stars)), "links")
     centres = stars.select("peer", "peer").distinct()
     return stars.union(centres).toDF("node", "component")
 
 
+def _contract_in_tasks(links: DataFrame) -> DataFrame:
+    """Tie each ``node`` to ``peer``, the least node that one chunk of links connects it with."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, CHUNK_BATCHES):
+            ids = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+            nodes, ends = np.unique(np.stack(ids), return_inverse=True)
+            ends, least = ends.reshape(2, -1), np.arange(len(nodes))
+            while np.ptp(roots := least[ends], axis=0).any():
+                np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+                while (least != least[least]).any():
+                    least = least[least]
+            tied = nodes != nodes[least]
+            yield pa.record_batch({"node": nodes[tied], "peer": nodes[least][tied]})
+
+    return links.mapInArrow(contract, "node long, peer long")
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "node", "peer", "peer", "node").alias("node", "peer"))
 
@@ -75,32 +97,41 @@ def walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
         "nodes",
     )
     node_count = nodes.count()
-    shares = materialize(_link_shares(links, nodes, damping), "link-shares")
-
+    # While the scores are few enough to broadcast, links stay with their target and a step needs no
+    # shuffle. Beyond that they stay with their source. A node has at most one link to each other.
+    is_small = node_count <= MAX_BROADCAST_ROWS
+    arranged = _link_shares(links, nodes, damping).repartition(
+        task_count(links.sparkSession), "target" if is_small else "source"
+    )
     state = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
-    settled = node_count == 0
-    while not settled:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = _walk_step(shares, broadcast_if_small(state, node_count))
-        totals = Observation()
-        state = cut_lineage(
-            state.observe(
-                totals,
-                F.sum("visits").alias("visits"),
-                F.sum("before").alias("before"),
-                F.sum(F.abs(F.col("visits") - F.col("before"))).alias("moved"),
-            )
-        )
-        total = totals.get
-        settled = total["moved"] <= tolerance * total["visits"]
-        # In the limit as much jumps away as jumps in; enforcing that removes the slowest error.
-        balance = node_count / (total["before"] - total["visits"] + node_count)
-        state = state.select("node", (1 + (F.col("visits") - 1) * balance).alias("visits"))
+    with cached(arranged) as shares:
+        settled = shares.count() == 0
+        while not settled:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                state = _walk_step(shares, F.broadcast(state) if is_small else state)
+            state, moved = _checkpoint_walk(state, node_count)
+            settled = moved <= tolerance
 
     score = F.col("visits") / state.agg(F.sum("visits")).scalar()
     return nodes.join(state, "node").select("node", "in_weight", score.alias("score"))
 
 
+def _checkpoint_walk(state: DataFrame, node_count: int) -> tuple[DataFrame, float]:
+    """The stored state, and the share of all visits that its last step moved."""
+    totals = Observation()
+    observed = state.observe(
+        totals,
+        F.sum("visits").alias("visits"),
+        F.sum("before").alias("before"),
+        F.sum(F.abs(F.col("visits") - F.col("before"))).alias("moved"),
+    )
+    stored, total = cut_lineage(observed), totals.get
+    # In the limit as much jumps away as jumps in; enforcing that removes the slowest error.
+    balance = node_count / (total["before"] - total["visits"] + node_count)
+    balanced = stored.select("node", (1 + (F.col("visits") - 1) * balance).alias("visits"))
+    return balanced, total["moved"] / total["visits"]
+
+
 def _link_shares(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The share of its source's visits that each link carries, plus an empty loop per node."""
     share = F.col("weight") / F.col("out_weight") * damping

@@ -22,8 +22,3 @@ def attach(
     packed = other.select(*key, values.alias(name)).withColumnsRenamed(twins)
     matches = [F.col(column).eqNullSafe(F.col(twin)) for column, twin in twins.items()]
     return rows.join(packed, matches, how).drop(*twins.values())
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows it."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows

@@ -8,6 +8,7 @@ from clickmill.operators.joins import attach
 from clickmill.operators.ordered import with_neighbours, with_running
 from clickmill.operators.parsing import valid_activities
 from clickmill.schemas import BY_PARTITION, MESSAGE_ID, OFFSET_RANGE
+from clickmill.scratch import materialize
 
 # A partition's offsets are scanned in blocks of this many, each in a task of its own.
 BLOCK_OFFSETS = 1 << 20
@@ -59,10 +60,10 @@ def resume_positions(log: DataFrame) -> DataFrame:
 
 def partition_lag(messages: DataFrame, log: DataFrame) -> DataFrame:
     """How many messages each partition has pending, and how long the oldest has been waiting."""
-    positions = resume_positions(log)
-    is_pending = F.col("msg_offset") >= F.coalesce("logged.resume_offset", "msg_offset")
+    positions = _stored_positions(log)
+    is_pending = F.col("msg_offset") >= F.coalesce("resume_offset", "msg_offset")
     retained = (
-        attach(messages, positions, BY_PARTITION, "logged")
+        messages.join(positions, list(BY_PARTITION), "left")
         .groupBy(*BY_PARTITION)
         .agg(
             (F.max("msg_offset") + 1).alias("end_offset"),
@@ -104,17 +105,21 @@ def not_consumed_once(
     Message offsets are merged with the ends of the ranges and scanned once, which stays linear
     however long the ranges are. Values are fetched afterwards, for the few messages found.
     """
-    passed = (
-        attach(messages, resume_positions(log), BY_PARTITION, "logged", "inner")
-        .where(F.col("msg_offset") < F.col("logged.resume_offset"))
-        .select(*MESSAGE_ID, F.lit(0).alias("step"))
+    passed = messages.join(_stored_positions(log), list(BY_PARTITION)).where(
+        F.col("msg_offset") < F.col("resume_offset")
     )
-    depths = _coverage(passed.unionByName(_range_ends(log)), quotient("msg_offset", block_offsets))
-    return messages.join(depths.where(F.col("depth") != 1), list(MESSAGE_ID)).select(
+    steps = passed.select(*MESSAGE_ID, F.lit(0).alias("step")).unionByName(_range_ends(log))
+    depths = _coverage(steps, quotient("msg_offset", block_offsets))
+    return passed.join(depths.where(F.col("depth") != 1), list(MESSAGE_ID)).select(
         *MESSAGE_ID, F.col("depth").alias("times_consumed"), "msg_value"
     )
 
 
+def _stored_positions(log: DataFrame) -> DataFrame:
+    """``resume_positions`` with a measured size, so that messages need no shuffle to meet them."""
+    return materialize(resume_positions(log), "resume-positions")
+
+
 def _range_ends(log: DataFrame) -> DataFrame:
     """A step of +1 where each distinct, non-empty range begins, and of -1 where it ends."""
     ranges = log.where(F.col("from_offset") < F.col("until_offset")).select(*OFFSET_RANGE.names)

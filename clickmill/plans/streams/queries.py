@@ -92,7 +92,8 @@ def stream_closed_hours(
     """Each hour's totals, published once when the hour closes."""
     warehouse = Warehouse.in_scratch(spark, settings)
     replay = replay_messages(warehouse, data_dir)
-    replay.run(*hourly.closed_hours(replay.stream(), warehouse), idle_batches=True)
+    closing = hourly.closed_hours(replay.stream(), warehouse)
+    replay.run(closing, hourly.late_activities(replay.stream(), warehouse), idle_batches=True)
     return warehouse.closed_hours.read()
 
 

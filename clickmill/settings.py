@@ -17,6 +17,9 @@ class Settings:
     app_name: str = "clickmill"
     # The file or folder of JSON lines that the batch jobs read.
     landing_path: str | None = None
+    # The Parquet file or folder of the typed history, and that of the product catalogue.
+    history_path: str | None = None
+    catalogue_path: str | None = None
     # The folder under which the lake and all tables are kept.
     warehouse_path: str | None = None
     # The folder for the checkpoints of streams; by default it lies in the warehouse.
@@ -64,6 +67,12 @@ class Settings:
     def landing(self) -> str:
         return self._required("landing_path")
 
+    def history(self) -> str:
+        return self._required("history_path")
+
+    def catalogue(self) -> str:
+        return self._required("catalogue_path")
+
     def table(self, name: str) -> str:
         """The path of a table in the warehouse."""
         return join(self._required("warehouse_path"), name)

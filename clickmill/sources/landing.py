@@ -6,9 +6,10 @@ An entry of the folder is either a text file, or a large file delivered in parts
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickmill.scratch import materialize
 from clickmill.sources.tables import batch_bytes
 from clickmill.storage import Storage, join, literal_glob
 
@@ -22,6 +23,25 @@ def read_lines(spark: SparkSession, path: str, entries: Collection[str] | None =
     return _named(spark.read.options(**_TEXT_OPTIONS).text(paths))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with ``line_no`` from 1 in each file.
+
+    Tasks number the lines of the blocks they read, and only the sizes of the blocks meet per file.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
+    lines = _named(spark.read.options(**_TEXT_OPTIONS).text(path), block).withColumn(
+        "read_no", F.monotonically_increasing_id()
+    )
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.max("read_no").alias("last_read_no")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("block", (last_line_no - F.col("last_read_no")).alias("shift"))
+    return lines.join(materialize(shifts, "line-shifts"), "block").select(
+        "file_name", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines``, but picks up every file once as it arrives."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes(spark))
@@ -42,13 +62,13 @@ def restore_landing_folder(lines: DataFrame, path: str) -> str:
     return path
 
 
-def _named(text: DataFrame) -> DataFrame:
+def _named(text: DataFrame, *extra: Column) -> DataFrame:
     folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
     # A path is percent-encoded once as a URI, and a subfolder's name once more by its writer.
     name = F.when(folder == "", _unescape(F.col("_metadata.file_name"))).otherwise(
         _unescape(_unescape(folder))
     )
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    return text.select(name.alias("file_name"), F.col("value").alias("line_text"), *extra)
 
 
 def _unescape(name: Column) -> Column:

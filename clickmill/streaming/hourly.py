@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +12,7 @@ from clickmill.operators.parsing import valid_activities
 from clickmill.operators.sketches import HLL_PRECISION
 from clickmill.operators.totals import activity_totals
 from clickmill.schemas import ACTIVITY_SCALARS
+from clickmill.settings import Settings
 from clickmill.sinks.folder import Change
 from clickmill.streaming import events
 from clickmill.streaming.runner import append_batches, duration, for_each_batch
@@ -98,32 +99,37 @@ def deduplicated_totals(messages: DataFrame, warehouse: Warehouse) -> DataStream
     return for_each_batch(totals, checkpoint, warehouse.deduplicated_totals.upsert)
 
 
-def closed_hours(messages: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
-    """Two jobs: one appends an hour's totals when it closes, one keeps what arrives after that.
+def closed_hours(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append each hour's totals once, when it closes; ``late_activities`` keeps what comes after.
 
     An hour closes the allowed lateness after its end, by the broker's clock. Every activity opens a
     session window from its arrival to that close, so all of a key's windows merge into one, which
     Spark emits as soon as any message, valid or not, has moved the watermark to its end.
     """
     settings = warehouse.settings
-    close_ms = hour_floor(events.event_ms()) + HOUR_MS + settings.lateness_ms
-    on_time = arrival_ms() < close_ms
-    until_close = F.make_interval(secs=(close_ms - arrival_ms()).cast("decimal(18, 0)") / 1000)
-
+    left_ms = _close_ms(settings) - arrival_ms()
+    until_close = F.make_interval(secs=left_ms.cast("decimal(18, 0)") / 1000)
     clocked = messages.withWatermark("appended_at", duration(settings.arrival_skew_ms))
     totals = (
         events.streamed_activities(clocked)
-        .where(on_time)
+        .where(left_ms > 0)
         .groupBy(
             "product_id", "referrer", hour_floor(), F.session_window("appended_at", until_close)
         )
         .agg(*action_counts())
     )
-    late = valid_activities(messages, "msg_value").where(~on_time)
-    return [
-        append_batches(totals, settings.checkpoint("closed_hours"), warehouse.closed_hours),
-        append_batches(late, settings.checkpoint("late_activities"), warehouse.late_activities),
-    ]
+    return append_batches(totals, settings.checkpoint("closed_hours"), warehouse.closed_hours)
+
+
+def late_activities(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Set aside, for the batch layer, the activities that arrive after their hour has closed."""
+    settings = warehouse.settings
+    late = valid_activities(messages, "msg_value").where(arrival_ms() >= _close_ms(settings))
+    return append_batches(late, settings.checkpoint("late_activities"), warehouse.late_activities)
+
+
+def _close_ms(settings: Settings) -> Column:
+    return hour_floor(events.event_ms()) + HOUR_MS + settings.lateness_ms
 
 
 def estimated_visitors(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

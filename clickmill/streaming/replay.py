@@ -64,7 +64,7 @@ class Replay:
             queries = []
             for job in jobs:
                 queries.append(runner.start(self._spark, job, idle_batches=idle_batches))
-                running.callback(queries[-1].stop)
+                running.callback(runner.finish, queries[-1])
             while True:
                 for query in queries:
                     query.processAllAvailable()

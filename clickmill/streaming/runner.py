@@ -5,10 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickmill.session import configured, task_count
+from clickmill.session import configured, is_local, task_count
 from clickmill.sinks.folder import Change, ParquetFolder
 from clickmill.storage import Storage, join
-from clickmill.streaming.progress import report_progress
+from clickmill.streaming.progress import ProgressLog, report_progress
+
+_ENGINE = "org.apache.spark.sql.execution.streaming"
+# State lives on the executors' disks rather than their heaps, and a batch uploads only its changes.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk, the default checkpoint manager starts several shell commands for every file.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def duration(millis: int) -> str:
@@ -49,6 +62,20 @@ def start(
     return _start(spark, job.trigger(processingTime=duration(interval_ms)), idle_batches)
 
 
+def run_until_stopped(spark: SparkSession, job: DataStreamWriter, interval_ms: int) -> None:
+    """Run a job in the foreground and log what each of its batches drops."""
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        query = start(spark, job, interval_ms)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+    finally:
+        spark.streams.removeListener(listener)
+
+
 def drain(spark: SparkSession, job: DataStreamWriter, idle_batches: bool = False) -> StreamingQuery:
     """Run a job over everything available now and return the finished query.
 
@@ -77,5 +104,7 @@ def _start(spark: SparkSession, job: DataStreamWriter, idle_batches: bool) -> St
         # Merge session windows before the shuffle, as other aggregates are by default.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
-    with configured(spark, conf):
+    defaults = _LOCAL_DEFAULTS if is_local(spark) else _CLUSTER_DEFAULTS
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    with configured(spark, conf | unset):
         return job.start()
