@@ -149,7 +149,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = Settings.from_file(settings_file) if settings_file else Settings()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    command(Warehouse(get_session(settings.app_name), settings), **arguments)
+    spark = get_session(settings.app_name, settings.spark_conf)
+    command(Warehouse(spark, settings), **arguments)
 
 
 def _parser() -> argparse.ArgumentParser:

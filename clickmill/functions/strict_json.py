@@ -6,8 +6,8 @@ inside a frame, ``{"items": [TEXT, {"#": CHECKSUM}]}``, where only a text that i
 leaves its checksum in second place, and strings are read as variants, which keep their JSON type.
 
 Most texts never need the parser. Producers write *compact* objects: the declared fields in their
-order, without spacing or escapes. One regular expression proves such a text valid, and its values
-are cut out by position. That halves the cost of reading a typical feed.
+order, without escapes. One regular expression proves such a text valid, and its values are cut out
+by position. That makes the strict check about as cheap as a lenient parse.
 """
 
 import re
@@ -45,8 +45,9 @@ _COMPACT_VALUE = {
     INT: r"-?(?:0|[1-9][0-9]{0,8}+)",
     LONG: r"-?(?:0|[1-9][0-9]{0,17}+)",
     STRING: _PLAIN,
-    STRING_MAP: rf"\{{(?:{_PLAIN}:{_PLAIN}(?:,{_PLAIN}:{_PLAIN})*+)?\}}",
+    STRING_MAP: rf"\{{(?:{_PLAIN}: ?{_PLAIN}(?:, ?{_PLAIN}: ?{_PLAIN})*+)?\}}",
 }
+_WHITE_SPACE = " \t\r\n"
 
 
 class StrictJson:
@@ -75,17 +76,13 @@ class StrictJson:
     def _parser(self) -> Column:
         """Yields null for a compact text, and a struct of reason and fields for any other."""
         text = F.col("_text")
-        members = (
-            f'"{re.escape(field.name)}":{_COMPACT_VALUE[field.dataType]}' for field in self.schema
-        )
-        is_compact = text.rlike(r"\A\{" + ",".join(members) + r"\}\z")
+        is_compact = text.rlike(_compact_pattern(self.schema))
         raw_fields = [
             StructField(field.name, _READ_AS.get(field.dataType, field.dataType))
             for field in self.schema
         ]
-        checked = F.transform(
-            F.array(_parse_framed(text, raw_fields)), lambda frame: self._check(text, frame)
-        )
+        frames = F.array(_parse_framed(text, raw_fields))
+        checked = F.transform(frames, lambda frame: self._check(text, frame))
         return F.explode_outer(F.when(is_compact, None).otherwise(checked))
 
     @cached_property
@@ -116,18 +113,33 @@ class StrictJson:
         field_problem = F.when(mistyped, WRONG_TYPE).when(missing, MISSING_FIELD)
         reason = (
             F.when(_is_one_object(text, frame), field_problem)
-            .when(text.isNull() | text.rlike(r"\A[ \t\r\n]*\z"), EMPTY)
+            .when(text.isNull() | (_trimmed(text) == ""), EMPTY)
             .when(_is_one_object(text, _parse_framed(text, [])), WRONG_TYPE)
             .otherwise(NOT_JSON)
         )
         return F.struct(reason.alias("reason"), *values)
 
 
+def _compact_pattern(schema: StructType) -> str:
+    """Matches compact texts. An optional map at the end may also be null or absent."""
+    members = ""
+    for field in schema:
+        name = (", ?" if members else "") + f'"{re.escape(field.name)}": ?'
+        value = _COMPACT_VALUE[field.dataType]
+        is_optional = field.nullable and field.dataType == STRING_MAP
+        members += f"(?:{name}(?:{value}|null))?" if is_optional else name + value
+    return rf"\A[{_WHITE_SPACE}]*+\{{{members}\}}[{_WHITE_SPACE}]*+\z"
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
 def _cut_out(text: Column, position: int, kind: DataType) -> Column:
     """A value of a compact text, in which only the final map may hold further commas."""
     if kind == STRING_MAP:
-        members_before = F.length(F.substring_index(text, ",", position))
-        value = F.regexp_substr(F.substr(text, members_before + 2), F.lit(r"(?s)\{.*(?=\})"))
+        # What follows the other members and the map's own name, up to the closing brace.
+        value = F.regexp_extract(text, rf"\A(?:[^,]*+,){{{position}}}[^:]*+: ?(\{{(?s:.*))\}}", 1)
         entries = _keep_last_of_each_key(F.from_json(value, kind))
         return F.when(text.endswith(":{}}"), F.create_map().cast(kind)).otherwise(entries)
     up_to_value = F.substring_index(text, ",", position + 1)
@@ -158,7 +170,9 @@ def _parse_framed(text: Column, fields: list[StructField]) -> Column:
     )
     item = StructType([*fields, StructField(_CHECKSUM, STRING)])
     frame = StructType().add("items", ArrayType(item)).add("unparsed", STRING)
-    return F.from_json(framed, frame, _PARSER_OPTIONS)
+    # A failing parse is slow, so it is not tried on what cannot be an object.
+    is_braced = _trimmed(text).startswith("{") & _trimmed(text).endswith("}")
+    return F.when(is_braced, F.from_json(framed, frame, _PARSER_OPTIONS))
 
 
 def _item(frame: Column, index: int) -> Column:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.jobs.loading import reporting_rejects
-from clickmill.schemas import ACTIVITY_SCALARS
-from clickmill.scratch import cached, materialize
+from clickmill.scratch import materialize
 from clickmill.session import task_count
-from clickmill.sinks.lake import LAKE_PARTITION, Lake, lake_rows
+from clickmill.sinks.lake import LAKE_PARTITION, Lake
 from clickmill.sources.landing import new_entries, read_lines
 from clickmill.storage import join
 from clickmill.warehouse import Warehouse
@@ -26,11 +25,8 @@ def backfill(warehouse: Warehouse) -> list[str]:
     names = new_entries(warehouse.spark, landing, loaded)
     if names:
         lines = read_lines(warehouse.spark, landing, names)
-        with (
-            reporting_rejects("lake backfill", lines) as activities,
-            cached(activities.select(*ACTIVITY_SCALARS.names)) as scalars,
-        ):
-            lake.append(lake_rows(scalars), change, note=names)
+        with reporting_rejects("lake backfill", lines) as activities:
+            lake.archive(activities, change, note=names)
     return names
 
 

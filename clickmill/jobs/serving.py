@@ -9,11 +9,12 @@ from clickmill.operators.layers import day_number, fold_into_days, recount_day
 from clickmill.operators.snapshots import peak_snapshots
 from clickmill.operators.totals import activity_totals, totals_with_visitors
 from clickmill.schemas import BY_DAY, COUNTS
+from clickmill.sinks.folder import Change
 from clickmill.sources.landing import new_entries, read_lines
 from clickmill.warehouse import Warehouse
 
 _MERGED_FILES = "merged_files"
-_FOLDED = "folded"
+_AGE_OUT = "age_out"
 
 
 def rebuild_days(activities: DataFrame, warehouse: Warehouse, visitors: bool = True) -> None:
@@ -60,16 +61,20 @@ def merge_peak_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> None:
 def age_out(warehouse: Warehouse, cutoff_ms: int) -> None:
     """Move the hourly totals of the days before the cutoff into day rows of the aged totals.
 
-    The aged table notes which days of which hourly version it has taken. A run that stops between
-    the two tables is completed by the next, provided that the hourly table was left alone.
+    The days leave the hourly table first, which remembers them. So a run that stops between the
+    two tables is completed by the next, whatever was written to either in the meantime.
     """
+    cutoff_day = day_number(cutoff_ms)
+    _fold_detached_days(warehouse)
+    closed = [day for day in warehouse.hourly_totals.partitions() if day < cutoff_day]
+    if closed:
+        warehouse.hourly_totals.detach(closed, _AGE_OUT)
+        _fold_detached_days(warehouse)
+
+
+def _fold_detached_days(warehouse: Warehouse) -> None:
     hourly, aged = warehouse.hourly_totals, warehouse.aged_totals
-    closed = [day for day in hourly.partitions() if day < day_number(cutoff_ms)]
-    if not closed:
-        return
-    version = str(hourly.version().number)
-    taken = aged.version().notes.get(_FOLDED, {}).get(version, [])
-    due = [day for day in closed if day not in taken]
-    notes = {_FOLDED: {version: taken + due}}
-    aged.add(fold_into_days(hourly.read(due)), (*COUNTS, "hour_rows"), notes=notes)
-    hourly.drop(taken + due)
+    taken = hourly.detached(_AGE_OUT)
+    change = Change(_AGE_OUT, taken.number)
+    if taken.layers and not aged.version().includes(change):
+        aged.add(fold_into_days(hourly.read(version=taken)), (*COUNTS, "hour_rows"), change)

@@ -17,8 +17,16 @@ def attach(
     Use it also to join rows with their own per-key aggregate. A plain join would reuse the
     aggregate's partitioning, and adaptive execution cannot split a hot key then; this one can.
     """
-    twins = {column: f"_{name}_{column}" for column in key}
     values = F.struct(*(column for column in other.columns if column not in key))
-    packed = other.select(*key, values.alias(name)).withColumnsRenamed(twins)
+    return _null_safe_join(rows, other.select(*key, values.alias(name)), key, how)
+
+
+def having_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``. Null matches null."""
+    return _null_safe_join(rows, other.select(*key), key, "left_semi")
+
+
+def _null_safe_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    twins = {column: f"_other_{column}" for column in key}
     matches = [F.col(column).eqNullSafe(F.col(twin)) for column, twin in twins.items()]
-    return rows.join(packed, matches, how).drop(*twins.values())
+    return rows.join(other.withColumnsRenamed(twins), matches, how).drop(*twins.values())

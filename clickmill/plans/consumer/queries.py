@@ -8,14 +8,16 @@ from clickmill.plans.staging import copy_hourly_totals, replay_messages
 from clickmill.schemas import BY_HOUR, BY_PARTITION, COUNTS, HOURLY_TOTALS
 from clickmill.settings import Settings
 from clickmill.sources.tables import read_table
+from clickmill.sources.topics import ArchivedTopics
 from clickmill.streaming.consumer import ActivityConsumer
+from clickmill.streaming.runner import drain
 from clickmill.warehouse import Warehouse
 
 
 def stream_activity_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's hourly totals after all messages, next to its lake rows for each key."""
-    warehouse = Warehouse.in_scratch(spark)
-    replay_messages(warehouse, data_dir).run(ActivityConsumer(warehouse).job())
+    warehouse = Warehouse.in_scratch(spark, Settings(skip_backlog=False))
+    drain(spark, ActivityConsumer(warehouse, ArchivedTopics(data_dir)).job())
     return _totals_and_lake_rows(warehouse)
 
 
@@ -67,9 +69,9 @@ def stream_resume_onto_stored_totals(spark: SparkSession, data_dir: str) -> Data
 
 
 def _resume(warehouse: Warehouse, data_dir: str) -> None:
-    consumer = ActivityConsumer(warehouse)
+    consumer = ActivityConsumer(warehouse, ArchivedTopics(data_dir))
     consumer.import_offsets(read_table(warehouse.spark, data_dir, "offset_log"))
-    replay_messages(warehouse, data_dir, min_slices=1).run(consumer.job())
+    drain(warehouse.spark, consumer.job())
 
 
 def _totals_and_lake_rows(warehouse: Warehouse) -> DataFrame:

@@ -14,7 +14,7 @@ from clickmill.schemas import ACTIVITY_SCALARS, MESSAGE_ID
 from clickmill.scratch import save_table, scratch_path
 from clickmill.settings import Settings
 from clickmill.sources.landing import read_lines
-from clickmill.sources.tables import read_table
+from clickmill.sources.tables import read_activities, read_feed
 from clickmill.warehouse import Warehouse
 
 
@@ -40,7 +40,7 @@ def batch_typed_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that hold no valid activity, with their place and the reason."""
-    lines = read_table(spark, data_dir, "activity_lines")
+    lines = read_feed(spark, data_dir, "activity_lines")
     return loading.quarantine_lines(lines, scratch_path(spark, "quarantine"))
 
 
@@ -48,7 +48,7 @@ def message_provenance(
     spark: SparkSession, data_dir: str, interval_ms: int = Settings.batch_interval_ms
 ) -> DataFrame:
     """Every valid message's activity, tagged with its topic, partition and batch offset range."""
-    tagged = with_provenance(read_table(spark, data_dir, "topic_messages"), interval_ms)
+    tagged = with_provenance(read_feed(spark, data_dir, "topic_messages"), interval_ms)
     return tagged.select(*MESSAGE_ID, "time_stamp", "product_id", "user_id", sorted_tags())
 
 
@@ -56,25 +56,25 @@ def arrival_delay_profile(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """How late activities reach the broker, to choose the idle timeout and allowed lateness."""
-    activities = valid_activities(read_table(spark, data_dir, "topic_messages"), "msg_value")
+    activities = valid_activities(read_feed(spark, data_dir, "topic_messages"), "msg_value")
     return quality.delay_profile(activities, settings.batch_interval_ms, settings.lateness_ms)
 
 
 def activity_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's size, range and health in one row, as a check after loading."""
-    return quality.feed_profile(read_table(spark, data_dir, "activities"))
+    return quality.feed_profile(read_activities(spark, data_dir))
 
 
 def duplicate_activity_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without the repeats that resends and replays left, written as a new table."""
-    cleaned = quality.collapse_copies(read_table(spark, data_dir, "activities"))
+    cleaned = quality.collapse_copies(read_activities(spark, data_dir))
     return save_table(cleaned, scratch_path(spark, "cleaned-history"))
 
 
 def activity_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history exported as JSON-lines files, and decoded again from the written lines."""
     path = scratch_path(spark, "json-export")
-    exports.append_json_lines(read_table(spark, data_dir, "activities"), path)
+    exports.append_json_lines(read_activities(spark, data_dir), path)
     decoded = decode_activities(read_lines(spark, path), "line_text")
     return decoded.select(*ACTIVITY_SCALARS.names, sorted_tags(), "line_text")
 
@@ -82,7 +82,7 @@ def activity_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines published to the activity topic, as a consumer of the topic finds them."""
     settings = Warehouse.in_scratch(spark).settings
-    loading.publish_lines(read_table(spark, data_dir, "activity_lines"), settings)
+    loading.publish_lines(read_feed(spark, data_dir, "activity_lines"), settings)
     decoded = decode_activities(settings.message_topics().read(spark), "msg_value")
     fields = ("time_stamp", "product_id", "user_id", "referrer", "action_code")
     return decoded.select("topic", "msg_key", "msg_value", *fields)
@@ -90,6 +90,6 @@ def activity_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_activity_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history dumped as text with its report key, and counted per key from the dump."""
-    activities = read_table(spark, data_dir, "activities")
+    activities = read_activities(spark, data_dir)
     path = exports.dump_with_keys(activities, scratch_path(spark, "dumps"))
     return exports.summarize_dump(spark, path)

@@ -10,7 +10,7 @@ from clickmill.jobs import lake as lake_jobs
 from clickmill.plans.staging import replay_messages, with_landing_files
 from clickmill.settings import Settings
 from clickmill.sinks.lake import LAKE_PARTITION, Lake
-from clickmill.sources.tables import stream_table
+from clickmill.sources.tables import stream_messages
 from clickmill.streaming.archive import append_to_lake
 from clickmill.streaming.runner import drain
 from clickmill.warehouse import Warehouse
@@ -55,5 +55,5 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed_lake(spark: SparkSession, data_dir: str) -> Lake:
     warehouse = Warehouse.in_scratch(spark)
-    drain(spark, append_to_lake(stream_table(spark, data_dir, "topic_messages"), warehouse))
+    drain(spark, append_to_lake(stream_messages(spark, data_dir), warehouse))
     return warehouse.lake

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from clickmill.scratch import scratch_path
 from clickmill.settings import Settings
 from clickmill.sources.landing import restore_landing_folder
-from clickmill.sources.tables import read_table
+from clickmill.sources.tables import read_feed, read_table
 from clickmill.streaming.replay import Replay
 from clickmill.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def replay_messages(
     warehouse: Warehouse, data_dir: str, min_slices: int = 2, pauses_ms: Sequence[int] = ()
 ) -> Replay:
     """A replay of ``topic_messages`` into the warehouse's topic folder."""
-    messages = read_table(warehouse.spark, data_dir, "topic_messages")
+    messages = read_feed(warehouse.spark, data_dir, "topic_messages")
     return Replay(messages, warehouse.settings.message_topics(), min_slices, pauses_ms)
 
 

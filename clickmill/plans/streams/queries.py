@@ -10,7 +10,7 @@ from clickmill.plans.staging import copy_hourly_totals, replay_messages, with_la
 from clickmill.schemas import HOURLY_TOTALS
 from clickmill.settings import Settings
 from clickmill.sources.landing import stream_lines
-from clickmill.sources.tables import read_table, stream_table
+from clickmill.sources.tables import read_table, stream_messages, stream_table
 from clickmill.streaming import archive, carts, hourly, windows
 from clickmill.streaming.runner import drain
 from clickmill.warehouse import Warehouse
@@ -19,7 +19,7 @@ from clickmill.warehouse import Warehouse
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that could not be parsed, set aside with the reason."""
     warehouse = Warehouse.in_scratch(spark)
-    drain(spark, archive.route_dead_letters(_messages(spark, data_dir), warehouse))
+    drain(spark, archive.route_dead_letters(stream_messages(spark, data_dir), warehouse))
     return warehouse.dead_letters.read()
 
 
@@ -27,7 +27,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every streamed cart-add or purchase whose price disagrees with the catalogue."""
     warehouse = Warehouse.in_scratch(spark)
     products = read_table(spark, data_dir, "products")
-    drain(spark, archive.raise_price_alerts(_messages(spark, data_dir), products, warehouse))
+    drain(spark, archive.raise_price_alerts(stream_messages(spark, data_dir), products, warehouse))
     return warehouse.price_alerts.read()
 
 
@@ -36,7 +36,8 @@ def stream_offset_logging(
 ) -> DataFrame:
     """The range of offsets that each batch interval took from each partition."""
     warehouse = Warehouse.in_scratch(spark, settings)
-    drain(spark, archive.log_arrival_ranges(_messages(spark, data_dir), warehouse))
+    messages = stream_table(spark, data_dir, "topic_messages")
+    drain(spark, archive.log_arrival_ranges(messages, warehouse))
     return warehouse.arrival_ranges.read()
 
 
@@ -71,7 +72,7 @@ def stream_live_state_feed(
 ) -> DataFrame:
     """The snapshot of all live running totals that the feed's last tick published."""
     warehouse = Warehouse.in_scratch(spark, settings)
-    drain(spark, hourly.live_state_feed(_messages(spark, data_dir), warehouse))
+    drain(spark, hourly.live_state_feed(stream_messages(spark, data_dir), warehouse))
     return warehouse.live_totals.read()
 
 
@@ -110,7 +111,7 @@ def stream_deduplicated_totals(
 def stream_approx_hourly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per product, referrer and hour, with bounded state per key."""
     warehouse = Warehouse.in_scratch(spark)
-    drain(spark, hourly.estimated_visitors(_messages(spark, data_dir), warehouse))
+    drain(spark, hourly.estimated_visitors(stream_messages(spark, data_dir), warehouse))
     return warehouse.hourly_visitors.read()
 
 
@@ -159,7 +160,3 @@ def stream_cart_conversions(
     replay = replay_messages(warehouse, data_dir)
     replay.run(carts.cart_conversions(replay.stream(), warehouse))
     return warehouse.cart_conversions.read()
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages")

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _SQL_DEFAULTS = {
@@ -14,9 +13,12 @@ _SQL_DEFAULTS = {
 
 
 def get_session(app_name: str = "clickmill", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """The session for a job. Whatever ``conf`` or ``spark-submit`` sets wins over the defaults."""
-    settings = SparkConf().setAll(list((conf or {}).items()))
-    spark = SparkSession.builder.config(conf=settings).appName(app_name).getOrCreate()
+    """The session for a job. Whatever ``conf`` or ``spark-submit`` sets wins over the SQL defaults.
+
+    Spark's web page stays off unless ``conf`` turns it on.
+    """
+    settings = {"spark.ui.enabled": "false", **(conf or {})}
+    spark = SparkSession.builder.config(map=settings).appName(app_name).getOrCreate()
     for name, value in _SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -26,7 +28,7 @@ def get_session(app_name: str = "clickmill", conf: Mapping[str, str] | None = No
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:

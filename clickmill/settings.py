@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from clickmill.functions.buckets import MINUTE_MS, SECOND_MS
 from clickmill.sinks.external import ExternalTable
-from clickmill.sources.topics import FolderTopics, KafkaTopics, Topics
+from clickmill.sources.topics import FolderTopics, KafkaTopics
 from clickmill.storage import join
 
 
@@ -15,6 +15,8 @@ class Settings:
     """What the jobs read and write, and the timing of the streams. Durations are milliseconds."""
 
     app_name: str = "clickmill"
+    spark_conf: Mapping[str, str] = field(default_factory=dict)
+
     # The file or folder of JSON lines that the batch jobs read.
     landing_path: str | None = None
     # The Parquet file or folder of the typed history, and that of the product catalogue.
@@ -33,6 +35,8 @@ class Settings:
     # The topics to consume (from a folder, none means all), and the one to publish to.
     topics: Sequence[str] = ()
     publish_topic: str = "web-activity"
+    # Without saved offsets, the consumer begins at the newest message rather than the oldest.
+    skip_backlog: bool = True
 
     batch_interval_ms: int = 4 * SECOND_MS
     window_ms: int = 12 * SECOND_MS
@@ -81,7 +85,7 @@ class Settings:
         """The checkpoint folder of a stream."""
         return join(self.checkpoint_path or self.table("checkpoints"), stream)
 
-    def message_topics(self) -> Topics:
+    def message_topics(self) -> KafkaTopics | FolderTopics:
         """The topics to consume from and publish to."""
         if self.brokers:
             return KafkaTopics(self.brokers, self.topics, self.kafka_options)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from clickmill.operators.joins import attach
+from clickmill.operators.joins import attach, having_keys
 from clickmill.schemas import LONG, record
 from clickmill.scratch import cached
 from clickmill.sinks.folder import Change
@@ -67,9 +67,11 @@ class KeyedTable:
     def partitions(self) -> list[int]:
         return sorted(map(int, self.version().layers))
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some."""
-        return self._rows(self.version(), partitions).select(*self.schema.names)
+    def read(
+        self, partitions: Collection[int] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The rows of all partitions or of some, by default as they are now."""
+        return self._rows(version or self.version(), partitions).select(*self.schema.names)
 
     def read_outcomes(self, since: Version) -> DataFrame:
         """The current rows with ``outcome``: 'kept', 'updated' or 'inserted' since a version."""
@@ -113,14 +115,13 @@ class KeyedTable:
     ) -> None:
         """Upsert what ``resolve`` makes of ``rows`` and the stored rows of their keys.
 
-        ``resolve`` finds the stored row in the struct column ``stored``, null for a new key. Only
-        the partitions that ``rows`` touch are read.
+        ``resolve`` finds the stored row in the struct column ``stored``, null for a new key.
         """
         if self.version().includes(change):
             return
-        with cached(self._adopt(rows)) as batch:
-            stored = self.read(self._touched(batch))
-            self.upsert(resolve(attach(batch, stored, self.key, "stored")), change, notes)
+        with cached(rows) as batch:
+            matched = attach(batch, self.lookup(batch), self.key, "stored")
+            self.upsert(resolve(matched), change, notes)
 
     def add(
         self,
@@ -134,10 +135,14 @@ class KeyedTable:
         self.merge(rows, lambda matched: matched.withColumns(sums), change, notes)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some distinct keys."""
-        stored = self.read(self._touched(keys))
-        found = attach(keys.select(*self.key), stored, self.key, "stored", "inner")
-        return found.select(*self.key, "stored.*").select(*self.schema.names)
+        """The stored rows of some keys.
+
+        Only their partitions are read. While the keys are few enough for Spark to broadcast, the
+        other rows of those partitions are not shuffled either.
+        """
+        current = self.version()
+        parts = keys.select(self._partition).distinct().collect() if current.layers else []
+        return self._rows(current, {row.part for row in parts}, keys).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
         """Make ``rows`` the whole content of the partitions they touch and of ``partitions``."""
@@ -146,38 +151,43 @@ class KeyedTable:
         layers = _without(current.layers, partitions) | written
         self._commit(Version(current.number + 1, layers, current.notes))
 
-    def drop(self, partitions: Collection[int]) -> None:
-        """Remove whole partitions from the table."""
+    def detach(self, partitions: Collection[int], writer: str) -> None:
+        """Take whole partitions out of the table, and keep them for ``detached`` to return."""
         current = self.version()
-        layers = _without(current.layers, partitions)
-        self._commit(Version(current.number + 1, layers, current.notes))
+        kept = _without(current.layers, partitions)
+        taken = {part: folders for part, folders in current.layers.items() if part not in kept}
+        notes = {**current.notes, writer: asdict(Version(current.number, taken))}
+        self._commit(Version(current.number + 1, kept, notes))
 
-    def _touched(self, rows: DataFrame) -> list[int]:
-        if not self.version().layers:
-            return []
-        return [row.part for row in rows.select(self._partition).distinct().collect()]
+    def detached(self, writer: str) -> Version:
+        """The partitions that a writer last detached, as of the version they were taken from."""
+        return Version(**self.version().notes.get(writer, {}))
+
+    def _rows(
+        self,
+        version: Version,
+        partitions: Collection[int] | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        def scan(paths: Sequence[str]) -> DataFrame:
+            stored = self.spark.read.schema(self._stored_schema).parquet(*paths)
+            return having_keys(stored, keys, self.key) if paths and keys is not None else stored
 
-    def _rows(self, version: Version, partitions: Collection[int] | None = None) -> DataFrame:
         settled, layered = [], []
         for part, folders in version.layers.items():
             if partitions is None or int(part) in partitions:
                 paths = [join(self.path, "data", folder, f"part={part}") for folder in folders]
                 (settled if len(paths) == 1 else layered).extend(paths)
-        reader = self.spark.read.schema(self._stored_schema)
-        rows = reader.parquet(*settled)
+        rows = scan(settled)
         if layered:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            newest = reader.parquet(*layered).withColumn("age", age).where("age = 1").drop("age")
+            newest = scan(layered).withColumn("age", age).where("age = 1").drop("age")
             rows = rows.unionByName(newest)
         return rows.where(~F.col("deleted").eqNullSafe(True))
 
-    def _adopt(self, rows: DataFrame) -> DataFrame:
-        """Plan ``rows`` in the table's session: a stateful stream's own has no adaptive plans."""
-        return self.spark.read.schema(rows.schema).parquet().unionByName(rows)
-
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = self._storage.new_path(join(self.path, "data"))
-        stored = self._adopt(rows.to(self._stored_schema)).select("*", self._partition)
+        stored = rows.to(self._stored_schema).select("*", self._partition)
         stored.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         parts = (name.removeprefix("part=") for name in self._storage.entries(folder))
         return {part: [base_name(folder)] for part in parts}

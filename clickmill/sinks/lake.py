@@ -1,36 +1,42 @@
 """The activity lake: every valid activity, in Parquet folders by epoch hour and product."""
 
 from collections.abc import Collection, Iterable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import epoch_hour
 from clickmill.schemas import ACTIVITY_FACTS, LAKE_ROW
-from clickmill.session import task_count
-from clickmill.sinks.folder import ParquetFolder
+from clickmill.session import configured
+from clickmill.sinks.folder import Change, ParquetFolder
 from clickmill.storage import join
 
 LAKE_PARTITION = ("epoch_hour", "product_id")
 
-
-def lake_rows(activities: DataFrame) -> DataFrame:
-    """Activities in the lake's columns, arranged for writing.
-
-    Range partitioning gives an ordinary partition to one task, hence one file, and spreads a hot
-    one over several. It samples its input first, so cache an input that is costly to compute.
-    """
-    rows = activities.select(epoch_hour(), *ACTIVITY_FACTS.names)
-    arranged = rows.withColumn("source_task", F.spark_partition_id()).repartitionByRange(
-        task_count(activities.sparkSession), *LAKE_PARTITION, "source_task"
-    )
-    return arranged.drop("source_task")
+# Merging small tasks would save no file, and leave one task to open them all.
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 class Lake(ParquetFolder):
+    """Holds an activity's scalar fields, with its epoch hour in place of its time."""
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, LAKE_ROW, LAKE_PARTITION)
 
+    def archive(self, activities: DataFrame, change: Change, note: Any = None) -> None:
+        """Add activities, unless this change has added them before."""
+        self.stage_activities(activities, change, note)
+        self.publish(change)
+
+    def stage_activities(self, activities: DataFrame, change: Change, note: Any = None) -> None:
+        """Write activities without showing them, in a single pass.
+
+        Rebalancing gives an ordinary partition to one task, hence one file, and splits a hot one.
+        """
+        rows = activities.select(epoch_hour(), *ACTIVITY_FACTS.names)
+        with configured(rows.sparkSession, _KEEP_SMALL_TASKS):
+            self.stage(rows.hint("rebalance", *LAKE_PARTITION), change, note)
+
     def read_partitions(
         self, hours: Iterable[int], products: Collection[int] | None = None
     ) -> DataFrame:

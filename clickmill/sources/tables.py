@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill import schemas
-from clickmill.storage import join
+from clickmill.storage import Storage, join
 
 TABLE_SCHEMAS = {
     "activities": schemas.ACTIVITY,
@@ -14,13 +14,16 @@ TABLE_SCHEMAS = {
     "state_snapshots": schemas.STATE_SNAPSHOT,
     "products": schemas.PRODUCT,
 }
+_FEED_POSITIONS = {"activity_lines": "line_no", "topic_messages": "msg_offset"}
 
 BATCH_BYTES_PER_CORE = 256 << 20
+# JSON compresses so well that Spark gives a feed below this size too few tasks to parse it.
+SMALL_FEED_BYTES_PER_CORE = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
 def read_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +37,35 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Jobs that depend on arrival order use ``clickmill.streaming.replay`` instead.
     """
     # The file source accepts a single file only when a glob names it.
-    pattern = join(data_dir, f"{{{name}}}.parquet")
+    pattern = _path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for a table of JSON texts that are about to be parsed."""
+    return _spread_if_small(read_table(spark, data_dir, name), data_dir, name)
+
+
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``stream_table``, for the archived messages when they are about to be parsed."""
+    name = "topic_messages"
+    return _spread_if_small(stream_table(spark, data_dir, name), data_dir, name)
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How much of a backlog of files one micro-batch takes on."""
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _path(data_dir: str, name: str) -> str:
+    return join(data_dir, f"{name}.parquet")
+
+
+def _spread_if_small(feed: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Give every core a share of a small feed. A large one is never shuffled."""
+    spark, path = feed.sparkSession, _path(data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if Storage(spark, path).size(path) >= SMALL_FEED_BYTES_PER_CORE * cores:
+        return feed
+    return feed.repartition(cores, _FEED_POSITIONS[name])

@@ -1,17 +1,20 @@
-"""Message topics: on Kafka brokers, or in a folder of Parquet files where there is no broker.
+"""Message topics: on Kafka brokers, in a folder where there is no broker, or in an archive.
 
-Both kinds deliver the columns of ``schemas.TOPIC_MESSAGE``.
+All kinds deliver the columns of ``schemas.TOPIC_MESSAGE``.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from clickmill.schemas import BY_PARTITION, TOPIC_MESSAGE
+from clickmill.sources.tables import read_table, stream_messages
 from clickmill.storage import Storage
 
 # Offsets by topic and partition number, in the shape of Kafka's ``startingOffsets`` option.
@@ -91,27 +94,24 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select([F.col(name).cast(to.dataType).alias(to.name) for name, to in pairs])
 
 
-@dataclass(frozen=True)
-class FolderTopics:
-    """Topics in a folder of Parquet files. Without ``topics``, every topic in it is read."""
-
-    path: str
-    topics: Sequence[str] = ()
-    partitions: int = 8
-
+class _ParquetTopics(ABC):
+    @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
-        return self._load(spark, spark.read)
+
+    @abstractmethod
+    def _stream_all(self, spark: SparkSession) -> DataFrame:
+        """All retained and future messages."""
 
     def newest(self, spark: SparkSession) -> Start:
-        """A start behind the messages that the folder holds now."""
+        """A start behind the messages that are retained now."""
         end = (F.max("msg_offset") + 1).alias("end_offset")
         ends = self.read(spark).groupBy(*BY_PARTITION).agg(end)
         return Start(collect_offsets(ends, "end_offset"), resumed=False)
 
     def stream(self, spark: SparkSession, start: Start | None = None) -> DataFrame:
         """The messages from ``start`` on, or all retained ones."""
-        messages = self._load(spark, spark.readStream)
+        messages = self._stream_all(spark)
         if start is None or not start.offsets:
             return messages
         firsts = offset_rows(spark, start.offsets, "first_offset")
@@ -121,6 +121,31 @@ class FolderTopics:
         is_due = F.col("msg_offset") >= F.coalesce("first_offset", "msg_offset")
         return joined.where(is_due).drop("first_offset")
 
+
+@dataclass(frozen=True)
+class ArchivedTopics(_ParquetTopics):
+    """The ``topic_messages`` table of a data folder, streamed in place and in no given order."""
+
+    data_dir: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_table(spark, self.data_dir, "topic_messages")
+
+    def _stream_all(self, spark: SparkSession) -> DataFrame:
+        return stream_messages(spark, self.data_dir)
+
+
+@dataclass(frozen=True)
+class FolderTopics(_ParquetTopics):
+    """Topics in a folder of Parquet files. Without ``topics``, every topic in it is read."""
+
+    path: str
+    topics: Sequence[str] = ()
+    partitions: int = 8
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._load(spark, spark.read)
+
     def publish(self, messages: DataFrame) -> None:
         """Append rows of ``topic``, ``msg_key`` and ``msg_value``, one publisher at a time.
 
@@ -137,13 +162,16 @@ class FolderTopics:
         )
         placed.select(*TOPIC_MESSAGE.names).write.mode("append").parquet(self.path)
 
-    def _load(self, spark: SparkSession, reader) -> DataFrame:
+    def _stream_all(self, spark: SparkSession) -> DataFrame:
+        return self._load(spark, spark.readStream)
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         Storage(spark, self.path).make_folder(self.path)
         messages = reader.schema(TOPIC_MESSAGE).parquet(self.path, recursiveFileLookup=True)
         return messages.where(F.col("topic").isin(*self.topics)) if self.topics else messages
 
 
-Topics = KafkaTopics | FolderTopics
+Topics = KafkaTopics | FolderTopics | ArchivedTopics
 
 
 def offset_rows(spark: SparkSession, offsets: Offsets, offset: str) -> DataFrame:

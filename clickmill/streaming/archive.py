@@ -10,7 +10,6 @@ from clickmill.operators.parsing import check_activities, is_valid, reject_count
 from clickmill.schemas import ACTIVITY_SCALARS, MESSAGE_ID
 from clickmill.scratch import cached
 from clickmill.sinks.folder import Change
-from clickmill.sinks.lake import lake_rows
 from clickmill.streaming.events import streamed_activities
 from clickmill.streaming.progress import REJECTS
 from clickmill.streaming.runner import append_batches, for_each_batch
@@ -19,13 +18,8 @@ from clickmill.warehouse import Warehouse
 
 def append_to_lake(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Archive every valid activity in the lake, under its own hour however late it is."""
-
-    def store(batch: DataFrame, change: Change) -> None:
-        with cached(batch) as activities:
-            warehouse.lake.append(lake_rows(activities), change)
-
     activities = streamed_activities(messages).select(*ACTIVITY_SCALARS.names)
-    return for_each_batch(activities, warehouse.settings.checkpoint("lake"), store)
+    return for_each_batch(activities, warehouse.settings.checkpoint("lake"), warehouse.lake.archive)
 
 
 def route_dead_letters(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -20,8 +20,7 @@ from clickmill.schemas import (
 )
 from clickmill.scratch import cached
 from clickmill.sinks.folder import Change
-from clickmill.sinks.lake import lake_rows
-from clickmill.sources.topics import Start, collect_offsets, offset_rows
+from clickmill.sources.topics import Start, Topics, collect_offsets, offset_rows
 from clickmill.storage import Storage, join
 from clickmill.streaming.runner import for_each_batch
 from clickmill.streaming.running_totals import running_totals
@@ -39,21 +38,22 @@ class ActivityConsumer:
     after the next start, even if the checkpoint is lost as well.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, topics: Topics | None = None):
         self.spark = warehouse.spark
         self.settings = warehouse.settings
+        self.topics = topics or self.settings.message_topics()
         self.lake = warehouse.lake
         self.totals = warehouse.hourly_totals
         self.offset_log = warehouse.offset_log
         self._checkpoint = self.settings.checkpoint("consumer")
 
     def job(self) -> DataStreamWriter:
-        """Goes on from the checkpoint, else from the offset log, else from the newest message."""
+        """Goes on from the checkpoint, else from the offset log, else starts afresh."""
         last_batch = self.totals.version().notes.get(_LAST_BATCH)
         if last_batch:
             self._publish(Change(*last_batch))
 
-        messages = self.settings.message_topics().stream(self.spark, self._start())
+        messages = self.topics.stream(self.spark, self._start())
         checked = check_activities(messages, "msg_value")
         rows = checked.select(*MESSAGE_ID, "reason", *ACTIVITY_SCALARS.names)
         if not self.settings.continue_stored_totals:
@@ -82,7 +82,7 @@ class ActivityConsumer:
             ranges = messages.groupBy(*BY_PARTITION).agg(
                 *range_of_messages(), F.count_if(is_valid()).alias("activity_count")
             )
-            self.lake.stage(lake_rows(activities), change)
+            self.lake.stage_activities(activities, change)
             self.offset_log.stage(ranges.repartition(1), change)
             if self.settings.continue_stored_totals:
                 changed = activity_totals(activities, epoch_hour())
@@ -105,15 +105,17 @@ class ActivityConsumer:
         if self.settings.offsets_mirror:
             self.settings.offsets_mirror.write(ranges.select(*OFFSET_RANGE.names))
 
-    def _start(self) -> Start:
+    def _start(self) -> Start | None:
         """Chosen once per checkpoint, so that a replayed batch holds the same messages."""
         storage = Storage(self.spark, self._checkpoint)
         pinned = join(self._checkpoint, "start.json")
         if not storage.exists(pinned):
-            storage.create_json(pinned, asdict(self._choose_start()))
-        return Start(**storage.read_json(pinned))
+            chosen = self._choose_start()
+            storage.create_json(pinned, chosen and asdict(chosen))
+        start = storage.read_json(pinned)
+        return start and Start(**start)
 
-    def _choose_start(self) -> Start:
+    def _choose_start(self) -> Start | None:
         logs = [self.offset_log.read]
         if self.settings.offsets_mirror:
             logs.append(lambda: self.settings.offsets_mirror.read(self.spark))
@@ -122,7 +124,9 @@ class ActivityConsumer:
             if saved:
                 return Start(saved, resumed=True)
 
-        start = self.settings.message_topics().newest(self.spark)
+        if not self.settings.skip_backlog:
+            return None
+        start = self.topics.newest(self.spark)
         if start.offsets:
             # Empty ranges make a later start resume also the partitions that stay silent.
             skipped = offset_rows(self.spark, start.offsets, "from_offset")

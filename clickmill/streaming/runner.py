@@ -41,7 +41,9 @@ def for_each_batch(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = storage.read_json(join(checkpoint, "metadata"))["id"]
-        store(batch, Change(f"stream-{query_id}", batch_id))
+        # A stateful stream has adaptive plans turned off, but its writes rely on them for hot keys.
+        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            store(batch, Change(f"stream-{query_id}", batch_id))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(handle)
