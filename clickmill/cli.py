@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill import schemas
-from clickmill.functions.buckets import HOUR_MS, to_millis
+from clickmill.functions.buckets import to_millis
 from clickmill.jobs import exports, lake, loading, reports, serving
+from clickmill.operators.layers import hours_of
+from clickmill.operators.parsing import valid_activities
 from clickmill.plans.catalog import all_queries
 from clickmill.session import get_session
 from clickmill.settings import Settings
@@ -34,6 +36,8 @@ MESSAGE_STREAMS = {
     "open-carts": carts.open_carts,
     "cart-conversions": carts.cart_conversions,
 }
+# The jobs that read a log of snapshots, each a function of the snapshots and the warehouse.
+SNAPSHOT_STREAMS = {"upsert": windows.upsert_snapshots, "windows": windows.last_snapshot_per_window}
 
 
 def report(warehouse: Warehouse, output: str | None) -> None:
@@ -49,6 +53,12 @@ def watched_report(warehouse: Warehouse) -> None:
     reports.print_rows(reports.watched_products_report(warehouse.spark, warehouse.settings))
 
 
+def sql(warehouse: Warehouse, statement: str, output: str | None) -> None:
+    """Run SQL over the landing files' valid lines, which form the table parsed_activities."""
+    reports.register_activities(valid_activities(_landed_lines(warehouse), "line_text"))
+    _deliver(warehouse.spark.sql(statement), output)
+
+
 def load(warehouse: Warehouse, path: str) -> None:
     """Write the valid lines of the landing files to a new table of typed records."""
     loading.load_typed_activities(_landed_lines(warehouse), path)
@@ -82,8 +92,7 @@ def backfill(warehouse: Warehouse) -> None:
 
 def compact(warehouse: Warehouse, day: int | None) -> None:
     """Merge the small files of the lake, or of one day of it."""
-    hours = None if day is None else range(day // HOUR_MS, day // HOUR_MS + 24)
-    lake.compact(warehouse.lake, hours)
+    lake.compact(warehouse.lake, None if day is None else hours_of(day))
 
 
 def rebuild_days(warehouse: Warehouse) -> None:
@@ -101,11 +110,28 @@ def repair_day(warehouse: Warehouse, day: int) -> None:
     serving.repair_day(_history(warehouse), warehouse, day)
 
 
+def restore_day(warehouse: Warehouse, day: int) -> None:
+    """Replace one day of the hourly totals by a recount from the lake."""
+    serving.restore_day_from_lake(warehouse, day)
+
+
+def merge_snapshots(warehouse: Warehouse) -> None:
+    """Merge the log of snapshots into the hourly totals without lowering any stored row."""
+    reader = warehouse.spark.read.schema(schemas.STATE_SNAPSHOT)
+    serving.merge_peak_snapshots(reader.parquet(warehouse.settings.snapshots()), warehouse)
+
+
 def age_out(warehouse: Warehouse, day: int) -> None:
     """Fold the hourly totals of the days before a day into day rows."""
     serving.age_out(warehouse, day)
 
 
+def import_offsets(warehouse: Warehouse, path: str) -> None:
+    """Add another consumer's offset ranges to the offset log, to resume where it stopped."""
+    ranges = warehouse.spark.read.schema(schemas.OFFSET_RANGE).parquet(path)
+    ActivityConsumer(warehouse).import_offsets(ranges)
+
+
 def consume(warehouse: Warehouse, once: bool) -> None:
     """Consume the activity topics into the lake, the hourly totals and the offset log."""
     _run(warehouse, ActivityConsumer(warehouse).job(), once, wall_clock=True)
@@ -116,6 +142,13 @@ def stream(warehouse: Warehouse, job: str, once: bool) -> None:
     _run(warehouse, MESSAGE_STREAMS[job](_messages(warehouse), warehouse), once)
 
 
+def follow_snapshots(warehouse: Warehouse, job: str, once: bool) -> None:
+    """Run one streaming job over the log of snapshots."""
+    reader = warehouse.spark.readStream.schema(schemas.STATE_SNAPSHOT)
+    snapshots = reader.parquet(warehouse.settings.snapshots())
+    _run(warehouse, SNAPSHOT_STREAMS[job](snapshots, warehouse), once)
+
+
 def live_totals(warehouse: Warehouse, once: bool) -> None:
     """Print all live running totals at every tick."""
     feed = hourly.live_state_feed(_messages(warehouse), warehouse, reports.print_rows)
@@ -136,11 +169,7 @@ def watch_landing(warehouse: Warehouse, once: bool) -> None:
 
 def query(warehouse: Warehouse, name: str, data_dir: str, output: str | None) -> None:
     """Run a ready-made query over a data folder; preview its result or write all of it."""
-    result = all_queries()[name](warehouse.spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    _deliver(all_queries()[name](warehouse.spark, data_dir), output)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -170,16 +199,19 @@ def _parser() -> argparse.ArgumentParser:
     once.add_argument("--once", action="store_true", help="stop when all available input is done")
 
     add(report, parents=[output])
-    for command in (watched_report, publish, backfill, rebuild_days, merge_landing):
+    add(sql, parents=[output]).add_argument("statement")
+    add(import_offsets).add_argument("path", help="a Parquet table of offset ranges")
+    for command in (watched_report, publish, backfill, rebuild_days, merge_landing, merge_snapshots):
         add(command)
     for command in (load, quarantine, export, dump):
         add(command).add_argument("path", help="the folder to write to")
-    for command in (repair_day, age_out):
+    for command in (repair_day, restore_day, age_out):
         add(command).add_argument("day", type=to_millis, help="a UTC day, such as 2025-03-30")
     add(compact).add_argument("--day", type=to_millis, help="a UTC day, such as 2025-03-30")
     for command in (consume, live_totals, price_alerts, watch_landing):
         add(command, parents=[once])
     add(stream, parents=[once]).add_argument("job", choices=MESSAGE_STREAMS)
+    add(follow_snapshots, parents=[once]).add_argument("job", choices=SNAPSHOT_STREAMS)
     querying = add(query, parents=[output])
     querying.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     querying.add_argument("data_dir", help="the folder that holds the tables")
@@ -198,6 +230,13 @@ def _messages(warehouse: Warehouse) -> DataFrame:
     return warehouse.settings.message_topics().stream(warehouse.spark)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def _run(warehouse: Warehouse, job: DataStreamWriter, once: bool, wall_clock: bool = False) -> None:
     if once:
         runner.drain(warehouse.spark, job, idle_batches=not wall_clock)

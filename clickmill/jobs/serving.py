@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import day_floor
 from clickmill.jobs.loading import reporting_rejects
-from clickmill.operators.layers import day_number, fold_into_days, recount_day
+from clickmill.operators.layers import day_number, fold_into_days, hours_of, recount_day
 from clickmill.operators.snapshots import peak_snapshots
 from clickmill.operators.totals import activity_totals, totals_with_visitors
 from clickmill.schemas import BY_DAY, COUNTS
@@ -50,6 +50,13 @@ def repair_day(activities: DataFrame, warehouse: Warehouse, day_ms: int) -> None
     warehouse.hourly_totals.replace(recount_day(activities, day_ms), [day_number(day_ms)])
 
 
+def restore_day_from_lake(warehouse: Warehouse, day_ms: int) -> None:
+    """Like ``repair_day``, from that day's part of the lake, which is whole also for an open day."""
+    day = day_number(day_ms)
+    archived = warehouse.lake.read_partitions(hours_of(day_ms))
+    warehouse.hourly_totals.replace(activity_totals(archived, F.col("epoch_hour")), [day])
+
+
 def merge_peak_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> None:
     """Merge snapshots into the hourly totals without ever lowering a stored row."""
     is_greater = F.col("stored").isNull() | (

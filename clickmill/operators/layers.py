@@ -17,10 +17,16 @@ def day_number(midnight_ms: int) -> int:
     return days
 
 
+def hours_of(day_ms: int) -> range:
+    """The epoch hours of a UTC day."""
+    first_hour = day_number(day_ms) * 24
+    return range(first_hour, first_hour + 24)
+
+
 def is_hour_of(day_ms: int) -> Column:
     """Whether ``epoch_hour`` lies in a UTC day."""
-    first_hour = day_number(day_ms) * 24
-    return within("epoch_hour", first_hour, first_hour + 24)
+    hours = hours_of(day_ms)
+    return within("epoch_hour", hours.start, hours.stop)
 
 
 def fold_into_days(hourly: DataFrame) -> DataFrame:
@@ -34,7 +40,7 @@ def fold_into_days(hourly: DataFrame) -> DataFrame:
 def joined_layers(activities: DataFrame, hourly: DataFrame, cutoff_ms: int) -> DataFrame:
     """Daily totals: from the history before the cutoff, and from the stored hours from it on."""
     closed = activity_totals(activities.where(F.col("time_stamp") < cutoff_ms), day_floor())
-    opened = fold_into_days(hourly.where(F.col("epoch_hour") >= day_number(cutoff_ms) * 24))
+    opened = fold_into_days(hourly.where(F.col("epoch_hour") >= hours_of(cutoff_ms).start))
     return closed.select(*BY_DAY, F.lit("batch").alias("layer"), *COUNTS).unionByName(
         opened.select(*BY_DAY, F.lit("speed").alias("layer"), *COUNTS)
     )

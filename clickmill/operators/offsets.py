@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.buckets import arrival_ms, batch_end, quotient
+from clickmill.functions.actions import is_cart_add, is_purchase, is_view
+from clickmill.functions.buckets import arrival_ms, batch_end, epoch_hour, quotient
 from clickmill.operators.joins import attach
 from clickmill.operators.ordered import with_neighbours, with_running
 from clickmill.operators.parsing import valid_activities
@@ -115,6 +116,24 @@ def not_consumed_once(
     )
 
 
+def total_corrections(miscounted: DataFrame) -> DataFrame:
+    """What to add to the hourly totals so that each message from ``not_consumed_once`` counts once.
+
+    A skipped activity adds one, and a replayed one takes back each of its extra counts.
+    """
+    missing = 1 - F.col("times_consumed")
+    deltas = {"view_delta": is_view(), "cart_delta": is_cart_add(), "purchase_delta": is_purchase()}
+    return (
+        valid_activities(miscounted, "msg_value")
+        .groupBy("product_id", "referrer", epoch_hour())
+        .agg(
+            F.count_if(missing > 0).alias("skipped_count"),
+            F.count_if(missing < 0).alias("replayed_count"),
+            *(F.sum(missing * counts.cast("long")).alias(name) for name, counts in deltas.items()),
+        )
+    )
+
+
 def _stored_positions(log: DataFrame) -> DataFrame:
     """``resume_positions`` with a measured size, so that messages need no shuffle to meet them."""
     return materialize(resume_positions(log), "resume-positions")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.actions import is_known_action
 from clickmill.functions.buckets import arrival_ms, hour_floor
+from clickmill.operators.joins import attach
 from clickmill.schemas import ACTIVITY_SCALARS
 
 
@@ -28,6 +29,28 @@ def collapse_copies(activities: DataFrame) -> DataFrame:
     return activities.groupBy(*ACTIVITY_SCALARS.names).agg(F.count("*").alias("copies"))
 
 
+def referrer_variants(activities: DataFrame) -> DataFrame:
+    """Referrers that differ only in case or padding from a more common ``usual_spelling``.
+
+    Reports compare referrers exactly, so each variant takes its rows away from the usual one.
+    """
+    spellings = (
+        activities.where(F.col("referrer").isNotNull())
+        .groupBy("referrer")
+        .agg(F.count("*").alias("activity_count"))
+        .withColumn("folded", F.lower(F.btrim("referrer", F.lit(" \t\r\n"))))
+    )
+    most_common = F.min(F.struct((-F.col("activity_count")).alias("rarity"), "referrer"))
+    usual = spellings.groupBy("folded").agg(most_common.alias("spelling"))
+    variants = attach(spellings, usual, ["folded"], "usual", "inner").select(
+        "referrer",
+        "activity_count",
+        F.col("usual.spelling.referrer").alias("usual_spelling"),
+        (-F.col("usual.spelling.rarity")).alias("usual_count"),
+    )
+    return variants.where(F.col("referrer") != F.col("usual_spelling"))
+
+
 def delay_profile(activities: DataFrame, prompt_ms: int, overdue_ms: int) -> DataFrame:
     """How long activities took to reach the broker, per topic and hour of arrival."""
     stamped, arrived = F.col("time_stamp"), arrival_ms()

@@ -1,12 +1,12 @@
-"""Reading a log of cumulative snapshots of running totals."""
+"""Logs of cumulative snapshots of running totals: making them, and reading them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.actions import summed_counts
-from clickmill.functions.buckets import floor_to
+from clickmill.functions.actions import action_counts, summed_counts
+from clickmill.functions.buckets import arrival_ms, batch_end, epoch_hour, floor_to
 from clickmill.operators.ordered import time_block, with_neighbours
 from clickmill.schemas import BY_HOUR, COUNTS
 
@@ -15,6 +15,17 @@ def _snapshot() -> Column:
     return F.struct("batch_ms", *COUNTS)
 
 
+def snapshot_log(activities: DataFrame, interval_ms: int) -> DataFrame:
+    """The snapshots of a consumer that never lost its state, from activities with arrival times.
+
+    However busy a key is, it enters the window with at most one row per batch interval.
+    """
+    batch = batch_end(arrival_ms(), interval_ms)
+    added = activities.groupBy(batch, "product_id", "referrer", epoch_hour()).agg(*action_counts())
+    so_far = Window.partitionBy(*BY_HOUR).orderBy("batch_ms")
+    return added.withColumns({name: F.sum(name).over(so_far) for name in COUNTS})
+
+
 def latest_snapshots(snapshots: DataFrame, key: Sequence[str] = BY_HOUR) -> DataFrame:
     """``batch_ms`` and the counts of every key's last snapshot, even if earlier ones were larger."""
     return snapshots.groupBy(*key).agg(F.max(_snapshot()).alias("last")).select(*key, "last.*")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import DAY_MS, floor_quotient
+from clickmill.operators.joins import having_keys
 
 
 def distinct_visitors(activities: DataFrame, bucket: Column) -> DataFrame:
@@ -13,6 +14,14 @@ def distinct_visitors(activities: DataFrame, bucket: Column) -> DataFrame:
     )
 
 
+def spot_check_visitors(activities: DataFrame, bucket: Column, size: int) -> DataFrame:
+    """``distinct_visitors`` of ``size`` arbitrary keys. The users of other keys are not shuffled."""
+    rows = activities.select("product_id", "referrer", bucket, "user_id")
+    key = rows.columns[:3]
+    chosen = rows.select(*key).distinct().limit(size)
+    return distinct_visitors(having_keys(rows, chosen, key), F.col(key[-1]))
+
+
 def rolling_visitors(activities: DataFrame, days: int = 7) -> DataFrame:
     """Per product and day with activity: that day's, first-time and trailing-window visitors.
 

@@ -65,6 +65,11 @@ def activity_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_profile(read_activities(spark, data_dir))
 
 
+def referrer_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referrers whose case or padding splits a source's counts over several rows of a report."""
+    return quality.referrer_variants(read_activities(spark, data_dir))
+
+
 def duplicate_activity_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without the repeats that resends and replays left, written as a new table."""
     cleaned = quality.collapse_copies(read_activities(spark, data_dir))

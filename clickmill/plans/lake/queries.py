@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import HOUR_MS, to_millis
 from clickmill.jobs import lake as lake_jobs
-from clickmill.plans.staging import replay_messages, with_landing_files
+from clickmill.jobs.serving import restore_day_from_lake
+from clickmill.plans.staging import copy_hourly_totals, replay_messages, with_landing_files
+from clickmill.schemas import HOURLY_TOTALS
 from clickmill.settings import Settings
-from clickmill.sinks.lake import LAKE_PARTITION, Lake
+from clickmill.sinks.lake import LAKE_PARTITION
 from clickmill.sources.tables import stream_messages
 from clickmill.streaming.archive import append_to_lake
 from clickmill.streaming.runner import drain
@@ -18,7 +20,7 @@ from clickmill.warehouse import Warehouse
 
 def stream_lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after every valid streamed activity was archived in it."""
-    return _streamed_lake(spark, data_dir).read()
+    return _with_streamed_lake(spark, data_dir).lake.read()
 
 
 def lake_partition_read(
@@ -30,7 +32,7 @@ def lake_partition_read(
 ) -> DataFrame:
     """The archived activities of some hours and products, read without touching the rest."""
     hours = range(to_millis(start) // HOUR_MS, to_millis(end) // HOUR_MS)
-    return _streamed_lake(spark, data_dir).read_partitions(hours, products)
+    return _with_streamed_lake(spark, data_dir).lake.read_partitions(hours, products)
 
 
 def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +44,7 @@ def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions of a lake that streaming appends filled, with their files before and after
-    compaction."""
+    """The partitions of a lake filled by streaming, with their files before and after compaction."""
     warehouse = Warehouse.in_scratch(spark)
     replay = replay_messages(warehouse, data_dir)
     replay.run(append_to_lake(replay.stream(), warehouse))
@@ -53,7 +54,15 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumn("files_after", F.col("file_count")).drop("file_count")
 
 
-def _streamed_lake(spark: SparkSession, data_dir: str) -> Lake:
+def lake_totals_restore(spark: SparkSession, data_dir: str, day: str = "2025-03-31") -> DataFrame:
+    """The serving table after one day of it was counted again from the lake."""
+    warehouse = _with_streamed_lake(spark, data_dir)
+    copy_hourly_totals(warehouse, data_dir)
+    restore_day_from_lake(warehouse, to_millis(day))
+    return warehouse.hourly_totals.read().select(*HOURLY_TOTALS.names)
+
+
+def _with_streamed_lake(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     drain(spark, append_to_lake(stream_messages(spark, data_dir), warehouse))
-    return warehouse.lake
+    return warehouse

@@ -1,14 +1,17 @@
 """Queries that build, join and correct the batch and speed layers."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.functions.buckets import to_millis
+from clickmill.functions.buckets import MINUTE_MS, to_millis
 from clickmill.jobs import serving
-from clickmill.operators import layers, snapshots
+from clickmill.operators import layers, snapshots, timeouts
+from clickmill.operators.parsing import valid_activities
 from clickmill.plans.staging import copy_hourly_totals, with_landing_files
 from clickmill.schemas import HOURLY_TOTALS
 from clickmill.settings import Settings
-from clickmill.sources.tables import read_activities, read_table
+from clickmill.sources.tables import read_activities, read_feed, read_table
 from clickmill.warehouse import Warehouse
 
 
@@ -80,3 +83,22 @@ def snapshot_reset_recovery(
 ) -> DataFrame:
     """Where running totals started over, and the totals that overwriting lost."""
     return snapshots.recover_resets(read_table(spark, data_dir, "state_snapshots"), idle_timeout_ms)
+
+
+def running_totals_history(
+    spark: SparkSession, data_dir: str, interval_ms: int = Settings.batch_interval_ms
+) -> DataFrame:
+    """Every key's running totals after each batch that touched it, recomputed from the messages."""
+    return snapshots.snapshot_log(_arrived_activities(spark, data_dir), interval_ms)
+
+
+def idle_timeout_comparison(
+    spark: SparkSession, data_dir: str, minutes: Collection[int] = (15, 30, 90, 180, 360, 720)
+) -> DataFrame:
+    """For each candidate idle timeout, the views it would lose and the state it would hold."""
+    timeouts_ms = [timeout * MINUTE_MS for timeout in minutes]
+    return timeouts.compare_idle_timeouts(_arrived_activities(spark, data_dir), timeouts_ms)
+
+
+def _arrived_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_activities(read_feed(spark, data_dir, "topic_messages"), "msg_value")

@@ -29,6 +29,11 @@ def skipped_and_replayed_messages(spark: SparkSession, data_dir: str) -> DataFra
     return offsets.not_consumed_once(messages, read_table(spark, data_dir, "offset_log"))
 
 
+def miscounted_totals_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to add to each hourly total to undo the skips and replays of earlier runs."""
+    return offsets.total_corrections(skipped_and_replayed_messages(spark, data_dir))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the consumer is behind on each partition, in messages and in time."""
     messages = read_table(spark, data_dir, "topic_messages")

@@ -72,7 +72,8 @@ def hourly_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_count_sample(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Some arbitrary keys with their exact visitor counts, for a spot check."""
-    return hourly_distinct_visitors(spark, data_dir).drop("activity_count").limit(size)
+    checked = visitors.spot_check_visitors(read_activities(spark, data_dir), hour_label(), size)
+    return checked.drop("activity_count")
 
 
 def rolling_weekly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ class Settings:
     # The Parquet file or folder of the typed history, and that of the product catalogue.
     history_path: str | None = None
     catalogue_path: str | None = None
+    # The Parquet folder to which another consumer appends snapshots of its running totals.
+    snapshots_path: str | None = None
     # The folder under which the lake and all tables are kept.
     warehouse_path: str | None = None
     # The folder for the checkpoints of streams; by default it lies in the warehouse.
@@ -77,6 +79,9 @@ class Settings:
     def catalogue(self) -> str:
         return self._required("catalogue_path")
 
+    def snapshots(self) -> str:
+        return self._required("snapshots_path")
+
     def table(self, name: str) -> str:
         """The path of a table in the warehouse."""
         return join(self._required("warehouse_path"), name)
