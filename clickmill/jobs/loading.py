@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import hour_label
@@ -16,6 +16,7 @@ from clickmill.operators.parsing import (
 )
 from clickmill.schemas import ACTIVITY_FACTS
 from clickmill.scratch import save_table
+from clickmill.session import observing
 from clickmill.settings import Settings
 
 
@@ -25,8 +26,8 @@ def reporting_rejects(job: str, lines: DataFrame) -> Iterator[DataFrame]:
 
     They are counted in the same pass, so the block must run an action on the activities.
     """
-    rejects = Observation()
-    yield valid_activities(lines, "line_text", rejects)
+    with observing(lines.sparkSession) as rejects:
+        yield valid_activities(lines, "line_text", rejects)
     report_rejects(job, rejects.get)
 
 
@@ -39,9 +40,9 @@ def load_typed_activities(lines: DataFrame, path: str) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write a new table of the lines that hold no valid activity, each with its ``reason``."""
-    rejects = Observation()
-    rejected = rejected_rows(lines, "line_text").observe(rejects, *reject_counts())
-    quarantined = save_table(rejected, path)
+    with observing(lines.sparkSession) as rejects:
+        rejected = rejected_rows(lines, "line_text").observe(rejects, *reject_counts())
+        quarantined = save_table(rejected, path)
     report_rejects("quarantine", rejects.get)
     return quarantined
 

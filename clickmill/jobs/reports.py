@@ -47,9 +47,10 @@ def print_rows(report: DataFrame) -> None:
 
 def watched_products_report(spark: SparkSession, settings: Settings) -> DataFrame:
     """The SQL report on the watched products, in which every non-negative code is a view."""
+    watched = F.array(*(F.expr(f"{product:d}L") for product in settings.watched_products))
     with reporting_rejects("SQL report", read_lines(spark, settings.landing())) as activities:
         register_activities(activities)
-        arguments = {"activities": ACTIVITY_VIEW, "watched": list(settings.watched_products)}
+        arguments = {"activities": ACTIVITY_VIEW, "watched": watched}
         report = materialize(spark.sql(_WATCHED_PRODUCTS_REPORT, arguments), "watched-report")
     return report.orderBy("product_id", "referrer", "hour_label")
 

@@ -45,10 +45,13 @@ def all_queries() -> dict[str, Query]:
 def expected_sql(query: Query) -> str | None:
     """DuckDB SQL for a query's result with its default parameters, over views of the tables."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return _expand(path) if path.exists() else None
+    return _read_sql(path) if path.exists() else None
 
 
-def _expand(path: Path) -> str:
-    """A file's text, in which ``{{name}}`` stands for the text of ``shared/name.sql``."""
-    text = path.read_text(encoding="utf-8").strip()
-    return re.sub(r"\{\{(\w+)\}\}", lambda name: _expand(_SHARED_SQL / f"{name[1]}.sql"), text)
+def expand_sql(text: str) -> str:
+    """Replace every ``{{name}}`` by the text of ``shared/name.sql``."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda name: _read_sql(_SHARED_SQL / f"{name[1]}.sql"), text)
+
+
+def _read_sql(path: Path) -> str:
+    return expand_sql(path.read_text(encoding="utf-8").strip())

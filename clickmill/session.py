@@ -3,13 +3,14 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the operator after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_DROP_EMPTY_STAGES = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
 
 
 def get_session(app_name: str = "clickmill", conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,3 +57,15 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def observing(spark: SparkSession) -> Iterator[Observation]:
+    """An observation for an action inside the block, which is filled even if the result is empty.
+
+    Adaptive execution would otherwise drop a stage without output, and its metrics with it.
+    """
+    setting = "spark.sql.adaptive.optimizer.excludedRules"
+    rules = filter(None, [spark.conf.get(setting, None), _DROP_EMPTY_STAGES])
+    with configured(spark, {setting: ",".join(rules)}):
+        yield Observation()

@@ -15,6 +15,8 @@ from clickmill.storage import Storage, join, literal_glob
 
 # A carriage return is white space in JSON, so only a line feed ends a line.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# How Spark spells an empty value in the name of a subfolder.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, path: str, entries: Collection[str] | None = None) -> DataFrame:
@@ -65,8 +67,10 @@ def restore_landing_folder(lines: DataFrame, path: str) -> str:
 def _named(text: DataFrame, *extra: Column) -> DataFrame:
     folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
     # A path is percent-encoded once as a URI, and a subfolder's name once more by its writer.
-    name = F.when(folder == "", _unescape(F.col("_metadata.file_name"))).otherwise(
-        _unescape(_unescape(folder))
+    name = (
+        F.when(folder == "", _unescape(F.col("_metadata.file_name")))
+        .when(folder == _EMPTY_NAME, "")
+        .otherwise(_unescape(_unescape(folder)))
     )
     return text.select(name.alias("file_name"), F.col("value").alias("line_text"), *extra)
 

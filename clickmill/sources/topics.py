@@ -60,16 +60,19 @@ class KafkaTopics:
         return Start({}, resumed=False)
 
     def read_options(self, start: Start | None = None) -> dict[str, str]:
-        options = {**self.options, "kafka.bootstrap.servers": self.brokers}
-        if start and start.resumed:
-            assigned = {topic: list(map(int, parts)) for topic, parts in start.offsets.items()}
-            options["assign"] = json.dumps(assigned)
-            options["startingOffsets"] = json.dumps(start.offsets)
-            return options
+        """Saved offsets of other topics, such as retired ones, are ignored."""
         if not self.topics:
             raise ValueError("name at least one topic to subscribe to")
-        options["subscribe"] = ",".join(self.topics)
-        options["startingOffsets"] = "latest" if start else "earliest"
+        options = {**self.options, "kafka.bootstrap.servers": self.brokers}
+        saved = start.offsets if start else {}
+        offsets = {topic: saved[topic] for topic in self.topics if topic in saved}
+        if offsets:
+            assigned = {topic: list(map(int, parts)) for topic, parts in offsets.items()}
+            options["assign"] = json.dumps(assigned)
+            options["startingOffsets"] = json.dumps(offsets)
+        else:
+            options["subscribe"] = ",".join(self.topics)
+            options["startingOffsets"] = "latest" if start else "earliest"
         return options
 
     def write_options(self) -> dict[str, str]:

@@ -12,12 +12,12 @@ from clickmill.streaming.progress import ProgressLog, report_progress
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 # State lives on the executors' disks rather than their heaps, and a batch uploads only its changes.
-_CLUSTER_DEFAULTS = {
+CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # On a local disk, the default checkpoint manager starts several shell commands for every file.
-_LOCAL_DEFAULTS = {
+LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -105,8 +105,10 @@ def _start(spark: SparkSession, job: DataStreamWriter, idle_batches: bool) -> St
         "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
         # Merge session windows before the shuffle, as other aggregates are by default.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # A job's watermarks all follow one broker's clock, so a silent branch holds back no other.
+        "spark.sql.streaming.multipleWatermarkPolicy": "max",
     }
-    defaults = _LOCAL_DEFAULTS if is_local(spark) else _CLUSTER_DEFAULTS
+    defaults = LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with configured(spark, conf | unset):
         return job.start()
