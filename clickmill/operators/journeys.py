@@ -17,6 +17,7 @@ from clickmill.functions.buckets import (
     floor_quotient,
     is_soon_after,
 )
+from clickmill.operators.joins import attach
 from clickmill.operators.ordered import time_block, with_neighbours, with_running
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -94,33 +95,34 @@ def purchase_funnel(activities: DataFrame) -> DataFrame:
 def abandoned_carts(activities: DataFrame, grace_ms: int = DAY_MS) -> DataFrame:
     """Cart-adds that the same user does not follow with a purchase in time, per product and day.
 
-    The purchases in a period as long as the grace settle one unbroken stretch of cart-adds. A
-    cart-add is therefore compared with at most two stretches, never with single purchases.
+    With time cut into periods as long as the grace, only two purchases matter to a cart-add: the
+    last one of its own period and the first one of the next.
     """
-    stretches = (
+    stamped, key = F.col("time_stamp"), ("user_id", "product_id", "period")
+    period, null = floor_quotient(stamped, grace_ms), F.lit(None)
+    roles = F.stack(F.lit(2), *(period, stamped, null), *(period - 1, null, stamped))
+    purchases = (
         activities.where(is_purchase())
-        .groupBy("user_id", "product_id", floor_quotient("time_stamp", grace_ms).alias("period"))
-        .agg((F.min("time_stamp") - grace_ms).alias("from_ms"), F.max("time_stamp").alias("to_ms"))
-        .withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
-        .withColumnsRenamed({"user_id": "buyer_id", "product_id": "bought_id"})
+        .select("user_id", "product_id", roles.alias("period", "own_ms", "next_ms"))
+        .groupBy(*key)
+        .agg(F.max("own_ms").alias("own_ms"), F.min("next_ms").alias("next_ms"))
+    )
+    carts = (
+        activities.where(is_cart_add())
+        .groupBy("user_id", "product_id", stamped, pricing.is_discounted().alias("discounted"))
+        .agg(F.count("*").alias("adds"), F.sum("retail_price").alias("value"))
+        .withColumn("period", period)
+    )
+    is_settled = (F.col("bought.own_ms") >= stamped) | is_soon_after(
+        F.col("bought.next_ms"), stamped, grace_ms
     )
-    is_settled = [
-        F.col("user_id") == F.col("buyer_id"),
-        F.col("product_id") == F.col("bought_id"),
-        floor_quotient("time_stamp", grace_ms) == F.col("period"),
-        F.col("time_stamp").between(F.col("from_ms"), F.col("to_ms")),
-    ]
-    carts = activities.where(is_cart_add()).withColumn("discounted", pricing.is_discounted())
-    abandoned = carts.join(stretches, is_settled, "left_anti").withColumn("lost", F.lit(True))
-    lost = F.col("lost")
     return (
-        carts.withColumn("lost", F.lit(False))
-        .unionByName(abandoned)
+        attach(carts, purchases, key, "bought")
         .groupBy("product_id", day_floor(), "discounted")
         .agg(
-            F.count_if(~lost).alias("cart_count"),
-            F.count_if(lost).alias("abandoned_count"),
-            F.sum(F.when(lost, F.col("retail_price")).otherwise(0)).alias("abandoned_value"),
+            F.sum("adds").alias("cart_count"),
+            F.sum(F.when(is_settled, 0).otherwise(F.col("adds"))).alias("abandoned_count"),
+            F.sum(F.when(is_settled, 0).otherwise(F.col("value"))).alias("abandoned_value"),
         )
     )
 

@@ -72,18 +72,28 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
 def conversion_cube(activities: DataFrame) -> DataFrame:
     """Cart and purchase rates per product and referrer, with both subtotals and the grand total.
 
-    The cube is taken over the finest totals, so the activities are not copied once per level.
+    The levels are summed from the finest totals, so the activities are not copied once per level.
+    The grand total is there even without activities.
     """
-    finest = activities.groupBy("product_id", "referrer").agg(*action_counts())
-    levels = F.lit(["product_referrer", "product", "referrer", "all"])
-    cube = finest.cube("product_id", "referrer").agg(
-        levels[F.grouping_id().cast("int")].alias("level"), *summed_counts()
+    product, referrer, null = F.col("product_id"), F.col("referrer"), F.lit(None)
+    key = ("level", "product_id", "referrer")
+    levels = F.stack(
+        F.lit(4),
+        *(F.lit("product_referrer"), product, referrer),
+        *(F.lit("product"), product, null),
+        *(F.lit("referrer"), null, referrer),
+        *(F.lit("all"), null, null),
     )
-    return cube.select(
-        "level",
-        *finest.columns,
-        F.try_divide("cart_count", "view_count").alias("cart_rate"),
-        F.try_divide("purchase_count", "view_count").alias("purchase_rate"),
+    nothing = activities.sparkSession.sql("VALUES ('all', NULL, NULL, 0, 0, 0)")
+    return (
+        activities.groupBy(product, referrer)
+        .agg(*action_counts())
+        .select(levels.alias(*key), *COUNTS)
+        .union(nothing)
+        .groupBy(*key)
+        .agg(*summed_counts())
+        .withColumn("cart_rate", F.try_divide("cart_count", "view_count"))
+        .withColumn("purchase_rate", F.try_divide("purchase_count", "view_count"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import DAY_MS, floor_quotient
-from clickmill.operators.joins import having_keys
+from clickmill.operators.joins import MAX_BROADCAST_ROWS, having_keys
 
 
 def distinct_visitors(activities: DataFrame, bucket: Column) -> DataFrame:
@@ -19,6 +19,8 @@ def spot_check_visitors(activities: DataFrame, bucket: Column, size: int) -> Dat
     rows = activities.select("product_id", "referrer", bucket, "user_id")
     key = rows.columns[:3]
     chosen = rows.select(*key).distinct().limit(size)
+    if size <= MAX_BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
     return distinct_visitors(having_keys(rows, chosen, key), F.col(key[-1]))
 
 

@@ -24,8 +24,8 @@ def open_carts(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def store(batch: DataFrame, change: Change) -> None:
-        with cached(batch) as actions:
-            warehouse.open_carts.merge(_net_changes(actions), _apply_to_stored, change)
+        with cached(_per_arrival(batch)) as arrivals:
+            warehouse.open_carts.merge(_net_changes(arrivals), _apply_to_stored, change)
 
     actions = (
         streamed_activities(messages)
@@ -35,18 +35,28 @@ def open_carts(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return for_each_batch(actions, warehouse.settings.checkpoint("open_carts"), store)
 
 
-def _net_changes(actions: DataFrame) -> DataFrame:
+def _per_arrival(actions: DataFrame) -> DataFrame:
+    """One row per entry and instant of arrival. A purchase voids the cart-adds of its instant."""
+    return actions.groupBy(*_ENTRY, "appended_at").agg(
+        F.bool_or(is_purchase()).alias("bought"),
+        F.count("*").alias("add_count"),
+        F.min("time_stamp").alias("first_added_ms"),
+        F.max("retail_price").alias("max_price"),
+    )
+
+
+def _net_changes(arrivals: DataFrame) -> DataFrame:
     """Per entry: whether it was ``bought``, and the cart-adds that arrived after that."""
-    purchases = actions.where(is_purchase()).groupBy(*_ENTRY).agg(F.max("appended_at").alias("at"))
+    purchases = arrivals.where("bought").groupBy(*_ENTRY).agg(F.max("appended_at").alias("at"))
     stays = F.col("purchase").isNull() | (F.col("appended_at") > F.col("purchase.at"))
     return (
-        attach(actions, purchases, _ENTRY, "purchase")
+        attach(arrivals, purchases, _ENTRY, "purchase")
         .groupBy(*_ENTRY)
         .agg(
-            F.bool_or(is_purchase()).alias("bought"),
-            F.count_if(stays).alias("add_count"),
-            F.min(F.when(stays, F.col("time_stamp"))).alias("first_added_ms"),
-            F.max(F.when(stays, F.col("retail_price"))).alias("max_price"),
+            F.bool_or("bought").alias("bought"),
+            F.sum(F.when(stays, F.col("add_count")).otherwise(0)).alias("add_count"),
+            F.min(F.when(stays, F.col("first_added_ms"))).alias("first_added_ms"),
+            F.max(F.when(stays, F.col("max_price"))).alias("max_price"),
         )
     )
 
