@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -18,7 +19,7 @@ from clickmill.session import get_session
 from clickmill.settings import Settings
 from clickmill.sources import landing
 from clickmill.streaming import archive, carts, hourly, runner, windows
-from clickmill.streaming.consumer import ActivityConsumer
+from clickmill.streaming.consumer import ActivityConsumer, saved_offsets
 from clickmill.warehouse import Warehouse
 
 # The jobs that read the activity topics, each a function of the messages and the warehouse.
@@ -132,6 +133,11 @@ def import_offsets(warehouse: Warehouse, path: str) -> None:
     ActivityConsumer(warehouse).import_offsets(ranges)
 
 
+def resume_offsets(warehouse: Warehouse) -> None:
+    """Print where the offset log ends, in the form of Kafka's startingOffsets option."""
+    print(json.dumps(saved_offsets(warehouse.offset_log.read())))
+
+
 def consume(warehouse: Warehouse, once: bool) -> None:
     """Consume the activity topics into the lake, the hourly totals and the offset log."""
     _run(warehouse, ActivityConsumer(warehouse).job(), once, wall_clock=True)
@@ -198,11 +204,13 @@ def _parser() -> argparse.ArgumentParser:
     once = argparse.ArgumentParser(add_help=False)
     once.add_argument("--once", action="store_true", help="stop when all available input is done")
 
+    for command in (watched_report, publish, backfill, resume_offsets):
+        add(command)
+    for command in (rebuild_days, merge_landing, merge_snapshots):
+        add(command)
     add(report, parents=[output])
     add(sql, parents=[output]).add_argument("statement")
     add(import_offsets).add_argument("path", help="a Parquet table of offset ranges")
-    for command in (watched_report, publish, backfill, rebuild_days, merge_landing, merge_snapshots):
-        add(command)
     for command in (load, quarantine, export, dump):
         add(command).add_argument("path", help="the folder to write to")
     for command in (repair_day, restore_day, age_out):

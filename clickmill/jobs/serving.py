@@ -51,7 +51,7 @@ def repair_day(activities: DataFrame, warehouse: Warehouse, day_ms: int) -> None
 
 
 def restore_day_from_lake(warehouse: Warehouse, day_ms: int) -> None:
-    """Like ``repair_day``, from that day's part of the lake, which is whole also for an open day."""
+    """Like ``repair_day``, from the lake, which unlike the history also holds the open day."""
     day = day_number(day_ms)
     archived = warehouse.lake.read_partitions(hours_of(day_ms))
     warehouse.hourly_totals.replace(activity_totals(archived, F.col("epoch_hour")), [day])

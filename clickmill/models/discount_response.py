@@ -14,7 +14,7 @@ def fit_discount_response(activities: DataFrame) -> DataFrame:
     """
     discount, bought = total_discount_pct(), is_purchase().cast("double")
     discount_varies = F.min(discount) < F.max(discount)
-    outcome_varies = F.min(bought) < F.max(bought)
+    both_vary = discount_varies & (F.min(bought) < F.max(bought))
     return (
         activities.where(is_known_action())
         .groupBy("product_id")
@@ -22,6 +22,6 @@ def fit_discount_response(activities: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.when(discount_varies, F.regr_slope(bought, discount)).alias("slope"),
             F.when(discount_varies, F.regr_intercept(bought, discount)).alias("intercept"),
-            F.when(discount_varies & outcome_varies, F.regr_r2(bought, discount)).alias("r_squared"),
+            F.when(both_vary, F.regr_r2(bought, discount)).alias("r_squared"),
         )
     )

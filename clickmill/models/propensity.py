@@ -17,6 +17,8 @@ OFFER = ("product_id", "referrer", "retail_price", "product_discount_pct", "cart
 
 # Hashing fixes the size of the model, however many products and referrers there are.
 FEATURE_SLOTS = 1 << 15
+# Later passes only refine the weights of rare values, and barely move the loss.
+TRAINING_PASSES = 20
 # No offer is scored closer than this to impossible or certain.
 MARGIN_OF_DOUBT = 1e-4
 
@@ -51,7 +53,10 @@ class PropensityModel:
             outcomes = F.stack(F.lit(2), F.lit(1.0), "purchase_count", F.lit(0.0), others)
             examples = offers.select(*OFFER, outcomes.alias("label", "weight")).where("weight > 0")
             learner = LogisticRegression(
-                weightCol="weight", regParam=prior_weight / rows, standardization=False, tol=1e-4
+                weightCol="weight",
+                regParam=prior_weight / rows,
+                standardization=False,
+                maxIter=TRAINING_PASSES,
             )
             fitted = learner.fit(_with_features(examples))
         # A stored model sheds its training summary, which holds the session and cannot always be

@@ -22,6 +22,8 @@ MIN_LINK_SHARE = 0.02
 # Imaginary moves per product and rows per shopper, which damp thin evidence.
 PRIOR_MOVES, PRIOR_ROWS = 5, 2
 
+# Positions are listed page by page, because a shared account's list spans the catalogue.
+_PAGE_SIZE = 4096
 _PAIR = ["user_id", "product_id"]
 
 
@@ -62,7 +64,7 @@ class Recommender:
         return _best(candidates.withColumn("score", F.col("popularity")), count)
 
     def evaluate(self, recommended: DataFrame, later: DataFrame, count: int = 10) -> Comparison:
-        """Among shoppers who later turn to a product new to them, the share who were offered one."""
+        """Of the shoppers who later turn to products new to them, the share offered one."""
         discoveries = (
             later.where(is_known_action())
             .select(*_PAIR)
@@ -81,8 +83,13 @@ class Recommender:
     def _popular(self, count: int) -> DataFrame:
         """Someone who has seen n products finds ``count`` new ones among the top n + ``count``."""
         depth = self.history.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-        positions = depth.select("user_id", F.explode(F.sequence(F.lit(1), "depth")).alias("position"))
-        return positions.join(self.popularity, "position").select(*_PAIR)
+        page_end = F.least(F.col("page") + (_PAGE_SIZE - 1), "depth")
+        return (
+            depth.withColumn("page", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE_SIZE))))
+            .withColumn("position", F.explode(F.sequence("page", page_end)))
+            .join(self.popularity, "position")
+            .select(*_PAIR)
+        )
 
     def _unseen(self, candidates: DataFrame) -> DataFrame:
         """One row per candidate outside the history, with its total ``pull`` and ``popularity``."""
@@ -108,11 +115,11 @@ def _links(activities: DataFrame) -> DataFrame:
     )
     totals = moves.groupBy("source").agg(F.sum("moves").alias("moves"))
     share = F.col("moves") / (F.col("all.moves") + PRIOR_MOVES)
-    links = attach(moves, totals, ["source"], "all").select("source", "target", share.alias("share"))
-    return links.where(F.col("share") >= MIN_LINK_SHARE)
+    links = attach(moves, totals, ["source"], "all").where(share >= MIN_LINK_SHARE)
+    return links.select("source", "target", share.alias("share"))
 
 
 def _best(scored: DataFrame, count: int) -> DataFrame:
     merit = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    ranked = scored.withColumn("rank_no", F.row_number().over(merit))
-    return ranked.where(F.col("rank_no") <= count).select("user_id", "rank_no", "product_id", "score")
+    rank = F.row_number().over(merit).alias("rank_no")
+    return scored.select("user_id", rank, "product_id", "score").where(F.col("rank_no") <= count)

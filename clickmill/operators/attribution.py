@@ -1,7 +1,7 @@
 """Markov-chain attribution: how many purchases would be lost without each referrer.
 
 Journeys define a random walk over referrers that ends won or lost. With ``N`` its fundamental
-matrix (expected visits from one state to another), the share of won walks that pass through ``r`` is
+matrix (expected visits from one state to another), the share of won walks that visit ``r`` is
 
     exits(r) * N[r, won] / (N[r, r] * won journeys).
 
@@ -95,7 +95,7 @@ def _hub_visits(chain: DataFrame, hubs: list[str]) -> DataFrame:
 def _inverse(matrix: np.ndarray) -> np.ndarray:
     """Gauss-Jordan elimination, which needs no pivoting where the diagonal dominates.
 
-    ``np.linalg.inv`` can deadlock in OpenBLAS once the process has forked, as it does to start Spark.
+    ``np.linalg.inv`` can deadlock in OpenBLAS once the process has forked to start Spark.
     """
     work = matrix.copy()
     for index in range(len(work)):

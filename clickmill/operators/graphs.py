@@ -14,28 +14,28 @@ from clickmill.session import task_count
 
 # Steps of the random walk that are planned and run as one job between two checkpoints.
 STEPS_PER_CHECKPOINT = 6
-# Arrow batches of links that a task contracts at a time: a million links by default.
+# Arrow batches of links that a task collapses at a time: a million links by default.
 CHUNK_BATCHES = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its component's least node, for two columns of linked ids.
 
-    Tasks first contract the links they hold. Alternating large-star and small-star steps (Kiveris
+    Tasks first collapse the links they hold. Alternating large-star and small-star steps (Kiveris
     et al., "Connected Components in MapReduce and Beyond", 2014) then turn each component into a
     star in a logarithmic number of passes, and never need more links than they began with.
     """
-    stars = materialize(_contract_in_tasks(links).distinct(), "links")
+    stars = materialize(_collapse_in_tasks(links).distinct(), "links")
     while not _are_stars(stars):
         stars = materialize(_small_star(_large_star(stars)), "links")
     centres = stars.select("peer", "peer").distinct()
     return stars.union(centres).toDF("node", "component")
 
 
-def _contract_in_tasks(links: DataFrame) -> DataFrame:
+def _collapse_in_tasks(links: DataFrame) -> DataFrame:
     """Tie each ``node`` to ``peer``, the least node that one chunk of links connects it with."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, CHUNK_BATCHES):
             ids = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
             nodes, ends = np.unique(np.stack(ids), return_inverse=True)
@@ -47,7 +47,7 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
             tied = nodes != nodes[least]
             yield pa.record_batch({"node": nodes[tied], "peer": nodes[least][tied]})
 
-    return links.mapInArrow(contract, "node long, peer long")
+    return links.mapInArrow(collapse, "node long, peer long")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

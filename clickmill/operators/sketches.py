@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: each task sums up its rows, and only summaries are shuffled."""
+"""Estimates from mergeable sketches: tasks sum up their rows, and only summaries are shuffled."""
 
 import math
 
@@ -52,8 +52,8 @@ def audience_overlap(activities: DataFrame, one_row_in: int = 1000) -> DataFrame
     """
     counts = materialize(activities.groupBy("referrer").count(), "referrer-rows")
     is_significant = F.col("count") * one_row_in >= counts.agg(F.sum("count")).scalar()
-    in_order = F.sort_array(F.collect_list("referrer"))
-    numbered = counts.where(is_significant).select(F.posexplode(in_order)).toDF("number", "referrer")
+    in_order = F.posexplode(F.sort_array(F.collect_list("referrer")))
+    numbered = counts.where(is_significant).select(in_order).toDF("number", "referrer")
     audiences = materialize(
         activities.join(F.broadcast(numbered), "referrer")
         .groupBy("number", "referrer")

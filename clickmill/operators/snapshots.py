@@ -11,10 +11,6 @@ from clickmill.operators.ordered import time_block, with_neighbours
 from clickmill.schemas import BY_HOUR, COUNTS
 
 
-def _snapshot() -> Column:
-    return F.struct("batch_ms", *COUNTS)
-
-
 def snapshot_log(activities: DataFrame, interval_ms: int) -> DataFrame:
     """The snapshots of a consumer that never lost its state, from activities with arrival times.
 
@@ -27,16 +23,14 @@ def snapshot_log(activities: DataFrame, interval_ms: int) -> DataFrame:
 
 
 def latest_snapshots(snapshots: DataFrame, key: Sequence[str] = BY_HOUR) -> DataFrame:
-    """``batch_ms`` and the counts of every key's last snapshot, even if earlier ones were larger."""
-    return snapshots.groupBy(*key).agg(F.max(_snapshot()).alias("last")).select(*key, "last.*")
+    """``batch_ms`` and the counts of each key's last snapshot, even if earlier ones were larger."""
+    return snapshots.groupBy(*key).agg(*_last_snapshot())
 
 
 def current_state(snapshots: DataFrame) -> DataFrame:
     """Like ``latest_snapshots``, with the number of batches in which the key appeared."""
-    summary = snapshots.groupBy(*BY_HOUR).agg(
-        F.max(_snapshot()).alias("last"), F.count_distinct("batch_ms").alias("snapshot_count")
-    )
-    return summary.select(*BY_HOUR, "last.*", "snapshot_count")
+    batches = F.count_distinct("batch_ms").alias("snapshot_count")
+    return snapshots.groupBy(*BY_HOUR).agg(*_last_snapshot(), batches)
 
 
 def peak_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -58,8 +52,9 @@ def recover_resets(snapshots: DataFrame, idle_timeout_ms: int) -> DataFrame:
 
     A run ends where the next snapshot has a lower count, or comes after the idle timeout.
     """
+    snapshot = F.struct("batch_ms", *COUNTS)
     ordered = with_neighbours(
-        snapshots.distinct(), BY_HOUR, time_block("batch_ms"), ["batch_ms"], _snapshot()
+        snapshots.distinct(), BY_HOUR, time_block("batch_ms"), ["batch_ms"], snapshot
     )
     is_last = F.col("next").isNull()
     ends_run = is_last | (F.col("next.batch_ms") - F.col("batch_ms") > idle_timeout_ms)
@@ -74,3 +69,8 @@ def recover_resets(snapshots: DataFrame, idle_timeout_ms: int) -> DataFrame:
             F.sum(F.when(is_last, 0).otherwise(F.col("view_count"))).alias("lost_views"),
         )
     )
+
+
+def _last_snapshot() -> list[Column]:
+    """One aggregate per column, since an aggregate over a struct would sort all snapshots."""
+    return [F.max_by(name, "batch_ms").alias(name) for name in ("batch_ms", *COUNTS)]

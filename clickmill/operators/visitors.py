@@ -15,7 +15,7 @@ def distinct_visitors(activities: DataFrame, bucket: Column) -> DataFrame:
 
 
 def spot_check_visitors(activities: DataFrame, bucket: Column, size: int) -> DataFrame:
-    """``distinct_visitors`` of ``size`` arbitrary keys. The users of other keys are not shuffled."""
+    """``distinct_visitors`` of ``size`` arbitrary keys. Other keys' users are not shuffled."""
     rows = activities.select("product_id", "referrer", bucket, "user_id")
     key = rows.columns[:3]
     chosen = rows.select(*key).distinct().limit(size)

@@ -44,9 +44,9 @@ def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions of a lake filled by streaming, with their files before and after compaction."""
+    """The partitions of a streamed lake, with their files before and after compaction."""
     warehouse = Warehouse.in_scratch(spark)
-    replay = replay_messages(warehouse, data_dir)
+    replay = replay_messages(warehouse, data_dir, min_slices=3)
     replay.run(append_to_lake(replay.stream(), warehouse))
     found = lake_jobs.compact(warehouse.lake)
     before = found.groupBy(*LAKE_PARTITION).agg(F.count("*").alias("files_before"))

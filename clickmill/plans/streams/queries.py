@@ -60,7 +60,7 @@ def stream_hourly_counts_every_row(spark: SparkSession, data_dir: str) -> DataFr
 def stream_totals_idle_timeout(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Hourly totals whose state is forgotten when idle: each key's last run, and how many it had."""
+    """Hourly totals whose state is forgotten when idle: each key's last run and number of runs."""
     warehouse = Warehouse.in_scratch(spark, settings)
     replay = replay_messages(warehouse, data_dir)
     replay.run(hourly.idle_timeout_totals(replay.stream(), warehouse))

@@ -20,7 +20,7 @@ from clickmill.schemas import (
 )
 from clickmill.scratch import cached
 from clickmill.sinks.folder import Change
-from clickmill.sources.topics import Start, Topics, collect_offsets, offset_rows
+from clickmill.sources.topics import Offsets, Start, Topics, collect_offsets, offset_rows
 from clickmill.storage import Storage, join
 from clickmill.streaming.runner import for_each_batch
 from clickmill.streaming.running_totals import running_totals
@@ -29,6 +29,11 @@ from clickmill.warehouse import Warehouse
 _LAST_BATCH = "last_consumed_batch"
 
 
+def saved_offsets(log: DataFrame) -> Offsets:
+    """Where a stream must start to go on from an offset log."""
+    return collect_offsets(resume_positions(log), "resume_offset")
+
+
 class ActivityConsumer:
     """Consumes the activity topics into the ``lake``, the ``totals`` and the ``offset_log``.
 
@@ -116,16 +121,14 @@ class ActivityConsumer:
         return start and Start(**start)
 
     def _choose_start(self) -> Start | None:
-        logs = [self.offset_log.read]
-        if self.settings.offsets_mirror:
-            logs.append(lambda: self.settings.offsets_mirror.read(self.spark))
-        for read_log in logs:
-            saved = collect_offsets(resume_positions(read_log()), "resume_offset")
-            if saved:
-                return Start(saved, resumed=True)
-
+        saved = saved_offsets(self.offset_log.read())
+        if not saved and self.settings.offsets_mirror:
+            saved = saved_offsets(self.settings.offsets_mirror.read(self.spark))
+        if saved:
+            return Start(saved, resumed=True)
         if not self.settings.skip_backlog:
             return None
+
         start = self.topics.newest(self.spark)
         if start.offsets:
             # Empty ranges make a later start resume also the partitions that stay silent.

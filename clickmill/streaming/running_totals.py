@@ -4,23 +4,24 @@ Built-in aggregation can release state only by event time, so this is the one pl
 kept by a Python function. It sees a few pre-summed rows per key and batch, never single activities.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from enum import Enum
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType
 
 from clickmill.functions.actions import is_cart_add, is_purchase, is_view
 from clickmill.functions.buckets import arrival_ms, epoch_hour, floor_quotient
-from clickmill.schemas import ACTION_COUNTS, BY_HOUR, COUNTS, HOURLY_TOTALS, LONG, record
+from clickmill.schemas import ACTION_COUNTS, BY_HOUR, COUNTS, HOURLY_KEY, LONG, STRING, record
 from clickmill.streaming.events import combine_in_tasks
 from clickmill.streaming.runner import duration
 
-UPDATE = record(HOURLY_TOTALS, run_count=LONG, expired=BooleanType())
+_UPDATE = record(record(key=STRING), ACTION_COUNTS, run_count=LONG, expired=BooleanType())
 _STATE = record(record(last_ms=LONG), ACTION_COUNTS)
 
 
@@ -34,60 +35,73 @@ class Clock(Enum):
 def running_totals(
     activities: DataFrame, idle_timeout_ms: int, clock: Clock = Clock.WALL, skew_ms: int = 0
 ) -> DataFrame:
-    """A stream of ``UPDATE`` rows, at most one per product, referrer, epoch hour and batch.
+    """A stream of changed totals, at most one row per product, referrer, epoch hour and batch.
 
     The counts are those of the key's current run; a run begins from zero after the key was idle
     for longer than the timeout. ``run_count`` is the number of runs begun in this batch. When a
     key's state is released, its last counts come once more with ``expired`` set.
     """
-    seen_ms = arrival_ms() if clock is Clock.ARRIVAL else F.lit(0).cast("long")
+    # Spark converts every column to pandas anew for each key, so the columns travel as two texts.
+    packed = [
+        F.to_json(F.struct(*BY_HOUR)).alias("key"),
+        F.to_json(F.array("first_ms", "last_ms", *COUNTS)).alias("period"),
+    ]
+    if clock is Clock.ARRIVAL:
+        periods = (
+            _summed_periods(activities, arrival_ms(), idle_timeout_ms)
+            .select(*packed, F.timestamp_millis("last_ms").alias("seen_at"))
+            .withWatermark("seen_at", duration(skew_ms + 1))
+        )
+    else:
+        periods = _summed_periods(activities, F.lit(0), idle_timeout_ms).select(*packed)
+    updates = periods.groupBy("key").applyInPandasWithState(
+        _state_function(idle_timeout_ms, clock), _UPDATE, _STATE, "update", clock.value
+    )
+    unpacked = updates.withColumn("key", F.from_json("key", HOURLY_KEY))
+    return unpacked.select("key.*", *COUNTS, "run_count", "expired")
+
+
+def _summed_periods(activities: DataFrame, seen_ms: Column, idle_timeout_ms: int) -> DataFrame:
+    """Partial counts per key and period as long as the timeout, inside which no run can end."""
     flags = zip(COUNTS, (is_view(), is_cart_add(), is_purchase()), strict=True)
     rows = activities.select(
         "product_id",
         "referrer",
         epoch_hour(),
-        # No run can end inside a period as long as the timeout.
         floor_quotient(seen_ms, idle_timeout_ms).alias("period"),
         seen_ms.alias("first_ms"),
         seen_ms.alias("last_ms"),
         *(flag.cast("long").alias(name) for name, flag in flags),
     )
     how = {"first_ms": "min", "last_ms": "max"} | dict.fromkeys(COUNTS, "sum")
-    periods = combine_in_tasks(rows, (*BY_HOUR, "period"), how)
-    if clock is Clock.ARRIVAL:
-        periods = periods.withColumn("seen_at", F.timestamp_millis("last_ms"))
-        periods = periods.withWatermark("seen_at", duration(skew_ms + 1))
-    return periods.groupBy(*BY_HOUR).applyInPandasWithState(
-        _state_function(idle_timeout_ms, clock), UPDATE, _STATE, "update", clock.value
-    )
+    return combine_in_tasks(rows, (*BY_HOUR, "period"), how)
 
 
-def _state_function(idle_timeout_ms: int, clock: Clock):
+def _state_function(idle_timeout_ms: int, clock: Clock) -> Callable[..., Iterator[pd.DataFrame]]:
     """A closure over plain values, so that executors need no copy of this package."""
-    by_arrival = clock is Clock.ARRIVAL
-    inputs, outputs = ("first_ms", "last_ms", *COUNTS), UPDATE.names
+    by_arrival, columns = clock is Clock.ARRIVAL, pd.Index(_UPDATE.names)
 
     def update(
-        key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+        key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         last_ms, *counts = state.get if state.exists else (None, 0, 0, 0)
         runs_begun = 0
         if state.hasTimedOut:
             state.remove()
         else:
-            periods = (zip(*(frame[name].tolist() for name in inputs)) for frame in frames)
-            for begins_ms, ends_ms, *added in sorted(row for rows in periods for row in rows):
+            periods = sorted(json.loads(period) for frame in frames for period in frame["period"])
+            for begins_ms, ends_ms, *added in periods:
                 if last_ms is None or begins_ms - last_ms > idle_timeout_ms:
                     last_ms, counts, runs_begun = ends_ms, [0, 0, 0], runs_begun + 1
                 last_ms = max(last_ms, ends_ms)
-                counts = [count + more for count, more in zip(counts, added)]
+                counts = [count + more for count, more in zip(counts, added, strict=True)]
             state.update((last_ms, *counts))
             if by_arrival:
                 expiry_ms = max(last_ms + idle_timeout_ms, state.getCurrentWatermarkMs() + 1)
                 state.setTimeoutTimestamp(expiry_ms)
             else:
                 state.setTimeoutDuration(idle_timeout_ms)
-        row = np.array([[*key, *counts, runs_begun, state.hasTimedOut]], dtype=object)
-        yield pd.DataFrame(row, columns=outputs)
+        row = [*key, *counts, runs_begun, state.hasTimedOut]
+        yield pd.DataFrame(np.array([row], dtype=object), columns=columns, dtype=object)
 
     return update

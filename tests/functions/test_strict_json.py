@@ -26,7 +26,7 @@ def decode(spark, texts):
 def decode_in_python(text):
     def fits(value, kind):
         if kind == STRING_MAP:
-            return isinstance(value, dict) and all(isinstance(v, str | None) for v in value.values())
+            return type(value) is dict and all(isinstance(v, str | None) for v in value.values())
         if kind == STRING:
             return isinstance(value, str)
         limit = {INT: 2**31, LONG: 2**63}[kind]

@@ -95,4 +95,4 @@ def test_the_compacted_lake_holds_every_streamed_activity(spark, odd_store):
     found = rows_of(lake_compaction(spark, odd_store))
 
     assert [row[:5] for row in found] == expected.fetchall()
-    assert {row[5:] for row in found} == {(1, 1), (2, 1)}
+    assert {row[5:] for row in found} == {(1, 1), (2, 1), (3, 1)}

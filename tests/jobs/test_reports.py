@@ -18,8 +18,8 @@ REPORT = [
 @pytest.mark.parametrize("job", [reports.hourly_report, reports.watched_products_report])
 def test_a_report_is_recovered_in_order_from_its_activities(spark, landing, caplog, job):
     lines = [
-        line(time_stamp=HOUR_START + n * 7001, product_id=product, referrer=source, action_code=code)
-        for product, source, _, views, carts, purchases in reversed(REPORT)
+        line(time_stamp=HOUR_START + n * 7001, product_id=product, referrer=via, action_code=code)
+        for product, via, _, views, carts, purchases in reversed(REPORT)
         for n, code in enumerate([0] * (views - carts - purchases) + [1] * carts + [2] * purchases)
     ]
     write_lines(landing / "clicks.jsonl", "", *lines, "{}")

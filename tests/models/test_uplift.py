@@ -12,7 +12,7 @@ PERSUADABLE, INDIFFERENT = range(40), range(40, 80)
 
 
 def experiment(spark, seed):
-    """A discount lifts some shoppers' chance of buying from 0.2 to 0.7, and leaves others' alone."""
+    """A discount lifts the chance of buying from 0.2 to 0.7, but only for some shoppers."""
     random = Random(seed)
     rows = [
         activity(

@@ -8,9 +8,9 @@ def test_a_visit_stays_in_the_window_for_seven_calendar_days(spark):
     visits = [(0, 1), (0, 2), (3, 2), (6, 3), (7, 3), (20, 1)]
     rows = activities(spark, [activity(day * DAY_MS, user_id=user) for day, user in visits])
 
+    expected = {0: (2, 2, 2), 3: (1, 0, 2), 6: (1, 1, 3), 7: (1, 0, 2), 20: (1, 0, 1)}
     assert rows_of(rolling_visitors(rows)) == [
-        (1001, MIDNIGHT + day * DAY_MS, *visitors)
-        for day, *visitors in [(0, 2, 2, 2), (3, 1, 0, 2), (6, 1, 1, 3), (7, 1, 0, 2), (20, 1, 0, 1)]
+        (1001, MIDNIGHT + day * DAY_MS, *visitors) for day, visitors in expected.items()
     ]
 
 

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state returns what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickmill.plans.catalog import all_queries, expected_sql
@@ -8,16 +10,32 @@ from tests.support import assert_same_rows, store_database
 STATED_IN_SQL = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Tiny queries mostly wait for Spark's scheduler, so the selected ones run side by side."""
+
+    def compute(name, store):
+        return STATED_IN_SQL[name](spark.newSession(), store).toArrow()
+
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if "results" in test.fixturenames]
+    runs = [(case["name"], request.getfixturevalue(case["store_name"])) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {run: pool.submit(compute, *run) for run in runs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("store_name", ["small_store", "odd_store"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, request, name, store_name):
-    store, query = request.getfixturevalue(store_name), STATED_IN_SQL[name]
+def test_query_matches_its_sql(results, request, name, store_name):
+    store = request.getfixturevalue(store_name)
 
-    expected = store_database(store).sql(expected_sql(query)).to_arrow_table()
+    expected = store_database(store).sql(expected_sql(STATED_IN_SQL[name])).to_arrow_table()
 
     assert expected.num_rows > 0 or store_name == "small_store"
-    assert_same_rows(query(spark, store).toArrow(), expected)
+    assert_same_rows(results[name, store].result(), expected)
 
 
-def test_every_query_says_what_it_does():
-    assert [name for name, query in all_queries().items() if not query.__doc__] == []
+def test_every_query_is_documented(pytestconfig):
+    listing = (pytestconfig.rootpath / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []

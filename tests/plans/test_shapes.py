@@ -13,7 +13,10 @@ from clickmill.sources import tables
 def plan_of(spark, small_store, capsys, monkeypatch):
     """A query's plan when no table is small enough to be broadcast or spread."""
     monkeypatch.setattr(tables, "SMALL_FEED_BYTES_PER_CORE", 0)
-    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
 
     def plan_of(name):
         with configured(spark, conf):

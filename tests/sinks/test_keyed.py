@@ -37,7 +37,8 @@ def test_upserts_and_deletions_behave_like_a_dictionary(table, rows, monkeypatch
     random, expected = Random(0), {}
     keys = [(day, name) for day in (-1, 0, 5) for name in (None, "", "a")]
     for _ in range(8):
-        changes = [(*key, random.randrange(9), random.random() < 0.3) for key in random.sample(keys, 4)]
+        chosen = random.sample(keys, 4)
+        changes = [(*key, random.randrange(9), random.random() < 0.3) for key in chosen]
         table.upsert(rows(*changes))
         expected |= {change[:2]: change for change in changes}
 

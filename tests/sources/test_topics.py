@@ -44,12 +44,15 @@ def test_publishing_to_kafka_waits_for_all_replicas():
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = """key binary, value binary, topic string, partition int, offset long,
+        timestamp timestamp, timestampType int"""
+    records = frame(spark, schema, [(None, "é".encode(), "web", 1, 7, 5, 1)])
 
-    messages = topics.from_kafka_records(frame(spark, schema, [(None, "é".encode(), "web", 1, 7, 5)]))
+    messages = topics.from_kafka_records(records)
 
     assert messages.schema == TOPIC_MESSAGE
-    assert rows_of(messages.withColumn("appended_at", arrival_ms())) == [("web", 1, 7, None, "é", 5)]
+    in_millis = messages.withColumn("appended_at", arrival_ms())
+    assert rows_of(in_millis) == [("web", 1, 7, None, "é", 5)]
 
 
 def test_later_messages_in_a_folder_get_greater_offsets(spark, tmp_path):

@@ -10,7 +10,7 @@ from clickmill.streaming.consumer import ActivityConsumer
 from clickmill.streaming.runner import drain
 from tests.support import crashing, frame, line, reopened, rows_of, state_rows
 
-# A batch may stop before its totals are stored, before its lake rows show, or before its offsets do.
+# A batch may stop before its totals are stored, or before its lake rows or its offsets show.
 BEFORE_TOTALS = (KeyedTable, "upsert", 0)
 BEFORE_LAKE = (ParquetFolder, "publish", 0)
 BEFORE_OFFSETS = (ParquetFolder, "publish", 1)

@@ -134,7 +134,8 @@ def test_a_visitor_of_several_batches_is_estimated_once(warehouse, broker):
 
 
 def test_hourly_visitor_estimates_are_close(spark, medium_store):
-    exact = """SELECT (product_id, referrer, time_stamp // 3600000), (count(*), count(DISTINCT user_id))
+    exact = """SELECT (product_id, referrer, time_stamp // 3600000),
+            (count(*), count(DISTINCT user_id))
         FROM ({{valid_messages}}) GROUP BY ALL"""
     expected = dict(store_database(medium_store).sql(expand_sql(exact)).fetchall())
 

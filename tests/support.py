@@ -61,7 +61,9 @@ def arrow_table(schema: StructType, rows: Rows) -> pa.Table:
     """Rows as tuples or mappings, in which timestamps are given as epoch milliseconds."""
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     stored, millis = to_arrow_schema(schema), pa.timestamp("ms", "UTC")
-    given = [item.with_type(millis) if pa.types.is_timestamp(item.type) else item for item in stored]
+    given = [
+        field.with_type(millis) if pa.types.is_timestamp(field.type) else field for field in stored
+    ]
     return pa.Table.from_pylist(named, pa.schema(given)).cast(stored)
 
 

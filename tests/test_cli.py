@@ -42,7 +42,8 @@ def test_valid_lines_can_be_queried_and_the_others_quarantined(spark, run, landi
     run("quarantine", tmp_path / "rejects")
 
     assert "| 77|" in printed
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejects"))) == [("clicks", 2, "[]", "not_json")]
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert rows_of(rejects) == [("clicks", 2, "[]", "not_json")]
 
 
 def test_landed_lines_travel_through_the_topic_into_day_rows(run, warehouse, landing):
@@ -79,7 +80,7 @@ def test_the_offsets_and_snapshots_of_another_consumer_are_taken_over(run, wareh
     latest = warehouse.hourly_totals.read()
     run("merge-snapshots")
 
-    assert rows_of(warehouse.offset_log.read(), "until_offset") == [(8,)]
+    assert run("resume-offsets") == ['{"web": {"0": 8}}']
     assert rows_of(latest, "view_count") == [(1,)]
     assert rows_of(warehouse.hourly_totals.read(), "view_count") == [(9,)]
 
