@@ -1,7 +1,7 @@
 """Next day's hourly views per product, from the store's daily and weekly rhythm."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import DAY_MS, HOUR_MS
@@ -9,6 +9,9 @@ from clickmill.models.evaluation import Comparison
 from clickmill.operators.totals import hourly_views
 from clickmill.scratch import materialize
 
+# An hour with more than this many times a product's typical views is a burst, not part of a rhythm.
+BURST_FACTOR = 10
+
 
 def forecast_day(activities: DataFrame, day_ms: int, training_days: int) -> DataFrame:
     """Forecast the 24 hours from ``day_ms`` for every product viewed on the days before.
@@ -19,17 +22,17 @@ def forecast_day(activities: DataFrame, day_ms: int, training_days: int) -> Data
     """
     start_ms = day_ms - training_days * DAY_MS
     views = materialize(hourly_views(activities, start_ms, day_ms + DAY_MS), "hourly-views")
-    training = views.where(F.col("hour_ms") < day_ms)
+    training = views.where(F.col("hour_ms") < day_ms).withColumn("steady", _steady_views())
 
     totals = np.zeros(training_days * 24)
-    for hour_ms, count in training.groupBy("hour_ms").sum("view_count").collect():
+    for hour_ms, count in training.groupBy("hour_ms").sum("steady").collect():
         totals[(hour_ms - start_ms) // HOUR_MS] = count
     per_training_view = _next_day(totals.reshape(training_days, 24)) / max(totals.sum(), 1)
 
     hours = F.posexplode(F.lit(per_training_view.tolist())).alias("hour", "factor")
     forecasts = (
         training.groupBy("product_id")
-        .agg(F.sum("view_count").alias("views"))
+        .agg(F.sum("view_count").alias("views"), F.sum("steady").alias("steady"))
         .select("*", hours)
         .withColumn("hour_ms", F.col("hour").cast("long") * HOUR_MS + day_ms)
     )
@@ -38,7 +41,7 @@ def forecast_day(activities: DataFrame, day_ms: int, training_days: int) -> Data
         "product_id",
         "hour_ms",
         F.zeroifnull("view_count").alias("actual_views"),
-        (F.col("views") * F.col("factor")).alias("forecast_views"),
+        (F.col("steady") * F.col("factor")).alias("forecast_views"),
         (F.col("views") / totals.size).alias("baseline_views"),
     )
 
@@ -52,6 +55,12 @@ def evaluate_forecast(forecasts: DataFrame) -> Comparison:
     return Comparison("squared forecast error", *forecasts.agg(*errors).first())
 
 
+def _steady_views() -> Column:
+    """An hour's views with any burst damped, so that one robot does not shape the forecast."""
+    typical = F.exp(F.avg(F.log("view_count")).over(Window.partitionBy("product_id")))
+    return F.least("view_count", typical * BURST_FACTOR)
+
+
 def _next_day(days: np.ndarray) -> np.ndarray:
     """The hourly shape of all days, at the level of the days that fell on the same weekday."""
     same_weekday = days[-7::-7] if len(days) >= 7 else days

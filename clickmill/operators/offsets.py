@@ -12,7 +12,7 @@ from clickmill.schemas import BY_PARTITION, MESSAGE_ID, OFFSET_RANGE
 from clickmill.scratch import materialize
 
 # A partition's offsets are scanned in blocks of this many, each in a task of its own.
-BLOCK_OFFSETS = 1 << 20
+BLOCK_OFFSETS = 1 << 15
 
 
 def range_of_messages() -> list[Column]:
