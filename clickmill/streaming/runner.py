@@ -1,13 +1,15 @@
 """Connecting streams to tables, and running them for ever or over what is available."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickmill.scratch import cached
 from clickmill.session import configured, is_local, task_count
 from clickmill.sinks.folder import Change, ParquetFolder
-from clickmill.storage import Storage, join
+from clickmill.storage import Storage, base_name, join, literal_glob
 from clickmill.streaming.progress import ProgressLog, report_progress
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
@@ -22,6 +24,8 @@ LOCAL_DEFAULTS = {
         f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# A stateful stream has adaptive plans turned off, but its writes rely on them to split hot keys.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 def duration(millis: int) -> str:
@@ -38,11 +42,17 @@ def for_each_batch(
     batch numbers, which begin again from 0, are not mistaken for replays.
     """
     storage = Storage(stream.sparkSession, checkpoint)
+    planned = storage.glob(join(literal_glob(checkpoint), "offsets", "[0-9]*"))
+    last_attempt = max((int(base_name(path)) for path in planned), default=-1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last_attempt
+        is_replay, last_attempt = batch_id <= last_attempt, batch_id
         query_id = storage.read_json(join(checkpoint, "metadata"))["id"]
-        # A stateful stream has adaptive plans turned off, but its writes rely on them for hot keys.
-        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with configured(batch.sparkSession, _ADAPTIVE), ExitStack() as caches:
+            if is_replay:
+                # A table skips a batch that it holds, but state is committed only by computing it.
+                caches.enter_context(cached(batch)).count()
             store(batch, Change(f"stream-{query_id}", batch_id))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

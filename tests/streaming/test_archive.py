@@ -1,7 +1,4 @@
-from unittest import mock
-
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from clickmill.schemas import PRODUCT
 from clickmill.sinks.folder import ParquetFolder
@@ -9,7 +6,7 @@ from clickmill.sinks.keyed import KeyedTable
 from clickmill.sources.landing import stream_lines
 from clickmill.streaming import archive
 from clickmill.streaming.runner import drain
-from tests.support import MIDNIGHT, frame, line, rows_of, write_lines
+from tests.support import MIDNIGHT, crashing_after, frame, line, rows_of, write_lines
 
 
 def raise_price_alerts(messages, warehouse):
@@ -26,14 +23,8 @@ def raise_price_alerts(messages, warehouse):
     ],
 )
 def test_a_stored_batch_that_is_replayed_changes_nothing(warehouse, broker, job, table, last_step):
-    working = getattr(*last_step)
-
-    def work_then_crash(*args):
-        working(*args)
-        raise OSError("crash made up for the test")
-
     broker.send(line(action_code=2), None)
-    with mock.patch.object(*last_step, work_then_crash), pytest.raises(StreamingQueryException):
+    with crashing_after(*last_step):
         broker.run(job)
     stored = rows_of(getattr(warehouse, table).read())
 

@@ -1,6 +1,7 @@
 from clickmill.functions.buckets import DAY_MS, MINUTE_MS
+from clickmill.sinks.folder import ParquetFolder
 from clickmill.streaming import carts
-from tests.support import MIDNIGHT, line, rows_of, state_rows
+from tests.support import MIDNIGHT, crashing_after, line, rows_of, state_rows
 
 HORIZON_MS = 30 * MINUTE_MS
 
@@ -41,3 +42,14 @@ def test_conversions_are_matched_across_batches_and_then_forgotten(warehouse, br
     assert matches == [(1, 0), (1, HORIZON_MS), (2, 7)]
     # Only the last purchase is left, in the join and among the recent purchases.
     assert sorted(state_rows(query)) == [0, 1, 1]
+
+
+def test_a_replayed_batch_of_conversions_is_stored_once_and_still_remembered(warehouse, broker):
+    broker.send(cart_add(1), purchase(1, 5))
+    with crashing_after(ParquetFolder, "publish"):
+        broker.run(carts.cart_conversions)
+    broker.send(purchase(1, 9))
+
+    broker.run(carts.cart_conversions)
+
+    assert rows_of(warehouse.cart_conversions.read(), "wait_ms") == [(5,), (9,)]

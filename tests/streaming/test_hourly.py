@@ -9,10 +9,11 @@ from clickmill.plans.catalog import expand_sql
 from clickmill.plans.streams import queries
 from clickmill.session import configured
 from clickmill.settings import Settings
+from clickmill.sinks.keyed import KeyedTable
 from clickmill.streaming import hourly
 from clickmill.streaming.events import streamed_activities
 from clickmill.streaming.runner import CLUSTER_DEFAULTS
-from tests.support import MIDNIGHT, line, rows_of, state_rows, store_database
+from tests.support import MIDNIGHT, crashing_after, line, rows_of, state_rows, store_database
 
 TIMEOUT_MS, LATENESS_MS = Settings.idle_timeout_ms, Settings.lateness_ms
 
@@ -28,6 +29,24 @@ def test_unexpiring_totals_count_rows_however_late(warehouse, broker):
     assert rows_of(warehouse.unexpiring_totals.read(), "view_count") == [(2,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (hourly.watermarked_totals, "watermarked_totals"),
+        (hourly.idle_timeout_totals, "hourly_totals"),
+    ],
+)
+def test_state_goes_on_after_a_stored_batch_was_replayed(warehouse, broker, job, table):
+    broker.send(line())
+    with crashing_after(KeyedTable, "upsert"):
+        broker.run(job)
+    broker.send(line())
+
+    broker.run(job)
+
+    assert rows_of(getattr(warehouse, table).read(), "view_count") == [(2,)]
+
+
 def test_a_run_ends_only_after_more_than_the_idle_timeout(warehouse, broker):
     def deliver(product, after_ms, **fields):
         broker.send(line(product_id=product, **fields), after_ms=after_ms)

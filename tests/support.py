@@ -148,6 +148,19 @@ def crashing(owner: type, method: str, after_calls: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def crashing_after(owner: type, method: str) -> Iterator[None]:
+    """Expect the block to fail right after a method has done its work."""
+    working = getattr(owner, method)
+
+    def work_and_fail(*args: Any, **kwargs: Any) -> None:
+        working(*args, **kwargs)
+        raise OSError("crash made up for the test")
+
+    with mock.patch.object(owner, method, work_and_fail), pytest.raises(Exception, match="made up"):
+        yield
+
+
 class Broker:
     """Appends messages to a warehouse's topic folder, and runs streaming jobs over them."""
 
