@@ -58,6 +58,7 @@ class KeyedTable:
         self._stored_schema = record(schema, deleted=BooleanType(), version=LONG)
         self._storage = Storage(spark, path)
         self._written: deque[Version] = deque()
+        self._new_folders: set[str] = set()
 
     def version(self) -> Version:
         """The current version; number 0 stands for a table that was never written."""
@@ -103,8 +104,7 @@ class KeyedTable:
             layers = _without(layers, deep) | self._write(self._rows(Version(0, layers), deep))
         if change is not None:
             notes = {**(notes or {}), change.writer: change.number}
-        if written or notes:
-            self._commit(Version(current.number + 1, layers, {**current.notes, **(notes or {})}))
+        self._commit(Version(current.number + 1, layers, {**current.notes, **(notes or {})}))
 
     def merge(
         self,
@@ -187,21 +187,22 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = self._storage.new_path(join(self.path, "data"))
+        self._new_folders.add(base_name(folder))
         stored = rows.to(self._stored_schema).select("*", self._partition)
         stored.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         parts = (name.removeprefix("part=") for name in self._storage.entries(folder))
         return {part: [base_name(folder)] for part in parts}
 
     def _commit(self, version: Version) -> None:
+        """Show a version, and discard what this writer made and no reader needs any more."""
         self._storage.create_json(self._version_path(version), asdict(version))
+        unused, self._new_folders = self._new_folders - _folders(version), set()
         self._written.append(version)
         if len(self._written) > KEPT_VERSIONS:
-            self._discard_own(self._written.popleft(), self._written[0])
-
-    def _discard_own(self, expired: Version, successor: Version) -> None:
-        """Keep a long-running writer from piling up the layers that it has itself replaced."""
-        self._storage.discard(self._version_path(expired))
-        for folder in _folders(expired) - _folders(successor):
+            expired = self._written.popleft()
+            self._storage.discard(self._version_path(expired))
+            unused |= _folders(expired) - _folders(self._written[0])
+        for folder in unused:
             self._storage.discard(join(self.path, "data", folder))
 
     def _version_path(self, version: Version) -> str:

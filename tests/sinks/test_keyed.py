@@ -96,3 +96,12 @@ def test_a_writer_discards_only_what_it_wrote_itself(open_table, rows, tmp_path,
     remaining = set((tmp_path / "data").iterdir())
     assert inherited < remaining and len(remaining - inherited) == 2
     assert rows_of(writer.read()) == [(1, "a", 4)]
+
+
+def test_empty_and_superseded_writes_leave_no_folders(table, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 1)
+    for changes in ([(1, "a", 1)], [], [(1, "a", 2)]):
+        table.upsert(rows(*changes))
+
+    assert len(list((tmp_path / "data").iterdir())) == 2
+    assert rows_of(table.read()) == [(1, "a", 2)]

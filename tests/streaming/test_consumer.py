@@ -7,8 +7,8 @@ from clickmill.sinks.external import ExternalTable
 from clickmill.sinks.folder import ParquetFolder
 from clickmill.sinks.keyed import KeyedTable
 from clickmill.streaming.consumer import ActivityConsumer
-from clickmill.streaming.runner import drain
-from tests.support import crashing, frame, line, reopened, rows_of, state_rows
+from clickmill.streaming.runner import drain, start
+from tests.support import crashing, eventually, frame, line, reopened, rows_of, state_rows
 
 # A batch may stop before its totals are stored, or before its lake rows or its offsets show.
 BEFORE_TOTALS = (KeyedTable, "upsert", 0)
@@ -94,6 +94,19 @@ def test_an_idle_key_leaves_the_state_but_not_the_table(warehouse, broker):
     assert rows_of(warehouse.hourly_totals.read(), "product_id", "view_count") == [(1, 2), (2, 1)]
 
 
+def test_keys_idle_out_also_while_no_message_arrives(spark, warehouse, broker):
+    broker.send(line())
+    consumer = ActivityConsumer(reopened(warehouse, skip_backlog=False, idle_timeout_ms=1))
+
+    query = start(spark, consumer.job(), interval_ms=100)
+    try:
+        assert eventually(lambda: query.lastProgress is not None and state_rows(query) == [0])
+    finally:
+        query.stop()
+
+    assert outputs(warehouse) == ([(1, 0, 0)], [1], [(0, 0, 1)])
+
+
 def test_external_tables_give_the_start_and_receive_the_results(spark, warehouse, broker, tmp_path):
     totals = ExternalTable("parquet", {"path": str(tmp_path / "totals")})
     log = ExternalTable("parquet", {"path": str(tmp_path / "log")}, {"partition_id": "partition"})

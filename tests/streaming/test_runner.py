@@ -1,27 +1,21 @@
-import time
 from concurrent.futures import ThreadPoolExecutor
 
 from clickmill.streaming.archive import route_dead_letters
 from clickmill.streaming.runner import run_until_stopped
+from tests.support import eventually
 
 
 def test_a_long_running_job_reports_each_batch_until_it_is_stopped(
     spark, warehouse, broker, caplog
 ):
-    def is_logged_soon(text):
-        deadline = time.monotonic() + 120
-        while text not in caplog.text and time.monotonic() < deadline:
-            time.sleep(0.1)
-        return text in caplog.text
-
     job = route_dead_letters(warehouse.settings.message_topics().stream(spark), warehouse)
     with ThreadPoolExecutor(1) as background:
         running = background.submit(run_until_stopped, spark, job, interval_ms=100)
         try:
             broker.send(None)
-            assert is_logged_soon("batch 0 rejected 1 invalid records")
+            assert eventually(lambda: "batch 0 rejected 1 invalid records" in caplog.text)
             broker.send(None, "{")
-            assert is_logged_soon("batch 1 rejected 2 invalid records")
+            assert eventually(lambda: "batch 1 rejected 2 invalid records" in caplog.text)
         finally:
             for query in spark.streams.active:
                 query.stop()

@@ -1,6 +1,7 @@
 """Builders for made-up rows, and comparisons of results."""
 
 import json
+import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -134,6 +135,14 @@ def state_rows(query: StreamingQuery) -> list[int]:
     return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
 
 
+def eventually(condition: Callable[[], bool], seconds: float = 120) -> bool:
+    """Whether a condition that a running stream brings about holds in time."""
+    deadline = time.monotonic() + seconds
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return condition()
+
+
 @contextmanager
 def crashing(owner: type, method: str, after_calls: int = 0) -> Iterator[None]:
     """Expect the block to fail because a method does, once it has worked some times."""
