@@ -9,7 +9,7 @@ from clickmill.jobs import exports, loading, reports
 from clickmill.operators import quality
 from clickmill.operators.offsets import with_provenance
 from clickmill.operators.parsing import decode_activities, valid_activities
-from clickmill.plans.staging import with_landing_files
+from clickmill.plans.staging import with_landed_text
 from clickmill.schemas import ACTIVITY_SCALARS, MESSAGE_ID
 from clickmill.scratch import save_table, scratch_path
 from clickmill.settings import Settings
@@ -20,20 +20,20 @@ from clickmill.warehouse import Warehouse
 
 def batch_hourly_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch report: counts per product, referrer and hour label from JSON-lines files."""
-    return reports.hourly_report(spark, with_landing_files(spark, data_dir))
+    return reports.hourly_report(spark, with_landed_text(spark, data_dir))
 
 
 def batch_watched_products_report(
     spark: SparkSession, data_dir: str, products: Sequence[int] = Settings.watched_products
 ) -> DataFrame:
     """The SQL report on the watched products, in which every non-negative code is a view."""
-    settings = with_landing_files(spark, data_dir, Settings(watched_products=products))
+    settings = with_landed_text(spark, data_dir, Settings(watched_products=products))
     return reports.watched_products_report(spark, settings)
 
 
 def batch_typed_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON-lines files as full, typed activity records labelled with their hour."""
-    lines = read_lines(spark, with_landing_files(spark, data_dir).landing())
+    lines = read_lines(spark, with_landed_text(spark, data_dir).landing())
     records = loading.load_typed_activities(lines, scratch_path(spark, "typed-activities"))
     return records.withColumn("input_props", sorted_tags())
 

@@ -22,6 +22,15 @@ def with_landing_files(
     return replace(settings, landing_path=landing)
 
 
+def with_landed_text(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> Settings:
+    """Like ``with_landing_files``, for jobs that ignore file names. It sorts no lines."""
+    landing = scratch_path(spark, "landing")
+    read_feed(spark, data_dir, "activity_lines").select("line_text").write.text(landing)
+    return replace(settings, landing_path=landing)
+
+
 def replay_messages(
     warehouse: Warehouse, data_dir: str, min_slices: int = 2, pauses_ms: Sequence[int] = ()
 ) -> Replay:

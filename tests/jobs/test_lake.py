@@ -1,10 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import HOUR_MS
 from clickmill.jobs.lake import backfill, compact
 from clickmill.plans.catalog import expected_sql
 from clickmill.plans.lake.queries import lake_compaction, stream_lake_append
 from clickmill.schemas import LAKE_ROW
+from clickmill.session import configured
 from clickmill.sinks.folder import Change
 from clickmill.storage import Storage
 from tests.support import (
@@ -51,6 +53,21 @@ def test_an_interrupted_backfill_is_completed_by_the_next(warehouse, landing):
     assert rows_of(warehouse.lake.read(), "epoch_hour") == [(FIRST_HOUR,), (FIRST_HOUR + 1,)]
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_others_by_one(spark, warehouse):
+    lake, constants = warehouse.lake, activity(input_props=None)
+    rows = spark.range(0, 90_000, numPartitions=8).withColumns(
+        {name: F.lit(value) for name, value in constants.items()}
+        | {"user_id": F.xxhash64("id"), "product_id": F.least(F.col("id") % 100, F.lit(1))}
+    )
+
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        lake.archive(rows, Change("stream", 0))
+
+    assert len(lake.read_partitions([FIRST_HOUR], [0]).inputFiles()) == 1
+    assert len(lake.read_partitions([FIRST_HOUR], [1]).inputFiles()) >= 4
+    assert lake.read().count() == 90_000
+
+
 def test_reading_partitions_touches_no_others_and_keeps_their_types(warehouse):
     fill(warehouse.lake, appends=1)
 
