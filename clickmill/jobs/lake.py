@@ -11,8 +11,8 @@ from clickmill.sources.landing import new_entries, read_lines
 from clickmill.storage import join
 from clickmill.warehouse import Warehouse
 
-# Rows in a compacted file: around 100 MB of the lake's narrow columns.
-FILE_ROWS = 20_000_000
+# Limits on the rows that a compacted file aims for; the upper one is around 100 MB.
+MIN_FILE_ROWS, MAX_FILE_ROWS = 200_000, 20_000_000
 
 _BACKFILL, _COMPACTION = "backfill", "compaction"
 
@@ -30,16 +30,17 @@ def backfill(warehouse: Warehouse) -> list[str]:
     return names
 
 
-def compact(lake: Lake, hours: range | None = None, file_rows: int = FILE_ROWS) -> DataFrame:
+def compact(lake: Lake, hours: range | None = None, file_rows: int | None = None) -> DataFrame:
     """Merge the small files of every partition, or of some hours, and return the files found.
 
     Small files are packed into bins of about ``file_rows`` and each bin is rewritten by one task,
-    so a hot partition is spread over many. A file that is large or alone in its bin stays as it is.
-    A run that stopped midway is completed first.
+    so a hot partition is spread over many. By default a bin is one core's share of the rows. A file
+    that is large or alone in its bin stays as it is. A run that stopped midway is completed first.
     """
     change = lake.recover(_COMPACTION)
     rows = lake.read() if hours is None else lake.read_partitions(hours)
     files = materialize(rows_per_file(rows), "lake-files")
+    file_rows = file_rows or _rows_per_core(files)
 
     in_order = Window.partitionBy(*LAKE_PARTITION).orderBy("file")
     rows_before = F.sum("row_count").over(in_order) - F.col("row_count")
@@ -85,3 +86,9 @@ def partition_summary(rows: DataFrame) -> DataFrame:
             F.count_distinct("file").alias("file_count"),
         )
     )
+
+
+def _rows_per_core(files: DataFrame) -> int:
+    rows = files.agg(F.zeroifnull(F.sum("row_count"))).first()[0]
+    share = rows // files.sparkSession.sparkContext.defaultParallelism
+    return min(max(share, MIN_FILE_ROWS), MAX_FILE_ROWS)
