@@ -29,13 +29,14 @@ def compare_idle_timeouts(activities: DataFrame, timeouts_ms: Collection[int]) -
             F.sum(F.col("last_ms") - F.col("first_ms") + F.least(pause, timeout)).alias("held_ms"),
         )
     )
-    return keys.groupBy("timeout_ms").agg(
+    summary = keys.groupBy("timeout_ms").agg(
         F.count("*").alias("key_count"),
         F.count("lost_views").alias("reset_keys"),
         F.sum("views").alias("view_count"),
         F.zeroifnull(F.sum("lost_views")).alias("lost_views"),
         (F.sum("held_ms") / HOUR_MS).alias("state_hours"),
     )
+    return summary.orderBy("timeout_ms")
 
 
 def _bursts(activities: DataFrame, period_ms: int) -> DataFrame:
