@@ -1,12 +1,9 @@
 WITH carts AS (
-    SELECT *, NOT EXISTS (
-        SELECT 1 FROM activities purchase
-        WHERE purchase.action_code = 2 AND purchase.user_id = cart.user_id
-            AND purchase.product_id = cart.product_id
-            AND purchase.time_stamp BETWEEN cart.time_stamp AND cart.time_stamp + 86400000
-    ) AS abandoned
-    FROM activities cart
-    WHERE action_code = 1
+    SELECT cart.*, coalesce(purchase.time_stamp - cart.time_stamp > 86400000, true) AS abandoned
+    FROM (FROM activities WHERE action_code = 1) cart
+    ASOF LEFT JOIN (FROM activities WHERE action_code = 2) purchase
+        ON purchase.user_id = cart.user_id AND purchase.product_id = cart.product_id
+        AND cart.time_stamp <= purchase.time_stamp
 )
 SELECT product_id, {{day_floor}} AS day_ms, {{total_discount}} > 0 AS discounted,
     count(*) AS cart_count, count(*) FILTER (abandoned) AS abandoned_count,
