@@ -73,6 +73,12 @@ class Ragged(NamedTuple):
     def stack(cls, parts: Sequence["Ragged"]) -> "Ragged":
         return cls(*map(np.concatenate, zip(*parts)))
 
+    @classmethod
+    def side_by_side(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The first rows of all parts as one row, then their second rows, and so on."""
+        by_row = np.arange(len(parts) * len(parts[0].sizes)).reshape(len(parts), -1).T.ravel()
+        return cls(cls.stack(parts).take(by_row).values, sum(part.sizes for part in parts))
+
     @classmethod
     def from_binary(cls, column: pa.Array | pa.ChunkedArray, dtype: type) -> "Ragged":
         """The inverse of ``to_binary``."""

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.arrays import Ragged, softmax, spans
+from clickmill.llm.arrays import Ragged, softmax, spans, true_runs
 from clickmill.llm.batches import text_function, text_slices
 from clickmill.llm.samples import Sample, SampleBound, labelled_sample
 from clickmill.llm.text import folded_code_points, is_letter, ngrams, spellings
@@ -63,7 +63,7 @@ class LanguageModel:
     def _evidence(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's raw logits, its number of subwords, and the share of them that are known."""
         sums = np.zeros((len(texts), self.embeddings.shape[1]))
-        counts, known = np.zeros(len(texts)), np.zeros(len(texts))
+        counts, known = np.zeros((2, len(texts)))
         by_width, word_counts = _subwords(texts)
         for buckets in by_width:
             rows = Ragged(self.rows[buckets.values], Ragged(buckets.sizes, word_counts).reduce())
@@ -100,7 +100,8 @@ def train(sample: Sample, seed: int = 0) -> LanguageModel:
 def _subwords(texts: list[str]) -> tuple[list[Ragged], np.ndarray]:
     """For each width the hash buckets of every word's subwords, and each text's number of words."""
     codes = folded_code_points(texts)
-    words, word_counts = spellings(codes, is_letter(codes.values))
+    starts, ends = true_runs(is_letter(codes.values))
+    words, word_counts = spellings(codes, starts, ends), np.diff(starts.searchsorted(codes.offsets))
     hashed = [ngrams(words, width) for width in SUBWORD_CHARS]
     return [part.holding(part.values >> (32 - HASH_BITS)) for part in hashed], word_counts
 
@@ -110,9 +111,9 @@ class _Snippets:
 
     def __init__(self, sample: Sample):
         parts = [_subwords(texts) for texts in text_slices(sample.texts)]
-        self.by_width = [Ragged.stack(width) for width in zip(*(part[0] for part in parts))]
-        self.word_counts = np.concatenate([part[1] for part in parts])
-        self._offsets = [buckets.offsets for buckets in self.by_width]
+        self.words = Ragged.stack([Ragged.side_by_side(by_width) for by_width, _ in parts])
+        self.word_counts = np.concatenate([counts for _, counts in parts])
+        self._offsets = self.words.offsets
         self._labels, self._ends = sample.labels, np.cumsum(self.word_counts)
         weights = self.word_counts / np.bincount(sample.labels, self.word_counts)[sample.labels]
         self._chances = weights / weights.sum()
@@ -123,13 +124,9 @@ class _Snippets:
         available = self.word_counts[texts]
         sizes = np.minimum((MAX_SNIPPET_WORDS ** random.random(count)).astype(int), available)
         ends = self._ends[texts] - random.integers(available - sizes + 1)
-        parts = []
-        for buckets, offsets in zip(self.by_width, self._offsets):
-            first, last = offsets[ends - sizes], offsets[ends]
-            parts.append(Ragged(buckets.values[spans(first, last - first)], last - first))
-        by_snippet = np.arange(len(parts) * count).reshape(-1, count).T.ravel()
-        values = Ragged.stack(parts).take(by_snippet).values
-        return Ragged(values, sum(part.sizes for part in parts)), self._labels[texts]
+        first, last = self._offsets[ends - sizes], self._offsets[ends]
+        buckets = Ragged(self.words.values[spans(first, last - first)], last - first)
+        return buckets, self._labels[texts]
 
 
 def _average(embeddings: np.ndarray, rows: Ragged) -> np.ndarray:
@@ -139,8 +136,7 @@ def _average(embeddings: np.ndarray, rows: Ragged) -> np.ndarray:
 
 def _descend(languages: np.ndarray, data: _Snippets, random: np.random.Generator) -> LanguageModel:
     seen = np.zeros(1 << HASH_BITS, bool)
-    for buckets in data.by_width:
-        seen[buckets.values] = True
+    seen[data.words.values] = True
     row_of = (np.cumsum(seen) * seen).astype(np.int32)
     embeddings = np.zeros((seen.sum() + 1, DIMENSIONS), np.float32)
     weights = random.standard_normal((DIMENSIONS, len(languages)), np.float32)

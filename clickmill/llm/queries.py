@@ -14,6 +14,7 @@ from clickmill.llm.packing import place_pieces, token_pieces
 from clickmill.llm.passages import remove_repeated_passages
 from clickmill.llm.quality import fit_quality_model
 from clickmill.llm.secret_scan import LEARNED, scan_secrets
+from clickmill.llm.toxicity import fit_toxicity_model
 from clickmill.storage import join
 
 TOKENIZER = "word_bpe_49k.json"
@@ -52,6 +53,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the fifth marked ``held_out``."""
+    docs = read_corpus_table(spark, data_dir)
+    model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
+    return _classified(docs, model.score("text")["score"], threshold=0.5)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share 85% of their four-word shingles."""
     return similar_documents(read_corpus_table(spark, data_dir), words=4, threshold=0.85)

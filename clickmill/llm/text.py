@@ -70,12 +70,12 @@ def find_words(codes: Ragged, inside: np.ndarray) -> Words:
     return Words(Ragged(hashes, counts), starts - origins, ends - origins)
 
 
-def spellings(codes: Ragged, inside: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """The characters of each such run between two blanks, and each text's number of runs."""
-    starts, ends = true_runs(inside)
-    marked, sizes = np.where(inside, codes.values, ord(" ")), ends - starts + 2
-    counts = np.diff(np.searchsorted(starts, codes.offsets))
-    return Ragged(marked[spans(starts - 1, sizes)], sizes), counts
+def spellings(codes: Ragged, starts: np.ndarray, ends: np.ndarray) -> Ragged:
+    """The characters of some words of ``codes``, each between two blanks."""
+    sizes = ends - starts + 2
+    spelled = Ragged(codes.values[spans(starts - 1, sizes)], sizes)
+    spelled.values[spelled.starts] = spelled.values[spelled.offsets[1:] - 1] = ord(" ")
+    return spelled
 
 
 def plain_words(texts: Sequence[str]) -> Words:
