@@ -63,7 +63,7 @@ class _WordIds(dict[bytes, bytes]):
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._added = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def in_full(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -72,7 +72,7 @@ class _WordIds(dict[bytes, bytes]):
         """The same as ``in_full``, for a tokenizer with the wordwise steps."""
         # The tokenizer lower-cases letter by letter, so that it knows no final sigma.
         folded = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        if any(token in folded for token in self._added):
+        if any(token in text or token in folded for token in self._added):
             return self.in_full(text)
         if not unicodedata.is_normalized("NFC", folded):
             return self.in_full(text)
