@@ -42,8 +42,13 @@ class Automaton:
 
 
 def bigram_automaton(counts: np.ndarray) -> Automaton:
-    """The automaton whose state is the last symbol, from counts of pairs with ``END`` around."""
-    smoothed = counts + 1 / SYMBOLS
+    """The automaton whose state is the last symbol, from counts of pairs with ``END`` around.
+
+    Thin counts lean on those of the symbols' classes, so that no single string is learned by heart.
+    """
+    alike = np.equal.outer(_CLASS_OF, _CLASS_OF)
+    by_class = (alike @ counts @ alike + _STATE_PRIOR) / alike.sum(axis=0)
+    smoothed = counts + SYMBOLS * by_class / by_class.sum(axis=1, keepdims=True)
     log_chances = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     return Automaton(log_chances.tolist(), [list(range(SYMBOLS))] * SYMBOLS)
 

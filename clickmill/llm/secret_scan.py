@@ -114,8 +114,8 @@ def learn_formats(credentials: DataFrame, ordinary: DataFrame, max_examples: int
         fits = [automaton.log_likelihood(value) / len(value) for value in values]
         automata.append((automaton, float(np.quantile(fits, 0.02)) - FIT_MARGIN))
 
-    pairs = ordinary.select("value").mapInArrow(_count_pairs, "pair long, count long")
-    counts = np.zeros(SYMBOLS**2)
+    pairs = ordinary.select("value").distinct().mapInArrow(_count_pairs, "pair long, count long")
+    counts = np.zeros(SYMBOLS**2, np.int64)
     for pair, count in pairs.groupBy("pair").sum("count").collect():
         counts[pair] = count
     return Formats(automata, bigram_automaton(counts.reshape(SYMBOLS, SYMBOLS)))
