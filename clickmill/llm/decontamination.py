@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.alignment import Scoring, smith_waterman
 from clickmill.llm.batches import Batches, arrow_schema, record_batch, slices, strings, tuples
-from clickmill.llm.documents import id_and_text, one_per_id, with_results
+from clickmill.llm.documents import filter_by_id, id_and_text, one_per_id, with_results
 from clickmill.llm.text import plain_words, shingles
 from clickmill.llm.workspace import workspace
 from clickmill.scratch import materialize
@@ -75,7 +75,7 @@ def flag_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
 def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The documents without ``benchmark_leaks``, with their columns."""
     docs = one_per_id(docs)
-    return docs.join(_leaks(id_and_text(docs), items, rule).select("doc_id"), "doc_id", "left_anti")
+    return filter_by_id(docs, _leaks(id_and_text(docs), items, rule), keep=False)
 
 
 def _leaks(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
@@ -86,9 +86,8 @@ def _leaks(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
         found = _ngrams(texts, "doc_id", rule.seed_words, among=ngrams)
         seeds = store(_rare_seeds(ngrams, found.groupBy("ngram").count()))
         hits = _ngrams(texts, "doc_id", rule.seed_words, among=seeds).join(seeds, "ngram")
-        aligned = _passages(hits, items, texts).mapInArrow(
-            partial(_align, arrow_schema(_ALIGNED)), _ALIGNED
-        )
+        passages = _passages(store(_lined_up(hits)), items, texts)
+        aligned = passages.mapInArrow(partial(_align, arrow_schema(_ALIGNED)), _ALIGNED)
         long_enough = F.col("points") >= rule.min_words * SCORING.match
         best = (
             aligned.where((F.col("score") >= rule.min_score) | long_enough)
@@ -154,21 +153,29 @@ def _rare_seeds(ngrams: DataFrame, corpus_counts: DataFrame) -> DataFrame:
     )
 
 
-def _passages(hits: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:
-    """The text around every two or more hits that line up, or one if the item has no other seed."""
+def _lined_up(hits: DataFrame) -> DataFrame:
+    """Where two or more hits of an item line up, or one if the item has no other seed."""
     in_line = Window.partitionBy("doc_id", "item").orderBy("diagonal")
     jumps = F.col("diagonal") - F.lag("diagonal").over(in_line) > MAX_DRIFT
-    margin = 2 * F.length("item_text")
-    offset = F.greatest(F.col("first") - margin, F.lit(0))
-    passage = F.substring("text", offset + 1, F.col("last") + margin - offset)
+    extent = F.min("start").alias("first"), F.max("start").alias("last")
     return (
         hits.withColumn("diagonal", F.col("place") - F.col("item_place"))
         .withColumn("line", F.count_if(jumps).over(in_line))
         .groupBy("doc_id", "item", "line", "seeds")
-        .agg(F.min("start").alias("first"), F.max("start").alias("last"), F.count("*").alias("hits"))
+        .agg(*extent, F.count("*").alias("hits"))
         .where("hits >= least(seeds, 2)")
-        .join(items.withColumnRenamed("text", "item_text"), "item")
-        .join(texts, "doc_id")
+        .select("doc_id", "item", "first", "last")
+    )
+
+
+def _passages(sites: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text around each site, with room on either side for twice its item."""
+    margin = 2 * F.length("item_text")
+    offset = F.greatest(F.col("first") - margin, F.lit(0))
+    passage = F.substring("text", offset + 1, F.col("last") + margin - offset)
+    return (
+        sites.join(items.withColumnRenamed("text", "item_text"), "item")
+        .join(filter_by_id(texts, sites, keep=True), "doc_id")
         .select("doc_id", "item", "item_text", offset.alias("offset"), passage.alias("passage"))
     )
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.operators.joins import MAX_BROADCAST_ROWS
+
 
 def one_per_id(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row for every non-null ``key``: of rows that repeat it, the one with the greatest text.
@@ -26,3 +28,10 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results`` by ``doc_id``, in place of any that have the same names."""
     added = [name for name in results.columns if name != "doc_id"]
     return docs.drop(*added).join(results, "doc_id", "left")
+
+
+def filter_by_id(docs: DataFrame, named: DataFrame, keep: bool) -> DataFrame:
+    """Keep or drop the documents that a stored table names. For few ids, no text is shuffled."""
+    ids = named.select("doc_id")
+    strategy = "broadcast" if ids.count() <= MAX_BROADCAST_ROWS else "shuffle_hash"
+    return docs.join(ids.hint(strategy), "doc_id", "left_semi" if keep else "left_anti")

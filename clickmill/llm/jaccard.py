@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.arrays import Ragged, spans
 from clickmill.llm.batches import slices, strings, tuples
-from clickmill.llm.documents import id_and_text, one_per_id
+from clickmill.llm.documents import filter_by_id, id_and_text, one_per_id
 from clickmill.llm.keys import map_with_counts
 from clickmill.llm.text import shingles, spaced_words
 from clickmill.llm.tiles import in_tiles, map_tiles
@@ -78,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     """The document with the least id of each group of ``similar_documents``, with its columns."""
     docs = one_per_id(docs)
     later = similar_documents(docs, words, threshold).where("doc_id != component_id")
-    return docs.join(later.select("doc_id"), "doc_id", "left_anti")
+    return filter_by_id(docs, later, keep=False)
 
 
 def _ceil(share: Fraction, sizes: np.ndarray) -> np.ndarray:
