@@ -53,6 +53,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def few_files(rows: DataFrame) -> DataFrame:
+    """Narrow rows in two partitions a core at most, so that storing them makes no tiny files."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside a ``with`` block. Their lineage stays, to recompute lost blocks."""
