@@ -21,7 +21,7 @@ from clickmill.llm.batches import Batches, arrow_schema, record_batch, slices, s
 from clickmill.llm.documents import filter_by_id, id_and_text, one_per_id, with_results
 from clickmill.llm.text import plain_words, shingles
 from clickmill.llm.workspace import workspace
-from clickmill.scratch import materialize
+from clickmill.scratch import few_files, materialize
 
 SCORING = Scoring(match=2, edit=1)
 # An n-gram is rare if it occurs at most this many times as often as its item's median n-gram.
@@ -81,12 +81,12 @@ def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()
 def _leaks(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     with workspace(texts.sparkSession) as store:
         items = id_and_text(items, "item_id").dropna().groupBy("text")
-        items = store(items.agg(F.min("item_id").alias("item")))
+        items = store(few_files(items.agg(F.min("item_id").alias("item"))))
         ngrams = store(_ngrams(items, "item", rule.seed_words).drop("start"))
         found = _ngrams(texts, "doc_id", rule.seed_words, among=ngrams)
-        seeds = store(_rare_seeds(ngrams, found.groupBy("ngram").count()))
+        seeds = store(few_files(_rare_seeds(ngrams, found.groupBy("ngram").count())))
         hits = _ngrams(texts, "doc_id", rule.seed_words, among=seeds).join(seeds, "ngram")
-        passages = _passages(store(_lined_up(hits)), items, texts)
+        passages = _passages(store(few_files(_lined_up(hits))), items, texts)
         aligned = passages.mapInArrow(partial(_align, arrow_schema(_ALIGNED)), _ALIGNED)
         long_enough = F.col("points") >= rule.min_words * SCORING.match
         best = (
@@ -94,7 +94,7 @@ def _leaks(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
             .groupBy("doc_id", F.col("item").alias("item_id"))
             .agg(F.max(F.struct("score", "start", "end")).alias("best"))
         )
-        return materialize(best.select("doc_id", "item_id", "best.*"), "leaks")
+        return materialize(few_files(best.select("doc_id", "item_id", "best.*")), "leaks")
 
 
 def _bit_filter(ngrams: DataFrame) -> np.ndarray:
