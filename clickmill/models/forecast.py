@@ -9,20 +9,23 @@ from clickmill.models.evaluation import Comparison
 from clickmill.operators.totals import hourly_views
 from clickmill.scratch import materialize
 
-# An hour with more than this many times a product's typical views is a burst, not part of a rhythm.
-BURST_FACTOR = 10
 
-
-def forecast_day(activities: DataFrame, day_ms: int, training_days: int) -> DataFrame:
+def forecast_day(
+    activities: DataFrame, day_ms: int, training_days: int, burst_factor: float | None = None
+) -> DataFrame:
     """Forecast the 24 hours from ``day_ms`` for every product viewed on the days before.
 
     Most products are viewed too rarely to show a rhythm of their own. So the store's total is
     forecast, and shared out by each product's part of the training views. Rows also carry
     ``baseline_views``, the product's flat hourly mean, and the ``actual_views`` known so far.
+
+    Every view counts, unless ``burst_factor`` is given: then an hour counts for no more than that
+    many times its product's typical views, so that one robot does not shape the forecast.
     """
     start_ms = day_ms - training_days * DAY_MS
     views = materialize(hourly_views(activities, start_ms, day_ms + DAY_MS), "hourly-views")
-    training = views.where(F.col("hour_ms") < day_ms).withColumn("steady", _steady_views())
+    steady = F.col("view_count") if burst_factor is None else _damped_views(burst_factor)
+    training = views.where(F.col("hour_ms") < day_ms).withColumn("steady", steady)
 
     totals = np.zeros(training_days * 24)
     for hour_ms, count in training.groupBy("hour_ms").sum("steady").collect():
@@ -55,10 +58,9 @@ def evaluate_forecast(forecasts: DataFrame) -> Comparison:
     return Comparison("squared forecast error", *forecasts.agg(*errors).first())
 
 
-def _steady_views() -> Column:
-    """An hour's views with any burst damped, so that one robot does not shape the forecast."""
+def _damped_views(burst_factor: float) -> Column:
     typical = F.exp(F.avg(F.log("view_count")).over(Window.partitionBy("product_id")))
-    return F.least("view_count", typical * BURST_FACTOR)
+    return F.least("view_count", typical * burst_factor)
 
 
 def _next_day(days: np.ndarray) -> np.ndarray:

@@ -17,8 +17,8 @@ OFFER = ("product_id", "referrer", "retail_price", "product_discount_pct", "cart
 
 # Hashing fixes the size of the model, however many products and referrers there are.
 FEATURE_SLOTS = 1 << 15
-# Later passes only refine the weights of rare values, and barely move the loss.
-TRAINING_PASSES = 20
+# Training ends only when the loss has stopped falling by more than this share.
+TOLERANCE = 1e-6
 # No offer is scored closer than this to impossible or certain.
 MARGIN_OF_DOUBT = 1e-4
 
@@ -56,7 +56,8 @@ class PropensityModel:
                 weightCol="weight",
                 regParam=prior_weight / rows,
                 standardization=False,
-                maxIter=TRAINING_PASSES,
+                tol=TOLERANCE,
+                maxIter=2**31 - 1,
             )
             fitted = learner.fit(_with_features(examples))
         # A stored model sheds its training summary, which holds the session and cannot always be

@@ -40,10 +40,12 @@ def test_the_forecast_follows_the_rhythm_and_ignores_its_own_day(spark):
     assert hours == pytest.approx([0] * 9 + [1] + [0] * 14)
 
 
-def test_a_burst_is_not_expected_to_come_again(spark):
+def test_a_burst_is_damped_only_on_request(spark):
     every_hour = [activity(-hours * HOUR_MS) for hours in range(1, 7 * 24 + 1)]
     rows = activities(spark, every_hour + [activity(-HOUR_MS)] * 5000)
 
-    forecast = forecast_day(rows, MIDNIGHT, training_days=7)
+    damped = forecast_day(rows, MIDNIGHT, training_days=7, burst_factor=10)
+    whole = forecast_day(rows, MIDNIGHT, training_days=7)
 
-    assert all(0.9 < row.forecast_views < 3 for row in forecast.collect())
+    assert all(0.9 < row.forecast_views < 3 for row in damped.collect())
+    assert max(row.forecast_views for row in whole.collect()) == pytest.approx(24 * 5007 / 5168)
