@@ -1,10 +1,11 @@
 """New products to promote to each shopper, from what is browsed together and what is popular.
 
-A product's score for a shopper is the chance of getting there in one move from the shopper's own
-history, plus the product's popularity. The best products under this score are found exactly,
-without scoring every shopper against the whole catalogue.
+All moves between products sort them into aisles. A product's score for a shopper is the shopper's
+liking for its aisle, times its popularity within the aisle. Since every shopper ranks an aisle
+alike, the best products are found exactly without scoring anybody against the whole catalogue.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -12,15 +13,14 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.actions import is_known_action
 from clickmill.models.evaluation import Comparison
+from clickmill.operators.communities import communities
 from clickmill.operators.joins import attach
 from clickmill.operators.journeys import product_moves
 from clickmill.operators.ordered import with_position
 from clickmill.scratch import materialize
 
-# A link that carries less than this share of its product's moves is taken for chance.
-MIN_LINK_SHARE = 0.02
-# Imaginary moves per product and rows per shopper, which damp thin evidence.
-PRIOR_MOVES, PRIOR_ROWS = 5, 2
+# Imaginary products in each shopper's history, spread over the aisles like everybody's.
+PRIOR_PRODUCTS = 10
 
 # Positions are listed page by page, because a shared account's list spans the catalogue.
 _PAGE_SIZE = 4096
@@ -30,37 +30,43 @@ _PAIR = ["user_id", "product_id"]
 @dataclass(frozen=True)
 class Recommender:
     history: DataFrame
-    popularity: DataFrame
-    links: DataFrame
+    # Each product's share of the history and its position, overall and in its aisle.
+    products: DataFrame
 
     @classmethod
     def fit(cls, activities: DataFrame) -> "Recommender":
         known = activities.where(is_known_action())
-        history = materialize(known.groupBy(*_PAIR).agg(F.count("*").alias("rows")), "history")
-        audiences = history.groupBy("product_id").agg(F.count("*").alias("users"))
-        popularity = with_position(audiences, [F.desc("users"), F.asc("product_id")]).select(
-            "product_id",
-            "position",
-            (F.col("users") / history.agg(F.count("*")).scalar()).alias("popularity"),
+        history = materialize(known.select(*_PAIR).distinct(), "history")
+        products = (
+            history.groupBy("product_id")
+            .agg((F.count("*") / max(history.count(), 1)).alias("popularity"))
+            .join(communities(_links(known)).toDF("product_id", "aisle"), "product_id", "left")
+            .withColumn("aisle", F.coalesce("aisle", "product_id"))
         )
-        return cls(history, materialize(popularity, "popularity"), _links(known))
+        merit = [F.desc("popularity"), F.asc("product_id")]
+        products = with_position(products, merit).withColumnRenamed("position", "overall")
+        products = materialize(with_position(products, [F.asc("aisle"), *merit]), "products")
+        aisles = products.groupBy("aisle").agg(
+            F.min("position").alias("first"), F.sum("popularity").alias("aisle_popularity")
+        )
+        in_aisle = F.col("position") - F.col("first") + 1
+        placed = products.join(aisles, "aisle").withColumn("in_aisle", in_aisle)
+        return cls(history, materialize(placed.drop("position", "first"), "aisles"))
 
     def recommend(self, count: int = 10) -> DataFrame:
         """``rank_no``, ``product_id`` and ``score`` of every shopper's best unseen products."""
-        leads = self.history.join(self.links, F.col("product_id") == F.col("source")).select(
-            "user_id",
-            F.col("target").alias("product_id"),
-            (F.col("rows") * F.col("share")).alias("pull"),
-        )
-        candidates = self._unseen(leads.unionByName(self._popular(count), allowMissingColumns=True))
-        shoppers = self.history.groupBy("user_id").agg(F.sum("rows").alias("rows"))
-        score = F.col("pull") / (F.col("shopper.rows") + PRIOR_ROWS) + F.col("popularity")
+        visits = self.history.join(self.products, "product_id").groupBy("user_id", "aisle").count()
+        liked = self._leaders(visits, ["aisle", "in_aisle"], count)
+        candidates = self._unseen(liked.union(self._popular(count)))
+        shoppers = self.history.groupBy("user_id").count()
+        liking = F.col("visits") / F.col("aisle_popularity") + PRIOR_PRODUCTS
+        score = F.col("popularity") * liking / (F.col("shopper.count") + PRIOR_PRODUCTS)
         scored = attach(candidates, shoppers, ["user_id"], "shopper").withColumn("score", score)
         return _best(scored, count)
 
     def most_popular(self, count: int = 10) -> DataFrame:
         """Like ``recommend``, by popularity alone."""
-        candidates = self._unseen(self._popular(count).withColumn("pull", F.lit(0.0)))
+        candidates = self._unseen(self._popular(count))
         return _best(candidates.withColumn("score", F.col("popularity")), count)
 
     def evaluate(self, recommended: DataFrame, later: DataFrame, count: int = 10) -> Comparison:
@@ -71,7 +77,7 @@ class Recommender:
             .distinct()
             .join(self.history, _PAIR, "left_anti")
             .join(self.history.select("user_id").distinct(), "user_id", "left_semi")
-            .join(self.popularity, "product_id", "left_semi")
+            .join(self.products, "product_id", "left_semi")
         )
         lists = {"model": recommended, "baseline": self.most_popular(count)}
         for name, offered in lists.items():
@@ -81,42 +87,36 @@ class Recommender:
         return Comparison("hit rate", *rates.first())
 
     def _popular(self, count: int) -> DataFrame:
+        seen = self.history.groupBy("user_id").count()
+        return self._leaders(seen, ["overall"], count).withColumn("count", F.lit(0))
+
+    def _leaders(self, seen: DataFrame, ranking: Sequence[str], count: int) -> DataFrame:
         """Someone who has seen n products finds ``count`` new ones among the top n + ``count``."""
-        depth = self.history.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-        page_end = F.least(F.col("page") + (_PAGE_SIZE - 1), "depth")
+        depth = F.col("count") + count
+        page_end = F.least(F.col("page") + (_PAGE_SIZE - 1), depth)
         return (
-            depth.withColumn("page", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PAGE_SIZE))))
-            .withColumn("position", F.explode(F.sequence("page", page_end)))
-            .join(self.popularity, "position")
-            .select(*_PAIR)
+            seen.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE))))
+            .withColumn(ranking[-1], F.explode(F.sequence("page", page_end)))
+            .join(self.products, list(ranking))
+            .select(*_PAIR, "count")
         )
 
     def _unseen(self, candidates: DataFrame) -> DataFrame:
-        """One row per candidate outside the history, with its total ``pull`` and ``popularity``."""
+        """One row per candidate outside the history, with the shopper's ``visits`` to its aisle."""
         return (
             candidates.unionByName(self.history, allowMissingColumns=True)
             .groupBy(*_PAIR)
-            .agg(F.zeroifnull(F.sum("pull")).alias("pull"), F.count("rows").alias("seen"))
-            .where(F.col("seen") == 0)
-            .join(self.popularity, "product_id")
+            .agg(F.max("count").alias("visits"), F.bool_or(F.isnull("count")).alias("seen"))
+            .where("not seen")
+            .join(self.products, "product_id")
         )
 
 
 def _links(activities: DataFrame) -> DataFrame:
-    """The ``share`` of the moves to and from ``source`` that have ``target`` at their other end."""
+    """How often shoppers move between two products, either way."""
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
-    moves = materialize(
-        product_moves(activities)
-        .where(F.col("weight") > 0)
-        .select(both_ways, "weight")
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("moves")),
-        "moves",
-    )
-    totals = moves.groupBy("source").agg(F.sum("moves").alias("moves"))
-    share = F.col("moves") / (F.col("all.moves") + PRIOR_MOVES)
-    links = attach(moves, totals, ["source"], "all").where(share >= MIN_LINK_SHARE)
-    return links.select("source", "target", share.alias("share"))
+    moves = product_moves(activities).where(F.col("weight") > 0).select(both_ways, "weight")
+    return moves.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def _best(scored: DataFrame, count: int) -> DataFrame:

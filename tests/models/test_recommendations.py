@@ -52,3 +52,21 @@ def test_what_is_browsed_together_comes_before_what_is_popular(spark):
     found = Recommender.fit(activities(spark, rows)).recommend().where("user_id IN (3, 7)")
 
     assert rows_of(found, "user_id", "rank_no", "product_id") == [(3, 1, 11), (3, 2, 12)]
+
+
+def test_a_product_with_many_even_links_leads_to_them(spark):
+    hub, spokes, popular = 1, range(100, 180), range(200, 215)
+    histories = [[hub], *([hub, spoke] for spoke in spokes)] * 20
+    histories += [[product] for product in popular] * 21
+    rows = [
+        activity(step, user_id=user, product_id=product)
+        for user, products in enumerate(histories)
+        for step, product in enumerate(products)
+    ]
+    recommender = Recommender.fit(activities(spark, rows))
+
+    def offered(lists):
+        return {product for (product,) in rows_of(lists.where("user_id = 0"), "product_id")}
+
+    assert offered(recommender.most_popular()) == set(popular[:10])
+    assert offered(recommender.recommend()) == set(spokes[:10])
