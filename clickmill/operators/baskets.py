@@ -1,56 +1,58 @@
 """Products that the same shoppers buy on the same day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.actions import is_purchase
-from clickmill.functions.buckets import day_floor
+from clickmill.functions.buckets import day_floor, quotient
 from clickmill.operators.graphs import connected_components
 from clickmill.operators.joins import attach
 from clickmill.scratch import materialize
 
 # A basket is matched against itself in tiles of about this many products a side.
 TILE_PRODUCTS = 512
+# A user with a basket of more products than this is looked up rather than paired, where possible.
+WIDE_BASKET = 64
 
 _BASKET = ["user_id", "day_ms"]
+_BUYER = ["user_id", "product_id"]
 _PAIR = ["product_a", "product_b"]
 
 
-def bought_together(activities: DataFrame, tile_products: int = TILE_PRODUCTS) -> DataFrame:
-    """Exactly the pairs of products that two or more users each bought on one day, with their lift.
+def bought_together(
+    activities: DataFrame, tile_products: int = TILE_PRODUCTS, min_share_pct: int = 0
+) -> DataFrame:
+    """Exactly the pairs of products that enough users each bought on one day, with their lift.
 
-    Listing all pairs of every basket is hopeless for a shared account, whose basket is most of the
-    catalogue. It is also needless: a pair with two buyers has one who is not the *heaviest* buyer
-    of either product. So each product's heaviest buyer is left out when pairs are proposed, and is
-    only looked up afterwards for the proposed ones. The heaviest account proposes nothing at all.
+    Enough is two, and ``min_share_pct`` of each product's buyers. Listing all pairs of every basket
+    is hopeless for a shared account, whose basket is most of the catalogue. It is also needless: if
+    a product needs n joint buyers, the lightest of them is none of its n - 1 *heaviest* buyers, by
+    the pairs that their baskets would cause. So these are left out when pairs are proposed, and are
+    only looked up afterwards for the proposed ones.
     """
     purchases = activities.where(is_purchase()).select("user_id", day_floor(), "product_id")
     items = materialize(purchases.distinct(), "basket-items")
-    weights = items.groupBy("user_id").agg(F.count("*").alias("weight"))
-    weighted = attach(items, weights, ["user_id"], "user").select(
-        *items.columns, F.struct("user.weight", "user_id").alias("buyer")
-    )
-    products = materialize(
-        weighted.select("product_id", "buyer")
-        .distinct()
-        .groupBy("product_id")
-        .agg(F.count("*").alias("buyers"), F.max("buyer").alias("heaviest")),
-        "product-buyers",
-    )
-    proposers = attach(items, products, ["product_id"], "product").where(
-        F.col("user_id") != F.col("product.heaviest.user_id")
-    )
-    proposed = _basket_pairs(proposers.select(*items.columns), tile_products)
+    buyers = materialize(_weighed_buyers(items), "buyers")
+    products = buyers.groupBy("product_id").agg(F.count("*").alias("buyers"), F.max("heft"))
+    products = materialize(products.toDF("product_id", "buyers", "heaviest"), "product-buyers")
+    left_out = materialize(_heaviest_buyers(buyers, products, min_share_pct), "left-out")
+
+    proposed = _basket_pairs(items.join(left_out, _BUYER, "left_anti"), tile_products)
     pairs = proposed.groupBy(*_PAIR).agg(F.count_distinct("user_id").alias("pair_buyers"))
+    lightest = left_out.groupBy("product_id").agg(F.min("heft"))
+    cuts = products.drop("heaviest").join(lightest, "product_id")
     for side in "ab":
-        described = products.toDF(f"product_{side}", f"buyers_{side}", f"heaviest_{side}")
+        described = cuts.toDF(f"product_{side}", f"buyers_{side}", f"cut_{side}")
         pairs = pairs.join(described, f"product_{side}")
+    needed = _needed(F.greatest("buyers_a", "buyers_b"), min_share_pct)
+    pairs = materialize(pairs.where(F.least("buyers_a", "buyers_b") >= needed), "proposed-pairs")
 
-    all_buyers = weights.agg(F.count("*").cast("double")).scalar()
+    all_buyers = buyers.agg(F.count_distinct("user_id").cast("double")).scalar()
     expected = F.col("buyers_a").cast("double") * F.col("buyers_b")
     return (
-        _count_heaviest_buyer(pairs, items)
-        .where(F.col("pair_buyers") >= 2)
+        pairs.join(_count_left_out(pairs, left_out, buyers), _PAIR, "left")
+        .withColumn("pair_buyers", F.col("pair_buyers") + F.zeroifnull("count"))
+        .where(F.col("pair_buyers") >= needed)
         .select(*_PAIR, "pair_buyers", "buyers_a", "buyers_b")
         .withColumn("lift", F.col("pair_buyers") * all_buyers / expected)
     )
@@ -61,9 +63,7 @@ def purchase_groups(activities: DataFrame, min_share_pct: int = 3) -> DataFrame:
 
     Two products are tied if their joint buyers are at least ``min_share_pct`` of each one's buyers.
     """
-    ties = bought_together(activities).where(
-        F.col("pair_buyers") * 100 >= F.greatest("buyers_a", "buyers_b") * min_share_pct
-    )
+    ties = bought_together(activities, min_share_pct=min_share_pct)
     components = connected_components(ties.select(*_PAIR)).toDF("product_id", "group_id")
     sizes = components.groupBy("group_id").count()
     purchased = activities.where(is_purchase()).select("product_id").distinct()
@@ -75,6 +75,31 @@ def purchase_groups(activities: DataFrame, min_share_pct: int = 3) -> DataFrame:
     )
 
 
+def _needed(buyers: Column, min_share_pct: int) -> Column:
+    return F.greatest(quotient(buyers * min_share_pct + 99, 100), F.lit(2))
+
+
+def _weighed_buyers(items: DataFrame) -> DataFrame:
+    """The ``days`` on which each user bought each product, and the user's ``heft``, an order."""
+    size = F.col("count")
+    heft = (F.max(size) > WIDE_BASKET).alias("wide"), F.sum(size * size), F.max("user_id")
+    users = items.groupBy(*_BASKET).count().groupBy("user_id").agg(*heft)
+    days = items.groupBy(*_BUYER).agg(F.collect_list("day_ms").alias("days"))
+    return attach(days, users.toDF("user_id", "wide", "pairs", "id"), ["user_id"], "heft")
+
+
+def _heaviest_buyers(buyers: DataFrame, products: DataFrame, min_share_pct: int) -> DataFrame:
+    """Each product's heaviest buyer, and as many more with wide baskets as it can spare."""
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("heft")))
+    return (
+        attach(buyers, products, ["product_id"], "product")
+        .where(F.col("heft.wide") | (F.col("heft") == F.col("product.heaviest")))
+        .withColumn("rank", rank)
+        .where(F.col("rank") < _needed(F.col("product.buyers"), min_share_pct))
+        .select(*buyers.columns)
+    )
+
+
 def _basket_pairs(items: DataFrame, tile_products: int) -> DataFrame:
     """``user_id``, ``product_a`` < ``product_b`` for items that share a basket.
 
@@ -107,16 +132,19 @@ def _basket_pairs(items: DataFrame, tile_products: int) -> DataFrame:
     )
 
 
-def _count_heaviest_buyer(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the one buyer who may be missing from each pair's count.
+def _count_left_out(pairs: DataFrame, left_out: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The ``count`` of each pair's joint buyers who did not propose it.
 
-    Of the two products' heaviest buyers only the lighter can have bought both: had the heavier
-    one, that user would be the heaviest buyer of both.
+    They are at least as heavy as the lesser cut, so that product has left out all of them.
     """
-    days = items.groupBy("user_id", "product_id").agg(F.collect_list("day_ms"))
-    pairs = pairs.withColumn("user_id", F.least("heaviest_a", "heaviest_b")["user_id"])
-    for side in "ab":
-        key = ["user_id", f"product_{side}"]
-        pairs = attach(pairs, days.toDF(*key, "days"), key, side)
-    bought_both = F.coalesce(F.arrays_overlap("a.days", "b.days"), F.lit(False))
-    return pairs.withColumn("pair_buyers", F.col("pair_buyers") + bought_both.cast("long"))
+    a, b = map(F.col, _PAIR)
+    sides = F.when(F.col("cut_a") <= F.col("cut_b"), F.array(a, b)).otherwise(F.array(b, a))
+    others = buyers.select(*_BUYER, "days").toDF("user_id", "other", "other_days")
+    return (
+        pairs.select(*_PAIR, sides[0].alias("product_id"), sides[1].alias("other"))
+        .join(left_out, "product_id")
+        .join(others, ["user_id", "other"])
+        .where(F.arrays_overlap("days", "other_days"))
+        .groupBy(*_PAIR)
+        .count()
+    )

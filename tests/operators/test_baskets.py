@@ -6,33 +6,81 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import DAY_MS
-from clickmill.operators.baskets import bought_together
+from clickmill.operators import baskets
+from clickmill.operators.baskets import bought_together, purchase_groups
 from tests.odd_store import odd_activities
 from tests.support import activities, activity, rows_of
 
 
-@pytest.mark.parametrize("tile_products", [1, 3])
-def test_tiles_find_the_same_pairs_as_listing_every_basket(spark, tile_products):
-    rows = odd_activities(Random(3), 4000)
-    baskets, buyers = defaultdict(set), defaultdict(set)
+def joint_buyers(rows, min_share_pct=0):
+    bought, buyers, joint = defaultdict(set), defaultdict(set), defaultdict(set)
     for row in rows:
         if row["action_code"] == 2:
-            baskets[row["user_id"], row["time_stamp"] // DAY_MS].add(row["product_id"])
-    for (user, _), products in baskets.items():
+            bought[row["user_id"], row["time_stamp"] // DAY_MS].add(row["product_id"])
+            buyers[row["product_id"]].add(row["user_id"])
+    for (user, _), products in bought.items():
         for pair in combinations(sorted(products), 2):
-            buyers[pair].add(user)
+            joint[pair].add(user)
+    return sorted(
+        (*pair, len(users))
+        for pair, users in joint.items()
+        if 100 * len(users) >= max(200, *(min_share_pct * len(buyers[side]) for side in pair))
+    )
+
+
+def purchases(user, products, day=0):
+    return [activity(day * DAY_MS, user_id=user, product_id=n, action_code=2) for n in products]
+
+
+@pytest.mark.parametrize("tile_products", [1, 3])
+def test_tiles_find_the_same_pairs_as_listing_every_basket(spark, tile_products):
+    rows = odd_activities(Random(3), 4000)
 
     found = bought_together(activities(spark, rows), tile_products)
 
-    expected = sorted((*pair, len(users)) for pair, users in buyers.items() if len(users) >= 2)
-    assert expected
-    assert rows_of(found, "product_a", "product_b", "pair_buyers") == expected
+    assert rows_of(found, "product_a", "product_b", "pair_buyers") == joint_buyers(rows) != []
+
+
+@pytest.mark.parametrize("min_share_pct", [0, 3, 10])
+def test_several_shared_accounts_lose_no_pair(spark, monkeypatch, min_share_pct):
+    monkeypatch.setattr(baskets, "WIDE_BASKET", 8)
+    random, rows = Random(min_share_pct), []
+    for user in range(900):
+        rows += purchases(user, random.choices(range(40), range(1, 41), k=2))
+    for user in range(-6, 0):
+        rows += purchases(user, random.sample(range(40), 25))
+        rows += purchases(user, random.sample(range(40), 9), day=1)
+
+    found = bought_together(activities(spark, rows), min_share_pct=min_share_pct)
+
+    expected = joint_buyers(rows, min_share_pct)
+    assert rows_of(found, "product_a", "product_b", "pair_buyers") == expected != []
 
 
 def test_an_account_that_buys_everything_counts_without_being_paired(spark):
     """Listing the pairs of its basket would take twenty billion rows."""
-    shopper = activities(spark, [activity(user_id=2, product_id=n, action_code=2) for n in (3, 8)])
+    shopper = activities(spark, purchases(2, [3, 8]))
     catalogue = F.explode(F.sequence(F.lit(1), F.lit(200_000)))
     shared = activities(spark, [activity(action_code=2)]).withColumn("product_id", catalogue)
 
     assert rows_of(bought_together(shopper.union(shared))) == [(3, 8, 2, 2, 2, 1.0)]
+
+
+def test_a_steady_buyer_of_more_products_does_not_get_a_wide_basket_paired(spark):
+    catalogue = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
+    wide = activities(spark, purchases(1, [0])).withColumn("product_id", catalogue)
+    one_a_day = {"user_id": F.lit(2), "time_stamp": F.col("product_id").cast("long") * DAY_MS}
+    steady = wide.withColumns(one_a_day).union(activities(spark, purchases(2, [3, 8])))
+
+    assert rows_of(bought_together(wide.union(steady)), "product_a", "product_b") == [(3, 8)]
+
+
+def test_three_percent_of_the_buyers_tie_two_products_and_less_does_not(spark):
+    rows = purchases(100, [3])
+    for user in range(100):
+        size = 2 if user < 3 else 1
+        rows += purchases(user, [1, 2][:size]) + purchases(user, [3, 4][:size], day=1)
+
+    found = purchase_groups(activities(spark, rows))
+
+    assert rows_of(found) == [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1)]
