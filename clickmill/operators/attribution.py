@@ -4,25 +4,21 @@ Journeys define a random walk over referrers that ends won or lost. With ``N`` i
 matrix (expected visits from one state to another), the share of won walks that visit ``r`` is
 
     exits(r) * N[r, won] / (N[r, r] * won journeys).
-
-Traffic runs through a few hubs and a long, sparse tail. Spark eliminates the tail exactly (a Schur
-complement), so the only dense matrix has a fixed size however many referrers there are.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.actions import is_known_action, is_purchase
+from clickmill.operators.absorbing import wins_and_returns
 from clickmill.operators.joins import attach
 from clickmill.operators.ordered import time_block, with_neighbours
 from clickmill.scratch import materialize
 
 # The busiest referrers, up to this number, make up the dense part of the chain.
 MAX_HUBS = 512
-# Paths less likely than this are below the precision of the sums they would be added to.
-_NEGLIGIBLE = 1e-17
+# Ending walks through the other referrers early loses less than this part of one journey in all.
+LOST_JOURNEYS = 1e-11
 
 
 def journey_steps(activities: DataFrame) -> DataFrame:
@@ -50,21 +46,14 @@ def removal_effects(activities: DataFrame, max_hubs: int = MAX_HUBS) -> DataFram
     """Per referrer, the ``removal_effect`` and its ``credit_share``; null if nothing was bought."""
     steps = materialize(journey_steps(activities), "journey-steps")
     referrers = steps.groupBy("source").agg(F.sum("steps").alias("exits"))
-    busiest = referrers.orderBy(F.desc("exits"), "source").limit(max_hubs + 1).collect()
-    hubs = [row.source for row in busiest[:max_hubs]]
+    hubs = [row.source for row in referrers.orderBy(F.desc("exits"), "source").take(max_hubs)]
+    step_count = steps.agg(F.sum("steps")).first()[0] or 1
 
     # From here on a null target stands for a won journey; lost ones simply leave the chain.
     chain = attach(steps, referrers, ["source"], "all").where("won OR target IS NOT NULL")
     chain = chain.select("source", "target", (F.col("steps") / F.col("all.exits")).alias("p"))
-    if len(busiest) > max_hubs:
-        visits = _visits_with_tail(chain, referrers.select("source"), hubs)
-    else:
-        visits = _hub_visits(chain, hubs)
-
-    per_referrer = visits.groupBy("source").agg(
-        F.sum(F.when(F.col("target").isNull(), F.col("p")).otherwise(0.0)).alias("wins"),
-        F.sum(F.when(F.col("target") == F.col("source"), F.col("p"))).alias("returns"),
-    )
+    negligible = LOST_JOURNEYS / (step_count * (max_hubs + 1))
+    per_referrer = wins_and_returns(chain, referrers.select("source"), hubs, negligible)
     passing = referrers.join(per_referrer, "source").select(
         F.col("source").alias("referrer"),
         (F.col("exits") * F.col("wins") / F.col("returns")).alias("won_walks"),
@@ -76,74 +65,3 @@ def removal_effects(activities: DataFrame, max_hubs: int = MAX_HUBS) -> DataFram
         F.try_divide("won_walks", won_journeys).alias("removal_effect"),
         F.try_divide("won_walks", passing.agg(F.sum("won_walks")).scalar()).alias("credit_share"),
     )
-
-
-def _hub_visits(chain: DataFrame, hubs: list[str]) -> DataFrame:
-    """The fundamental matrix of a chain over the hubs and the won state."""
-    states = [*hubs, None]
-    position = {state: index for index, state in enumerate(states)}
-    matrix = np.identity(len(states))
-    for source, target, p in _summed(chain).collect():
-        matrix[position[source], position[target]] -= p
-    visits = _inverse(matrix)[: len(hubs)]
-    sources, targets = np.nonzero(visits > 0)
-    names = pa.array(states, pa.string())
-    entries = {"source": names.take(sources), "target": names.take(targets)}
-    return chain.sparkSession.createDataFrame(pa.table(entries | {"p": visits[sources, targets]}))
-
-
-def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """Gauss-Jordan elimination, which needs no pivoting where the diagonal dominates.
-
-    ``np.linalg.inv`` can deadlock in OpenBLAS once the process has forked to start Spark.
-    """
-    work = matrix.copy()
-    for index in range(len(work)):
-        pivot, factors = work[index, index], work[:, index].copy()
-        work[:, index], work[index, index], factors[index] = 0.0, 1.0, 0.0
-        work[index] /= pivot
-        work -= np.outer(factors, work[index])
-    return work
-
-
-def _visits_with_tail(chain: DataFrame, states: DataFrame, hubs: list[str]) -> DataFrame:
-    """Terms of the fundamental matrix that sum to its whole diagonal and its whole won column."""
-    from_hub = F.col("source").isin(hubs)
-    to_hub = F.col("target").isNull() | F.col("target").isin(hubs)
-    chain = materialize(chain, "chain")
-    in_tail = _all_paths(states.where(~from_hub), chain.where(~from_hub & ~to_hub))
-    into_tail = chain.where(from_hub & ~to_hub)
-    tail_to_hub = materialize(_times(in_tail, chain.where(~from_hub & to_hub)), "tail-to-hub")
-    detours = _times(into_tail, tail_to_hub)
-    among_hubs = _hub_visits(chain.where(from_hub & to_hub).union(detours), hubs)
-
-    # A walk from the tail reaches a hub, moves among the hubs, and then wins or comes back.
-    is_won = F.col("target").isNull()
-    wins = tail_to_hub.where(is_won).union(_times(tail_to_hub, among_hubs.where(is_won)))
-    returns = (
-        tail_to_hub.toDF("state", "source", "out")
-        .join(_times(into_tail, in_tail).toDF("target", "state", "back"), "state")
-        .join(among_hubs, ["source", "target"])
-        .select("state", "state", F.col("out") * F.col("p") * F.col("back"))
-    )
-    return among_hubs.union(in_tail).union(wins).union(returns)
-
-
-def _all_paths(states: DataFrame, links: DataFrame) -> DataFrame:
-    """The sum of all powers of ``links``. Each pass doubles the length of the paths covered."""
-    paths = states.select("source", F.col("source").alias("target"), F.lit(1.0).alias("p"))
-    matters = F.col("p") > _NEGLIGIBLE
-    while not links.isEmpty():
-        paths = materialize(_summed(paths.union(_times(links, paths))).where(matters), "paths")
-        links = materialize(_times(links, links).where(matters), "long-links")
-    return paths
-
-
-def _summed(matrix: DataFrame) -> DataFrame:
-    return matrix.groupBy("source", "target").agg(F.sum("p").alias("p"))
-
-
-def _times(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The product of two sparse matrices of ``source``, ``target`` and ``p``."""
-    terms = left.toDF("source", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return _summed(terms.withColumn("p", F.col("first") * F.col("second")))

@@ -1,7 +1,10 @@
 from collections import Counter, defaultdict
+from random import Random
 
+import numpy as np
 import pytest
 
+from clickmill.operators import absorbing
 from clickmill.operators.attribution import MAX_HUBS, removal_effects
 from clickmill.plans.shoppers.queries import referrer_chain_attribution
 from clickmill.sources.tables import read_activities
@@ -58,6 +61,49 @@ def test_effects_stay_exact_with_more_referrers_than_hubs(spark, odd_store):
     assert_effects_match_removal(found, read_rows(odd_store, "activities"))
 
 
+def test_a_chain_too_large_for_one_task_is_walked_in_blocks_of_origins(spark, monkeypatch):
+    monkeypatch.setattr(absorbing, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(absorbing, "MAX_WALK_ROWS", 3)
+    rows = [
+        activity(step, user_id=user, referrer=name.lower(), action_code=2 * name.isupper())
+        for user, path in enumerate(["habhcdH", "hacHhbDh", "ahbhdh", "hbcdhA"])
+        for step, name in enumerate(path)
+    ]
+
+    assert_effects_match_removal(removal_effects(activities(spark, rows), max_hubs=1), rows)
+
+
+def test_three_thousand_linked_tail_referrers_agree_with_removing_each(spark):
+    random, names = Random(5), ["site"] * 6000 + [f"blog {number}" for number in range(3000)]
+    rows = [
+        activity(at, user_id=at // 12, referrer=random.choice(names), action_code=2 * (at % 7 == 0))
+        for at in range(60_000)
+    ]
+    steps = count_steps(rows)
+    number = {state: at for at, state in enumerate([WON, LOST, *steps])}
+    links = [
+        (number[state], number[to], count / total)
+        for state, exits in steps.items()
+        for total in [exits.total()]
+        for to, count in exits.items()
+    ]
+    sources, targets, shares = map(np.array, zip(*links))
+
+    def wins_without(referrer):
+        chances = np.zeros(len(number))
+        for _ in range(400):
+            chances = np.bincount(sources, shares * chances[targets], len(number))
+            chances[[number[WON], number[referrer]]] = 1, 0
+        return chances[number[START]]
+
+    found = dict(rows_of(removal_effects(activities(spark, rows)), "referrer", "removal_effect"))
+
+    assert found.keys() == steps.keys() - {START}
+    for referrer in ["site", *random.sample(sorted(found), 20)]:
+        effect = 1 - wins_without(referrer) / wins_without(LOST)
+        assert found[referrer] == pytest.approx(effect, abs=1e-11)
+
+
 @pytest.mark.parametrize("max_hubs", [1, MAX_HUBS])
 def test_a_referrer_that_never_leads_to_a_purchase_gets_nothing(spark, max_hubs):
     won = [activity(referrer="a"), activity(1, referrer="b", action_code=2)]
