@@ -101,7 +101,7 @@ class StrictJson:
             raw = _item(frame, 0)[field.name]
             value = raw.cast(field.dataType)
             if field.dataType == STRING:
-                mistyped |= _is_no_string(raw)
+                mistyped |= _is_no_string(raw) & ~F.is_variant_null(raw)
             elif field.dataType == STRING_MAP:
                 mistyped |= F.exists(F.map_values(raw), _is_no_string)
                 value = _keep_last_of_each_key(value)
@@ -189,4 +189,4 @@ def _is_one_object(text: Column, frame: Column) -> Column:
 
 
 def _is_no_string(variant: Column) -> Column:
-    return ~F.schema_of_variant(variant).isin("STRING", "VOID")
+    return F.schema_of_variant(variant) != "STRING"

@@ -32,7 +32,7 @@ SELECT * EXCLUDE (doc, number_types),
             OR len(list_filter(number_types, lambda kind: kind <> 'NULL')) > numbers_read
             OR json_type(doc, '$.referrer') NOT IN ('VARCHAR', 'NULL')
             OR json_type(doc, '$.inputProps') NOT IN ('OBJECT', 'NULL')
-            OR NOT list_has_all(['VARCHAR', 'NULL'], json_type(doc, '$.inputProps.*'))
+            OR NOT list_has_all(['VARCHAR'], json_type(doc, '$.inputProps.*'))
             THEN 'wrong_type'
         WHEN numbers_read < 8 OR referrer IS NULL THEN 'missing_field'
     END AS reason

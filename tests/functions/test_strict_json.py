@@ -26,7 +26,7 @@ def decode(spark, texts):
 def decode_in_python(text):
     def fits(value, kind):
         if kind == STRING_MAP:
-            return type(value) is dict and all(isinstance(v, str | None) for v in value.values())
+            return type(value) is dict and all(isinstance(v, str) for v in value.values())
         if kind == STRING:
             return isinstance(value, str)
         limit = {INT: 2**31, LONG: 2**63}[kind]
@@ -80,6 +80,7 @@ REJECTED = {
         line(input_props=[]),
         line(input_props=""),
         line(input_props={"a": 1}),
+        line(input_props={"a": None}),
         line(input_props={"a": {}}),
         '{"userId": "7"}',
     ],
@@ -119,7 +120,7 @@ def test_odd_values_are_valid(spark):
         activity(time_stamp=-(2**63), user_id=2**63 - 1, retail_price=-(2**31), action_code=-7),
         *(activity(referrer=text) for text in ["", "null", "7", 'a,"b":{', "a:b}", "😀", " "]),
         activity(referrer="{", input_props={"": "", "a:b": "{}", "é": " "}),
-        activity(input_props={"a": None, "b": "x,y"}),
+        activity(input_props={"a": "null", "b": "x,y"}),
         activity(referrer="r" * 100_000, input_props={str(n): "v" for n in range(3000)}),
     ]
     assert decode(spark, [line(**row) for row in rows]) == {line(**row): row for row in rows}

@@ -17,7 +17,7 @@ from tests.support import FIRST_HOUR, MIDNIGHT, activity, append_file, line, wir
 HALF_HOUR_MS = 30 * MINUTE_MS
 
 REFERRERS = ["site"] * 8 + ["bing"] * 4 + ["", " site", "Bing", "null", 'a,"b"\n', "～", "😀"]
-TAGS = [{}, {}, None, {"device": "phone"}, {"topic": "x", "é": "", "Z": None}, {"a,b": "}"}]
+TAGS = [{}, {"Z": None}, None, {"device": "phone"}, {"topic": "x", "é": "", "Z": "z"}, {"a,b": "}"}]
 WRONG_CLOCKS = [0, -1, -HOUR_MS - 1, 5000, MIDNIGHT + 365 * DAY_MS]
 # Deliberately corrupted texts, made up for the tests.
 INVALID_TEXTS = [
