@@ -88,6 +88,7 @@ def gaps_and_overlaps(log: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> Dat
     depths = _coverage(_range_ends(log), block)
     kind, kind_before = _kind(F.col("depth")), _kind(F.col("depth") - F.col("step"))
     turns = depths.where(~kind.eqNullSafe(kind_before)).select(*MESSAGE_ID, kind.alias("kind"))
+    turns = materialize(turns, "coverage-turns")
     stretches = with_neighbours(turns, BY_PARTITION, block, ["msg_offset"], F.col("msg_offset"))
     return stretches.dropna(subset=["kind", "next"]).select(
         *BY_PARTITION,
