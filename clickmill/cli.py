@@ -18,8 +18,9 @@ from clickmill.plans.catalog import all_queries
 from clickmill.session import get_session
 from clickmill.settings import Settings
 from clickmill.sources import landing
-from clickmill.streaming import archive, carts, hourly, runner, windows
-from clickmill.streaming.consumer import ActivityConsumer, saved_offsets
+from clickmill.sources.tables import file_stream
+from clickmill.streaming import archive, carts, hourly, positions, runner, windows
+from clickmill.streaming.consumer import ActivityConsumer
 from clickmill.warehouse import Warehouse
 
 # The jobs that read the activity topics, each a function of the messages and the warehouse.
@@ -31,7 +32,6 @@ MESSAGE_STREAMS = {
     "watermarked-totals": hourly.watermarked_totals,
     "deduplicated-totals": hourly.deduplicated_totals,
     "closed-hours": hourly.closed_hours,
-    "late-activities": hourly.late_activities,
     "hourly-visitors": hourly.estimated_visitors,
     "sliding-counts": windows.sliding_counts,
     "open-carts": carts.open_carts,
@@ -88,7 +88,7 @@ def dump(warehouse: Warehouse, path: str) -> None:
 
 def backfill(warehouse: Warehouse) -> None:
     """Load the landing files that the lake does not hold yet."""
-    print(f"loaded {len(lake.backfill(warehouse))} files")
+    print(f"loaded {lake.backfill(warehouse)} files")
 
 
 def compact(warehouse: Warehouse, day: int | None) -> None:
@@ -103,7 +103,7 @@ def rebuild_days(warehouse: Warehouse) -> None:
 
 def merge_landing(warehouse: Warehouse) -> None:
     """Add the landing files that were not merged before to the daily totals."""
-    print(f"merged {len(serving.merge_landing_files(warehouse))} files")
+    print(f"merged {serving.merge_landing_files(warehouse)} files")
 
 
 def repair_day(warehouse: Warehouse, day: int) -> None:
@@ -127,6 +127,17 @@ def age_out(warehouse: Warehouse, day: int) -> None:
     serving.age_out(warehouse, day)
 
 
+def close_days(warehouse: Warehouse, day: int) -> None:
+    """Count the days before a day from the lake into the daily totals, and remove their hours."""
+    serving.close_days(warehouse, day)
+
+
+def superseded(warehouse: Warehouse, table: str) -> None:
+    """Print the files and folders of a keyed table that no reader needs any more."""
+    for path in getattr(warehouse, table).superseded():
+        print(path)
+
+
 def import_offsets(warehouse: Warehouse, path: str) -> None:
     """Add another consumer's offset ranges to the offset log, to resume where it stopped."""
     ranges = warehouse.spark.read.schema(schemas.OFFSET_RANGE).parquet(path)
@@ -135,12 +146,18 @@ def import_offsets(warehouse: Warehouse, path: str) -> None:
 
 def resume_offsets(warehouse: Warehouse) -> None:
     """Print where the offset log ends, in the form of Kafka's startingOffsets option."""
-    print(json.dumps(saved_offsets(warehouse.offset_log.read())))
+    print(json.dumps(positions.saved_offsets(warehouse.offset_log.read())))
 
 
 def consume(warehouse: Warehouse, once: bool) -> None:
     """Consume the activity topics into the lake, the hourly totals and the offset log."""
-    _run(warehouse, ActivityConsumer(warehouse).job(), once, wall_clock=True)
+    _run(warehouse, ActivityConsumer(warehouse).job(), once)
+
+
+def log_positions(warehouse: Warehouse, once: bool) -> None:
+    """Log the offset range of every partition, silent or not, for each batch interval."""
+    topics = warehouse.settings.message_topics()
+    _run(warehouse, positions.log_positions(warehouse, topics, first={}), once)
 
 
 def stream(warehouse: Warehouse, job: str, once: bool) -> None:
@@ -150,7 +167,7 @@ def stream(warehouse: Warehouse, job: str, once: bool) -> None:
 
 def follow_snapshots(warehouse: Warehouse, job: str, once: bool) -> None:
     """Run one streaming job over the log of snapshots."""
-    reader = warehouse.spark.readStream.schema(schemas.STATE_SNAPSHOT)
+    reader = file_stream(warehouse.spark).schema(schemas.STATE_SNAPSHOT)
     snapshots = reader.parquet(warehouse.settings.snapshots())
     _run(warehouse, SNAPSHOT_STREAMS[job](snapshots, warehouse), once)
 
@@ -211,12 +228,13 @@ def _parser() -> argparse.ArgumentParser:
     add(report, parents=[output])
     add(sql, parents=[output]).add_argument("statement")
     add(import_offsets).add_argument("path", help="a Parquet table of offset ranges")
+    add(superseded).add_argument("table", help="such as hourly_totals")
     for command in (load, quarantine, export, dump):
         add(command).add_argument("path", help="the folder to write to")
-    for command in (repair_day, restore_day, age_out):
+    for command in (repair_day, restore_day, age_out, close_days):
         add(command).add_argument("day", type=to_millis, help="a UTC day, such as 2025-03-30")
     add(compact).add_argument("--day", type=to_millis, help="a UTC day, such as 2025-03-30")
-    for command in (consume, live_totals, price_alerts, watch_landing):
+    for command in (consume, log_positions, live_totals, price_alerts, watch_landing):
         add(command, parents=[once])
     add(stream, parents=[once]).add_argument("job", choices=MESSAGE_STREAMS)
     add(follow_snapshots, parents=[once]).add_argument("job", choices=SNAPSHOT_STREAMS)

@@ -1,33 +1,28 @@
 """Filling and tidying the lake in batch."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.jobs.loading import reporting_rejects
+from clickmill.jobs.loading import load_new_files
 from clickmill.scratch import materialize
 from clickmill.session import task_count
 from clickmill.sinks.lake import LAKE_PARTITION, Lake
-from clickmill.sources.landing import new_entries, read_lines
 from clickmill.storage import join
 from clickmill.warehouse import Warehouse
 
 # Limits on the rows that a compacted file aims for; the upper one is around 100 MB.
 MIN_FILE_ROWS, MAX_FILE_ROWS = 200_000, 20_000_000
+# Small files are merged and swapped in groups of about this many.
+FILES_PER_SWAP = 20_000
 
 _BACKFILL, _COMPACTION = "backfill", "compaction"
 
 
-def backfill(warehouse: Warehouse) -> list[str]:
-    """Load the landing files that the lake does not hold yet, and return their names."""
-    lake, landing = warehouse.lake, warehouse.settings.landing()
-    change = lake.recover(_BACKFILL)
-    loaded = [name for names in lake.notes(_BACKFILL) for name in names]
-    names = new_entries(warehouse.spark, landing, loaded)
-    if names:
-        lines = read_lines(warehouse.spark, landing, names)
-        with reporting_rejects("lake backfill", lines) as activities:
-            lake.archive(activities, change, note=names)
-    return names
+def backfill(warehouse: Warehouse) -> int:
+    """Load the landing files that the lake does not hold yet, and return their number."""
+    return load_new_files(warehouse, warehouse.lake.recover(_BACKFILL), warehouse.lake.archive)
 
 
 def compact(lake: Lake, hours: range | None = None, file_rows: int | None = None) -> DataFrame:
@@ -37,7 +32,7 @@ def compact(lake: Lake, hours: range | None = None, file_rows: int | None = None
     so a hot partition is spread over many. By default a bin is one core's share of the rows. A file
     that is large or alone in its bin stays as it is. A run that stopped midway is completed first.
     """
-    change = lake.recover(_COMPACTION)
+    lake.recover(_COMPACTION)
     rows = lake.read() if hours is None else lake.read_partitions(hours)
     files = materialize(rows_per_file(rows), "lake-files")
     file_rows = file_rows or _rows_per_core(files)
@@ -49,21 +44,25 @@ def compact(lake: Lake, hours: range | None = None, file_rows: int | None = None
         .withColumn("bin", F.floor(rows_before / file_rows))
         .withColumn("peers", F.count("*").over(Window.partitionBy(*LAKE_PARTITION, "bin")))
         .where(F.col("peers") > 1)
-        .select("file", "bin"),
+        .select(*LAKE_PARTITION, "file", "bin"),
         "lake-bins",
     )
-    replaced = [row.file for row in bins.select("file").toLocalIterator()]
-    if replaced:
-        merged = (
-            with_file(lake.read_paths([join(lake.path, file) for file in replaced]))
-            .join(bins, "file")
-            .repartition(task_count(lake.spark), *LAKE_PARTITION, "bin")
-        )
-        lake.stage(merged, change, replaces=replaced)
-        lake.publish(change)
+    groups = math.ceil(bins.count() / FILES_PER_SWAP)
+    for group in range(groups):
+        is_due = F.pmod(F.xxhash64(*LAKE_PARTITION, "bin"), F.lit(groups)) == group
+        _merge_bins(lake, bins.where(is_due).select("file", "bin"))
     return files
 
 
+def _merge_bins(lake: Lake, bins: DataFrame) -> None:
+    paths = [join(lake.path, row.file) for row in bins.collect()]
+    if paths:
+        rows, change = with_file(lake.read_paths(paths)), lake.recover(_COMPACTION)
+        merged = rows.join(bins, "file").repartition(task_count(lake.spark), *LAKE_PARTITION, "bin")
+        lake.stage(merged, change, replaces=bins)
+        lake.publish(change)
+
+
 def with_file(rows: DataFrame) -> DataFrame:
     """Add ``file``, the path within the lake, to rows as they are read from it."""
     return rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -3))

@@ -1,8 +1,9 @@
 """Loading landing files: as typed records, into quarantine, or onto the activity topic."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,12 @@ from clickmill.schemas import ACTIVITY_FACTS
 from clickmill.scratch import save_table
 from clickmill.session import observing
 from clickmill.settings import Settings
+from clickmill.sinks.folder import Change
+from clickmill.sources.landing import landed_entries, read_lines
+from clickmill.warehouse import Warehouse
+
+# A backlog of landing files is worked off in loads of this many.
+FILES_PER_LOAD = 10_000
 
 
 @contextmanager
@@ -31,6 +38,31 @@ def reporting_rejects(job: str, lines: DataFrame) -> Iterator[DataFrame]:
     report_rejects(job, rejects.get)
 
 
+def load_new_files(
+    warehouse: Warehouse, change: Change, store: Callable[[DataFrame, Change], None]
+) -> int:
+    """Hand ``store`` the activities of all landing files that a writer has not loaded; count those.
+
+    ``change`` is the writer's first that its table does not hold. A load's files enter the writer's
+    ledger before they are stored, so a load that stopped midway is repeated with the same files.
+    """
+    spark, landing = warehouse.spark, warehouse.settings.landing()
+    ledger, landed, total = warehouse.ledger(change.writer), landed_entries(spark, landing), 0
+    ledger.recover(change.writer)
+    while True:
+        entered = ledger.read()
+        unseen = landed.join(entered, "entry", "left_anti").orderBy("entry").limit(FILES_PER_LOAD)
+        due = entered.where(F.col("load_no") == change.number).collect() or unseen.collect()
+        if not due:
+            return total
+        names = [row.entry for row in due]
+        entries = spark.createDataFrame(pa.table({"entry": names})).coalesce(1)
+        ledger.append(entries.withColumn("load_no", F.lit(change.number).cast("long")), change)
+        with reporting_rejects(change.writer, read_lines(spark, landing, names)) as activities:
+            store(activities, change)
+        total, change = total + len(names), Change(change.writer, change.number + 1)
+
+
 def load_typed_activities(lines: DataFrame, path: str) -> DataFrame:
     """Write a new table of full activity records, labelled with their hour."""
     with reporting_rejects("typed load", lines) as activities:

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.buckets import day_floor
-from clickmill.jobs.loading import reporting_rejects
+from clickmill.functions.buckets import DAY_MS, HOUR_MS, day_floor
+from clickmill.jobs.loading import load_new_files
 from clickmill.operators.layers import day_number, fold_into_days, hours_of, recount_day
 from clickmill.operators.snapshots import peak_snapshots
 from clickmill.operators.totals import activity_totals, totals_with_visitors
 from clickmill.schemas import BY_DAY, COUNTS
 from clickmill.sinks.folder import Change
-from clickmill.sources.landing import new_entries, read_lines
 from clickmill.warehouse import Warehouse
 
-_MERGED_FILES = "merged_files"
-_AGE_OUT = "age_out"
+_DAILY_MERGE, _DAY_CLOSE, _AGE_OUT = "daily_merge", "day_close", "age_out"
 
 
 def rebuild_days(activities: DataFrame, warehouse: Warehouse, visitors: bool = True) -> None:
@@ -29,32 +27,44 @@ def rebuild_days(activities: DataFrame, warehouse: Warehouse, visitors: bool = T
     warehouse.daily_totals.replace(days)
 
 
-def merge_landing_files(warehouse: Warehouse) -> list[str]:
-    """Add the counts of landing files not merged before to the daily totals; return their names.
+def merge_landing_files(warehouse: Warehouse) -> int:
+    """Add the counts of landing files not merged before to the daily totals; count the files."""
+    table = warehouse.daily_totals
 
-    The names are committed together with the counts, so no file is ever added twice.
-    """
-    table, landing = warehouse.daily_totals, warehouse.settings.landing()
-    merged = table.version().notes.get(_MERGED_FILES, [])
-    names = new_entries(warehouse.spark, landing, merged)
-    if names:
-        lines = read_lines(warehouse.spark, landing, names)
-        with reporting_rejects("daily merge", lines) as activities:
-            counts = activity_totals(activities, day_floor())
-            table.add(counts, COUNTS, notes={_MERGED_FILES: merged + names})
-    return names
+    def add(activities: DataFrame, change: Change) -> None:
+        table.add(activity_totals(activities, day_floor()), COUNTS, change)
+
+    merges = table.version().notes.get(_DAILY_MERGE, -1) + 1
+    return load_new_files(warehouse, Change(_DAILY_MERGE, merges), add)
 
 
 def repair_day(activities: DataFrame, warehouse: Warehouse, day_ms: int) -> None:
     """Replace one day of the hourly totals by a recount; keys without activity disappear."""
-    warehouse.hourly_totals.replace(recount_day(activities, day_ms), [day_number(day_ms)])
+    with warehouse.changing_totals() as totals:
+        totals.replace(recount_day(activities, day_ms), [day_number(day_ms)])
 
 
 def restore_day_from_lake(warehouse: Warehouse, day_ms: int) -> None:
     """Like ``repair_day``, from the lake, which unlike the history also holds the open day."""
-    day = day_number(day_ms)
-    archived = warehouse.lake.read_partitions(hours_of(day_ms))
-    warehouse.hourly_totals.replace(activity_totals(archived, F.col("epoch_hour")), [day])
+    with warehouse.changing_totals() as totals:
+        archived = warehouse.lake.read_partitions(hours_of(day_ms))
+        totals.replace(activity_totals(archived, F.col("epoch_hour")), [day_number(day_ms)])
+
+
+def close_days(warehouse: Warehouse, cutoff_ms: int) -> None:
+    """Hand the days before the cutoff over from the hourly totals to the daily ones.
+
+    A day is counted afresh from the lake, visitors included, before its hours are removed. Late
+    arrivals bring hours back, which marks their day for another count at the next close.
+    """
+    cutoff_day = day_number(cutoff_ms)
+    with warehouse.changing_totals() as totals:
+        if days := [day for day in totals.partitions() if day < cutoff_day]:
+            hours = (hour for day in days for hour in hours_of(day * DAY_MS))
+            archived = warehouse.lake.read_partitions(hours)
+            stamped = archived.withColumn("time_stamp", F.col("epoch_hour") * HOUR_MS)
+            rebuild_days(stamped, warehouse)
+            totals.detach(days, _DAY_CLOSE)
 
 
 def merge_peak_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> None:
@@ -62,7 +72,8 @@ def merge_peak_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> None:
     is_greater = F.col("stored").isNull() | (
         F.struct(*COUNTS) > F.struct(*(f"stored.{name}" for name in COUNTS))
     )
-    warehouse.hourly_totals.merge(peak_snapshots(snapshots), lambda rows: rows.where(is_greater))
+    with warehouse.changing_totals() as totals:
+        totals.merge(peak_snapshots(snapshots), lambda rows: rows.where(is_greater))
 
 
 def age_out(warehouse: Warehouse, cutoff_ms: int) -> None:
@@ -73,10 +84,10 @@ def age_out(warehouse: Warehouse, cutoff_ms: int) -> None:
     """
     cutoff_day = day_number(cutoff_ms)
     _fold_detached_days(warehouse)
-    closed = [day for day in warehouse.hourly_totals.partitions() if day < cutoff_day]
-    if closed:
-        warehouse.hourly_totals.detach(closed, _AGE_OUT)
-        _fold_detached_days(warehouse)
+    with warehouse.changing_totals() as totals:
+        if closed := [day for day in totals.partitions() if day < cutoff_day]:
+            totals.detach(closed, _AGE_OUT)
+            _fold_detached_days(warehouse)
 
 
 def _fold_detached_days(warehouse: Warehouse) -> None:

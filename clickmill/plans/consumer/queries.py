@@ -1,15 +1,21 @@
 """Queries that run the activity consumer over archived messages, under each way of starting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.buckets import to_millis
+from clickmill.functions.buckets import HOUR_MS, arrival_ms, batch_end, to_millis
+from clickmill.jobs import serving
 from clickmill.plans.staging import copy_hourly_totals, replay_messages
-from clickmill.schemas import BY_HOUR, BY_PARTITION, COUNTS, HOURLY_TOTALS
+from clickmill.schemas import BY_DAY, BY_HOUR, BY_PARTITION, COUNTS, HOURLY_TOTALS
 from clickmill.settings import Settings
-from clickmill.sources.tables import read_table
-from clickmill.sources.topics import ArchivedTopics
+from clickmill.sinks.external import ExternalTable
+from clickmill.sinks.mirror import FOLDER
+from clickmill.sources.tables import read_activities, read_table
+from clickmill.sources.topics import ArchivedTopics, collect_offsets
 from clickmill.streaming.consumer import ActivityConsumer
+from clickmill.streaming.positions import log_positions
 from clickmill.streaming.runner import drain
 from clickmill.warehouse import Warehouse
 
@@ -17,7 +23,7 @@ from clickmill.warehouse import Warehouse
 def stream_activity_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's hourly totals after all messages, next to its lake rows for each key."""
     warehouse = Warehouse.in_scratch(spark, Settings(skip_backlog=False))
-    drain(spark, ActivityConsumer(warehouse, ArchivedTopics(data_dir)).job())
+    replay_messages(warehouse, data_dir).run(ActivityConsumer(warehouse).job())
     return _totals_and_lake_rows(warehouse)
 
 
@@ -26,7 +32,7 @@ def stream_consumer_restart(
 ) -> DataFrame:
     """The consumer's totals after a stop, a restart, and another restart without new input."""
     warehouse = Warehouse.in_scratch(spark)
-    replay = replay_messages(warehouse, data_dir, min_slices=1, pauses_ms=[to_millis(stop)])
+    replay = replay_messages(warehouse, data_dir, pauses_ms=[to_millis(stop)])
     replay.run(ActivityConsumer(warehouse).job(), until_ms=to_millis(stop))
     views = F.col("view_count").alias("views_at_stop")
     at_stop = warehouse.hourly_totals.read().select(*BY_HOUR, views)
@@ -41,7 +47,7 @@ def stream_fresh_start_at_newest(
 ) -> DataFrame:
     """What the consumer logged per partition when it began without offsets, behind a backlog."""
     warehouse = Warehouse.in_scratch(spark)
-    replay = replay_messages(warehouse, data_dir, min_slices=1, pauses_ms=[to_millis(start)])
+    replay = replay_messages(warehouse, data_dir, pauses_ms=[to_millis(start)])
     replay.run(until_ms=to_millis(start))
     replay.run(ActivityConsumer(warehouse).job())
     ranges = warehouse.offset_log.read()
@@ -68,6 +74,66 @@ def stream_resume_onto_stored_totals(spark: SparkSession, data_dir: str) -> Data
     return warehouse.hourly_totals.read_outcomes(before).select(*HOURLY_TOTALS.names, "outcome")
 
 
+def stream_silent_partition_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every partition's range in every batch, logged across the loss of the checkpoint."""
+    warehouse = Warehouse.in_scratch(spark)
+    settings, messages = warehouse.settings, read_table(spark, data_dir, "topic_messages")
+    oldest = messages.groupBy(*BY_PARTITION).agg(F.min("msg_offset").alias("oldest"))
+    first_batch = F.min(batch_end(arrival_ms(), settings.batch_interval_ms))
+    stop_ms = messages.agg(F.zeroifnull(first_batch)).first()[0]
+
+    replay = replay_messages(warehouse, data_dir, [stop_ms])
+    job = log_positions(warehouse, replay.topics, collect_offsets(oldest, "oldest"))
+    replay.run(job, until_ms=stop_ms)
+    anew = Warehouse(spark, replace(settings, checkpoint_path=settings.table("new_checkpoints")))
+    replay.run(log_positions(anew, replay.topics, first={}))
+    return warehouse.position_log.read()
+
+
+def stream_day_close(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-03-31", first: str = "2025-03-31T01:30"
+) -> DataFrame:
+    """Both layers after the finished days were closed twice while the consumer carried on."""
+    warehouse = Warehouse.in_scratch(spark)
+    replay = replay_messages(warehouse, data_dir, [to_millis(first)])
+    replay.run(ActivityConsumer(warehouse).job(), until_ms=to_millis(first))
+    serving.close_days(warehouse, to_millis(cutoff))
+    views = F.col("view_count").alias("views_at_first_close")
+    at_first_close = warehouse.daily_totals.read().select(*BY_DAY, views)
+    replay.run(ActivityConsumer(warehouse).job())
+    serving.close_days(warehouse, to_millis(cutoff))
+
+    def period(grain: str, start: Column) -> list[Column | str]:
+        return ["product_id", "referrer", F.lit(grain).alias("grain"), start.alias("period_ms")]
+
+    days = warehouse.daily_totals.read().join(at_first_close, list(BY_DAY), "left")
+    days = days.select(*period("day", days.day_ms), *days.columns[len(BY_DAY) :])
+    hours = warehouse.hourly_totals.read()
+    hours = hours.select(*period("hour", hours.epoch_hour * HOUR_MS), *COUNTS)
+    return days.unionByName(hours, allowMissingColumns=True)
+
+
+def totals_mirror_catch_up(
+    spark: SparkSession, data_dir: str, stop: str = "2025-03-31T09:30", day: str = "2025-03-30"
+) -> DataFrame:
+    """The external totals after a delivery that never came, a restart and the repair of a day."""
+    unreachable = Warehouse.in_scratch(spark)
+    settings, stop_ms = unreachable.settings, to_millis(stop)
+    mirror = ExternalTable(FOLDER, {"path": settings.table("mirror")})
+    warehouse = Warehouse(spark, replace(settings, totals_mirror=mirror))
+    replay = replay_messages(warehouse, data_dir, [stop_ms])
+
+    last_batch_ms = (stop_ms - 1) // settings.replay_slice_ms * settings.replay_slice_ms
+    replay.run(ActivityConsumer(warehouse).job(), until_ms=last_batch_ms)
+    replay.run(ActivityConsumer(unreachable).job(), until_ms=stop_ms)
+    replay.run(ActivityConsumer(warehouse).job(), until_ms=stop_ms)
+    views = F.col("view_count").alias("views_after_restart")
+    after_restart = warehouse.totals_mirror.read().select(*BY_HOUR, views)
+    replay.run(ActivityConsumer(warehouse).job())
+    serving.repair_day(read_activities(spark, data_dir), warehouse, to_millis(day))
+    return warehouse.totals_mirror.read().join(after_restart, list(BY_HOUR), "left")
+
+
 def _resume(warehouse: Warehouse, data_dir: str) -> None:
     consumer = ActivityConsumer(warehouse, ArchivedTopics(data_dir))
     consumer.import_offsets(read_table(warehouse.spark, data_dir, "offset_log"))

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from clickmill.functions.buckets import HOUR_MS, to_millis
 from clickmill.jobs import lake as lake_jobs
 from clickmill.jobs.serving import restore_day_from_lake
-from clickmill.plans.staging import copy_hourly_totals, replay_messages, with_landing_files
+from clickmill.plans.staging import (
+    SHORT_SLICES,
+    copy_hourly_totals,
+    replay_messages,
+    with_landing_files,
+)
 from clickmill.schemas import HOURLY_TOTALS
 from clickmill.settings import Settings
 from clickmill.sinks.lake import LAKE_PARTITION
@@ -45,8 +50,8 @@ def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions of a streamed lake, with their files before and after compaction."""
-    warehouse = Warehouse.in_scratch(spark)
-    replay = replay_messages(warehouse, data_dir, min_slices=3)
+    warehouse = Warehouse.in_scratch(spark, SHORT_SLICES)
+    replay = replay_messages(warehouse, data_dir)
     replay.run(append_to_lake(replay.stream(), warehouse))
     found = lake_jobs.compact(warehouse.lake)
     before = found.groupBy(*LAKE_PARTITION).agg(F.count("*").alias("files_before"))

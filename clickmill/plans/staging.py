@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from clickmill.functions.buckets import HOUR_MS
 from clickmill.scratch import scratch_path
 from clickmill.settings import Settings
 from clickmill.sources.landing import restore_landing_folder
@@ -12,6 +13,9 @@ from clickmill.sources.tables import read_feed, read_table
 from clickmill.streaming.replay import Replay
 from clickmill.warehouse import Warehouse
 
+# For queries that need at least three batches to show what their job does.
+SHORT_SLICES = Settings(replay_slice_ms=8 * HOUR_MS)
+
 
 def with_landing_files(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
@@ -31,12 +35,10 @@ def with_landed_text(
     return replace(settings, landing_path=landing)
 
 
-def replay_messages(
-    warehouse: Warehouse, data_dir: str, min_slices: int = 2, pauses_ms: Sequence[int] = ()
-) -> Replay:
+def replay_messages(warehouse: Warehouse, data_dir: str, pauses_ms: Sequence[int] = ()) -> Replay:
     """A replay of ``topic_messages`` into the warehouse's topic folder."""
-    messages = read_feed(warehouse.spark, data_dir, "topic_messages")
-    return Replay(messages, warehouse.settings.message_topics(), min_slices, pauses_ms)
+    messages, settings = read_feed(warehouse.spark, data_dir, "topic_messages"), warehouse.settings
+    return Replay(messages, settings.message_topics(), settings.replay_slice_ms, pauses_ms)
 
 
 def copy_hourly_totals(warehouse: Warehouse, data_dir: str) -> None:

@@ -3,10 +3,17 @@
 Jobs that follow a clock get the messages replayed in arrival order; the others read them in place.
 """
 
+from collections import deque
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.actions import ViewRule
-from clickmill.plans.staging import copy_hourly_totals, replay_messages, with_landing_files
+from clickmill.plans.staging import (
+    SHORT_SLICES,
+    copy_hourly_totals,
+    replay_messages,
+    with_landing_files,
+)
 from clickmill.schemas import HOURLY_TOTALS
 from clickmill.settings import Settings
 from clickmill.sources.landing import stream_lines
@@ -68,21 +75,21 @@ def stream_totals_idle_timeout(
 
 
 def stream_live_state_feed(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+    spark: SparkSession, data_dir: str, settings: Settings = SHORT_SLICES
 ) -> DataFrame:
     """The snapshot of all live running totals that the feed's last tick published."""
     warehouse = Warehouse.in_scratch(spark, settings)
-    drain(spark, hourly.live_state_feed(stream_messages(spark, data_dir), warehouse))
-    return warehouse.live_totals.read()
+    replay, latest = replay_messages(warehouse, data_dir), deque([warehouse.live_totals.read()], 1)
+    replay.run(hourly.live_state_feed(replay.stream(), warehouse, publish=latest.append))
+    return latest.pop()
 
 
 def stream_watermarked_totals(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+    spark: SparkSession, data_dir: str, settings: Settings = SHORT_SLICES
 ) -> DataFrame:
     """Hourly totals with state bounded by event time; what comes too late may be dropped."""
     warehouse = Warehouse.in_scratch(spark, settings)
-    # A watermark first drops rows in the third batch.
-    replay = replay_messages(warehouse, data_dir, min_slices=3)
+    replay = replay_messages(warehouse, data_dir)
     replay.run(hourly.watermarked_totals(replay.stream(), warehouse))
     return warehouse.watermarked_totals.read()
 
@@ -93,8 +100,7 @@ def stream_closed_hours(
     """Each hour's totals, published once when the hour closes."""
     warehouse = Warehouse.in_scratch(spark, settings)
     replay = replay_messages(warehouse, data_dir)
-    closing = hourly.closed_hours(replay.stream(), warehouse)
-    replay.run(closing, hourly.late_activities(replay.stream(), warehouse), idle_batches=True)
+    replay.run(hourly.closed_hours(replay.stream(), warehouse))
     return warehouse.closed_hours.read()
 
 

@@ -1,6 +1,8 @@
 """Declared schemas and key columns. No reader in this package infers a schema."""
 
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -52,6 +54,20 @@ HOURLY_TOTALS = record(HOURLY_KEY, ACTION_COUNTS)
 STATE_SNAPSHOT = record(record(batch_ms=LONG), HOURLY_TOTALS)
 
 PRODUCT = record(product_id=LONG, list_price=INT)
+SHOPPER = record(
+    user_id=LONG,
+    loyalty_tier=STRING,
+    profile=record(device=STRING, member_days=INT, newsletter=BooleanType()),
+    interests=ArrayType(STRING),
+    account_closed=BooleanType(),
+)
+# One look at a product in a trial that drew lots for whether the offer was shown.
+PROMO_TRIAL = record(
+    record(time_stamp=LONG, product_id=LONG, user_id=LONG, referrer=STRING, retail_price=INT),
+    offer_pct=INT,
+    promoted=BooleanType(),
+    bought=BooleanType(),
+)
 
 COUNTS = tuple(ACTION_COUNTS.names)
 BY_HOUR = tuple(HOURLY_KEY.names)

@@ -4,7 +4,7 @@ import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from clickmill.functions.buckets import MINUTE_MS, SECOND_MS
+from clickmill.functions.buckets import DAY_MS, MINUTE_MS, SECOND_MS
 from clickmill.sinks.external import ExternalTable
 from clickmill.sources.topics import FolderTopics, KafkaTopics
 from clickmill.storage import join
@@ -49,15 +49,18 @@ class Settings:
     lateness_ms: int = 90 * MINUTE_MS
     # How far one partition may be read behind the others, by the broker's clock.
     arrival_skew_ms: int = 0
-    # Add to the stored totals instead of overwriting them with totals held in streaming state.
+    # Let the consumer add to a key's stored totals even after the key has idled out.
     continue_stored_totals: bool = False
+    # How much arrival time a replay of archived messages delivers in one batch.
+    replay_slice_ms: int = DAY_MS
 
-    # Tables in another store that the consumer keeps up to date besides its own.
+    # Tables in another store that are kept equal to the hourly totals and the offset log.
     totals_mirror: ExternalTable | None = None
     offsets_mirror: ExternalTable | None = None
 
     def __post_init__(self) -> None:
-        for name in ("batch_interval_ms", "window_ms", "slide_ms", "idle_timeout_ms"):
+        spans = "batch_interval_ms", "window_ms", "slide_ms", "idle_timeout_ms", "replay_slice_ms"
+        for name in spans:
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
 

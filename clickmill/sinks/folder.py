@@ -1,13 +1,16 @@
 """A plain Parquet folder to which every batch of rows is appended exactly once."""
 
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.storage import Storage, base_name, join
 
+_REPLACES = "_replaces"
+
 
 class Change(NamedTuple):
     """Identifies one write, so that a repeat of it is recognised. Numbers ascend per writer."""
@@ -19,7 +22,7 @@ class Change(NamedTuple):
 class ParquetFolder:
     """An append-only table that any Parquet reader can open, written by one job at a time.
 
-    A change is first written to a hidden folder and recorded there; then its files are moved into
+    A change is first written to a hidden folder and recorded there; then tasks move its files into
     view. A recorded change is never written again, and an interrupted move is finished by the
     next attempt. Unlike Spark's streaming file sink, this lets streams, restarted streams and
     batch jobs share the table.
@@ -45,38 +48,42 @@ class ParquetFolder:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, change: Change, note: Any = None) -> None:
+    def append(self, rows: DataFrame, change: Change) -> None:
         """Add ``rows``, unless this change has added its rows before."""
-        self.stage(rows, change, note)
+        self.stage(rows, change)
         self.publish(change)
 
-    def stage(
-        self, rows: DataFrame, change: Change, note: Any = None, replaces: Sequence[str] = ()
-    ) -> None:
+    def stage(self, rows: DataFrame, change: Change, replaces: DataFrame | None = None) -> None:
         """Write and record a change without showing it.
 
-        ``replaces`` names files, relative to the table, whose rows the change holds again.
+        ``replaces`` names each ``file``, relative to the table, whose rows the change holds again.
         """
         if self._storage.exists(self._record_path(change)):
             return
         staged = self._storage.new_path(join(self.path, "_staged"))
         rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(staged)
-        record = {"staged": base_name(staged), "note": note, "replaces": list(replaces)}
-        self._storage.create_json(self._record_path(change), record)
+        if replaces is not None:
+            replaces.select("file").write.parquet(join(staged, _REPLACES, "files"))
+        self._storage.create_json(self._record_path(change), {"staged": base_name(staged)})
 
     def publish(self, change: Change) -> None:
         """Move whatever is still hidden of a staged change into view.
 
-        Replaced files are kept under ``_replaced``; how long is up to the table's owner.
+        Replaced files leave a partition just before its new ones enter. They are kept under
+        ``_replaced``; how long is up to the table's owner.
         """
         if not self._storage.exists(self._record_path(change)):
             return
-        record = self._storage.read_json(self._record_path(change))
-        staged = join(self.path, "_staged", record["staged"])
-        if self._storage.exists(staged):
-            self._set_aside(record["replaces"], join(self.path, "_replaced", record["staged"]))
-            self._move_into_view(staged, self.path, len(self.partition_by))
-            self._storage.discard(staged)
+        name = self._storage.read_json(self._record_path(change))["staged"]
+        staged = join(self.path, "_staged", name)
+        if not self._storage.exists(staged):
+            return
+        is_swap = self._storage.exists(join(staged, _REPLACES))
+        if is_swap or self.partition_by or len(files := self._storage.entries(staged)) > 1:
+            self._storage.move_all(self.path, self._moves(name, is_swap))
+        elif files:
+            self._storage.move(join(staged, files[0]), join(self.path, files[0]))
+        self._storage.discard(staged)
 
     def recover(self, writer: str) -> Change:
         """Finish the writer's last change, should it have stopped midway; name its next one."""
@@ -87,24 +94,20 @@ class ParquetFolder:
         self.publish(Change(writer, number))
         return Change(writer, number + 1)
 
-    def notes(self, writer: str) -> list[Any]:
-        """The notes of a writer's changes, oldest first."""
-        records = self._storage.glob(join(self.path, "_changes", writer, "*.json"))
-        return [self._storage.read_json(record)["note"] for record in records]
-
     def _record_path(self, change: Change) -> str:
         return join(self.path, "_changes", change.writer, f"{change.number:012d}.json")
 
-    def _set_aside(self, files: Sequence[str], folder: str) -> None:
-        if files:
-            self._storage.make_folder(folder)
-        for file in files:
-            if self._storage.exists(join(self.path, file)):
-                self._storage.move(join(self.path, file), join(folder, file.replace("/", ",")))
-
-    def _move_into_view(self, source: str, target: str, levels: int) -> None:
-        for name in self._storage.entries(source):
-            if not self._storage.exists(join(target, name)):
-                self._storage.move(join(source, name), join(target, name))
-            elif levels:
-                self._move_into_view(join(source, name), join(target, name), levels - 1)
+    def _moves(self, name: str, is_swap: bool) -> DataFrame:
+        def within(folder: str) -> Column:
+            return F.concat(F.lit(f"{folder}/{name}/"), "file")
+
+        staged, cores = join(self.path, "_staged", name), self.spark.sparkContext.defaultParallelism
+        entering = self._storage.files(staged).withColumns(
+            {"source": within("_staged"), "target": F.col("file"), "step": F.lit(2)}
+        )
+        if not is_swap:
+            return entering.coalesce(cores)
+        replaced = self.spark.read.schema("file string").parquet(join(staged, _REPLACES, "files"))
+        moves = entering.union(replaced.select("file", "file", within("_replaced"), F.lit(1)))
+        folder = F.regexp_replace("file", "[^/]+$", "")
+        return moves.repartition(cores, folder).sortWithinPartitions(folder, "step")

@@ -15,7 +15,7 @@ from clickmill.scratch import cached
 from clickmill.sinks.folder import Change
 from clickmill.storage import Storage, base_name, join
 
-# A partition is rewritten into one folder when it is spread over more than this many.
+# The newest folders of a partition are merged when it is spread over more than this many.
 MAX_LAYERS = 8
 # How many versions back a reader may still be; half an hour of four-second batches.
 KEPT_VERSIONS = 450
@@ -99,9 +99,9 @@ class KeyedTable:
         layers = dict(current.layers)
         for part, folders in written.items():
             layers[part] = layers.get(part, []) + folders
-        deep = [int(part) for part in written if len(layers[part]) > MAX_LAYERS]
+        deep = {part: layers[part] for part in written if len(layers[part]) > MAX_LAYERS}
         if deep:
-            layers = _without(layers, deep) | self._write(self._rows(Version(0, layers), deep))
+            layers = _without(layers, set(map(int, deep))) | self._merge_newest(deep)
         if change is not None:
             notes = {**(notes or {}), change.writer: change.number}
         self._commit(Version(current.number + 1, layers, {**current.notes, **(notes or {})}))
@@ -163,11 +163,44 @@ class KeyedTable:
         """The partitions that a writer last detached, as of the version they were taken from."""
         return Version(**self.version().notes.get(writer, {}))
 
+    def superseded(self) -> list[str]:
+        """The files and folders that no kept version needs, such as those of earlier processes.
+
+        A writer removes only what it wrote itself, so these are for the table's owner to delete.
+        """
+        versions = self._storage.glob(join(self.path, "versions", "*.json"))
+        expired, oldest_kept = versions[:-KEPT_VERSIONS], versions[-KEPT_VERSIONS:][:1]
+        used, needed = (
+            set().union(*(_folders(Version(**self._storage.read_json(path))) for path in paths))
+            for paths in (expired, oldest_kept)
+        )
+        return [join(self.path, "data", folder) for folder in sorted(used - needed)] + expired
+
+    def _merge_newest(self, layers: Mapping[str, list[str]]) -> dict[str, list[str]]:
+        """Merge each partition's layers from the oldest that all after it together rival in size.
+
+        A large layer is thus rewritten only once about as many bytes were written on top of it.
+        """
+        settled, merged = {}, {}
+        for part, folders in layers.items():
+            sizes = [self._storage.size(self._layer_path(folder, part)) for folder in folders]
+            rivalled = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            first = next(rivalled, len(folders) - 2)
+            settled[part], merged[part] = folders[:first], folders[first:]
+        covering = [int(part) for part, folders in settled.items() if folders]
+        written = self._write(self._rows(Version(0, merged), with_deletions=covering))
+        layers = {part: folders + written.get(part, []) for part, folders in settled.items()}
+        return {part: folders for part, folders in layers.items() if folders}
+
+    def _layer_path(self, folder: str, part: str) -> str:
+        return join(self.path, "data", folder, f"part={part}")
+
     def _rows(
         self,
         version: Version,
         partitions: Collection[int] | None = None,
         keys: DataFrame | None = None,
+        with_deletions: Collection[int] = (),
     ) -> DataFrame:
         def scan(paths: Sequence[str]) -> DataFrame:
             stored = self.spark.read.schema(self._stored_schema).parquet(*paths)
@@ -176,14 +209,15 @@ class KeyedTable:
         settled, layered = [], []
         for part, folders in version.layers.items():
             if partitions is None or int(part) in partitions:
-                paths = [join(self.path, "data", folder, f"part={part}") for folder in folders]
+                paths = [self._layer_path(folder, part) for folder in folders]
                 (settled if len(paths) == 1 else layered).extend(paths)
         rows = scan(settled)
         if layered:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
             newest = scan(layered).withColumn("age", age).where("age = 1").drop("age")
             rows = rows.unionByName(newest)
-        return rows.where(~F.col("deleted").eqNullSafe(True))
+        is_live = ~F.col("deleted").eqNullSafe(True)
+        return rows.where(is_live | self._partition.isin(*with_deletions))
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = self._storage.new_path(join(self.path, "data"))

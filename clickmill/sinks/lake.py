@@ -1,7 +1,6 @@
 """The activity lake: every valid activity, in Parquet folders by epoch hour and product."""
 
 from collections.abc import Collection, Iterable
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,19 +22,19 @@ class Lake(ParquetFolder):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, LAKE_ROW, LAKE_PARTITION)
 
-    def archive(self, activities: DataFrame, change: Change, note: Any = None) -> None:
+    def archive(self, activities: DataFrame, change: Change) -> None:
         """Add activities, unless this change has added them before."""
-        self.stage_activities(activities, change, note)
+        self.stage_activities(activities, change)
         self.publish(change)
 
-    def stage_activities(self, activities: DataFrame, change: Change, note: Any = None) -> None:
+    def stage_activities(self, activities: DataFrame, change: Change) -> None:
         """Write activities without showing them, in a single pass.
 
         Rebalancing gives an ordinary partition to one task, hence one file, and splits a hot one.
         """
         rows = activities.select(epoch_hour(), *ACTIVITY_FACTS.names)
         with configured(rows.sparkSession, _KEEP_SMALL_TASKS):
-            self.stage(rows.hint("rebalance", *LAKE_PARTITION), change, note)
+            self.stage(rows.hint("rebalance", *LAKE_PARTITION), change)
 
     def read_partitions(
         self, hours: Iterable[int], products: Collection[int] | None = None

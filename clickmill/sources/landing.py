@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.scratch import materialize
-from clickmill.sources.tables import batch_bytes
+from clickmill.sources.tables import file_stream
 from clickmill.storage import Storage, join, literal_glob
 
 # A carriage return is white space in JSON, so only a line feed ends a line.
@@ -45,14 +45,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_lines``, but picks up every file once as it arrives."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes(spark))
-    return _named(reader.text(path))
+    """Like ``read_lines``, but picks up every file once as it arrives, however old it is."""
+    return _named(file_stream(spark).options(**_TEXT_OPTIONS).text(path))
 
 
-def new_entries(spark: SparkSession, path: str, known: Collection[str]) -> list[str]:
-    """The entries of a landing folder that are not among ``known``."""
-    return sorted(set(Storage(spark, path).entries(path)).difference(known))
+def landed_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``entry`` of a landing folder that is not empty."""
+    files = Storage(spark, path).files(path)
+    return files.select(F.substring_index("file", "/", 1).alias("entry")).distinct()
 
 
 def restore_landing_folder(lines: DataFrame, path: str) -> str:

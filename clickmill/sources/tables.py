@@ -1,6 +1,7 @@
 """The store's tables, kept as one Parquet file or folder each in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from clickmill import schemas
 from clickmill.storage import Storage, join
@@ -13,12 +14,16 @@ TABLE_SCHEMAS = {
     "hourly_totals": schemas.HOURLY_TOTALS,
     "state_snapshots": schemas.STATE_SNAPSHOT,
     "products": schemas.PRODUCT,
+    "shoppers": schemas.SHOPPER,
+    "promo_trials": schemas.PROMO_TRIAL,
 }
 _FEED_POSITIONS = {"activity_lines": "line_no", "topic_messages": "msg_offset"}
 
 BATCH_BYTES_PER_CORE = 256 << 20
 # JSON compresses so well that Spark gives a feed below this size too few tasks to parse it.
 SMALL_FEED_BYTES_PER_CORE = 8 << 20
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "3650000d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,8 +43,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     # The file source accepts a single file only when a glob names it.
     pattern = _path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
+    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,9 +57,11 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_if_small(stream_table(spark, data_dir, name), data_dir, name)
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog of files one micro-batch takes on."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
+    """A reader that skips no file for its age, and works off a backlog in ``bounded`` batches."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes) if bounded else reader
 
 
 def _path(data_dir: str, name: str) -> str:

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from clickmill.schemas import BY_PARTITION, TOPIC_MESSAGE
-from clickmill.sources.tables import read_table, stream_messages
-from clickmill.storage import Storage
+from clickmill.sources.tables import file_stream, read_table, stream_messages
+from clickmill.storage import Storage, join
 
 # Offsets by topic and partition number, in the shape of Kafka's ``startingOffsets`` option.
 Offsets = dict[str, dict[str, int]]
 
 # More partitions than a broker cluster can hold; it bounds what offset maps collect and broadcast.
 MAX_PARTITIONS = 1_000_000
+# Unless the options say otherwise, a backlog on Kafka is worked off in batches of this size.
+BATCH_MESSAGES = 20_000_000
 
 
 def collect_offsets(rows: DataFrame, offset: str) -> Offsets:
@@ -59,11 +61,20 @@ class KafkaTopics:
         """A start behind the backlog. The brokers resolve it when the stream begins."""
         return Start({}, resumed=False)
 
+    def positions(self, spark: SparkSession, checkpoint: str, batch: int) -> Offsets:
+        """Where a batch ends in every subscribed partition, with or without messages.
+
+        These are the end offsets of the query's progress, which Spark notes before a batch runs.
+        """
+        plan = Storage(spark, checkpoint).read_bytes(join(checkpoint, "offsets", batch))
+        return json.loads(plan.splitlines()[-1])
+
     def read_options(self, start: Start | None = None) -> dict[str, str]:
         """Saved offsets of other topics, such as retired ones, are ignored."""
         if not self.topics:
             raise ValueError("name at least one topic to subscribe to")
-        options = {**self.options, "kafka.bootstrap.servers": self.brokers}
+        options = {"maxOffsetsPerTrigger": str(BATCH_MESSAGES), **self.options}
+        options["kafka.bootstrap.servers"] = self.brokers
         saved = start.offsets if start else {}
         offsets = {topic: saved[topic] for topic in self.topics if topic in saved}
         if offsets:
@@ -112,6 +123,10 @@ class _ParquetTopics(ABC):
         ends = self.read(spark).groupBy(*BY_PARTITION).agg(end)
         return Start(collect_offsets(ends, "end_offset"), resumed=False)
 
+    def positions(self, spark: SparkSession, checkpoint: str, batch: int) -> Offsets:
+        """Nothing: files tell of a partition only through its messages."""
+        return {}
+
     def stream(self, spark: SparkSession, start: Start | None = None) -> DataFrame:
         """The messages from ``start`` on, or all retained ones."""
         messages = self._stream_all(spark)
@@ -145,6 +160,7 @@ class FolderTopics(_ParquetTopics):
     path: str
     topics: Sequence[str] = ()
     partitions: int = 8
+    bounded_batches: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark, spark.read)
@@ -166,7 +182,7 @@ class FolderTopics(_ParquetTopics):
         placed.select(*TOPIC_MESSAGE.names).write.mode("append").parquet(self.path)
 
     def _stream_all(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.readStream)
+        return self._load(spark, file_stream(spark, self.bounded_batches))
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         Storage(spark, self.path).make_folder(self.path)

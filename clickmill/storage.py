@@ -3,9 +3,16 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The schemes of the file systems that Arrow can open in a task, and Arrow's names for them.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 
 def join(root: str, *parts: object) -> str:
@@ -23,10 +30,21 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _for_arrow(uri: str) -> str | None:
+    """A Hadoop URI as Arrow writes it, or None if Arrow lacks the file system or its library."""
+    scheme, _, rest = uri.partition(":")
+    try:
+        fs.FileSystem.from_uri(respelled := f"{ARROW_SCHEMES[scheme]}:{rest}")
+    except (KeyError, OSError, pa.ArrowException):
+        return None
+    return respelled
+
+
 class Storage:
     """The Hadoop file system that holds ``root``. Only metadata passes through this class."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
@@ -60,13 +78,48 @@ class Storage:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def read_json(self, path: str) -> Any:
+    def files(self, folder: str) -> DataFrame:
+        """Each non-empty, visible ``file`` below a folder, as a relative path. Spark lists them."""
+        prefix = join(self._fs.makeQualified(self._path(folder)).toString(), "")
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        relative = F.substr("path", F.lit(len(prefix) + 1))
+        return reader.load(literal_glob(folder)).select(relative.alias("file"))
+
+    def move_all(self, root: str, moves: DataFrame) -> None:
+        """Rename each ``source`` that is still there to its ``target``, both relative to ``root``.
+
+        Every task renames its own rows, in their order. Only a file system that Arrow cannot open
+        is served from this process.
+        """
+        uri = _for_arrow(self._fs.makeQualified(self._path(root)).toUri().toASCIIString())
+        if uri is None:
+            for source, target in moves.select("source", "target").toLocalIterator():
+                if self.exists(join(root, source)):
+                    self.make_folder(join(root, target.rpartition("/")[0]))
+                    self.move(join(root, source), join(root, target))
+            return
+
+        def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, base = fs.FileSystem.from_uri(uri)
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                source, target = f"{base}/{row['source']}", f"{base}/{row['target']}"
+                if store.get_file_info(source).is_file:
+                    store.create_dir(target.rpartition("/")[0])
+                    store.move(source, target)
+            yield from ()
+
+        moves.mapInArrow(rename, "moved long").collect()
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
     def create_json(self, path: str, content: Any) -> None:
         """Make a new file appear whole or not at all."""
         draft = join(path.rpartition("/")[0], f".draft-{uuid.uuid4().hex}")

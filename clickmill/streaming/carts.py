@@ -1,77 +1,76 @@
 """Following carts live: which are open, and which turn into purchases."""
 
+import json
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickmill.functions.actions import is_cart_add, is_purchase
-from clickmill.functions.buckets import MINUTE_MS, floor_quotient
-from clickmill.operators.joins import attach
-from clickmill.scratch import cached
-from clickmill.sinks.folder import Change
-from clickmill.streaming.events import drop_resends, streamed_activities, timely_activities
+from clickmill.functions.buckets import MINUTE_MS, arrival_ms, floor_quotient
+from clickmill.streaming.events import (
+    combine_in_tasks,
+    drop_resends,
+    streamed_activities,
+    timely_activities,
+)
 from clickmill.streaming.runner import append_batches, duration, for_each_batch
 from clickmill.warehouse import Warehouse
 
 _ENTRY = ("user_id", "product_id")
+_CART = {"add_count": "sum", "first_added_ms": "min", "max_price": "max"}
 
 
 def open_carts(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """A cart-add opens or extends a user's entry for a product; a purchase deletes it.
 
-    Entries never expire, so they would pile up in executor memory as streaming state. The stored
-    table is the only state: each batch is reduced to one change per entry and merged into it.
+    Entries are looked up in the state store, which on a cluster lies on disk, and only those that
+    changed are written. So a batch costs the same however many carts are open.
     """
-
-    def store(batch: DataFrame, change: Change) -> None:
-        with cached(_per_arrival(batch)) as arrivals:
-            warehouse.open_carts.merge(_net_changes(arrivals), _apply_to_stored, change)
-
-    actions = (
-        streamed_activities(messages)
-        .where(is_cart_add() | is_purchase())
-        .select(*_ENTRY, "appended_at", "action_code", "time_stamp", "retail_price")
-    )
-    return for_each_batch(actions, warehouse.settings.checkpoint("open_carts"), store)
-
-
-def _per_arrival(actions: DataFrame) -> DataFrame:
-    """One row per entry and instant of arrival. A purchase voids the cart-adds of its instant."""
-    return actions.groupBy(*_ENTRY, "appended_at").agg(
-        F.bool_or(is_purchase()).alias("bought"),
-        F.count("*").alias("add_count"),
-        F.min("time_stamp").alias("first_added_ms"),
-        F.max("retail_price").alias("max_price"),
+    actions = streamed_activities(messages).where(is_cart_add() | is_purchase())
+    values = arrival_ms(), is_purchase().cast("long"), F.lit(1), "time_stamp", "retail_price"
+    arrivals = actions.select(*_ENTRY, *values).toDF(*_ENTRY, "at", "bought", *_CART)
+    arrivals = arrivals.withColumn("add_count", F.col("add_count").cast("long"))
+    summed = combine_in_tasks(arrivals, (*_ENTRY, "at"), {"bought": "max"} | _CART)
+
+    # Spark converts every column to pandas anew for each key, so the columns travel as two texts.
+    key, arrival = (F.to_json(F.array(*names)) for names in (_ENTRY, ("at", "bought", *_CART)))
+    changes = summed.select(key.alias("key"), arrival.alias("arrival")).groupBy("key")
+    changes = changes.applyInPandasWithState(
+        _cart_function(), "row string", "cart array<long>", "update", GroupStateTimeout.NoTimeout
     )
-
-
-def _net_changes(arrivals: DataFrame) -> DataFrame:
-    """Per entry: whether it was ``bought``, and the cart-adds that arrived after that."""
-    purchases = arrivals.where("bought").groupBy(*_ENTRY).agg(F.max("appended_at").alias("at"))
-    stays = F.col("purchase").isNull() | (F.col("appended_at") > F.col("purchase.at"))
-    return (
-        attach(arrivals, purchases, _ENTRY, "purchase")
-        .groupBy(*_ENTRY)
-        .agg(
-            F.bool_or("bought").alias("bought"),
-            F.sum(F.when(stays, F.col("add_count")).otherwise(0)).alias("add_count"),
-            F.min(F.when(stays, F.col("first_added_ms"))).alias("first_added_ms"),
-            F.max(F.when(stays, F.col("max_price"))).alias("max_price"),
-        )
-    )
-
-
-def _apply_to_stored(changes: DataFrame) -> DataFrame:
-    kept = F.when(~F.col("bought"), F.col("stored"))
-    is_empty = F.col("add_count") == 0
-    return changes.where(~is_empty | F.col("stored").isNotNull()).withColumns(
-        {
-            "add_count": F.col("add_count") + F.zeroifnull(kept["add_count"]),
-            "first_added_ms": F.least("first_added_ms", kept["first_added_ms"]),
-            "max_price": F.greatest("max_price", kept["max_price"]),
-            "deleted": is_empty,
-        }
+    rows = changes.select(F.from_json("row", "array<long>").alias("row")).select(
+        *(F.get("row", place).alias(name) for place, name in enumerate((*_ENTRY, *_CART)))
     )
+    rows = rows.withColumn("deleted", F.col("add_count").isNull())
+    checkpoint = warehouse.settings.checkpoint("open_carts")
+    return for_each_batch(rows, checkpoint, warehouse.open_carts.upsert)
+
+
+def _cart_function() -> Callable[..., Iterator[pd.DataFrame]]:
+    """A closure, so that executors need no copy of this package."""
+
+    def update(
+        key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        cart = list(state.get[0]) if state.exists else []
+        # On a tie a purchase sorts last, and so voids the cart-adds of its instant.
+        arrivals = sorted(json.loads(arrival) for frame in frames for arrival in frame["arrival"])
+        for _, bought, count, added_ms, price in arrivals:
+            held, first_ms, top_price = cart or (0, added_ms, price)
+            cart = [] if bought else [held + count, min(first_ms, added_ms), max(top_price, price)]
+        if cart:
+            state.update((cart,))
+        elif state.exists:
+            state.remove()
+        else:
+            return
+        yield pd.DataFrame({"row": [json.dumps(json.loads(key[0]) + cart)]})
+
+    return update
 
 
 def cart_conversions(

@@ -1,127 +1,107 @@
 """The activity consumer: messages in; lake rows, hourly totals and an offset log out."""
 
-from dataclasses import asdict
+import time
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.functions.buckets import epoch_hour
-from clickmill.operators.offsets import range_of_messages, resume_positions
+from clickmill.functions.strict_json import REASONS
+from clickmill.operators.offsets import range_of_messages
 from clickmill.operators.parsing import check_activities, is_valid, reject_counts, report_rejects
 from clickmill.operators.totals import activity_totals
-from clickmill.schemas import (
-    ACTIVITY_SCALARS,
-    BY_PARTITION,
-    COUNTS,
-    HOURLY_TOTALS,
-    MESSAGE_ID,
-    OFFSET_RANGE,
-)
+from clickmill.schemas import ACTIVITY_SCALARS, BY_PARTITION, COUNTS, MESSAGE_ID, OFFSET_RANGE
 from clickmill.scratch import cached
 from clickmill.sinks.folder import Change
-from clickmill.sources.topics import Offsets, Start, Topics, collect_offsets, offset_rows
-from clickmill.storage import Storage, join
+from clickmill.sources.topics import Offsets, Start, Topics, offset_rows
+from clickmill.streaming.positions import furthest, pinned_start, saved_offsets
 from clickmill.streaming.runner import for_each_batch
-from clickmill.streaming.running_totals import running_totals
-from clickmill.warehouse import Warehouse
-
-_LAST_BATCH = "last_consumed_batch"
-
-
-def saved_offsets(log: DataFrame) -> Offsets:
-    """Where a stream must start to go on from an offset log."""
-    return collect_offsets(resume_positions(log), "resume_offset")
+from clickmill.warehouse import LAST_BATCH, Warehouse
 
 
 class ActivityConsumer:
-    """Consumes the activity topics into the ``lake``, the ``totals`` and the ``offset_log``.
+    """Consumes the activity topics into the lake, the hourly totals and the offset log.
+
+    One query with one checkpoint parses each message once and feeds all three, so they always
+    describe the same messages. A batch's lake rows and offsets are staged, the commit of its totals
+    decides that it has happened, and only then are they published. Whenever the job stops, a batch
+    is in all outputs or in none after the next start, even if the checkpoint is lost as well.
 
-    One query with one checkpoint feeds all three, so they always describe the same messages. A
-    batch's lake rows and offsets are staged, the commit of its totals decides that it has happened,
-    and only then are they published. Whenever the job stops, a batch is in all outputs or in none
-    after the next start, even if the checkpoint is lost as well.
+    The stored totals are the only running state. A key that was idle for longer than the timeout
+    keeps its row, but counts from zero when it returns, unless ``continue_stored_totals`` is set.
     """
 
     def __init__(self, warehouse: Warehouse, topics: Topics | None = None):
+        self.warehouse = warehouse
         self.spark = warehouse.spark
         self.settings = warehouse.settings
         self.topics = topics or self.settings.message_topics()
-        self.lake = warehouse.lake
-        self.totals = warehouse.hourly_totals
-        self.offset_log = warehouse.offset_log
         self._checkpoint = self.settings.checkpoint("consumer")
+        self._positions: Offsets = {}
 
     def job(self) -> DataStreamWriter:
         """Goes on from the checkpoint, else from the offset log, else starts afresh."""
-        last_batch = self.totals.version().notes.get(_LAST_BATCH)
-        if last_batch:
-            self._publish(Change(*last_batch))
-
-        messages = self.topics.stream(self.spark, self._start())
-        checked = check_activities(messages, "msg_value")
+        self.warehouse.finish_last_change()
+        self._positions = saved_offsets(self.warehouse.offset_log.read())
+        start = pinned_start(self.spark, self._checkpoint, self._choose_start)
+        self._positions = furthest(self._positions, start.offsets if start else {})
+        checked = check_activities(self.topics.stream(self.spark, start), "msg_value")
         rows = checked.select(*MESSAGE_ID, "reason", *ACTIVITY_SCALARS.names)
-        if not self.settings.continue_stored_totals:
-            # Changed totals travel with the messages, as rows without a topic.
-            updates = running_totals(checked.where(is_valid()), self.settings.idle_timeout_ms)
-            changed = updates.where(~F.col("expired")).select(*HOURLY_TOTALS.names)
-            rows = rows.unionByName(changed, allowMissingColumns=True)
         return for_each_batch(rows, self._checkpoint, self.store_batch)
 
     def import_offsets(self, ranges: DataFrame) -> None:
         """Add offset ranges that were consumed elsewhere to the log."""
-        log = self.offset_log
+        log = self.warehouse.offset_log
         log.append(ranges.to(log.schema), log.recover("import"))
 
-    def store_batch(self, rows: DataFrame, change: Change) -> None:
+    def store_batch(self, messages: DataFrame, change: Change) -> None:
         """Write one micro-batch to all outputs. Repeating it changes nothing."""
-        with cached(rows) as batch:
-            messages = batch.where(F.col("topic").isNotNull())
-            # This also drives the stateful operator through every partition, as Spark requires.
-            counts = messages.agg(F.count("*").alias("messages"), *reject_counts()).first()
-            if not counts.messages:
+        summary = *range_of_messages(), F.count_if(is_valid()).alias("activity_count")
+        with cached(messages) as batch:
+            read = batch.groupBy(*BY_PARTITION).agg(*summary, *reject_counts()).collect()
+            ends = self.topics.positions(self.spark, self._checkpoint, change.number)
+            lasts = ({row.topic: {str(row.partition_id): row.until_offset}} for row in read)
+            positions = furthest(self._positions, ends, *lasts)
+            if not read and positions == self._positions:
                 return
-            report_rejects(f"consumer batch {change.number}", counts.asDict())
-
-            activities = messages.where(is_valid())
-            ranges = messages.groupBy(*BY_PARTITION).agg(
-                *range_of_messages(), F.count_if(is_valid()).alias("activity_count")
-            )
-            self.lake.stage_activities(activities, change)
-            self.offset_log.stage(ranges.repartition(1), change)
-            if self.settings.continue_stored_totals:
-                changed = activity_totals(activities, epoch_hour())
-                self.totals.add(changed, COUNTS, change, {_LAST_BATCH: change})
-            else:
-                changed = batch.where(F.col("topic").isNull())
-                self.totals.upsert(changed, change, {_LAST_BATCH: change})
-            self._publish(change)
-            self._mirror(changed, ranges)
-
-    def _publish(self, change: Change) -> None:
-        self.lake.publish(change)
-        self.offset_log.publish(change)
-
-    def _mirror(self, changed: DataFrame, ranges: DataFrame) -> None:
-        if self.settings.totals_mirror:
-            if self.settings.continue_stored_totals:
-                changed = self.totals.lookup(changed)
-            self.settings.totals_mirror.write(changed.select(*HOURLY_TOTALS.names))
+            rejects = {reason: sum(row[reason] for row in read) for reason in REASONS}
+            report_rejects(f"consumer batch {change.number}", rejects)
+
+            ranges = self._ranges(read, positions)
+            self.warehouse.lake.stage_activities(batch.where(is_valid()), change)
+            self.warehouse.offset_log.stage(ranges, change)
+            counts = activity_totals(batch.where(is_valid()), epoch_hour())
+            self.warehouse.hourly_totals.merge(counts, self._carry_on, change, {LAST_BATCH: change})
+        self._positions = positions
+        self.warehouse.finish_last_change()
         if self.settings.offsets_mirror:
             self.settings.offsets_mirror.write(ranges.select(*OFFSET_RANGE.names))
 
-    def _start(self) -> Start | None:
-        """Chosen once per checkpoint, so that a replayed batch holds the same messages."""
-        storage = Storage(self.spark, self._checkpoint)
-        pinned = join(self._checkpoint, "start.json")
-        if not storage.exists(pinned):
-            chosen = self._choose_start()
-            storage.create_json(pinned, chosen and asdict(chosen))
-        start = storage.read_json(pinned)
-        return start and Start(**start)
+    def _carry_on(self, matched: DataFrame) -> DataFrame:
+        """Add the stored counts of the keys that have not idled out to those of the batch."""
+        now_ms, stored = time.time_ns() // 1_000_000, F.col("stored")
+        if not self.settings.continue_stored_totals:
+            idled_out = stored["seen_ms"] < now_ms - self.settings.idle_timeout_ms
+            stored = F.when(idled_out, None).otherwise(stored)
+        sums = {name: F.col(name) + F.zeroifnull(stored[name]) for name in COUNTS}
+        return matched.withColumns(sums | {"seen_ms": F.lit(now_ms)})
+
+    def _ranges(self, read: list[Row], positions: Offsets) -> DataFrame:
+        """What a batch read, and an empty range for each silent partition, to resume it too."""
+        schema = to_arrow_schema(self.warehouse.offset_log.schema)
+        ranges = {
+            (topic, int(number)): (at, at, 0, 0)
+            for topic, partitions in positions.items()
+            for number, at in partitions.items()
+        } | {row[:2]: row[2:] for row in read}
+        rows = [dict(zip(schema.names, key + values)) for key, values in ranges.items()]
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
 
     def _choose_start(self) -> Start | None:
-        saved = saved_offsets(self.offset_log.read())
+        saved = self._positions
         if not saved and self.settings.offsets_mirror:
             saved = saved_offsets(self.settings.offsets_mirror.read(self.spark))
         if saved:
@@ -131,7 +111,6 @@ class ActivityConsumer:
 
         start = self.topics.newest(self.spark)
         if start.offsets:
-            # Empty ranges make a later start resume also the partitions that stay silent.
             skipped = offset_rows(self.spark, start.offsets, "from_offset")
             self.import_offsets(skipped.withColumn("until_offset", F.col("from_offset")))
         return start

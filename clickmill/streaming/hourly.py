@@ -2,23 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickmill.functions.actions import ViewRule, action_counts
-from clickmill.functions.buckets import HOUR_MS, arrival_ms, epoch_hour, hour_floor
-from clickmill.operators.parsing import valid_activities
+from clickmill.functions.actions import ViewRule, action_counts, summed_counts
+from clickmill.functions.buckets import HOUR_MS, arrival_ms, epoch_hour, floor_quotient, hour_floor
+from clickmill.operators.parsing import check_activities, is_valid, reject_counts
 from clickmill.operators.sketches import HLL_PRECISION
 from clickmill.operators.totals import activity_totals
-from clickmill.schemas import ACTIVITY_SCALARS
-from clickmill.settings import Settings
+from clickmill.schemas import ACTIVITY_SCALARS, COUNTS, MESSAGE_ID
+from clickmill.scratch import cached
 from clickmill.sinks.folder import Change
 from clickmill.streaming import events
-from clickmill.streaming.runner import append_batches, duration, for_each_batch
+from clickmill.streaming.progress import REJECTS
+from clickmill.streaming.runner import duration, for_each_batch
 from clickmill.streaming.running_totals import Clock, running_totals
 from clickmill.warehouse import Warehouse
 
+_FIRST_OPEN_HOUR = "first_open_hour"
+
 
 def unexpiring_totals(
     activities: DataFrame, warehouse: Warehouse, rule: ViewRule = ViewRule.STRICT
@@ -43,7 +46,8 @@ def idle_timeout_totals(messages: DataFrame, warehouse: Warehouse) -> DataStream
     )
 
     def store(batch: DataFrame, change: Change) -> None:
-        warehouse.hourly_totals.add(batch, ["run_count"], change)
+        with warehouse.changing_totals() as totals:
+            totals.add(batch, ["run_count"], change)
 
     changed = updates.where(~F.col("expired"))
     return for_each_batch(changed, settings.checkpoint("idle_timeout_totals"), store)
@@ -100,36 +104,43 @@ def deduplicated_totals(messages: DataFrame, warehouse: Warehouse) -> DataStream
 
 
 def closed_hours(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each hour's totals once, when it closes; ``late_activities`` keeps what comes after.
+    """Append each hour's totals once, when it closes, and set aside whatever misses that.
 
-    An hour closes the allowed lateness after its end, by the broker's clock. Every activity opens a
-    session window from its arrival to that close, so all of a key's windows merge into one, which
-    Spark emits as soon as any message, valid or not, has moved the watermark to its end.
+    An hour closes the allowed lateness after its end, by the broker's clock, which any message
+    moves on, valid or not. Until then its totals grow in ``open_hours``. An activity goes to
+    ``late_activities`` if it arrived after the close, or was read, from a lagging partition, after
+    its hour was published. ``arrival_skew_ms`` delays publishing to wait for such partitions.
     """
-    settings = warehouse.settings
-    left_ms = _close_ms(settings) - arrival_ms()
-    until_close = F.make_interval(secs=left_ms.cast("decimal(18, 0)") / 1000)
-    clocked = messages.withWatermark("appended_at", duration(settings.arrival_skew_ms))
-    totals = (
-        events.streamed_activities(clocked)
-        .where(left_ms > 0)
-        .groupBy(
-            "product_id", "referrer", hour_floor(), F.session_window("appended_at", until_close)
-        )
-        .agg(*action_counts())
-    )
-    return append_batches(totals, settings.checkpoint("closed_hours"), warehouse.closed_hours)
+    settings, open_hours = warehouse.settings, warehouse.open_hours
+    hour = floor_quotient("time_stamp", HOUR_MS)
+    in_time = hour >= floor_quotient(arrival_ms() - settings.lateness_ms, HOUR_MS)
 
-
-def late_activities(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Set aside, for the batch layer, the activities that arrive after their hour has closed."""
-    settings = warehouse.settings
-    late = valid_activities(messages, "msg_value").where(arrival_ms() >= _close_ms(settings))
-    return append_batches(late, settings.checkpoint("late_activities"), warehouse.late_activities)
-
-
-def _close_ms(settings: Settings) -> Column:
-    return hour_floor(events.event_ms()) + HOUR_MS + settings.lateness_ms
+    def store(batch: DataFrame, change: Change) -> None:
+        before = open_hours.version()
+        with cached(batch) as checked:
+            clock_ms = checked.agg(F.max(arrival_ms())).first()[0]
+            if clock_ms is None or before.includes(change):
+                return
+            was_open = before.notes.get(_FIRST_OPEN_HOUR, -(2**63))
+            waited_ms = clock_ms - settings.lateness_ms - settings.arrival_skew_ms
+            first_open = max(was_open, waited_ms // HOUR_MS)
+
+            activities, counts = checked.where(is_valid()), in_time & (hour >= was_open)
+            warehouse.late_activities.append(activities.where(~counts), change)
+            closing, staying = (
+                activity_totals(activities.where(counts & side), hour_floor())
+                for side in (hour < first_open, hour >= first_open)
+            )
+            held = open_hours.read(range(was_open, first_open))
+            due = held.union(closing).groupBy(*open_hours.key).agg(*summed_counts())
+            warehouse.closed_hours.append(due, change)
+            open_hours.add(staying, COUNTS, change, {_FIRST_OPEN_HOUR: first_open})
+        if published := [part for part in open_hours.partitions() if part < first_open]:
+            open_hours.detach(published, "published")
+
+    checked = check_activities(messages, "msg_value").observe(REJECTS, *reject_counts())
+    rows = checked.select(*MESSAGE_ID, "appended_at", "reason", *ACTIVITY_SCALARS.names)
+    return for_each_batch(rows, settings.checkpoint("closed_hours"), store)
 
 
 def estimated_visitors(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -4,6 +4,7 @@ import math
 from collections import deque
 from collections.abc import Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,35 +15,28 @@ from clickmill.sources.topics import FolderTopics
 from clickmill.storage import Storage, join
 from clickmill.streaming import runner
 
-SLICE_ROWS_PER_CORE = 2_000_000
-
 
 class Replay:
     """Feeds an archive into a topic folder, one slice of arrival time per micro-batch.
 
-    Slices are written in one pass, without a shuffle, to a hidden part of the folder. There are at
-    least ``min_slices``, more for a large archive, and none reaches across an instant in
-    ``pauses_ms``. Messages that arrived at the same instant always share a slice.
+    Slices are written in one pass, without a shuffle, to a hidden part of the folder. They begin at
+    the multiples of ``slice_ms`` and at the instants in ``pauses_ms``, so that a replay has the
+    same batches on any cluster.
     """
 
     def __init__(
         self,
         messages: DataFrame,
         topics: FolderTopics,
-        min_slices: int = 2,
+        slice_ms: int,
         pauses_ms: Sequence[int] = (),
     ):
         self._spark = messages.sparkSession
-        self._topics = topics
+        self.topics = replace(topics, bounded_batches=False)
         self._storage = Storage(self._spark, topics.path)
         self._held = self._storage.new_path(join(topics.path, "_held"))
 
-        rows, first_ms, last_ms = messages.agg(
-            F.count("*"), F.zeroifnull(F.min(arrival_ms())), F.zeroifnull(F.max(arrival_ms()))
-        ).first()
-        slice_rows = SLICE_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-        width_ms = (last_ms - first_ms) // max(min_slices, math.ceil(rows / slice_rows)) + 1
-        begins = floor_to(arrival_ms(), width_ms, first_ms)
+        begins = floor_to(arrival_ms(), slice_ms)
         for pause_ms in pauses_ms:
             begins = F.greatest(begins, F.when(arrival_ms() >= pause_ms, pause_ms))
         messages.withColumn("begins", begins).write.partitionBy("begins").parquet(self._held)
@@ -51,7 +45,7 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """All messages as a stream, for jobs that need no starting offsets."""
-        return self._topics.stream(self._spark)
+        return self.topics.stream(self._spark)
 
     def run(
         self, *jobs: DataStreamWriter, until_ms: float = math.inf, idle_batches: bool = False
@@ -71,4 +65,4 @@ class Replay:
                 if not self._waiting or self._waiting[0] >= until_ms:
                     return queries
                 name = f"begins={self._waiting.popleft()}"
-                self._storage.move(join(self._held, name), join(self._topics.path, name))
+                self._storage.move(join(self._held, name), join(self.topics.path, name))

@@ -1,11 +1,15 @@
 """Sliding windows over live traffic, and streams of snapshots of running totals."""
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickmill.functions.actions import action_counts
+from clickmill.functions.actions import action_counts, summed_counts
+from clickmill.functions.buckets import arrival_ms, floor_to
 from clickmill.operators.snapshots import in_sliding_windows, latest_snapshots
+from clickmill.schemas import COUNTS
 from clickmill.sinks.folder import Change
 from clickmill.sinks.keyed import KeyedTable
 from clickmill.streaming.events import streamed_activities
@@ -14,18 +18,26 @@ from clickmill.warehouse import Warehouse
 
 
 def sliding_counts(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Counts per product in windows that slide over arrival time; open windows are stored too."""
-    settings = warehouse.settings
-    window_ms, slide_ms = settings.sliding_window()
-    counts = (
-        streamed_activities(messages)
-        .withWatermark("appended_at", duration(settings.arrival_skew_ms))
-        .groupBy(F.window("appended_at", duration(window_ms), duration(slide_ms)), "product_id")
-        .agg(*action_counts())
-        .withColumn("window_start_ms", F.unix_millis("window.start"))
-    )
-    checkpoint = settings.checkpoint("sliding_counts")
-    return for_each_batch(counts, checkpoint, warehouse.sliding_counts.upsert)
+    """Counts per product in windows that slide over arrival time; open windows are stored too.
+
+    Each batch is added to the stored counts, so a message counts however late it is read.
+    """
+    window_ms, slide_ms = warehouse.settings.sliding_window()
+    # No window begins or ends inside a pane, so rows are summed before they are repeated.
+    pane = F.timestamp_millis(floor_to(arrival_ms(), gcd(window_ms, slide_ms))).alias("pane")
+
+    def store(batch: DataFrame, change: Change) -> None:
+        counts = (
+            batch.groupBy(pane, "product_id")
+            .agg(*action_counts())
+            .groupBy(F.window("pane", duration(window_ms), duration(slide_ms)), "product_id")
+            .agg(*summed_counts())
+            .select(F.unix_millis("window.start").alias("window_start_ms"), "product_id", *COUNTS)
+        )
+        warehouse.sliding_counts.add(counts, COUNTS, change)
+
+    activities = streamed_activities(messages).select("appended_at", "product_id", "action_code")
+    return for_each_batch(activities, warehouse.settings.checkpoint("sliding_counts"), store)
 
 
 def upsert_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -33,7 +45,8 @@ def upsert_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     def store(batch: DataFrame, change: Change) -> None:
         latest = latest_snapshots(batch).withColumnRenamed("batch_ms", "last_batch_ms")
-        _upsert_if_later(warehouse.hourly_totals, latest, "last_batch_ms", change)
+        with warehouse.changing_totals() as totals:
+            _upsert_if_later(totals, latest, "last_batch_ms", change)
 
     return for_each_batch(snapshots, warehouse.settings.checkpoint("snapshot_upsert"), store)
 

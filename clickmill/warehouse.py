@@ -1,5 +1,7 @@
 """Every table that the jobs maintain: its name, columns, key and partitioning."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property
 
@@ -12,12 +14,15 @@ from clickmill.functions.buckets import DAY_MS, HOUR_MS, floor_quotient
 from clickmill.schemas import ACTION_COUNTS, INT, LONG, STRING, TOPIC_PARTITION, record
 from clickmill.scratch import scratch_path
 from clickmill.settings import Settings
-from clickmill.sinks.folder import ParquetFolder
+from clickmill.sinks.folder import Change, ParquetFolder
 from clickmill.sinks.keyed import KeyedTable
 from clickmill.sinks.lake import Lake
+from clickmill.sinks.mirror import Mirror
 
 # Open carts belong to no period, so their table is spread over this many groups of users.
 CART_PARTITIONS = 8
+# The note in the hourly totals that names the last batch which the consumer committed.
+LAST_BATCH = "last_consumed_batch"
 
 
 class Warehouse:
@@ -40,12 +45,18 @@ class Warehouse:
     def hourly_totals(self) -> KeyedTable:
         """The speed layer's serving table, partitioned by day.
 
-        ``run_count`` is how often a key's counts began from zero, and ``last_batch_ms`` the
-        snapshot they came from. Jobs that do not track them leave them null.
+        ``run_count`` is how often a key's counts began from zero, ``last_batch_ms`` the snapshot
+        they came from, and ``seen_ms`` when the consumer last added to them. Jobs that do not track
+        these leave them null.
         """
-        values = record(ACTION_COUNTS, run_count=LONG, last_batch_ms=LONG)
+        values = record(ACTION_COUNTS, run_count=LONG, last_batch_ms=LONG, seen_ms=LONG)
         return self._by_epoch_hour("hourly_totals", values)
 
+    @cached_property
+    def totals_mirror(self) -> Mirror:
+        """The copy of the hourly totals in another store, if the settings name one."""
+        return Mirror(self.hourly_totals, schemas.HOURLY_TOTALS, self.settings.totals_mirror)
+
     @cached_property
     def daily_totals(self) -> KeyedTable:
         """The batch layer's serving table, partitioned by day.
@@ -82,6 +93,12 @@ class Warehouse:
         values = record(from_offset=LONG, until_offset=LONG, message_count=LONG)
         return self._keyed("arrival_ranges", key, values, _hour("batch_ms"))
 
+    @cached_property
+    def position_log(self) -> ParquetFolder:
+        """The offset range of every partition, silent or not, in each interval with a message."""
+        ranges = record(batch_ms=LONG, from_offset=LONG, until_offset=LONG, message_count=LONG)
+        return self._folder("position_log", record(TOPIC_PARTITION, ranges))
+
     @cached_property
     def dead_letters(self) -> ParquetFolder:
         schema = record(TOPIC_PARTITION, msg_offset=LONG, msg_value=STRING, reason=STRING)
@@ -127,6 +144,12 @@ class Warehouse:
         key = record(product_id=LONG, referrer=STRING, hour_ms=LONG)
         return self._keyed("watermarked_totals", key, ACTION_COUNTS, _day("hour_ms"))
 
+    @cached_property
+    def open_hours(self) -> KeyedTable:
+        """The totals so far of the hours that ``closed_hours`` is still waiting for."""
+        key = record(product_id=LONG, referrer=STRING, hour_ms=LONG)
+        return self._keyed("open_hours", key, ACTION_COUNTS, _hour("hour_ms"))
+
     @cached_property
     def closed_hours(self) -> ParquetFolder:
         key = record(product_id=LONG, referrer=STRING, hour_ms=LONG)
@@ -134,7 +157,7 @@ class Warehouse:
 
     @cached_property
     def late_activities(self) -> ParquetFolder:
-        """Activities that arrived after their hour had closed."""
+        """Activities that arrived, or were read, after their hour had closed."""
         message = record(TOPIC_PARTITION, msg_offset=LONG)
         return self._folder("late_activities", record(message, schemas.ACTIVITY_SCALARS))
 
@@ -160,6 +183,24 @@ class Warehouse:
         schema = record(user_id=LONG, product_id=LONG, cart_ms=LONG, purchase_ms=LONG, wait_ms=LONG)
         return self._folder("cart_conversions", schema)
 
+    def finish_last_change(self) -> None:
+        """Bring the lake, the offset log and the mirror level with the committed hourly totals."""
+        if last_batch := self.hourly_totals.version().notes.get(LAST_BATCH):
+            self.lake.publish(Change(*last_batch))
+            self.offset_log.publish(Change(*last_batch))
+        self.totals_mirror.catch_up()
+
+    @contextmanager
+    def changing_totals(self) -> Iterator[KeyedTable]:
+        """The hourly totals, with what depends on them brought level before and after the block."""
+        self.finish_last_change()
+        yield self.hourly_totals
+        self.totals_mirror.catch_up()
+
+    def ledger(self, writer: str) -> ParquetFolder:
+        """The entries of the landing folder that a batch job took on, and in which of its loads."""
+        return self._folder(f"{writer}_ledger", record(entry=STRING, load_no=LONG))
+
     def _folder(self, name: str, schema: StructType) -> ParquetFolder:
         return ParquetFolder(self.spark, self.settings.table(name), schema)
 

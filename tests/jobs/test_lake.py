@@ -2,18 +2,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.functions.buckets import HOUR_MS
+from clickmill.jobs import lake as lake_jobs
+from clickmill.jobs import loading
 from clickmill.jobs.lake import backfill, compact
 from clickmill.plans.catalog import expected_sql
 from clickmill.plans.lake.queries import lake_compaction, stream_lake_append
 from clickmill.schemas import LAKE_ROW
 from clickmill.session import configured
 from clickmill.sinks.folder import Change
+from clickmill.sinks.lake import Lake
 from clickmill.storage import Storage
 from tests.support import (
     FIRST_HOUR,
     activities,
     activity,
     crashing,
+    crashing_between_moves,
     line,
     reopened,
     rows_of,
@@ -35,17 +39,28 @@ def fill(lake, appends):
 
 def test_a_backfill_loads_every_file_once(warehouse, landing):
     write_lines(landing / "first", line(user_id=1), line(user_id=1), "{")
-    assert backfill(warehouse) == ["first"]
+    assert backfill(warehouse) == 1
     write_lines(landing / "second", line(user_id=2))
 
-    assert backfill(reopened(warehouse)) == ["second"]
-    assert backfill(reopened(warehouse)) == []
+    assert backfill(reopened(warehouse)) == 1
+    assert backfill(reopened(warehouse)) == 0
+    assert rows_of(warehouse.ledger("backfill").read()) == [("first", 0), ("second", 1)]
     assert rows_of(warehouse.lake.read(), "user_id") == [(1,), (1,), (2,)]
 
 
-def test_an_interrupted_backfill_is_completed_by_the_next(warehouse, landing):
+def test_a_backlog_is_loaded_in_bounded_groups_until_none_is_left(warehouse, landing, monkeypatch):
+    monkeypatch.setattr(loading, "FILES_PER_LOAD", 2)
+    for user in range(3):
+        write_lines(landing / f"file {user}", line(user_id=user))
+
+    assert backfill(warehouse) == 3
+    assert rows_of(warehouse.lake.read(), "user_id") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("staged", [False, True])
+def test_an_interrupted_backfill_is_completed_by_the_next(warehouse, landing, staged):
     write_lines(landing / "file", line(), line(HOUR_MS))
-    with crashing(Storage, "move", after_calls=2):
+    with crashing_between_moves(1) if staged else crashing(Lake, "stage_activities"):
         backfill(warehouse)
 
     backfill(reopened(warehouse))
@@ -79,11 +94,11 @@ def test_reading_partitions_touches_no_others_and_keeps_their_types(warehouse):
     assert rows_of(warehouse.lake.read_partitions([0])) == []
 
 
-@pytest.mark.parametrize("moves", [0, 3, 10])
+@pytest.mark.parametrize("moves", [None, 0, 2, 10])
 def test_an_interrupted_compaction_loses_and_doubles_nothing(warehouse, moves):
     fill(warehouse.lake, appends=2)
     before = rows_of(warehouse.lake.read())
-    with crashing(Storage, "move", after_calls=moves):
+    with crashing(Storage, "move") if moves is None else crashing_between_moves(moves):
         compact(warehouse.lake)
 
     compact(reopened(warehouse).lake)
@@ -92,7 +107,8 @@ def test_an_interrupted_compaction_loses_and_doubles_nothing(warehouse, moves):
     assert len(warehouse.lake.read().inputFiles()) == 4
 
 
-def test_compaction_keeps_to_its_hours_and_its_file_size(warehouse):
+def test_compaction_keeps_to_its_hours_and_its_file_size(warehouse, monkeypatch):
+    monkeypatch.setattr(lake_jobs, "FILES_PER_SWAP", 5)
     lake = warehouse.lake
     fill(lake, appends=6)
 

@@ -44,11 +44,12 @@ def test_rebuilding_a_day_replaces_its_rows(spark, warehouse):
 def test_every_landing_file_is_merged_once(spark, warehouse, landing):
     serving.rebuild_days(activities(spark, [activity()]), warehouse)
     write_lines(landing / "first", line(), line(DAY_MS))
-    assert serving.merge_landing_files(warehouse) == ["first"]
+    assert serving.merge_landing_files(warehouse) == 1
     write_lines(landing / "only-rejects", "")
-    assert serving.merge_landing_files(warehouse) == ["only-rejects"]
+    assert serving.merge_landing_files(warehouse) == 1
 
-    assert serving.merge_landing_files(reopened(warehouse)) == []
+    assert serving.merge_landing_files(reopened(warehouse)) == 0
+    assert rows_of(warehouse.ledger("daily_merge").read()) == [("first", 0), ("only-rejects", 1)]
     merged = rows_of(warehouse.daily_totals.read(), "day_ms", "view_count")
     assert merged == [(MIDNIGHT, 2), (NEXT_DAY, 1)]
 

@@ -1,10 +1,14 @@
+from collections import Counter
+from unittest import mock
+
 import pytest
 
+from clickmill import storage
 from clickmill.schemas import LONG, record
 from clickmill.sinks.external import ExternalTable
 from clickmill.sinks.folder import Change, ParquetFolder
 from clickmill.storage import Storage
-from tests.support import crashing, frame, rows_of
+from tests.support import crashing, crashing_between_moves, frame, rows_of
 
 SCHEMA = record(day=LONG, amount=LONG)
 ROWS = [(1, 10), (1, 10), (2, 20), (3, 30)]
@@ -31,10 +35,10 @@ def test_any_parquet_reader_sees_published_rows_only(spark, open_folder):
     assert folder.read().schema == SCHEMA
 
 
-@pytest.mark.parametrize("moves", [0, 1, 2])
+@pytest.mark.parametrize("moves", [None, 0, 1, 2], ids="unrecorded 0 1 2".split())
 def test_an_interrupted_append_is_completed_by_its_repeat(spark, open_folder, moves):
     rows = frame(spark, SCHEMA, ROWS)
-    with crashing(Storage, "move", after_calls=moves):
+    with crashing(Storage, "move") if moves is None else crashing_between_moves(moves):
         open_folder().append(rows, Change("job", 0))
 
     open_folder().append(rows, Change("job", 0))
@@ -42,6 +46,27 @@ def test_an_interrupted_append_is_completed_by_its_repeat(spark, open_folder, mo
     assert rows_of(open_folder().read()) == ROWS
 
 
+def test_this_process_makes_no_more_file_calls_for_more_files(spark, open_folder):
+    def calls_for(days):
+        folder = open_folder()
+        folder._storage._fs = spy = mock.Mock(wraps=folder._storage._fs)
+        folder.append(frame(spark, SCHEMA, [(day, 0) for day in range(days)]), Change("job", days))
+        return Counter(call[0] for call in spy.method_calls)
+
+    assert calls_for(2) == calls_for(30) == calls_for(40)
+    assert open_folder().read().count() == 72
+
+
+@pytest.mark.parametrize("schemes", [storage.ARROW_SCHEMES, {}], ids=["in tasks", "through Hadoop"])
+def test_files_are_moved_under_an_odd_folder_name(spark, tmp_path, monkeypatch, schemes):
+    monkeypatch.setattr(storage, "ARROW_SCHEMES", schemes)
+    folder = ParquetFolder(spark, str(tmp_path / "späť 100%"), SCHEMA, ["day"])
+
+    folder.append(frame(spark, SCHEMA, ROWS), Change("job", 0))
+
+    assert rows_of(folder.read()) == ROWS
+
+
 def test_an_external_table_uses_its_own_column_names(spark, tmp_path):
     table = ExternalTable("parquet", {"path": str(tmp_path)}, columns={"amount": "total"})
 

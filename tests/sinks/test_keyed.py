@@ -98,6 +98,30 @@ def test_a_writer_discards_only_what_it_wrote_itself(open_table, rows, tmp_path,
     assert rows_of(writer.read()) == [(1, "a", 4)]
 
 
+def test_small_writes_leave_a_large_layer_alone_and_still_delete_from_it(table, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    table.upsert(rows(*((1, str(number), number) for number in range(20_000))))
+    [large] = table.version().layers["1"]
+
+    for change in [(1, "0", 0, True), (1, "1", -1), (1, "2", -2)]:
+        table.upsert(rows(change))
+
+    assert table.version().layers["1"][:-1] == [large]
+    assert rows_of(table.read().where("amount <= 0")) == [(1, "1", -1), (1, "2", -2)]
+
+
+def test_what_earlier_writers_left_behind_is_listed_for_removal(open_table, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "KEPT_VERSIONS", 2)
+    for day in (2, 1, 1, 1):
+        open_table().replace(rows((day, "a", 0)))
+    table = open_table()
+
+    folder, *versions = table.superseded()
+
+    assert [version[-6:] for version in versions] == ["1.json", "2.json"]
+    assert not any(folder in file for file in table.read().inputFiles())
+
+
 def test_empty_and_superseded_writes_leave_no_folders(table, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_LAYERS", 1)
     for changes in ([(1, "a", 1)], [], [(1, "a", 2)]):

@@ -6,10 +6,10 @@ ODD_NAMES = ["a b+c.jsonl", "100%25[1]{2}.jsonl"]
 
 
 def test_entries_are_read_by_their_literal_names(spark, landing):
-    for name in [*ODD_NAMES, "known.jsonl", ".incomplete"]:
+    for name in [*ODD_NAMES, ".incomplete"]:
         write_lines(landing / name, "x\ry", "")
 
-    names = landing_files.new_entries(spark, str(landing), known=["known.jsonl"])
+    names = [name for (name,) in rows_of(landing_files.landed_entries(spark, str(landing)))]
 
     assert names == sorted(ODD_NAMES)
     assert rows_of(landing_files.read_lines(spark, str(landing), names)) == [

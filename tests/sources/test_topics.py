@@ -39,6 +39,11 @@ def test_a_retired_topic_in_the_log_is_not_assigned():
     assert options["startingOffsets"] == "latest"
 
 
+def test_a_kafka_backlog_comes_in_bounded_batches_by_default():
+    options = KafkaTopics("broker.invalid:9092", ["web"]).read_options()
+    assert options["maxOffsetsPerTrigger"] == str(topics.BATCH_MESSAGES)
+
+
 def test_publishing_to_kafka_waits_for_all_replicas():
     assert KAFKA.write_options()["kafka.acks"] == "all"
 

@@ -1,3 +1,6 @@
+import os
+import time
+
 import pytest
 
 from clickmill.schemas import PRODUCT
@@ -59,3 +62,12 @@ def test_no_landing_file_is_loaded_twice_after_a_restart(spark, warehouse, landi
         ("first", 3, 2, 1, MIDNIGHT + 2, MIDNIGHT + 5),
         ("second", 1, 0, 1, None, None),
     ]
+
+
+def test_a_file_that_lands_long_after_it_was_written_is_loaded(spark, warehouse, landing):
+    for name, age_days in [("fresh", 0), ("eight days", 8), ("years", 4000)]:
+        write_lines(landing / name, line())
+        os.utime(landing / name, (time.time() - age_days * 86_400,) * 2)
+        drain(spark, archive.ingest_landing_files(stream_lines(spark, str(landing)), warehouse))
+
+    assert rows_of(archive.ledger_by_file(warehouse), "valid_count") == [(1,)] * 3

@@ -21,8 +21,9 @@ def test_entries_are_extended_deleted_and_reopened_across_restarts(warehouse, br
     broker.send(purchase(bought), purchase(reopened), purchase(tied), cart_add(tied), after_ms=1)
     broker.send(cart_add(extended, -5), cart_add(reopened, 9), line(user_id=bought), after_ms=2)
 
-    broker.run(carts.open_carts)
+    query = broker.run(carts.open_carts)
 
+    assert state_rows(query) == [2]
     assert rows_of(warehouse.open_carts.read()) == [
         (extended, 1001, 2, MIDNIGHT - 5, 50),
         (reopened, 1001, 1, MIDNIGHT + 9, 10),

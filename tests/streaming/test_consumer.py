@@ -1,14 +1,32 @@
+import json
 from pathlib import Path
 
 import pytest
 
-from clickmill.schemas import COUNTS, OFFSET_RANGE
+from clickmill.functions.buckets import DAY_MS
+from clickmill.jobs import serving
+from clickmill.operators.parsing import check_activities
+from clickmill.schemas import COUNTS, OFFSET_RANGE, TOPIC_MESSAGE
 from clickmill.sinks.external import ExternalTable
-from clickmill.sinks.folder import ParquetFolder
+from clickmill.sinks.folder import Change, ParquetFolder
 from clickmill.sinks.keyed import KeyedTable
+from clickmill.sinks.mirror import FOLDER
+from clickmill.sources import tables
+from clickmill.sources.topics import KafkaTopics, Start
 from clickmill.streaming.consumer import ActivityConsumer
-from clickmill.streaming.runner import drain, start
-from tests.support import crashing, eventually, frame, line, reopened, rows_of, state_rows
+from clickmill.streaming.positions import saved_offsets
+from clickmill.streaming.runner import drain
+from tests.support import (
+    MIDNIGHT,
+    activities,
+    activity,
+    crashing,
+    frame,
+    line,
+    reopened,
+    rows_of,
+    state_rows,
+)
 
 # A batch may stop before its totals are stored, or before its lake rows or its offsets show.
 BEFORE_TOTALS = (KeyedTable, "upsert", 0)
@@ -34,12 +52,12 @@ def test_a_restart_continues_totals_and_position(warehouse, broker, caplog):
     consume(warehouse, skip_backlog=False)
     broker.send(line(user_id=3, action_code=2))
     consume(warehouse)
-    tables = warehouse.lake, warehouse.offset_log, warehouse.hourly_totals
-    files = [sorted(Path(table.path).rglob("*")) for table in tables]
+    written = warehouse.lake, warehouse.offset_log, warehouse.hourly_totals
+    files = [sorted(Path(table.path).rglob("*")) for table in written]
 
     consume(warehouse)
 
-    assert [sorted(Path(table.path).rglob("*")) for table in tables] == files
+    assert [sorted(Path(table.path).rglob("*")) for table in written] == files
     assert outputs(warehouse) == ([(3, 1, 1)], [1, 2, 3], [(0, 0, 3), (0, 3, 4)])
     assert "consumer batch 0 rejected 1 invalid records" in caplog.text
 
@@ -83,28 +101,81 @@ def test_a_fresh_start_skips_the_backlog_and_the_next_start_resumes(warehouse, b
     assert outputs(warehouse) == ([(1, 0, 0)], [2], [(0, 1, 1), (0, 1, 2)])
 
 
-def test_an_idle_key_leaves_the_state_but_not_the_table(warehouse, broker):
-    broker.send(line(product_id=1), line(product_id=1))
-    consume(warehouse, skip_backlog=False, idle_timeout_ms=1)
+@pytest.mark.parametrize(("continued", "views"), [(False, 1), (True, 3)])
+def test_an_idle_key_keeps_its_row_but_starts_over(warehouse, broker, continued, views):
+    warehouse = reopened(warehouse, idle_timeout_ms=1, continue_stored_totals=continued)
+    broker.send(*(line(product_id=product) for product in (1, 1, 2, 2)))
+    consume(warehouse, skip_backlog=False)
     broker.send(line(product_id=2))
 
-    query = consume(warehouse, idle_timeout_ms=1)
+    query = consume(warehouse)
 
-    assert state_rows(query) == [1]
-    assert rows_of(warehouse.hourly_totals.read(), "product_id", "view_count") == [(1, 2), (2, 1)]
+    assert state_rows(query) == []
+    totals = rows_of(warehouse.hourly_totals.read(), "product_id", "view_count")
+    assert totals == [(1, 2), (2, views)]
 
 
-def test_keys_idle_out_also_while_no_message_arrives(spark, warehouse, broker):
+def test_a_backlog_is_read_once_and_in_bounded_batches(warehouse, broker, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    broker.send(line(), line())
     broker.send(line())
-    consumer = ActivityConsumer(reopened(warehouse, skip_backlog=False, idle_timeout_ms=1))
 
-    query = start(spark, consumer.job(), interval_ms=100)
-    try:
-        assert eventually(lambda: query.lastProgress is not None and state_rows(query) == [0])
-    finally:
-        query.stop()
+    query = consume(warehouse, skip_backlog=False)
+
+    assert sorted(batch.numInputRows for batch in query.recentProgress) == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("close", "table"), [(serving.age_out, "aged_totals"), (serving.close_days, "daily_totals")]
+)
+def test_a_late_view_of_a_closed_day_counts_once(warehouse, broker, close, table):
+    for views in (3, 1):
+        broker.send(*[line()] * views)
+        consume(warehouse, skip_backlog=False)
+        close(warehouse, MIDNIGHT + DAY_MS)
+    closed = getattr(warehouse, table).version()
+
+    close(warehouse, MIDNIGHT + DAY_MS)
+
+    assert getattr(warehouse, table).version() == closed
+    assert rows_of(getattr(warehouse, table).read(), "view_count") == [(4,)]
+    assert rows_of(warehouse.hourly_totals.read()) == []
+
 
-    assert outputs(warehouse) == ([(1, 0, 0)], [1], [(0, 0, 1)])
+def test_silent_kafka_partitions_are_logged_and_resumed(spark, warehouse):
+    """The broker's address and the checkpoint's plan of a batch are made up for the test."""
+    kafka = KafkaTopics("broker.invalid:9092", ["web"])
+    plans = Path(warehouse.settings.checkpoint("consumer"), "offsets")
+    plans.mkdir(parents=True)
+    (plans / "0").write_text('v1\n{"batchWatermarkMs":0}\n{"web":{"1":40,"0":8}}')
+    messages = frame(spark, TOPIC_MESSAGE, [("web", 0, 7, None, line(), MIDNIGHT)])
+
+    consumer = ActivityConsumer(warehouse, kafka)
+    consumer.store_batch(check_activities(messages, "msg_value"), Change("stream", 0))
+
+    assert outputs(warehouse)[2] == [(0, 7, 8), (1, 40, 40)]
+    resumed = kafka.read_options(Start(saved_offsets(warehouse.offset_log.read()), resumed=True))
+    assert json.loads(resumed["startingOffsets"]) == {"web": {"0": 8, "1": 40}}
+
+
+def test_the_mirror_makes_up_a_failed_write_and_follows_repairs(warehouse, broker, tmp_path):
+    mirror = ExternalTable(FOLDER, {"path": str(tmp_path / "mirror")})
+    warehouse = reopened(warehouse, totals_mirror=mirror, skip_backlog=False)
+    broker.send(line(product_id=1), line(product_id=2))
+    with crashing(KeyedTable, "upsert", after_calls=1):
+        consume(warehouse)
+
+    def mirrored():
+        return rows_of(warehouse.totals_mirror.read(), "product_id", "view_count")
+
+    assert mirrored() == []
+    consume(warehouse, checkpoint_path=str(tmp_path / "new-checkpoint"))
+    assert mirrored() == [(1, 1), (2, 1)]
+    history = activities(warehouse.spark, [activity(product_id=product) for product in (2, 2, 3)])
+    serving.repair_day(history, warehouse, MIDNIGHT)
+    assert mirrored() == [(2, 2), (3, 1)]
+    serving.restore_day_from_lake(warehouse, MIDNIGHT)
+    assert mirrored() == [(1, 1), (2, 1)]
 
 
 def test_external_tables_give_the_start_and_receive_the_results(spark, warehouse, broker, tmp_path):

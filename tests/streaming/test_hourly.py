@@ -13,7 +13,15 @@ from clickmill.sinks.keyed import KeyedTable
 from clickmill.streaming import hourly
 from clickmill.streaming.events import streamed_activities
 from clickmill.streaming.runner import CLUSTER_DEFAULTS
-from tests.support import MIDNIGHT, crashing_after, line, rows_of, state_rows, store_database
+from tests.support import (
+    MIDNIGHT,
+    crashing,
+    crashing_after,
+    line,
+    rows_of,
+    state_rows,
+    store_database,
+)
 
 TIMEOUT_MS, LATENESS_MS = Settings.idle_timeout_ms, Settings.lateness_ms
 
@@ -139,7 +147,21 @@ def test_an_hour_is_published_once_at_its_close(warehouse, broker):
     assert published_after(line(), close_ms - 1) == []
     assert published_after(None, close_ms) == [(MIDNIGHT, 2)]
     assert published_after(line(user_id=7), close_ms) == [(MIDNIGHT, 2)]
-    broker.run(hourly.late_activities)
+    assert rows_of(warehouse.late_activities.read(), "user_id") == [(7,)]
+    assert warehouse.open_hours.partitions() == []
+
+
+def test_an_activity_that_is_read_after_its_hour_was_published_is_set_aside(warehouse, broker):
+    close_ms = HOUR_MS + LATENESS_MS
+    broker.send(line())
+    broker.send(None, after_ms=close_ms)
+    with crashing(KeyedTable, "add"):
+        broker.run(hourly.closed_hours)
+    broker.send(line(user_id=7), after_ms=close_ms - 1000, partition=1)
+
+    broker.run(hourly.closed_hours)
+
+    assert rows_of(warehouse.closed_hours.read(), "view_count") == [(1,)]
     assert rows_of(warehouse.late_activities.read(), "user_id") == [(7,)]
 
 

@@ -1,15 +1,17 @@
 from clickmill.functions.buckets import arrival_ms
 from clickmill.schemas import TOPIC_MESSAGE
+from clickmill.sources import tables
 from clickmill.streaming.replay import Replay
 from clickmill.streaming.runner import for_each_batch
 from tests.support import frame
 
 
-def test_an_archive_is_delivered_in_order_and_can_be_paused(spark, warehouse):
+def test_an_archive_is_sliced_by_time_alone_and_can_be_paused(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
     arrivals = [90, 0, 45, 44, 45, 10, 61]
     rows = [("web", 0, offset, None, None, at) for offset, at in enumerate(arrivals)]
     topics = warehouse.settings.message_topics()
-    replay = Replay(frame(spark, TOPIC_MESSAGE, rows), topics, min_slices=3, pauses_ms=[45])
+    replay = Replay(frame(spark, TOPIC_MESSAGE, rows), topics, slice_ms=31, pauses_ms=[45])
     batches = []
 
     def record(batch, _):

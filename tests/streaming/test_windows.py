@@ -17,7 +17,16 @@ def test_windows_take_their_length_and_slide_from_the_settings(warehouse, broker
         (MIDNIGHT + 8000, 1),
         (MIDNIGHT + 16_000, 1),
     ]
-    assert state_rows(query) == [2]
+    assert state_rows(query) == []
+
+
+def test_a_partition_that_is_read_late_still_counts(warehouse, broker):
+    for partition, arrival_ms in [(0, 60_000), (0, 90_000), (1, 40_000), (1, 60_000)]:
+        broker.send(line(), after_ms=arrival_ms, partition=partition)
+        broker.run(windows.sliding_counts, idle_batches=True)
+
+    counts = rows_of(warehouse.sliding_counts.read(), "window_start_ms", "view_count")
+    assert [views for _, views in counts] == [1, 1, 1, 2, 2, 2, 1, 1, 1]
 
 
 def test_windows_must_be_whole_batches(broker):

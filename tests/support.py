@@ -23,6 +23,7 @@ from clickmill import schemas
 from clickmill.functions.buckets import HOUR_MS, to_millis
 from clickmill.functions.wire import WIRE_NAMES
 from clickmill.sources.tables import TABLE_SCHEMAS
+from clickmill.storage import Storage
 from clickmill.streaming.runner import drain
 from clickmill.warehouse import Warehouse
 
@@ -105,7 +106,9 @@ def store_database(store: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in TABLE_SCHEMAS:
         path = Path(store, f"{name}.parquet")
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
     return database
 
 
@@ -170,6 +173,18 @@ def crashing_after(owner: type, method: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def crashing_between_moves(done: int) -> Iterator[None]:
+    """Expect the block to fail once tasks have renamed some of the files of a change."""
+    working = Storage.move_all
+
+    def move_some(storage: Storage, root: str, moves: DataFrame) -> None:
+        working(storage, root, moves.limit(done))
+
+    with mock.patch.object(Storage, "move_all", move_some), crashing_after(Storage, "move_all"):
+        yield
+
+
 class Broker:
     """Appends messages to a warehouse's topic folder, and runs streaming jobs over them."""
 
