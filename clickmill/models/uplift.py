@@ -1,91 +1,128 @@
-"""How much a promotion changes each shopper's chance of buying, and whether it pays.
+"""How much a promotion changes each shopper's chance of buying, from a randomised trial.
 
-Every shopper is their own control: their promoted views are compared with their plain ones. That
-difference is noisy, so it is pulled toward the store-wide effect by as much as its noise outweighs
-the real differences between shoppers (empirical Bayes). The estimate is causal only as far as a
-shopper meets promotions regardless of their mood to buy.
+A ridge regression predicts the effect from what is known about a shopper and the offers they meet.
+The shopper's own difference between promoted and plain looks then moves that prediction, by as much
+as the real differences that remain between shoppers outweigh its noise (empirical Bayes).
 """
 
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.actions import is_known_action, is_purchase
-from clickmill.functions.pricing import is_promoted, margin_cents
 from clickmill.models.evaluation import Comparison
-from clickmill.scratch import materialize
+from clickmill.scratch import materialize, scratch_path
 
-_SIDES = ("promo", "plain")
+# Hashing fixes the size of the model, however many tiers and interests there are.
+FEATURE_SLOTS = 1 << 13
+# The ridge penalty, as so many imaginary looks in which a trait made no difference.
+PRIOR_LOOKS = 200
 
 
-def estimate_uplift(activities: DataFrame) -> DataFrame:
-    """Per shopper, the effect of a promotion on one view, and whether to ``promote`` to them.
+def estimate_uplift(looks: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """For every shopper in either table, the ``uplift`` in the chance that a look ends in buying.
 
-    ``uplift`` is the change in the chance of a purchase, ``margin_uplift_cents`` that in margin.
+    ``promote`` says whether the added purchases outweigh the discount given on all of them. Without
+    looks of both kinds by any shopper, every uplift is 0.
     """
-    shoppers = materialize(_moments(activities), "shopper-moments")
-    return shoppers.select(
+    sides = _sides(looks)
+    described = sides.join(shoppers, "user_id", "full").select(*sides.columns, _traits())
+    sides = materialize(described, "shopper-looks")
+    expected = materialize(_with_expected_effect(sides), "expected-effects")
+
+    surprise, weight = _difference() - F.col("expected"), _weight()
+    base_rate, usual_offer, noise, scatter, mean_weight = expected.agg(
+        *map(F.zeroifnull, (_rate("plain"), F.avg("offer_pct"), _look_variance())),
+        F.zeroifnull(F.avg(weight * surprise**2)),
+        F.coalesce(F.avg(weight), F.lit(1.0)),
+    ).first()
+    spread = max(scatter - noise, 0.0) / mean_weight
+    trust = F.try_divide(weight * spread, weight * spread + noise)
+    uplift = F.col("expected") + F.zeroifnull(trust * surprise)
+    uplift = F.greatest(F.least(uplift, F.lit(1.0)), F.lit(-1.0))
+    paid_share = 1 - F.coalesce("offer_pct", F.lit(usual_offer)) / 100
+    return expected.select(
         "user_id",
         "promo_views",
         "plain_views",
-        _shrunken_effect(shoppers, "bought").alias("uplift"),
-        _shrunken_effect(shoppers, "margin").alias("margin_uplift_cents"),
-    ).withColumn("promote", F.col("margin_uplift_cents") > 0)
+        uplift.alias("uplift"),
+        ((base_rate + uplift) * paid_share > base_rate).alias("promote"),
+    ).fillna(0, ["promo_views", "plain_views"])
 
 
 def evaluate_uplift(estimates: DataFrame, later: DataFrame) -> Comparison:
     """The error against shoppers' later differences, next to one effect for everybody."""
-    effect, weight = _difference("bought"), _weight()
+    effect, weight = _difference(), _weight()
     guesses = (F.col("uplift"), F.lit(estimates.agg(F.avg("uplift")).first()[0]))
     errors = [F.sum(weight * (effect - guess) ** 2) / F.sum(weight) for guess in guesses]
-    compared = _moments(later).where(effect.isNotNull())
-    joined = compared.join(estimates.select("user_id", "uplift"), "user_id")
+    joined = _sides(later).join(estimates.select("user_id", "uplift"), "user_id")
     return Comparison("held-out squared uplift error", *joined.agg(*errors).first())
 
 
-def _moments(activities: DataFrame) -> DataFrame:
-    """Per user and side: the views, and the mean and mean square of both outcomes."""
-    bought = is_purchase().cast("double")
-    outcomes = {"bought": bought, "margin": bought * margin_cents()}
-    columns = []
-    for side, on_side in zip(_SIDES, (is_promoted(), ~is_promoted()), strict=True):
+def _sides(looks: DataFrame) -> DataFrame:
+    """Per shopper, the looks and purchases with and without a promotion, and the usual offer."""
+    columns = [F.avg("offer_pct").alias("offer_pct"), F.avg("retail_price").alias("retail_price")]
+    for side, on_side in {"promo": F.col("promoted"), "plain": ~F.col("promoted")}.items():
         columns.append(F.count_if(on_side).alias(f"{side}_views"))
-        for name, outcome in outcomes.items():
-            columns.append(F.avg(F.when(on_side, outcome)).alias(f"{side}_{name}"))
-            columns.append(F.avg(F.when(on_side, outcome**2)).alias(f"{side}_{name}_square"))
-    return activities.where(is_known_action()).groupBy("user_id").agg(*columns)
+        columns.append(F.count_if(on_side & F.col("bought")).alias(f"{side}_purchases"))
+    return looks.groupBy("user_id").agg(*columns)
+
+
+def _traits() -> Column:
+    """A shopper's traits as words; one that is unknown is a trait of its own."""
+
+    def band(number: str) -> Column:
+        return F.floor(F.log2(number))
+
+    described = {
+        "tier": F.lower(F.trim("loyalty_tier")),
+        "device": F.col("profile.device"),
+        "newsletter": F.col("profile.newsletter"),
+        "membership": band("profile.member_days"),
+        "offer": F.round(F.col("offer_pct") / 5),
+        "price": band("retail_price"),
+    }
+    words = (F.concat_ws("=", F.lit(name), value) for name, value in described.items())
+    interests = F.array_distinct(F.array_compact(F.coalesce("interests", F.array())))
+    return F.concat(F.array(*words), interests).alias("traits")
+
+
+def _with_expected_effect(sides: DataFrame) -> DataFrame:
+    described = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
+    # A shared account's looks are many, but they tell of one set of traits only.
+    weight = 1 / (1 / _weight() + 4 / PRIOR_LOOKS)
+    rows = described.transform(sides).withColumns({"label": _difference(), "weight": weight})
+    total, mean, variance = rows.agg(F.sum("weight"), F.avg("label"), F.var_pop("label")).first()
+    if not variance:
+        return sides.withColumn("expected", F.lit(mean or 0.0))
+    learner = LinearRegression(
+        weightCol="weight",
+        predictionCol="expected",
+        regParam=PRIOR_LOOKS / 4 / total * variance**0.5,
+        standardization=False,
+        maxIter=2**31 - 1,
+    )
+    # A stored model sheds its training summary, which cannot always be sent to executors.
+    path = scratch_path(sides.sparkSession, "uplift-model")
+    learner.fit(rows.where(F.col("label").isNotNull())).save(path)
+    return LinearRegressionModel.load(path).transform(rows).select(*sides.columns, "expected")
 
 
-def _difference(outcome: str) -> Column:
-    return F.col(f"promo_{outcome}") - F.col(f"plain_{outcome}")
+def _difference() -> Column:
+    """A shopper's own effect; null without looks of both kinds."""
+    promoted = F.try_divide("promo_purchases", "promo_views")
+    return promoted - F.try_divide("plain_purchases", "plain_views")
 
 
 def _weight() -> Column:
-    """How much a shopper's difference says: the inverse of its variance, up to a factor."""
+    """The variance of one look over that of ``_difference``, and null where that is."""
     promo, plain = F.col("promo_views").cast("double"), F.col("plain_views")
-    return promo * plain / (promo + plain)
-
+    return F.when(promo * plain > 0, promo * plain / (promo + plain))
 
-def _shrunken_effect(shoppers: DataFrame, outcome: str) -> Column:
-    effect, weight = _difference(outcome), _weight()
 
-    def mean(value: Column, weights: Column) -> Column:
-        return F.zeroifnull(F.sum(weights * value) / F.sum(weights))
+def _rate(side: str) -> Column:
+    return F.try_divide(F.sum(f"{side}_purchases"), F.sum(f"{side}_views"))
 
-    view_variances, noise_factors = [], []
-    for side in _SIDES:
-        views = F.col(f"{side}_views")
-        square, level = F.col(f"{side}_{outcome}_square"), F.col(f"{side}_{outcome}")
-        view_variances.append(mean(square, views) - mean(level, views) ** 2)
-        noise_factors.append(mean(1 / views, weight))
-    overall, overall_square, promo_variance, plain_variance, promo_factor, plain_factor = (
-        shoppers.where(effect.isNotNull())
-        .agg(mean(effect, weight), mean(effect**2, weight), *view_variances, *noise_factors)
-        .first()
-    )
 
-    mean_noise = promo_variance * promo_factor + plain_variance * plain_factor
-    spread = max(overall_square - overall**2 - mean_noise, 0.0)
-    noise = F.try_divide(F.lit(promo_variance), "promo_views") + F.try_divide(
-        F.lit(plain_variance), "plain_views"
-    )
-    return overall + F.zeroifnull(F.try_divide((effect - overall) * spread, noise + spread))
+def _look_variance() -> Column:
+    return sum(_rate(side) * (1 - _rate(side)) for side in ("promo", "plain")) / 2

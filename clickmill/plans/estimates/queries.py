@@ -8,7 +8,7 @@ from clickmill.models import discount_response, forecast, propensity, segments,
 from clickmill.models.recommendations import Recommender
 from clickmill.operators import sketches
 from clickmill.scratch import materialize
-from clickmill.sources.tables import read_activities
+from clickmill.sources.tables import read_activities, read_table
 from clickmill.warehouse import Warehouse
 
 
@@ -81,14 +81,16 @@ def product_recommendations(
 def promo_uplift_model(spark: SparkSession, data_dir: str, split: str = "2025-03-24") -> DataFrame:
     """Per shopper, how much a promotion changes the chance of buying, and whether it pays.
 
-    The method is first checked on the activities from ``split`` on, then fitted on all of them.
+    The method is first checked on the trial's looks from ``split`` on, then fitted on all of them.
     """
-    training, held_out = _split(spark, data_dir, split)
-    uplift.evaluate_uplift(uplift.estimate_uplift(training), held_out).report()
-    return uplift.estimate_uplift(read_activities(spark, data_dir))
+    training, held_out = _split(spark, data_dir, split, "promo_trials")
+    shoppers = read_table(spark, data_dir, "shoppers")
+    uplift.evaluate_uplift(uplift.estimate_uplift(training, shoppers), held_out).report()
+    return uplift.estimate_uplift(read_table(spark, data_dir, "promo_trials"), shoppers)
 
 
-def _split(spark: SparkSession, data_dir: str, instant: str) -> tuple[DataFrame, DataFrame]:
-    activities = read_activities(spark, data_dir)
-    is_earlier = F.col("time_stamp") < to_millis(instant)
-    return activities.where(is_earlier), activities.where(~is_earlier)
+def _split(
+    spark: SparkSession, data_dir: str, instant: str, table: str = "activities"
+) -> tuple[DataFrame, DataFrame]:
+    rows, is_earlier = read_table(spark, data_dir, table), F.col("time_stamp") < to_millis(instant)
+    return rows.where(is_earlier), rows.where(~is_earlier)

@@ -1,49 +1,67 @@
-from math import isfinite
+import logging
+import re
 from random import Random
-from statistics import fmean
+from statistics import fmean, pstdev
 
 import pytest
 
 from clickmill.models.uplift import estimate_uplift, evaluate_uplift
 from clickmill.plans.estimates.queries import promo_uplift_model
-from tests.support import activities, activity, read_rows, rows_of
+from clickmill.schemas import PROMO_TRIAL, SHOPPER
+from tests.support import frame, read_rows, rows_of
 
-PERSUADABLE, INDIFFERENT = range(40), range(40, 80)
 
-
-def experiment(spark, seed):
-    """A discount lifts the chance of buying from 0.2 to 0.7, but only for some shoppers."""
+def trial(spark, seed, users, looks):
+    """An offer lifts the chance of buying from 0.2 to 0.7, but only for even-numbered shoppers."""
     random = Random(seed)
     rows = [
-        activity(
-            user_id=user,
-            cart_discount_pct=discount,
-            margin_pct=25,
-            action_code=2 * (random.random() < 0.2 + 0.05 * discount * (user in PERSUADABLE)),
-        )
-        for user in [*PERSUADABLE, *INDIFFERENT]
-        for discount in [0, 10] * 100
+        (0, 1001, user, None, 10, 40, shown, random.random() < 0.2 + 0.5 * shown * (user % 2 == 0))
+        for user in range(users)
+        for shown in [False, True] * looks
     ]
-    return activities(spark, [*rows, activity(user_id=80)])
+    return frame(spark, PROMO_TRIAL, rows)
+
 
+def test_effects_that_no_trait_explains_are_found_and_hold_on_later_data(spark):
+    newcomer = frame(spark, SHOPPER, [{"user_id": 80}])
 
-def test_planted_effects_are_found_and_hold_on_later_data(spark):
-    estimates = estimate_uplift(experiment(spark, seed=1))
+    estimates = estimate_uplift(trial(spark, seed=1, users=80, looks=100), newcomer)
 
     _, uplift, promote = zip(*rows_of(estimates, "user_id", "uplift", "promote"))
-    assert fmean(uplift[:40]) == pytest.approx(0.5, abs=0.05)
-    assert fmean(uplift[40:80]) == pytest.approx(0.0, abs=0.05)
+    assert fmean(uplift[:80:2]) == pytest.approx(0.5, abs=0.05)
+    assert fmean(uplift[1:80:2]) == pytest.approx(0.0, abs=0.05)
     assert uplift[80] == pytest.approx(0.25, abs=0.05)
-    assert all(promote[:40]) and fmean(promote[40:80]) < 0.2
-    errors = evaluate_uplift(estimates, experiment(spark, seed=2))
+    assert all(promote[:80:2]) and fmean(promote[1:80:2]) < 0.2
+    errors = evaluate_uplift(estimates, trial(spark, seed=2, users=80, looks=100))
     assert errors.model < errors.baseline / 4
 
 
-def test_every_shopper_gets_a_possible_estimate(spark, odd_store):
-    rows = read_rows(odd_store, "activities")
+def test_shoppers_without_a_look_get_the_effect_of_their_traits(spark):
+    tiers = ["basic", "gold"] * 1000 + [" Basic", "GOLD"]
+    shoppers = frame(spark, SHOPPER, [(*row, None, [None]) for row in enumerate(tiers)])
+
+    estimates = estimate_uplift(trial(spark, seed=1, users=2000, looks=2), shoppers)
+
+    assert rows_of(estimates.where("user_id >= 2000"), "user_id", "promo_views", "uplift") == [
+        (2000, 0, pytest.approx(0.5, abs=0.05)),
+        (2001, 0, pytest.approx(0.0, abs=0.05)),
+    ]
+
+
+def test_without_a_trial_nobody_is_promoted_to(spark):
+    estimates = estimate_uplift(frame(spark, PROMO_TRIAL, []), frame(spark, SHOPPER, [(7,)]))
+
+    assert rows_of(estimates) == [(7, 0, 0, 0.0, False)]
+
+
+def test_every_shopper_gets_an_estimate_that_beats_a_constant(spark, medium_store, caplog):
+    caplog.set_level(logging.INFO, "clickmill")
+    rows = read_rows(medium_store, "promo_trials") + read_rows(medium_store, "shoppers")
 
-    found = promo_uplift_model(spark, odd_store).collect()
+    found = promo_uplift_model(spark, medium_store).collect()
 
-    users = {row["user_id"] for row in rows if 0 <= row["action_code"] <= 2}
-    assert sorted(row.user_id for row in found) == sorted(users)
-    assert all(-1 <= row.uplift <= 1 and isfinite(row.margin_uplift_cents) for row in found)
+    assert sorted(row.user_id for row in found) == sorted({row["user_id"] for row in rows})
+    assert all(-1 <= row.uplift <= 1 for row in found)
+    assert pstdev(row.uplift for row in found) > 0.1
+    errors = re.search(r"uplift error: model ([\d.]+), baseline ([\d.]+)", caplog.text).groups()
+    assert float(errors[0]) < float(errors[1])
