@@ -19,7 +19,7 @@ from clickmill.llm.text import shingles, spaced_words
 
 @dataclass(frozen=True)
 class ScaledSketch:
-    """Sketches of every hash in the lowest 1/``scale`` of the range, over ``words``-word shingles."""
+    """Keeps each shingle of ``words`` words whose hash is in the lowest 1/``scale`` of all."""
 
     scale: int = 8
     words: int = 5

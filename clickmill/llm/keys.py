@@ -103,7 +103,7 @@ def map_repeats(
     finish: Callable[[Postings], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """``finish(repeats)`` for blocks of ``docs``, on which ``post`` yields about ``key_count`` keys.
+    """``finish(repeats)`` for blocks of ``docs``, where ``post`` finds about ``key_count`` keys.
 
     Repeats are the postings whose key occurs at a lesser (doc_id, place) anywhere in the corpus,
     and they name the least. Postings that were yielded together reach the same call.

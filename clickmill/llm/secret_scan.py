@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.automata import END, SYMBOLS, Automaton, bigram_automaton, infer_automaton
 from clickmill.llm.batches import Batches, strings, text_function
+from clickmill.llm.workspace import workspace
 from clickmill.scratch import materialize
 
 # The fixed patterns by kind. A secret is the last group, if it has at least so many characters.
@@ -68,26 +69,26 @@ def scan_secrets(
     else from what the patterns match in ``docs``.
 
     A null or empty text has no spans, repeated rows and rows without an id are scanned like any
-    other, other columns are ignored, and an empty table gives an empty one. The matched values are
-    kept in the shared scratch folder, which should be as private as the corpus.
+    other, other columns are ignored, and an empty table gives an empty one. The secrets themselves
+    are stored only while the scan runs.
     """
     tokens = text_function(_find_tokens, f"matches {_TOKENS}, candidates {_TOKENS}")("text")
-    found = docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
-    found = materialize(found, "tokens")
-    if credentials is None:
-        credentials = found.select(F.inline("matches"))
-    formats = learn_formats(credentials, found.select(F.inline("candidates")), max_examples)
-
-    @F.arrow_udf("array<boolean>")
-    def are_secret(values: pa.Array) -> pa.Array:
-        verdicts = [[formats.log_odds(v) >= min_log_odds for v in row] for row in values.to_pylist()]
-        return pa.array(verdicts, pa.list_(pa.bool_()))
-
-    judged = found.withColumn("verdicts", are_secret("candidates.value"))
-    learned = F.filter("candidates", lambda _, place: F.col("verdicts")[place])
-    ordered = F.array_sort(F.concat("matches", learned), lambda a, b: a["start"] - b["start"])
-    spans = F.transform(ordered, lambda span: span.dropFields("value"))
-    return judged.select("doc_id", spans.alias("spans"))
+    with workspace(docs.sparkSession) as store:
+        found = store(docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*"))
+        if credentials is None:
+            credentials = found.select(F.inline("matches"))
+        formats = learn_formats(credentials, found.select(F.inline("candidates")), max_examples)
+
+        @F.arrow_udf("array<double>")
+        def log_odds(values: pa.Array) -> pa.Array:
+            scores = [list(map(formats.log_odds, row)) for row in values.to_pylist()]
+            return pa.array(scores, pa.list_(pa.float64()))
+
+        scored = found.withColumn("log_odds", log_odds("candidates.value"))
+        learned = F.filter("candidates", lambda _, place: scored.log_odds[place] >= min_log_odds)
+        ordered = F.array_sort(F.concat("matches", learned), lambda a, b: a["start"] - b["start"])
+        spans = F.transform(ordered, lambda span: span.dropFields("value"))
+        return materialize(scored.select("doc_id", spans.alias("spans")), "secret-spans")
 
 
 def redact(text: Column | str, spans: Column | str) -> Column:

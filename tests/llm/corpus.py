@@ -55,7 +55,7 @@ def odd_documents(spark: SparkSession, text: str) -> DataFrame:
 
     Id 5 also has a second, lesser text, and every column of ``CLASHING_NAMES`` holds its name.
     """
-    rows = [(1, None), (2, ""), (3, " \n\t"), (4, text), (4, text), (5, text), (5, ""), (None, text)]
+    rows = [(1, None), (2, ""), (3, " \n\t"), (5, ""), *((key, text) for key in (4, 4, 5, None))]
     extras = {name: F.lit(name) for name in CLASHING_NAMES}
     return frame(spark, "doc_id long, text string", rows).withColumns(extras)
 

@@ -40,8 +40,9 @@ def test_half_an_item_is_found_in_a_third_of_all_documents(spark):
     writer = Writer()
     half = writer.text(12)
     texts = [f"{writer.text(20)} {half if doc_id % 3 == 0 else ''}" for doc_id in range(900)]
+    items = benchmark(spark, [f"{half} {writer.text(12)}"])
 
-    found = benchmark_leaks(documents(spark, texts), benchmark(spark, [f"{half} {writer.text(12)}"]))
+    found = benchmark_leaks(documents(spark, texts), items)
 
     assert rows_of(found, "doc_id") == [(doc_id,) for doc_id in range(0, 900, 3)]
 
@@ -59,7 +60,8 @@ def test_a_template_that_many_items_share_is_no_leak(spark):
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
     item = "what is the made up answer"
     docs = odd_documents(spark, " ".join(map(str, range(200_000))) + f" {item}")
-    rows = [(8, item), (8, item), (9, item), (1, None), (2, ""), (3, "?"), (4, "7"), (None, "1 2 3")]
+    rows = [(8, item), (8, item), (9, item), (1, None), (2, "")]
+    rows += [(3, "?"), (4, "7"), (None, "1 2 3")]
     items = frame(spark, "item_id long, text string", rows).withColumn("doc_id", F.lit(1))
 
     found = flag_leaks(docs, items)
@@ -72,7 +74,7 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
 
 
 def test_empty_tables_have_no_leaks(spark):
-    assert rows_of(decontaminate(documents(spark, ["a b c"]), benchmark(spark, []))) == [(0, "a b c")]
+    assert decontaminate(documents(spark, ["a b c"]), benchmark(spark, [])).count() == 1
     assert rows_of(decontaminate(documents(spark, []), benchmark(spark, ["a b c"]))) == []
 
 

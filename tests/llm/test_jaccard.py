@@ -34,8 +34,8 @@ def families(writer):
         family = [writer.text(size)]
         for _ in range(14):
             parent = writer.random.choice(family)
-            cut = parent[: len(parent) * 9 // 10]
-            family.append(writer.random.choice([parent.title(), cut, *[writer.edited(parent, 1)] * 4]))
+            cut, edited = parent[: len(parent) * 9 // 10], writer.edited(parent, 1)
+            family.append(writer.random.choice([parent.title(), cut, *[edited] * 4]))
         texts += family
     return dict(zip(writer.random.sample(range(-500, 500), len(texts)), texts))
 

@@ -13,7 +13,11 @@ from tests.llm.corpus import Writer, documents, odd_documents
 from tests.support import read_rows, rows_of
 
 # The first two differ only in how often they use some syllables.
-SYLLABLES = {"north": "ka ka ka lo mi su te", "south": "ka lo mi su te te te", "east": "жа ви ро ну"}
+SYLLABLES = {
+    "north": "ka ka ka lo mi su te",
+    "south": "ka lo mi su te te te",
+    "east": "жа ви ро ну",
+}
 
 
 def written(seed, count, words):

@@ -86,7 +86,8 @@ def test_odd_rows_and_a_very_long_text(spark):
 
     assert found.columns == [*docs.columns, "removed_lines"]
     texts = [None, "", " \n\t", f"{line}\nagain", ""]
-    assert rows_of(found, "doc_id", "text", "line") == [(n, t, "line") for n, t in enumerate(texts, 1)]
+    expected = [(doc_id, text, "line") for doc_id, text in enumerate(texts, 1)]
+    assert rows_of(found, "doc_id", "text", "line") == expected
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -23,9 +23,9 @@ def test_a_sample_keeps_to_its_bounds_and_to_whole_labelled_texts(spark):
 
 def test_copies_count_once_and_a_rare_label_gets_its_share(spark):
     texts = ["copy"] * 300 + [f"text {number}" for number in range(610)]
-    labels = labelled(spark, [0] * 900 + [1] * 10)
+    docs, labels = documents(spark, texts), labelled(spark, [0] * 900 + [1] * 10)
 
-    sample = labelled_sample(documents(spark, texts), labels, SampleBound(60, 10_000), balanced=True)
+    sample = labelled_sample(docs, labels, SampleBound(60, 10_000), balanced=True)
 
     assert Counter(sample.labels) == {0: 50, 1: 10}
     assert len(set(sample.texts)) == 60

@@ -27,7 +27,8 @@ def assert_hashed_one_to_one(hashes, rows):
 @thoroughly
 @given(texts)
 def test_spaced_words_split_at_ascii_white_space_and_fold_only_ascii(texts):
-    assert_hashed_one_to_one(spaced_words(texts).hashes, [t.encode().lower().split() for t in texts])
+    expected = [text.encode().lower().split() for text in texts]
+    assert_hashed_one_to_one(spaced_words(texts).hashes, expected)
 
 
 @thoroughly

@@ -20,7 +20,8 @@ def with_insult(writer, size, at):
 @pytest.fixture(scope="module")
 def model():
     writer = Writer()
-    texts = [writer.text(80) for _ in range(160)] + [with_insult(writer, 80, at) for at in range(80)]
+    texts = [writer.text(80) for _ in range(160)]
+    texts += [with_insult(writer, 80, at) for at in range(80)]
     return train(Sample(texts, np.repeat([0, 1], [160, 80])))
 
 
@@ -90,5 +91,6 @@ def test_held_out_documents_of_a_sample_store_get_their_label(spark, large_store
 
     found = document_toxicity(spark, large_store).where("held_out").collect()
 
-    predicted, toxic = np.array([(r.predicted, labels[r.doc_id]) for r in found if r[0] in labels]).T
+    judged = [(row.predicted, labels[row.doc_id]) for row in found if row.doc_id in labels]
+    predicted, toxic = np.transpose(judged)
     assert predicted[toxic == 1].mean() >= 0.9 and toxic[predicted == 1].mean() >= 0.9
