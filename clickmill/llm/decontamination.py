@@ -154,7 +154,7 @@ def _rare_seeds(ngrams: DataFrame, corpus_counts: DataFrame) -> DataFrame:
 
 
 def _lined_up(hits: DataFrame) -> DataFrame:
-    """Where two or more hits of an item line up, or one if the item has no other seed."""
+    """Where two or more seeds of an item line up, or one if the item has no other."""
     in_line = Window.partitionBy("doc_id", "item").orderBy("diagonal")
     jumps = F.col("diagonal") - F.lag("diagonal").over(in_line) > MAX_DRIFT
     extent = F.min("start").alias("first"), F.max("start").alias("last")
@@ -162,8 +162,8 @@ def _lined_up(hits: DataFrame) -> DataFrame:
         hits.withColumn("diagonal", F.col("place") - F.col("item_place"))
         .withColumn("line", F.count_if(jumps).over(in_line))
         .groupBy("doc_id", "item", "line", "seeds")
-        .agg(*extent, F.count("*").alias("hits"))
-        .where("hits >= least(seeds, 2)")
+        .agg(*extent, (F.min("item_place") < F.max("item_place")).alias("several"))
+        .where("several or seeds = 1")
         .select("doc_id", "item", "first", "last")
     )
 
