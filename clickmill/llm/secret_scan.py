@@ -8,6 +8,7 @@ So a key that stands alone is found once keys like it were seen after ``token =`
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -41,18 +42,35 @@ _TOKENS = "array<struct<start: int, end: int, kind: string, value: string>>"
 
 
 @dataclass(frozen=True)
-class Formats:
-    """Automata of credentials, each with the least fit that it accepts, and of ordinary tokens."""
+class Format:
+    """One kind of credential: its automaton, and how short and ill-fitting a token may be."""
+
+    automaton: Automaton
+    min_chars: float
+    min_fit: float
+
+    @classmethod
+    def infer(cls, values: list[bytes]) -> "Format":
+        automaton = infer_automaton(values)
+        examples = [(len(value), automaton.log_likelihood(value) / len(value)) for value in values]
+        min_chars, min_fit = np.quantile(examples, 0.02, axis=0, method="lower")
+        return cls(automaton, min_chars, min_fit - FIT_MARGIN)
+
+    def log_likelihood(self, value: bytes) -> float:
+        fit = self.automaton.log_likelihood(value)
+        return fit if len(value) >= self.min_chars and fit >= self.min_fit * len(value) else -np.inf
+
 
-    automata: list[tuple[Automaton, float]]
+@dataclass(frozen=True)
+class Formats:
+    credentials: list[Format]
     ordinary: Automaton
 
     def log_odds(self, token: str) -> float:
         """The log-likelihood ratio of the best format that fits an ASCII token, or -inf."""
         value = token.encode()
-        fits = [(automaton.log_likelihood(value), floor) for automaton, floor in self.automata]
-        fitting = [fit for fit, floor in fits if fit >= floor * len(value)]
-        return max(fitting) - self.ordinary.log_likelihood(value) if fitting else -np.inf
+        best = max((kind.log_likelihood(value) for kind in self.credentials), default=-np.inf)
+        return best - self.ordinary.log_likelihood(value)
 
 
 def scan_secrets(
@@ -107,19 +125,18 @@ def learn_formats(credentials: DataFrame, ordinary: DataFrame, max_examples: int
     pool = credentials.select("kind", "value").where(printable).distinct()
     turn = (F.xxhash64("value") / 2.0**64 + 0.5) * F.col("count")
     drawn = pool.join(pool.groupBy("kind").count(), "kind").orderBy(turn, "kind", "value")
+    by_kind = groupby(sorted(drawn.limit(max_examples).collect()), itemgetter(0))
+    kinds = [Format.infer([row.value.encode() for row in rows]) for _, rows in by_kind]
 
-    automata = []
-    for _, rows in groupby(sorted(drawn.limit(max_examples).collect()), itemgetter(0)):
-        values = [row.value.encode() for row in rows]
-        automaton = infer_automaton(values)
-        fits = [automaton.log_likelihood(value) / len(value) for value in values]
-        automata.append((automaton, float(np.quantile(fits, 0.02)) - FIT_MARGIN))
-
-    pairs = ordinary.select("value").distinct().mapInArrow(_count_pairs, "pair long, count long")
-    counts = np.zeros(SYMBOLS**2, np.int64)
-    for pair, count in pairs.groupBy("pair").sum("count").collect():
-        counts[pair] = count
-    return Formats(automata, bigram_automaton(counts.reshape(SYMBOLS, SYMBOLS)))
+    # Unlabelled secrets would make their own format look ordinary, so a second count omits them.
+    tokens, formats = ordinary.select("value").distinct(), None
+    for _ in range(2):
+        pairs = tokens.mapInArrow(partial(_count_pairs, formats), "pair long, count long")
+        counts = np.zeros(SYMBOLS**2, np.int64)
+        for pair, count in pairs.groupBy("pair").sum("count").collect():
+            counts[pair] = count
+        formats = Formats(kinds, bigram_automaton(counts.reshape(SYMBOLS, SYMBOLS)))
+    return formats
 
 
 def _pattern_matches(text: str) -> Iterator[tuple]:
@@ -142,10 +159,11 @@ def _find_tokens(texts: list[str]) -> dict[str, list]:
     return {"matches": matches, "candidates": candidates}
 
 
-def _count_pairs(batches: Batches) -> Batches:
+def _count_pairs(suspects: Formats | None, batches: Batches) -> Batches:
     counts = np.zeros(SYMBOLS**2, np.int64)
     for batch in batches:
-        joined = chr(END).join(["", *strings(batch["value"]), ""]).encode("ascii", "replace")
+        tokens = [t for t in strings(batch["value"]) if not suspects or suspects.log_odds(t) <= 0]
+        joined = "".join(token + chr(END) for token in ["", *tokens]).encode()
         symbols = np.frombuffer(joined, np.uint8).astype(np.int16)
         counts += np.bincount(symbols[:-1] * SYMBOLS + symbols[1:], minlength=len(counts))
     yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
