@@ -69,7 +69,7 @@ def test_an_account_that_buys_everything_counts_without_being_paired(spark):
 def test_a_steady_buyer_of_more_products_does_not_get_a_wide_basket_paired(spark):
     catalogue = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
     wide = activities(spark, purchases(1, [0])).withColumn("product_id", catalogue)
-    one_a_day = {"user_id": F.lit(2), "time_stamp": F.col("product_id").cast("long") * DAY_MS}
+    one_a_day = {"user_id": F.lit(2), "time_stamp": F.col("product_id").cast("long") * -DAY_MS}
     steady = wide.withColumns(one_a_day).union(activities(spark, purchases(2, [3, 8])))
 
     assert rows_of(bought_together(wide.union(steady)), "product_a", "product_b") == [(3, 8)]
