@@ -5,8 +5,8 @@ from clickmill.functions.buckets import HOUR_MS
 from clickmill.jobs import lake as lake_jobs
 from clickmill.jobs import loading
 from clickmill.jobs.lake import backfill, compact
-from clickmill.plans.catalog import expected_sql
-from clickmill.plans.lake.queries import lake_compaction, stream_lake_append
+from clickmill.plans.catalog import expand_sql
+from clickmill.plans.lake.queries import lake_compaction
 from clickmill.schemas import LAKE_ROW
 from clickmill.session import configured
 from clickmill.sinks.folder import Change
@@ -120,12 +120,12 @@ def test_compaction_keeps_to_its_hours_and_its_file_size(warehouse, monkeypatch)
 
 
 def test_the_compacted_lake_holds_every_streamed_activity(spark, odd_store):
-    expected = store_database(odd_store).sql(
-        f"""SELECT epoch_hour, product_id, count(*), count(DISTINCT user_id), sum(retail_price)
-            FROM ({expected_sql(stream_lake_append)}) GROUP BY ALL ORDER BY ALL"""
-    )
+    """Before compaction a partition has a file for each eight-hour batch that reached it."""
+    summary = """SELECT time_stamp // 3600000, product_id, count(*), count(DISTINCT user_id),
+            sum(retail_price), count(DISTINCT arrival_ms // 28800000), min(1)
+        FROM ({{valid_messages}}) GROUP BY ALL ORDER BY ALL"""
 
     found = rows_of(lake_compaction(spark, odd_store))
 
-    assert [row[:5] for row in found] == expected.fetchall()
-    assert {row[5:] for row in found} == {(1, 1), (2, 1), (3, 1)}
+    assert found == store_database(odd_store).sql(expand_sql(summary)).fetchall()
+    assert any(files_before > 1 for *_, files_before, _ in found)
