@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from clickmill.storage import Storage, base_name, join
 
+# Only a writer's last change can be repeated, so a long run keeps just this many of its records.
+KEPT_RECORDS = 100
+
 _REPLACES = "_replaces"
 
 
@@ -65,6 +68,8 @@ class ParquetFolder:
         if replaces is not None:
             replaces.select("file").write.parquet(join(staged, _REPLACES, "files"))
         self._storage.create_json(self._record_path(change), {"staged": base_name(staged)})
+        old_change = Change(change.writer, change.number - KEPT_RECORDS)
+        self._storage.discard(self._record_path(old_change))
 
     def publish(self, change: Change) -> None:
         """Move whatever is still hidden of a staged change into view.
