@@ -45,10 +45,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the third marked ``held_out``."""
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, of=3)
-    verdict = fit_language_model(docs.where(~held_out)).identify("text")
+    answer = fit_language_model(docs.where(~held_out)).identify("text")
     return (
-        docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
-        .select("doc_id", "held_out", "verdict.*")
+        docs.select("doc_id", held_out.alias("held_out"), answer.alias("answer"))
+        .select("doc_id", "held_out", "answer.*")
         .withColumnRenamed("language", "lang_pred")
     )
 

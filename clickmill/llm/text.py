@@ -47,10 +47,10 @@ def is_space(codes: np.ndarray) -> np.ndarray:
     return (codes == ord(" ")) | (codes - ord("\t") < 5)
 
 
-def _beyond_ascii(verdicts: np.ndarray, codes: np.ndarray, test: np.ufunc) -> np.ndarray:
+def _beyond_ascii(answers: np.ndarray, codes: np.ndarray, test: np.ufunc) -> np.ndarray:
     others = np.flatnonzero(codes > 127)
-    verdicts[others] = test(codes[others].view("U1"))
-    return verdicts
+    answers[others] = test(codes[others].view("U1"))
+    return answers
 
 
 def row_hashes(codes: Ragged) -> np.ndarray:

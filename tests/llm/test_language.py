@@ -63,12 +63,12 @@ def test_the_whole_of_a_very_long_text_decides(model):
     assert model.predict([text])["language"] == ["east"]
 
 
-def test_every_odd_row_gets_a_verdict(spark):
+def test_every_odd_row_gets_an_answer(spark):
     docs = odd_documents(spark, "kalomi sute").withColumn("lang", F.when(F.col("doc_id") < 5, "xx"))
 
-    verdict = fit_language_model(docs).identify("text")
+    answer = fit_language_model(docs).identify("text")
 
-    found = rows_of(docs.select(verdict.alias("verdict")).select("verdict.*"))
+    found = rows_of(docs.select(answer.alias("answer")).select("answer.*"))
     assert found == [("und", 0.0, True)] * 4 + [("xx", 1.0, False)] * 4
 
 
