@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.arrays import Ragged, runs
+from clickmill.llm.arrays import runs
 from clickmill.llm.batches import Batches, slices, strings, tuples
 from clickmill.llm.documents import id_and_text, one_per_id, with_results
 from clickmill.llm.keys import Postings, map_repeats
@@ -28,7 +28,7 @@ from clickmill.llm.tiles import in_tiles, map_tiles, slice_among
 from clickmill.llm.workspace import Store, workspace
 from clickmill.operators.graphs import connected_components
 from clickmill.operators.joins import attach
-from clickmill.scratch import materialize
+from clickmill.scratch import few_files, materialize
 
 # A slice of a group holds about this many lines or this many bytes, whichever is less.
 SLICE_LINES, SLICE_TEXT_BYTES = 256, 1 << 20
@@ -69,16 +69,16 @@ def deduplicate_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness())
     docs = one_per_id(docs)
     texts = id_and_text(docs)
     with workspace(docs.sparkSession) as store:
-        followers = store(_followers(texts, likeness))
+        followers = store(few_files(_followers(texts, likeness)))
         candidates = store(_candidates(texts, followers.where("not is_copy")))
         components = _components(candidates, likeness, store)
         removed = followers.where("is_copy").select("doc_id", "line_no")
         removed = removed.union(_all_but_first(candidates, components))
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
-        removals = materialize(removed.groupBy("doc_id").agg(numbers), "removed-lines")
+        removals = materialize(few_files(removed.groupBy("doc_id").agg(numbers)), "removed-lines")
 
     gone = F.col("removed_lines")
-    return with_results(docs, removals).withColumns(
+    return with_results(docs, removals.hint("shuffle_hash")).withColumns(
         {
             "text": F.when(gone.isNull(), F.col("text")).otherwise(_without_lines(gone)),
             "removed_lines": F.coalesce(gone, F.array()),
@@ -154,7 +154,7 @@ def _candidates(texts: DataFrame, followers: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("line_no", "groups")).alias("wanted"))
     )
     return (
-        texts.join(wanted, "doc_id")
+        texts.join(wanted.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.inline("wanted"))
         .select("doc_id", "line_no", "groups", F.get("lines", "line_no").alias("line"))
@@ -177,7 +177,7 @@ def _components(candidates: DataFrame, likeness: LineLikeness, store: Store) ->
 
     weight = F.greatest(F.lit(1 / SLICE_LINES), F.col("size") / SLICE_TEXT_BYTES)
     members = candidates.select("member", weight.alias("weight"), F.inline("groups"))
-    counts = store(members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("count")))
+    counts = store(few_files(members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("count"))))
     own = F.when(F.col("bands") == _ALL_BANDS, F.sequence(F.lit(0), F.col("count") - 1))
     sliced = (
         members.join(counts, "group")
@@ -189,13 +189,10 @@ def _components(candidates: DataFrame, likeness: LineLikeness, store: Store) ->
     if crowds.isEmpty():
         return components
 
-    crowded = store(
-        members.join(crowds, "group", "left_semi")
-        .join(components, "member", "left")
-        .withColumn("component", F.coalesce("component", "member"))
-    )
+    crowded = members.join(crowds, "group", "left_semi").join(components, "member", "left")
+    crowded = store(few_files(crowded.withColumn("component", F.coalesce("component", "member"))))
     largest = F.max(F.struct("count", "component"))["component"].alias("component")
-    mains = store(crowded.groupBy("group", "component").count().groupBy("group").agg(largest))
+    mains = crowded.groupBy("group", "component").count().groupBy("group").agg(largest)
     in_main = F.col("component") == F.col("main.component")
     bridges = verified(in_tiles(attach(crowded, mains, ["group"], "main"), in_main))
     if bridges.isEmpty():
