@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import MAX_BROADCAST_ROWS, attach
-from clickmill.scratch import cached, cut_lineage, materialize
+from clickmill.scratch import cached, cut_lineage, few_files, materialize
 from clickmill.session import task_count
 
 # Steps of the random walk that are planned and run as one job between two checkpoints.
@@ -25,9 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond", 2014) then turn each component into a
     star in a logarithmic number of passes, and never need more links than they began with.
     """
-    stars = materialize(_collapse_in_tasks(links).distinct(), "links")
+    stars = materialize(few_files(_collapse_in_tasks(links).distinct()), "links")
     while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)), "links")
+        stars = materialize(few_files(_small_star(_large_star(stars))), "links")
     centres = stars.select("peer", "peer").distinct()
     return stars.union(centres).toDF("node", "component")
 
