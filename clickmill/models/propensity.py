@@ -18,7 +18,7 @@ OFFER = ("product_id", "referrer", "retail_price", "product_discount_pct", "cart
 # Hashing fixes the size of the model, however many products and referrers there are.
 FEATURE_SLOTS = 1 << 15
 # Training ends only when the loss has stopped falling by more than this share.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 # No offer is scored closer than this to impossible or certain.
 MARGIN_OF_DOUBT = 1e-4
 
