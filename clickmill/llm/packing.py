@@ -6,6 +6,7 @@ It is packed by minimum bin slack, and each piece finds its slot by its rank amo
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import batched
 from math import isqrt
 from pathlib import Path
 
@@ -13,14 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.batches import Batches, arrow_schema, record_batch, slices, strings
+from clickmill.llm.batches import Batches, arrow_schema, record_batch, slices
 from clickmill.llm.bin_slack import minimum_slack_bins
 from clickmill.llm.documents import id_and_text, one_per_id
-from clickmill.llm.tokens import ID_BYTES, pack_ids, text_encoder
+from clickmill.llm.tokens import ID_BYTES, TextEncoder, pack_ids
 from clickmill.operators.joins import MAX_BROADCAST_ROWS
 from clickmill.operators.ordered import with_running
 from clickmill.scratch import materialize
 
+# Texts are tokenized so many bytes at a time; the more, the more of their words recur.
+TOKENIZED_BYTES = 1 << 25
+
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = "size long, low long, high long, per_bin long, first_sequence long, first_offset long"
 
@@ -50,11 +54,11 @@ def token_pieces(
             yield doc_id, number, start, len(piece) // ID_BYTES, piece
 
     def tokenize(batches: Batches) -> Batches:
-        encode, end = text_encoder(definition), pack_ids([end_id])
-        for part in slices(batches, size=1 << 20):
-            texts = zip(part["doc_id"].to_pylist(), strings(part["text"]))
-            rows = (row for doc_id, text in texts for row in pieces(doc_id, encode(text) + end))
-            yield record_batch(rows, schema)
+        encoder, end = TextEncoder(definition), pack_ids([end_id])
+        for part in slices(batches, size=TOKENIZED_BYTES):
+            encoded = zip(part["doc_id"].to_pylist(), encoder.encode(part["text"]), strict=True)
+            rows = (row for doc_id, ids in encoded for row in pieces(doc_id, ids + end))
+            yield from (record_batch(some, schema) for some in batched(rows, 1000))
 
     return id_and_text(one_per_id(docs)).mapInArrow(tokenize, _PIECE)
 
@@ -86,7 +90,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         "offset": F.col("first_offset") + before % F.col("per_bin") * F.col("size"),
     }
     kept = (F.col("row")[name].alias(name) for name in pieces.columns if name not in places)
-    return ranked.join(slots, in_slots).select(*kept, *(places[name].alias(name) for name in places))
+    added = (place.alias(name) for name, place in places.items())
+    return ranked.join(slots, in_slots).select(*kept, *added)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

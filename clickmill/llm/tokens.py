@@ -2,16 +2,19 @@
 
 import json
 import string
-import struct
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from clickmill.llm.arrays import Ragged, spans
+from clickmill.llm.batches import slices, strings
+
 ID_BYTES = 4
-# The words whose ids a task remembers, some 150 bytes each, before it starts afresh.
-CACHED_WORDS = 700_000
-_CACHED_WORD_BYTES = 64
 
 # The steps of a tokenizer that lower-cases, drops white space and encodes runs of letters alone.
 _WORDWISE_STEPS = [
@@ -26,73 +29,98 @@ _WORDWISE_STEPS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# Runs of Latin, Greek and Cyrillic letters, on which all versions of Unicode in use agree.
+_PLAIN_WORD = "^[a-zß-öø-ʯά-ώа-џ]+$"
 # Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
 _UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTED)}
-# Latin, Greek and Cyrillic end here; all versions of Unicode in use agree on their letters.
-_FIRST_OTHER_SCRIPT = "԰"
-_PUNCTUATION = string.punctuation.encode()
+_WORD_END = "</w>"
+_CALL_WORDS = 256
+
 
+def pack_ids(ids: Iterable[int]) -> bytes:
+    return np.fromiter(ids, "<u4").tobytes()
 
-def pack_ids(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
 
+class TextEncoder:
+    """Gives the ids of a tokenizer, defined by its JSON, without special tokens around them.
 
-def text_encoder(definition: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids, without special tokens, for a tokenizer's JSON."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encoder = _WordIds(tokenizer)
-    return encoder.by_word if _is_wordwise(tokenizer) else encoder.in_full
+    Tokenizing is costly and most words recur. So where a tokenizer is known to treat every word on
+    its own, each distinct word of a batch of texts goes through it once.
+    """
 
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None) == _WORD_END
+        self._is_wordwise = marks_ends and _steps(tokenizer) == _WORDWISE_STEPS
+        vocabulary = tokenizer.get_vocab()
+        self._last_ids = [vocabulary[token] for token in vocabulary if token.endswith(_WORD_END)]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; none for null."""
+        parts = slices([pa.record_batch({"text": texts})])
+        folded = (self._fold(text) for part in parts for text in strings(part["text"]))
+        words = pc.ascii_split_whitespace(pa.array(folded, pa.string(), size=len(texts)))
+        distinct = words.values.dictionary_encode()
+        ids = self._word_ids(distinct.dictionary)
+        starts, used = ids.starts, Ragged(distinct.indices.to_numpy(), np.diff(words.offsets))
+        for row, own in enumerate(used.rows()):
+            if words[row].is_valid:
+                yield ids.values[spans(starts[own], ids.sizes[own])].tobytes()
+            else:
+                yield self._in_full(texts.slice(row, 1)).values.tobytes()
 
-def _is_wordwise(tokenizer: Tokenizer) -> bool:
+    def _fold(self, text: str) -> str | None:
+        """A text as the tokenizer normalises it, or None if it cannot be encoded word by word."""
+        if not self._is_wordwise:
+            return None
+        # The tokenizer lower-cases letter by letter, so that it knows no final sigma.
+        folded = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        has_added = any(token in text or token in folded for token in self._added)
+        return folded if unicodedata.is_normalized("NFC", folded) and not has_added else None
+
+    def _word_ids(self, words: pa.Array) -> Ragged:
+        """Plain words are parted from the punctuation after them, which leaves fewer pieces."""
+        stems, spelled = pc.ascii_rtrim(words, string.punctuation), Ragged.from_binary(words, "u1")
+        cuts = np.where(_are_plain(stems), pc.binary_length(stems), spelled.sizes)
+        halves = Ragged(spelled.values, np.column_stack([cuts, spelled.sizes - cuts]).ravel())
+        pieces = halves.to_binary().view(pa.string()).dictionary_encode()
+
+        plain = _are_plain(pieces.dictionary)
+        kinds = pieces.dictionary.filter(plain), pieces.dictionary.filter(~plain)
+        ids = Ragged.stack([self._merged(kinds[0]), self._in_full(kinds[1])])
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        ids = ids.take(places[pieces.indices])
+        return Ragged(ids.values, ids.sizes.reshape(-1, 2).sum(axis=1))
+
+    def _merged(self, plain_words: pa.Array) -> Ragged:
+        """Plain words need none of the tokenizer's steps but their spelling in bytes."""
+        spelling, raw = np.arange(256, dtype="<u2"), Ragged.from_binary(plain_words, "u1")
+        spelling[_UNPRINTED] = 0x100 + np.arange(len(_UNPRINTED))
+        spelled = np.insert(spelling[raw.values], raw.starts, ord(" "))
+        merger, ids = Tokenizer(self._tokenizer.model), []
+        for part in np.split(spelled, np.flatnonzero(spelled == ord(" "))[::_CALL_WORDS]):
+            words = part.tobytes().decode("utf-16-le").split()
+            ids.append(np.array(merger.encode_batch_fast([words], True, False)[0].ids, "<u4"))
+        ends = np.flatnonzero(np.isin(ids := np.concatenate(ids), self._last_ids))
+        return Ragged(ids, np.diff(ends, prepend=-1))
+
+    def _in_full(self, texts: pa.Array) -> Ragged:
+        rows = [self._tokenizer.encode(t, add_special_tokens=False).ids for t in strings(texts)]
+        return Ragged(np.fromiter(chain(*rows), "<u4"), np.fromiter(map(len, rows), np.int64))
+
+
+def _are_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+
+def _steps(tokenizer: Tokenizer) -> list[dict]:
     stages = {"normalizers": tokenizer.normalizer, "pretokenizers": tokenizer.pre_tokenizer}
-    steps = [
+    return [
         step
         for name, stage in stages.items()
         if stage is not None
         for step in json.loads(stage.__getstate__()).get(name, [])
     ]
-    return steps == _WORDWISE_STEPS
-
-
-class _WordIds(dict[bytes, bytes]):
-    """The ids of the words seen so far. Most words recur, and tokenizing is the costly part."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def in_full(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def by_word(self, text: str) -> bytes:
-        """The same as ``in_full``, for a tokenizer with the wordwise steps."""
-        # The tokenizer lower-cases letter by letter, so that it knows no final sigma.
-        folded = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        if any(token in text or token in folded for token in self._added):
-            return self.in_full(text)
-        if not unicodedata.is_normalized("NFC", folded):
-            return self.in_full(text)
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, folded.encode().split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():
-            ids = pack_ids([token.id for token in self._merge(word.decode())])
-        else:
-            stem = word.rstrip(_PUNCTUATION)
-            letters = stem.decode()
-            if not letters.isalpha() or max(letters) >= _FIRST_OTHER_SCRIPT:
-                ids = self.in_full(word.decode())
-            elif stem != word:
-                ids = self[stem] + self[word[len(stem) :]]
-            else:
-                spelled = word.decode("latin-1").translate(_BYTE_SPELLING)
-                ids = pack_ids([token.id for token in self._merge(spelled)])
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids

@@ -2,16 +2,15 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickmill.llm.bin_slack import minimum_slack_bins
 from clickmill.llm.packing import assemble_sequences, pack_documents, place_pieces
 from clickmill.llm.queries import packed_pieces, tokenizer_file
-from clickmill.llm.tokens import ID_BYTES, pack_ids, text_encoder
+from clickmill.llm.tokens import ID_BYTES, TextEncoder, pack_ids
 from tests.llm.corpus import Writer, documents, odd_documents
 from tests.support import frame, read_rows, rows_of
 
@@ -26,17 +25,15 @@ def token_ids():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_the_tokenizer(name):
+def test_encoding_word_by_word_gives_the_ids_of_the_tokenizer(name):
     definition = tokenizer_file().with_name(name).read_text(encoding="utf-8")
-    tokenizer, encode = Tokenizer.from_str(definition), text_encoder(definition)
+    tokenizer, encoder, random = Tokenizer.from_str(definition), TextEncoder(definition), Random(0)
+    texts = ["".join(random.choices(AWKWARD, k=size % 9)) for size in range(10_000)]
+    texts += [f"a{character}b {character}." for character in map(chr, range(0x3000))]
 
-    def check(text):
-        assert encode(text) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    texts = st.lists(st.sampled_from(AWKWARD), max_size=10).map("".join) | st.text(max_size=10)
-    settings(max_examples=2000, deadline=None, database=None)(given(texts)(check))()
-    for character in map(chr, range(0x600)):
-        check(f"a{character}b {character}.")
+    for some in (texts, [None], [""], ["..."], ["<|endoftext|>\u0338"]):
+        expected = (tokenizer.encode(text or "", add_special_tokens=False).ids for text in some)
+        assert list(encoder.encode(pa.array(some, pa.string()))) == list(map(pack_ids, expected))
 
 
 @pytest.mark.parametrize("seed", range(20))
