@@ -28,11 +28,10 @@ from clickmill.llm.batches import slices, strings, tuples
 from clickmill.llm.documents import filter_by_id, id_and_text, one_per_id
 from clickmill.llm.keys import map_with_counts
 from clickmill.llm.text import shingles, spaced_words
-from clickmill.llm.tiles import in_tiles, map_tiles
+from clickmill.llm.tiles import in_tiles, map_tiles, unite
 from clickmill.llm.workspace import workspace
-from clickmill.operators.graphs import connected_components
 from clickmill.operators.joins import attach
-from clickmill.scratch import materialize
+from clickmill.scratch import few_files, materialize
 
 # A slice of a group holds about this many sets or this many n-grams, whichever is less.
 SLICE_SETS, SLICE_NGRAMS = 1024, 1 << 18
@@ -60,10 +59,10 @@ def similar_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) -
     exact = Fraction(threshold).limit_denominator(10_000)
     with workspace(docs.sparkSession) as store:
         sets = store(_ordered_sets(id_and_text(one_per_id(docs)), words, exact))
-        classes = sets.where("digest is not null").groupBy("digest")
-        classes = store(classes.agg(F.min("doc_id").alias("member"), F.count("*").alias("copies")))
+        summary = F.min("doc_id").alias("member"), F.count("*").alias("copies")
+        classes = store(few_files(sets.where("digest is not null").groupBy("digest").agg(*summary)))
         members = classes.join(sets.drop("digest"), F.col("member") == F.col("doc_id"))
-        tiled = in_tiles(store(_prefix_groups(members)), settled=F.lit(False))
+        tiled = in_tiles(store(few_files(_prefix_groups(members))), settled=F.lit(False))
         links = map_tiles(
             tiled.join(members.select("member", "copies", "n_shingles", "shared"), "member"),
             "shared",
@@ -71,7 +70,8 @@ def similar_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) -
             partial(_join_tile, exact),
             "member long, peer long, links long",
         )
-        return materialize(_per_document(sets, classes, store(links)), "similar-documents")
+        documents = _per_document(sets, classes, store(few_files(links)))
+        return materialize(few_files(documents), "similar-documents")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -118,7 +118,7 @@ def _ordered_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFram
 
 
 def _prefix_groups(members: DataFrame) -> DataFrame:
-    """A row for each ``member`` and ``group``, with the ``places`` in its prefix that lead there."""
+    """Each ``member`` of each ``group``, with the ``places`` in its prefix that lead there."""
     weight = F.greatest(F.lit(1 / SLICE_SETS), F.col("n_shingles") / SLICE_NGRAMS).alias("weight")
     postings = members.select("member", weight, F.posexplode("prefix").alias("place", "ngram"))
     holders = postings.groupBy("ngram").agg(F.min("member").alias("least"), F.count("*").alias("n"))
@@ -229,7 +229,7 @@ def _join_tile(
 
 
 def _per_document(sets: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select("member", "peer")).toDF("member", "component")
+    components = unite(links.select("member", "peer"))
     counts = links.groupBy("member").agg(F.sum("links").alias("links"))
     known = classes.join(components, "member", "left").join(counts, "member", "left")
     n_links = F.zeroifnull("links") + F.col("copies") - 1

@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.batches import Batches, arrow_schema, record_batch, slices, tuples
+from clickmill.operators.graphs import connected_components
 from clickmill.operators.joins import attach
 from clickmill.session import task_count
 
+# Each task of the union-find begins with about this many links.
+LINKS_PER_TASK = 1_000_000
+
 _TILE = ("group", "low", "high")
 _RESULT_ROWS = 10_000
 
@@ -78,3 +82,12 @@ def map_tiles(
     # A fixed number of tasks, since the work in a tile is not in proportion to its bytes.
     spread = tiled.repartition(task_count(tiled.sparkSession), *_TILE)
     return spread.sortWithinPartitions(*_TILE).mapInArrow(in_batches, schema)
+
+
+def unite(links: DataFrame) -> DataFrame:
+    """Each linked ``member`` and its ``component``, the least one, for a stored table of links.
+
+    Every task runs union-find on its share of the links, and rounds of joins merge their forests.
+    """
+    shares = links.coalesce(links.count() // LINKS_PER_TASK + 1)
+    return connected_components(shares).toDF("member", "component")
