@@ -18,15 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.arrays import runs
+from clickmill.llm.arrays import mix, runs
 from clickmill.llm.batches import Batches, slices, strings, tuples
 from clickmill.llm.documents import id_and_text, one_per_id, with_results
 from clickmill.llm.keys import Postings, map_repeats
 from clickmill.llm.minhash import MinHash
-from clickmill.llm.text import code_points, row_hashes, shingles
-from clickmill.llm.tiles import in_tiles, map_tiles, slice_among
+from clickmill.llm.text import code_points, shingles
+from clickmill.llm.tiles import in_tiles, map_tiles, slice_among, unite
 from clickmill.llm.workspace import Store, workspace
-from clickmill.operators.graphs import connected_components
 from clickmill.operators.joins import attach
 from clickmill.scratch import few_files, materialize
 
@@ -70,7 +69,7 @@ def deduplicate_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness())
     texts = id_and_text(docs)
     with workspace(docs.sparkSession) as store:
         followers = store(few_files(_followers(texts, likeness)))
-        candidates = store(_candidates(texts, followers.where("not is_copy")))
+        candidates = store(few_files(_candidates(texts, followers.where("not is_copy"))))
         components = _components(candidates, likeness, store)
         removed = followers.where("is_copy").select("doc_id", "line_no")
         removed = removed.union(_all_but_first(candidates, components))
@@ -92,7 +91,7 @@ def _normal_form(line: str) -> str:
 
 def _followers(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     """A row for every exact copy, and for every other line and lead with the ``bands`` shared."""
-    breaks = F.regexp_count("text", F.lit("\n"))
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     line_count = texts.agg(F.zeroifnull(F.sum(breaks + 1))).first()[0]
     return map_repeats(
         texts,
@@ -116,9 +115,10 @@ def _post_bands(likeness: LineLikeness, batches: Batches) -> Iterator[Postings]:
         if not lines:
             continue
         doc_ids, line_nos, contents = zip(*lines)
-        codes = code_points(contents, ending="")
-        bands = minhash.band_keys(shingles(codes, likeness.shingle_chars))
-        keys = np.column_stack([bands, row_hashes(codes)]) << _BAND_BITS | numbers
+        hashes = shingles(code_points(contents, ending=""), likeness.shingle_chars)
+        bands = minhash.band_keys(hashes)
+        whole = mix(bands.sum(axis=1) + hashes.reduce())
+        keys = np.column_stack([bands, whole]) << _BAND_BITS | numbers
         yield Postings.of(keys.ravel(), *np.repeat([doc_ids, line_nos], len(numbers), axis=1))
 
 
@@ -173,7 +173,7 @@ def _components(candidates: DataFrame, likeness: LineLikeness, store: Store) ->
     def verified(tiled: DataFrame) -> DataFrame:
         lines = tiled.join(candidates.select("member", "line"), "member")
         read, link = partial(_read_lines, likeness), partial(_link_lines, likeness)
-        return store(map_tiles(lines, "line", read, link, "node long, peer long"))
+        return store(few_files(map_tiles(lines, "line", read, link, "node long, peer long")))
 
     weight = F.greatest(F.lit(1 / SLICE_LINES), F.col("size") / SLICE_TEXT_BYTES)
     members = candidates.select("member", weight.alias("weight"), F.inline("groups"))
@@ -184,7 +184,7 @@ def _components(candidates: DataFrame, likeness: LineLikeness, store: Store) ->
         .withColumn("slice", F.explode(own.otherwise(F.array(slice_among(F.col("count"))))))
         .withColumns({"low": F.col("slice"), "high": F.col("slice"), "component": F.col("member")})
     )
-    components = connected_components(verified(sliced)).toDF("member", "component")
+    components = unite(verified(sliced))
     crowds = counts.where("count > 1")
     if crowds.isEmpty():
         return components
@@ -195,9 +195,7 @@ def _components(candidates: DataFrame, likeness: LineLikeness, store: Store) ->
     mains = crowded.groupBy("group", "component").count().groupBy("group").agg(largest)
     in_main = F.col("component") == F.col("main.component")
     bridges = verified(in_tiles(attach(crowded, mains, ["group"], "main"), in_main))
-    if bridges.isEmpty():
-        return components
-    return connected_components(components.union(bridges)).toDF("member", "component")
+    return components if bridges.isEmpty() else unite(components.union(bridges))
 
 
 def _read_lines(likeness: LineLikeness, part: pa.RecordBatch) -> Iterator[tuple]:

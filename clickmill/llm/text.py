@@ -93,15 +93,19 @@ def spaced_words(texts: Sequence[str]) -> Words:
 
 def ngrams(items: Ragged, width: int) -> Ragged:
     """The hash of every ``width`` consecutive items of each row, as wide as the items are."""
-    count = max(len(items.values) - width + 1, 0)
-    hashes = items.values[:count].copy()
-    for offset in range(1, width):
-        hashes *= _MULTIPLIERS[hashes.itemsize]
-        hashes += items.values[offset : offset + count]
+    hashes, covered = items.values, 1
+    base, modulus = _MULTIPLIERS[hashes.itemsize], 256**hashes.itemsize
+    # A polynomial hash by the binary digits of its width: doubled for each, and one longer for a 1.
+    for digit in f"{width:b}"[1:]:
+        hashes = hashes[:-covered] * pow(base, covered, modulus) + hashes[covered:]
+        covered *= 2
+        if digit == "1":
+            hashes = hashes[:-1] * base + items.values[covered:]
+            covered += 1
     sizes = np.maximum(items.sizes - width + 1, 0)
     in_one_row = np.ones(len(items.values), bool)
     in_one_row[spans(items.starts + sizes, items.sizes - sizes)] = False
-    return Ragged(mix(hashes[in_one_row[:count]]), sizes)
+    return Ragged(mix(hashes[in_one_row[: len(hashes)]]), sizes)
 
 
 def shingles(items: Ragged, width: int) -> Ragged:

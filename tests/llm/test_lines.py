@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from clickmill.llm import lines
+from clickmill.llm import lines, tiles
 from clickmill.llm.arrays import Ragged
 from clickmill.llm.lines import LineLikeness, deduplicate_lines
 from clickmill.llm.minhash import MinHash
@@ -52,6 +52,7 @@ def test_the_first_of_each_set_of_near_copies_stays(spark):
 @pytest.mark.parametrize("slice_lines", [256, 4], ids=["whole groups", "sliced groups"])
 def test_chains_of_edits_equal_brute_force(spark, monkeypatch, slice_lines):
     monkeypatch.setattr(lines, "SLICE_LINES", slice_lines)
+    monkeypatch.setattr(tiles, "LINKS_PER_TASK", 50)
     writer, pool = Writer(slice_lines), []
     for size, copies in [(12, 20), (25, 260), (60, 20)]:
         family = [writer.text(size)]
