@@ -14,6 +14,7 @@ from clickmill.llm.secret_scan import redact, scan_secrets
 from tests.llm.corpus import Writer, documents, odd_documents
 from tests.support import frame, read_rows, rows_of
 
+CREDENTIAL = "kind string, value string"
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
@@ -74,8 +75,9 @@ def test_patterns_keep_to_their_lengths_cases_and_order(spark):
         "ſecret=abcdefgh toKen=abcdefgh token\t=abcdefgh secret=token=abcdef token=token: abcdef",
     ]
 
-    found = [listed(spans) for _, spans in rows_of(scan_secrets(documents(spark, texts)))]
+    without_formats = scan_secrets(documents(spark, texts), frame(spark, CREDENTIAL, []))
 
+    found = [listed(spans) for _, spans in rows_of(without_formats)]
     assert found == [pattern_spans(text) for text in texts]
     assert found[0] == ["assign:11:35", "hex:11:35", "access:69:97", "hex:73:97"]
 
@@ -87,7 +89,7 @@ def test_a_key_that_stands_alone_is_found_by_its_format(spark, labelled):
     ordinary = [joint.join(writer.words(5)) for joint in "-_/." for _ in range(20)]
     ordinary += [made_up(random, "", string.digits, 16), "demo_" + "".join(writer.words(5))]
     texts = [f"Use {token}." for token in loose + ordinary]
-    credentials = frame(spark, "kind string, value string", [("demo", key) for key in examples])
+    credentials = frame(spark, CREDENTIAL, [("demo", key) for key in examples])
     if not labelled:
         texts, credentials = texts + [f"token={key}" for key in examples], None
     docs = documents(spark, texts)
