@@ -19,9 +19,6 @@ from clickmill.operators.journeys import product_moves
 from clickmill.operators.ordered import with_position
 from clickmill.scratch import materialize
 
-# Imaginary products in each shopper's history, spread over the aisles like everybody's.
-PRIOR_PRODUCTS = 10
-
 # Positions are listed page by page, because a shared account's list spans the catalogue.
 _PAGE_SIZE = 4096
 _PAIR = ["user_id", "product_id"]
@@ -32,6 +29,8 @@ class Recommender:
     history: DataFrame
     # Each product's share of the history and its position, overall and in its aisle.
     products: DataFrame
+    # Imaginary products in each shopper's history, spread over the aisles like everybody's.
+    prior: float
 
     @classmethod
     def fit(cls, activities: DataFrame) -> "Recommender":
@@ -51,16 +50,16 @@ class Recommender:
         )
         in_aisle = F.col("position") - F.col("first") + 1
         placed = products.join(aisles, "aisle").withColumn("in_aisle", in_aisle)
-        return cls(history, materialize(placed.drop("position", "first"), "aisles"))
+        products = materialize(placed.drop("position", "first"), "aisles")
+        return cls(history, products, _prior(_visits(history, products), products))
 
     def recommend(self, count: int = 10) -> DataFrame:
         """``rank_no``, ``product_id`` and ``score`` of every shopper's best unseen products."""
-        visits = self.history.join(self.products, "product_id").groupBy("user_id", "aisle").count()
-        liked = self._leaders(visits, ["aisle", "in_aisle"], count)
+        liked = self._leaders(_visits(self.history, self.products), ["aisle", "in_aisle"], count)
         candidates = self._unseen(liked.union(self._popular(count)))
         shoppers = self.history.groupBy("user_id").count()
-        liking = F.col("visits") / F.col("aisle_popularity") + PRIOR_PRODUCTS
-        score = F.col("popularity") * liking / (F.col("shopper.count") + PRIOR_PRODUCTS)
+        liking = F.col("visits") / F.col("aisle_popularity") + self.prior
+        score = F.col("popularity") * liking / (F.col("shopper.count") + self.prior)
         scored = attach(candidates, shoppers, ["user_id"], "shopper").withColumn("score", score)
         return _best(scored, count)
 
@@ -112,6 +111,24 @@ class Recommender:
         )
 
 
+def _visits(history: DataFrame, products: DataFrame) -> DataFrame:
+    return history.join(products, "product_id").groupBy("user_id", "aisle").count()
+
+
+def _prior(visits: DataFrame, products: DataFrame) -> float:
+    """From 1 to 99: the less, the more often two of a shopper's products share an aisle.
+
+    This is the moment estimate of a Dirichlet prior's weight.
+    """
+    size, share = F.col("count"), F.col("popularity")
+    together = F.try_divide(F.sum(size * (size - 1)), F.sum(size) * (F.sum(size) - 1))
+    seen = visits.groupBy("user_id").agg(together.alias("rate")).agg(F.avg("rate")).first()[0] or 0
+    pairs = F.sum(share * (F.col("aisle_popularity") - share)), F.sum(share * (1 - share))
+    by_chance = products.agg(F.try_divide(*pairs)).first()[0] or 0
+    loyalty = (seen - by_chance) / (1 - by_chance) if by_chance < 1 else 0
+    return 1 / min(max(loyalty, 0.01), 0.5) - 1
+
+
 def _links(activities: DataFrame) -> DataFrame:
     """How often shoppers move between two products, either way."""
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")

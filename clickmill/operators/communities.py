@@ -40,7 +40,8 @@ def communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     """Each node's ``gain`` over chance in its community, and that in the ``best`` one for it."""
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+    sizes = F.sum("degree").alias("volume"), F.count("*").alias("members")
+    volumes = nodes.groupBy(F.col("community").alias("option")).agg(*sizes)
     options = (
         links.join(nodes, F.col("target") == F.col("node"))
         .select("source", "community", "weight")
@@ -51,7 +52,11 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     )
     stays, degree = F.col("option") == F.col("community"), F.col("degree")
     gain = F.col("weight") - degree / total * (F.col("volume") - F.when(stays, degree).otherwise(0))
-    best = F.max(F.struct(gain.alias("gain"), stays, "option"))
+    # A single move is too little to tell a tie from chance, so it makes no node change its group.
+    # Of two nodes that are still on their own, only the greater goes over, or they might swap.
+    are_alone = (F.col("members") == 1) & (F.col("community") == F.col("node"))
+    is_open = stays | (degree > 1) & ~(are_alone & (F.col("option") > F.col("node")))
+    best = F.max(F.when(is_open, F.struct(gain.alias("gain"), stays, "option")))
     return (
         options.join(nodes, "node")
         .join(volumes, "option")
