@@ -25,6 +25,8 @@ from clickmill.session import task_count
 GROUP_KEYS = 1 << 19
 
 _COUNT_PARCEL = "receiver long, sender long, key binary, count binary"
+_LABEL_PARCEL = "receiver long, sender long, key binary, first binary, second binary"
+_FLAG_PARCEL = "receiver long, sender long, flags binary"
 _POSTING_PARCEL = (
     "receiver long, sender long, key binary, doc_id binary, place binary,"
     " first_doc_id binary, first_place binary"
@@ -78,6 +80,63 @@ def _add_counts(bucket: pa.Table) -> pa.Table:
     return _parcels(_senders(bucket, keys)[shared], bucket["receiver"][0].as_py(), contents)
 
 
+def map_with_variety(
+    docs: DataFrame,
+    key_count: int,
+    keys_of: Callable[[pa.Table], tuple[Ragged, np.ndarray]],
+    finish: Callable[[pa.Table, Ragged, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """``finish(block, keys, shared, varied)``, where ``keys_of`` adds two rows of 16-bit labels.
+
+    ``shared`` says which keys another document holds too. ``varied`` says for either label whether
+    it is 0 or differs anywhere that the key occurs. Keys that share a counter count as one key.
+    """
+    groups = _group_count(docs, key_count)
+
+    def summed_up(block: pa.Table) -> tuple:
+        keys, labels = keys_of(block)
+        counters = _bucket(keys.values, groups) << 32 | keys.values.astype(np.uint32)
+        return keys, *_agreed(counters, [*labels, keys.owners + 1])
+
+    def ask(block: pa.Table) -> pa.Table:
+        _, used, _, (first, second, _) = summed_up(block)
+        contents = {"key": used.astype(np.uint32), "first": first, "second": second}
+        return _parcels(used >> 32, block["block"][0].as_py(), contents)
+
+    def hand_back(block: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, _, users, (*_, holder) = summed_up(block)
+        flags = (holder == 0).astype(np.uint8)
+        if answers.num_rows:
+            flags |= Ragged.from_binary(answers.sort_by("sender")["flags"], np.uint8).values
+        flags = flags[users]
+        return finish(block, keys, flags & 1 > 0, np.stack([flags & 2 > 0, flags & 4 > 0]))
+
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).groupBy("block")
+    asked = blocks.applyInArrow(ask, _LABEL_PARCEL)
+    answers = asked.groupBy("receiver").applyInArrow(_compare_labels, _FLAG_PARCEL)
+    return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(hand_back, schema)
+
+
+def _compare_labels(bucket: pa.Table) -> pa.Table:
+    """Three bits for each key, in the order sent: it came twice, and either label varies."""
+    keys = Ragged.from_binary(bucket["key"], np.uint32)
+    labels = [Ragged.from_binary(bucket[name], np.uint16).values for name in ("first", "second")]
+    _, users, (first, second) = _agreed(keys.values, labels)
+    flags = ((np.bincount(users) > 1) + 2 * (first == 0) + 4 * (second == 0)).astype(np.uint8)
+    return _parcels(_senders(bucket, keys), bucket["receiver"][0].as_py(), {"flags": flags[users]})
+
+
+def _agreed(keys: np.ndarray, labels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list]:
+    """The distinct keys, each key's place among them, and their labels, or 0 where those differ."""
+    used, users = np.unique(keys, return_inverse=True)
+    agreed = [np.empty(len(used), own.dtype) for own in labels]
+    for common, own in zip(agreed, labels):
+        common[users] = own
+        common[users[common[users] != own]] = 0
+    return used, users, agreed
+
+
 class Postings(NamedTuple):
     """Occurrences of 64-bit keys, each with the earliest known occurrence of the same key."""
 
