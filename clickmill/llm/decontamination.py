@@ -28,21 +28,22 @@ SCORING = Scoring(match=2, edit=1)
 RARITY_FACTOR = 4
 # The rarest of every so many consecutive n-grams is a seed too.
 SEED_WINDOW = 4
-# An n-gram in this many times more items than an item's most specific one is template text.
+# An n-gram in this many times more items than an item's most specific one is shared text.
 TEMPLATE_FACTOR = 16
 # Hits line up if no more than this many words were added or dropped between them.
 MAX_DRIFT = 16
 # The filter has about 512 bits for each n-gram, and 32 MB at most.
 MAX_FILTER_BITS = 1 << 28
 
-_ALIGNED = "doc_id long, item long, start int, end int, points int, score double"
+_ALIGNED = "doc_id long, item long, specific boolean, start int, end int, points int, score double"
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """A passage is a leak if it has ``min_score`` of the points of a verbatim copy of the item.
 
-    For a long item, as many points as ``min_words`` verbatim words earn are enough.
+    For a long item, as many points as ``min_words`` verbatim words earn are enough, unless the
+    passage holds only text that many items share, such as a template.
     """
 
     min_score: float = 0.5
@@ -88,7 +89,7 @@ def _leaks(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
         hits = _ngrams(texts, "doc_id", rule.seed_words, among=seeds).join(seeds, "ngram")
         passages = _passages(store(few_files(_lined_up(hits))), items, texts)
         aligned = passages.mapInArrow(partial(_align, arrow_schema(_ALIGNED)), _ALIGNED)
-        long_enough = F.col("points") >= rule.min_words * SCORING.match
+        long_enough = F.col("specific") & (F.col("points") >= rule.min_words * SCORING.match)
         best = (
             aligned.where((F.col("score") >= rule.min_score) | long_enough)
             .groupBy("doc_id", F.col("item").alias("item_id"))
@@ -131,8 +132,12 @@ def _ngrams(texts: DataFrame, key: str, width: int, among: DataFrame | None = No
 
 
 def _rare_seeds(ngrams: DataFrame, corpus_counts: DataFrame) -> DataFrame:
-    """The ``ngram`` and ``item_place`` of each ``item``'s seeds, and how many ``seeds`` it has."""
-    whole = Window.partitionBy("item")
+    """The ``ngram`` and ``item_place`` of each ``item``'s seeds.
+
+    An item's ``specific`` text and its shared text each get their own, and ``seeds`` counts them.
+    """
+    whole = Window.partitionBy("item", "specific")
+    fewest_items = F.min("items").over(Window.partitionBy("item"))
     ahead = whole.orderBy("place").rowsBetween(0, SEED_WINDOW - 1)
     behind = whole.orderBy("place").rowsBetween(1 - SEED_WINDOW, 0)
     count = F.col("count")
@@ -143,28 +148,33 @@ def _rare_seeds(ngrams: DataFrame, corpus_counts: DataFrame) -> DataFrame:
         ngrams.join(holders, "ngram")
         .join(corpus_counts, "ngram", "left")
         .fillna({"count": 0})
-        .withColumn("specific", F.col("items") < TEMPLATE_FACTOR * F.min("items").over(whole))
-        .where("specific")
+        .withColumn("specific", F.col("items") < TEMPLATE_FACTOR * fewest_items)
         .withColumn("rarest", F.when(full_window, F.min(count).over(ahead)))
         .withColumn("is_seed", rare | (count == F.max("rarest").over(behind)))
         .where("is_seed")
         .withColumn("seeds", F.count("*").over(whole))
-        .select("item", "ngram", F.col("place").alias("item_place"), "seeds")
+        .select("item", "ngram", F.col("place").alias("item_place"), "specific", "seeds")
     )
 
 
 def _lined_up(hits: DataFrame) -> DataFrame:
-    """Where two or more seeds of an item line up, or one if the item has no other."""
+    """Where two or more seeds of an item line up, or one if its specific text has no other.
+
+    A site is ``specific`` if the seeds of that text suffice to mark it.
+    """
     in_line = Window.partitionBy("doc_id", "item").orderBy("diagonal")
     jumps = F.col("diagonal") - F.lag("diagonal").over(in_line) > MAX_DRIFT
     extent = F.min("start").alias("first"), F.max("start").alias("last")
+    several = F.min("item_place") < F.max("item_place")
+    own_place = F.when(F.col("specific"), F.col("item_place"))
+    specific = (F.min(own_place) < F.max(own_place)) | F.bool_or(F.expr("specific and seeds = 1"))
     return (
         hits.withColumn("diagonal", F.col("place") - F.col("item_place"))
         .withColumn("line", F.count_if(jumps).over(in_line))
-        .groupBy("doc_id", "item", "line", "seeds")
-        .agg(*extent, (F.min("item_place") < F.max("item_place")).alias("several"))
-        .where("several or seeds = 1")
-        .select("doc_id", "item", "first", "last")
+        .groupBy("doc_id", "item", "line")
+        .agg(*extent, several.alias("several"), specific.eqNullSafe(True).alias("specific"))
+        .where("several or specific")
+        .select("doc_id", "item", "specific", "first", "last")
     )
 
 
@@ -173,10 +183,11 @@ def _passages(sites: DataFrame, items: DataFrame, texts: DataFrame) -> DataFrame
     margin = 2 * F.length("item_text")
     offset = F.greatest(F.col("first") - margin, F.lit(0))
     passage = F.substring("text", offset + 1, F.col("last") + margin - offset)
+    excerpt = offset.alias("offset"), passage.alias("passage")
     return (
         sites.join(items.withColumnRenamed("text", "item_text"), "item")
         .join(filter_by_id(texts, sites, keep=True), "doc_id")
-        .select("doc_id", "item", "item_text", offset.alias("offset"), passage.alias("passage"))
+        .select("doc_id", "item", "specific", "item_text", *excerpt)
     )
 
 
@@ -185,11 +196,11 @@ def _align(schema: pa.Schema, batches: Batches) -> Batches:
         items = plain_words(strings(part["item_text"])).hashes.rows()
         words = plain_words(strings(part["passage"]))
         passages, rows = zip(words.hashes.rows(), words.hashes.starts), []
-        for (doc_id, item, offset), pattern, (passage, base) in zip(
-            tuples(part, "doc_id", "item", "offset"), items, passages
+        for (*site, offset), pattern, (passage, base) in zip(
+            tuples(part, "doc_id", "item", "specific", "offset"), items, passages
         ):
             points, start, end = smith_waterman(pattern, passage, SCORING)
             if points:
                 span = offset + words.starts[base + start], offset + words.ends[base + end - 1]
-                rows.append((doc_id, item, *span, points, points / (SCORING.match * len(pattern))))
+                rows.append((*site, *span, points, points / (SCORING.match * len(pattern))))
         yield record_batch(rows, schema)

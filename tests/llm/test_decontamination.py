@@ -1,6 +1,7 @@
 """The benchmark items here are made up for the test."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clickmill.llm.alignment import smith_waterman
@@ -57,6 +58,19 @@ def test_a_template_that_many_items_share_is_no_leak(spark):
     assert rows_of(found, "doc_id", "item_id") == [(1, 7)]
 
 
+@pytest.mark.parametrize("questions", [15, 16, 40])
+def test_a_reading_text_leaks_every_item_that_it_is_most_of(spark, questions):
+    writer = Writer()
+    reading = writer.text(200)
+    sizes = [300] + [15] * (questions - 1)
+    items = benchmark(spark, [f"{reading} {writer.text(size)}" for size in sizes])
+    docs = documents(spark, [f"{writer.text(30)} {reading} {writer.text(30)}", writer.text(200)])
+
+    found = benchmark_leaks(docs, items).where("score > 0.9")
+
+    assert rows_of(found, "doc_id", "item_id") == [(0, item) for item in range(1, questions)]
+
+
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
     item = "what is the made up answer"
     docs = odd_documents(spark, " ".join(map(str, range(200_000))) + f" {item}")
