@@ -36,8 +36,11 @@ LEARNED = "learned"
 MAX_EXAMPLE_CHARS = 128
 # How many nats for each character a token may fit a format worse than most of its examples do.
 FIT_MARGIN = 0.5
+# Tokens of this length are always scored, and shorter ones if a learned format is shorter.
+LONG_TOKEN_CHARS = 16
 
-_CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-][\w+/.-]{14,}[\w+/-]=*", re.ASCII)
+# Base64 ends in at most this many equals signs.
+_PADDING = 2
 _TOKENS = "array<struct<start: int, end: int, kind: string, value: string>>"
 
 
@@ -82,7 +85,7 @@ def scan_secrets(
     """``doc_id`` and ``spans`` for every row: the ``start``, ``end`` and ``kind`` of its secrets.
 
     Places are code points from 0 and ends are exclusive. Spans are in order of start, then of
-    ``PATTERNS``; those of kind ``learned`` overlap no other. Formats are learned from at most
+    ``PATTERNS``; those of kind ``learned`` lie within no other. Formats are learned from at most
     ``max_examples`` distinct ``credentials`` (``kind``, ``value``), drawn evenly from the kinds, or
     else from what the patterns match in ``docs``.
 
@@ -90,12 +93,15 @@ def scan_secrets(
     other, other columns are ignored, and an empty table gives an empty one. The secrets themselves
     are stored only while the scan runs.
     """
-    tokens = text_function(_find_tokens, f"matches {_TOKENS}, candidates {_TOKENS}")("text")
     with workspace(docs.sparkSession) as store:
-        found = store(docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*"))
+        found = store(_tokens(docs, LONG_TOKEN_CHARS))
         if credentials is None:
             credentials = found.select(F.inline("matches"))
         formats = learn_formats(credentials, found.select(F.inline("candidates")), max_examples)
+        shortest = min((kind.min_chars - _PADDING for kind in formats.credentials), default=np.inf)
+        if shortest < LONG_TOKEN_CHARS:
+            found = store(_tokens(docs, int(shortest)))
+            formats = learn_formats(credentials, found.select(F.inline("candidates")), max_examples)
 
         @F.arrow_udf("array<double>")
         def log_odds(values: pa.Array) -> pa.Array:
@@ -148,13 +154,21 @@ def _pattern_matches(text: str) -> Iterator[tuple]:
                     yield *match.span(match.lastindex), kind, secret
 
 
-def _find_tokens(texts: list[str]) -> dict[str, list]:
+def _tokens(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Each row's pattern ``matches``, and its ``candidates`` of ``min_chars`` before padding."""
+    rest = rf"[\w+/.-]{{{min_chars - 2},}}[\w+/-]" if min_chars > 1 else r"(?:[\w+/.-]*[\w+/-])?"
+    find = partial(_find_tokens, re.compile(rf"(?<![\w+/-])[\w+/-]{rest}=*", re.ASCII))
+    tokens = text_function(find, f"matches {_TOKENS}, candidates {_TOKENS}")("text")
+    return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
+
+
+def _find_tokens(candidate: re.Pattern, texts: list[str]) -> dict[str, list]:
     matches, candidates = [list(_pattern_matches(text)) for text in texts], []
     for text, matched in zip(texts, matches):
         taken = bytearray(len(text))
         for start, end, _, _ in matched:
             taken[start:end] = b"\1" * (end - start)
-        free = (token for token in _CANDIDATE.finditer(text) if taken.find(1, *token.span()) < 0)
+        free = (token for token in candidate.finditer(text) if taken.find(0, *token.span()) >= 0)
         candidates.append([(*token.span(), LEARNED, token[0]) for token in free])
     return {"matches": matches, "candidates": candidates}
 

@@ -101,6 +101,24 @@ def test_a_key_that_stands_alone_is_found_by_its_format(spark, labelled):
     assert masked[len(loose) :][: len(ordinary)] == [f"Use {token}." for token in ordinary]
 
 
+@pytest.mark.parametrize(
+    "alphabet, size",
+    [(string.ascii_uppercase + string.digits, 8), ("0123456789abcdef", 24)],
+    ids=["short", "around a hex run"],
+)
+def test_the_whole_of_a_lone_key_is_found(spark, alphabet, size):
+    random, writer = Random(2), Writer(syllables="ba de ki lo mu na pe ri so tu")
+    keys = [made_up(random, alphabet=alphabet, size=size) for _ in range(70)]
+    ordinary = [f"Use {'_'.join(writer.words(3))}." for _ in range(60)]
+    texts = [f"Use {key}." for key in keys[:10]] + ordinary + [f"token={key}" for key in keys[10:]]
+    docs = documents(spark, texts)
+
+    found = docs.join(scan_secrets(docs), "doc_id")
+
+    masked = [text for _, text in rows_of(found.select("doc_id", redact("text", "spans")))]
+    assert masked[:70] == [f"Use {'*' * len(keys[0])}."] * 10 + ordinary
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     found = scan_secrets(odd_documents(spark, "x" * 1_000_000 + " secret: " + "z" * 5000))
 
