@@ -26,6 +26,8 @@ GROUP_KEYS = 1 << 19
 
 _COUNT_PARCEL = "receiver long, sender long, key binary, count binary"
 _LABEL_PARCEL = "receiver long, sender long, key binary, first binary, second binary"
+_VALUE_PARCEL = "receiver long, sender long, key binary, value binary"
+_GREATEST_PARCEL = "receiver long, sender long, value binary"
 _FLAG_PARCEL = "receiver long, sender long, flags binary"
 _POSTING_PARCEL = (
     "receiver long, sender long, key binary, doc_id binary, place binary,"
@@ -137,6 +139,55 @@ def _agreed(keys: np.ndarray, labels: list[np.ndarray]) -> tuple[np.ndarray, np.
     return used, users, agreed
 
 
+def map_with_maxima(
+    docs: DataFrame,
+    key_count: int,
+    keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+    finish: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """``finish(block, maxima)``, where ``keys_of`` gives keys and a row of integers for each.
+
+    ``maxima`` has the greatest values that each key has anywhere. Every document needs a key, and
+    keys that share a counter count as one.
+    """
+    groups = _group_count(docs, key_count)
+
+    def summed_up(block: pa.Table) -> tuple:
+        keys, values = keys_of(block)
+        return _greatest(_bucket(keys, groups) << 32 | keys.astype(np.uint32), values)
+
+    def ask(block: pa.Table) -> pa.Table:
+        used, _, maxima = summed_up(block)
+        contents = {"key": used.astype(np.uint32), "value": maxima}
+        return _parcels(used >> 32, block["block"][0].as_py(), contents)
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        keys, name = Ragged.from_binary(bucket["key"], np.uint32), bucket["receiver"][0].as_py()
+        values = Ragged.from_binary(bucket["value"], np.int64).values
+        _, users, maxima = _greatest(keys.values, values.reshape(len(keys.values), -1))
+        return _parcels(_senders(bucket, keys), name, {"value": maxima[users]})
+
+    def hand_back(block: pa.Table, answers: pa.Table) -> pa.Table:
+        used, users, _ = summed_up(block)
+        maxima = Ragged.from_binary(answers.sort_by("sender")["value"], np.int64).values
+        return finish(block, maxima.reshape(len(used), -1)[users])
+
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).groupBy("block")
+    asked = blocks.applyInArrow(ask, _VALUE_PARCEL)
+    answers = asked.groupBy("receiver").applyInArrow(answer, _GREATEST_PARCEL)
+    return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(hand_back, schema)
+
+
+def _greatest(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, each key's place among them, and their greatest values as one item each."""
+    used, users = np.unique(keys, return_inverse=True)
+    maxima = np.full((len(used), values.shape[1]), np.iinfo(np.int64).min)
+    for greatest, own in zip(maxima.T, values.T):
+        np.maximum.at(greatest, users, own)
+    return used, users, maxima.view(f"V{maxima[0].nbytes}").ravel()
+
+
 class Postings(NamedTuple):
     """Occurrences of 64-bit keys, each with the earliest known occurrence of the same key."""
 
