@@ -77,7 +77,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(spans).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter("spans", lambda span: span["kind"] != LEARNED)
-    return scan_secrets(read_corpus_table(spark, data_dir)).select(
+    return scan_secrets(read_corpus_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *map(counted, ("assign", "access", "hex")),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

@@ -81,26 +81,28 @@ def scan_secrets(
     credentials: DataFrame | None = None,
     max_examples: int = 1000,
     min_log_odds: float = 10.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``spans`` for every row: the ``start``, ``end`` and ``kind`` of its secrets.
 
     Places are code points from 0 and ends are exclusive. Spans are in order of start, then of
     ``PATTERNS``; those of kind ``learned`` lie within no other. Formats are learned from at most
     ``max_examples`` distinct ``credentials`` (``kind``, ``value``), drawn evenly from the kinds, or
-    else from what the patterns match in ``docs``.
+    else from what the patterns match in ``docs``. An assignment's span is its value, or with
+    ``whole_matches`` everything from its key word on.
 
     A null or empty text has no spans, repeated rows and rows without an id are scanned like any
     other, other columns are ignored, and an empty table gives an empty one. The secrets themselves
     are stored only while the scan runs.
     """
     with workspace(docs.sparkSession) as store:
-        found = store(_tokens(docs, LONG_TOKEN_CHARS))
+        found = store(_tokens(docs, LONG_TOKEN_CHARS, whole_matches))
         if credentials is None:
             credentials = found.select(F.inline("matches"))
         formats = learn_formats(credentials, found.select(F.inline("candidates")), max_examples)
         shortest = min((kind.min_chars - _PADDING for kind in formats.credentials), default=np.inf)
         if shortest < LONG_TOKEN_CHARS:
-            found = store(_tokens(docs, int(shortest)))
+            found = store(_tokens(docs, int(shortest), whole_matches))
             formats = learn_formats(credentials, found.select(F.inline("candidates")), max_examples)
 
         @F.arrow_udf("array<double>")
@@ -145,25 +147,25 @@ def learn_formats(credentials: DataFrame, ordinary: DataFrame, max_examples: int
     return formats
 
 
-def _pattern_matches(text: str) -> Iterator[tuple]:
+def _pattern_matches(text: str, whole: bool) -> Iterator[tuple]:
     for kind, (pattern, min_chars) in PATTERNS.items():
         # The slowest pattern needs a sign that most prose lacks.
         if kind != "assign" or ":" in text or "=" in text:
             for match in re.finditer(pattern, text):
                 if len(secret := match[match.lastindex]) >= min_chars:
-                    yield *match.span(match.lastindex), kind, secret
+                    yield *match.span(0 if whole else match.lastindex), kind, secret
 
 
-def _tokens(docs: DataFrame, min_chars: int) -> DataFrame:
+def _tokens(docs: DataFrame, min_chars: int, whole: bool) -> DataFrame:
     """Each row's pattern ``matches``, and its ``candidates`` of ``min_chars`` before padding."""
     rest = rf"[\w+/.-]{{{min_chars - 2},}}[\w+/-]" if min_chars > 1 else r"(?:[\w+/.-]*[\w+/-])?"
-    find = partial(_find_tokens, re.compile(rf"(?<![\w+/-])[\w+/-]{rest}=*", re.ASCII))
+    find = partial(_find_tokens, re.compile(rf"(?<![\w+/-])[\w+/-]{rest}=*", re.ASCII), whole)
     tokens = text_function(find, f"matches {_TOKENS}, candidates {_TOKENS}")("text")
     return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 
-def _find_tokens(candidate: re.Pattern, texts: list[str]) -> dict[str, list]:
-    matches, candidates = [list(_pattern_matches(text)) for text in texts], []
+def _find_tokens(candidate: re.Pattern, whole: bool, texts: list[str]) -> dict[str, list]:
+    matches, candidates = [list(_pattern_matches(text, whole)) for text in texts], []
     for text, matched in zip(texts, matches):
         taken = bytearray(len(text))
         for start, end, _, _ in matched:

@@ -22,9 +22,9 @@ def made_up(random, prefix="demo_", alphabet=string.ascii_letters + string.digit
     return prefix + "".join(random.choices(alphabet, k=size))
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole=False):
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (start := match.start(0 if whole else group), rank, f"{kind}:{start}:{match.end(group)}")
         for rank, (kind, pattern, flags, group, size) in enumerate(
             [
                 ("assign", ASSIGNMENT, re.ASCII | re.IGNORECASE, 2, 6),
@@ -137,7 +137,7 @@ def test_an_empty_table_has_no_secrets(spark):
 def test_the_secrets_of_a_sample_store_are_those_of_the_patterns(spark, medium_store):
     expected = []
     for row in read_rows(medium_store, "documents"):
-        spans = ",".join(pattern_spans(row["text"]))
+        spans = ",".join(pattern_spans(row["text"], whole=True))
         counts = map(spans.count, ("assign", "access", "hex"))
         expected.append((row["doc_id"], *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
 
@@ -145,3 +145,16 @@ def test_the_secrets_of_a_sample_store_are_those_of_the_patterns(spark, medium_s
 
     assert found == sorted(expected)
     assert any(row[-1] for row in found)
+
+
+def test_the_digest_takes_an_assignment_from_its_key_word_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'a1' * 12}' passwd=short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = rows_of(document_secrets(spark, str(tmp_path)).drop("n_learned"))
+
+    spans = "assign:2:35,hex:11:35"
+    assert found == [
+        (0, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
