@@ -8,17 +8,20 @@ alike, the best products are found exactly without scoring anybody against the w
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.actions import is_known_action
 from clickmill.models.evaluation import Comparison
 from clickmill.operators.communities import communities
-from clickmill.operators.joins import attach
+from clickmill.operators.joins import MAX_BROADCAST_ROWS, attach
 from clickmill.operators.journeys import product_moves
 from clickmill.operators.ordered import with_position
 from clickmill.scratch import materialize
 
+# Candidates take far more room in memory than in a shuffle, so tasks are sized by their number.
+CANDIDATES_PER_TASK = 400_000
+
 # Positions are listed page by page, because a shared account's list spans the catalogue.
 _PAGE_SIZE = 4096
 _PAIR = ["user_id", "product_id"]
@@ -31,6 +34,8 @@ class Recommender:
     products: DataFrame
     # Imaginary products in each shopper's history, spread over the aisles like everybody's.
     prior: float
+    # How many products of each aisle a shopper's history has.
+    visits: DataFrame
 
     @classmethod
     def fit(cls, activities: DataFrame) -> "Recommender":
@@ -51,22 +56,25 @@ class Recommender:
         in_aisle = F.col("position") - F.col("first") + 1
         placed = products.join(aisles, "aisle").withColumn("in_aisle", in_aisle)
         products = materialize(placed.drop("position", "first"), "aisles")
-        return cls(history, products, _prior(_visits(history, products), products))
+        visits = materialize(_visits(history, products), "visits")
+        return cls(history, products, _prior(visits, products), visits)
 
     def recommend(self, count: int = 10) -> DataFrame:
         """``rank_no``, ``product_id`` and ``score`` of every shopper's best unseen products."""
-        liked = self._leaders(_visits(self.history, self.products), ["aisle", "in_aisle"], count)
-        candidates = self._unseen(liked.union(self._popular(count)))
-        shoppers = self.history.groupBy("user_id").count()
         liking = F.col("visits") / F.col("aisle_popularity") + self.prior
         score = F.col("popularity") * liking / (F.col("shopper.count") + self.prior)
-        scored = attach(candidates, shoppers, ["user_id"], "shopper").withColumn("score", score)
-        return _best(scored, count)
+        shoppers = self._shoppers()
+        aisles = attach(self.visits, shoppers, ["user_id"], "shopper")
+        aisles = aisles.withColumn("visits", F.col("count"))
+        anywhere = shoppers.withColumns({"visits": F.lit(0), "shopper": F.struct("count")})
+        liked = self._leaders(aisles, ["aisle", "in_aisle"], score, count)
+        popular = self._leaders(anywhere, ["overall"], score, count)
+        return self._best_unseen(liked.union(popular), count)
 
     def most_popular(self, count: int = 10) -> DataFrame:
         """Like ``recommend``, by popularity alone."""
-        candidates = self._unseen(self._popular(count))
-        return _best(candidates.withColumn("score", F.col("popularity")), count)
+        popular = self._leaders(self._shoppers(), ["overall"], F.col("popularity"), count)
+        return self._best_unseen(popular, count)
 
     def evaluate(self, recommended: DataFrame, later: DataFrame, count: int = 10) -> Comparison:
         """Of the shoppers who later turn to products new to them, the share offered one."""
@@ -85,30 +93,42 @@ class Recommender:
         rates = hits.agg(*(F.avg(F.signum(name)) for name in lists))
         return Comparison("hit rate", *rates.first())
 
-    def _popular(self, count: int) -> DataFrame:
-        seen = self.history.groupBy("user_id").count()
-        return self._leaders(seen, ["overall"], count).withColumn("count", F.lit(0))
+    def _shoppers(self) -> DataFrame:
+        return self.visits.groupBy("user_id").agg(F.sum("count").alias("count"))
 
-    def _leaders(self, seen: DataFrame, ranking: Sequence[str], count: int) -> DataFrame:
+    def _leaders(
+        self, seen: DataFrame, ranking: Sequence[str], score: Column, count: int
+    ) -> DataFrame:
         """Someone who has seen n products finds ``count`` new ones among the top n + ``count``."""
         depth = F.col("count") + count
         page_end = F.least(F.col("page") + (_PAGE_SIZE - 1), depth)
+        strategy = "broadcast" if self.products.count() <= MAX_BROADCAST_ROWS else "shuffle_hash"
         return (
             seen.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE))))
             .withColumn(ranking[-1], F.explode(F.sequence("page", page_end)))
-            .join(self.products, list(ranking))
-            .select(*_PAIR, "count")
+            .join(self.products.hint(strategy), list(ranking))
+            .select(*_PAIR, score.alias("score"))
         )
 
-    def _unseen(self, candidates: DataFrame) -> DataFrame:
-        """One row per candidate outside the history, with the shopper's ``visits`` to its aisle."""
-        return (
+    def _best_unseen(self, candidates: DataFrame, count: int) -> DataFrame:
+        """Every shopper's best candidates outside the history; a long list is ranked in shards."""
+        shards = F.ceil(F.col("count") / _PAGE_SIZE).alias("shards")
+        wide = self._shoppers().select("user_id", shards).where("shards > 1")
+        rows = 3 * self.history.count() + 2 * count * self.visits.count()
+        cores = candidates.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, rows // CANDIDATES_PER_TASK)
+        unseen = (
             candidates.unionByName(self.history, allowMissingColumns=True)
-            .groupBy(*_PAIR)
-            .agg(F.max("count").alias("visits"), F.bool_or(F.isnull("count")).alias("seen"))
+            .join(F.broadcast(wide), "user_id", "left")
+            .select(*_PAIR, "score", F.pmod(F.xxhash64("product_id"), "shards").alias("shard"))
+            .repartition(tasks, "user_id", "shard")
+            .groupBy(*_PAIR, "shard")
+            .agg(F.max("score").alias("best"), F.bool_or(F.isnull("score")).alias("seen"))
             .where("not seen")
-            .join(self.products, "product_id")
+            .withColumnRenamed("best", "score")
         )
+        shortlists = _best(unseen, ["user_id", "shard"], count)
+        return _best(shortlists.repartition(tasks, "user_id"), ["user_id"], count)
 
 
 def _visits(history: DataFrame, products: DataFrame) -> DataFrame:
@@ -136,7 +156,7 @@ def _links(activities: DataFrame) -> DataFrame:
     return moves.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _best(scored: DataFrame, count: int) -> DataFrame:
-    merit = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+def _best(scored: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    merit = Window.partitionBy(*key).orderBy(F.desc("score"), "product_id")
     rank = F.row_number().over(merit).alias("rank_no")
     return scored.select("user_id", rank, "product_id", "score").where(F.col("rank_no") <= count)

@@ -6,6 +6,7 @@ from statistics import fmean
 import pytest
 
 from clickmill.functions.buckets import to_millis
+from clickmill.models import recommendations
 from clickmill.models.recommendations import Recommender
 from clickmill.plans.estimates.queries import product_recommendations
 from tests.support import activities, activity, read_rows, rows_of
@@ -70,3 +71,21 @@ def test_a_product_with_many_even_links_leads_to_them(spark):
 
     assert offered(recommender.most_popular()) == set(popular[:10])
     assert offered(recommender.recommend()) == set(spokes[:10])
+
+
+def test_more_candidates_make_more_tasks_and_the_same_lists(spark, monkeypatch):
+    histories = [range(60), *(range(user % 70, user % 70 + 3) for user in range(400))]
+    rows = [
+        activity(step, user_id=user, product_id=product)
+        for user, products in enumerate(histories)
+        for step, product in enumerate(products)
+    ]
+    recommender = Recommender.fit(activities(spark, rows))
+    expected = rows_of(recommender.recommend())
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 300)
+    monkeypatch.setattr(recommendations, "_PAGE_SIZE", 16)
+
+    found = recommender.recommend().selectExpr("*", "spark_partition_id()").collect()
+
+    assert sorted(row[:-1] for row in found) == expected and len(expected) == 4010
+    assert max(Counter(row[-1] for row in found).values()) <= 300
