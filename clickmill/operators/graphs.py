@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import batched
+from math import log, ulp
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,9 @@ def walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     node_count = nodes.count()
     # While the scores are few enough to broadcast, links stay with their target and a step needs no
     # shuffle. Beyond that they stay with their source. A node has at most one link to each other.
-    is_small = node_count <= MAX_BROADCAST_ROWS
+    # Every step broadcasts anew, so the limit is for all steps together.
+    most_steps = max(-log(max(tolerance, ulp(1))) / (1 - damping), STEPS_PER_CHECKPOINT)
+    is_small = node_count * most_steps <= MAX_BROADCAST_ROWS
     arranged = _link_shares(links, nodes, damping).repartition(
         task_count(links.sparkSession), "target" if is_small else "source"
     )
@@ -108,7 +111,7 @@ def walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
         settled = shares.count() == 0
         while not settled:
             for _ in range(STEPS_PER_CHECKPOINT):
-                state = _walk_step(shares, F.broadcast(state) if is_small else state)
+                state = _walk_step(shares, state.hint("broadcast" if is_small else "shuffle_hash"))
             state, moved = _checkpoint_walk(state, node_count)
             settled = moved <= tolerance
 

@@ -1,3 +1,5 @@
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import pairwise
 from random import Random
 
@@ -62,3 +64,23 @@ def test_scores_too_many_to_broadcast_are_shuffled_to_the_same_result(spark, mon
 
     scores = [score for *_, score in rows_of(found)]
     assert scores == pytest.approx(stationary_shares(weights, 0.2), abs=1e-9)
+
+
+def test_scores_are_not_broadcast_if_all_steps_together_would_send_too_many(spark, monkeypatch):
+    plans, cut_lineage = [], graphs.cut_lineage
+
+    def recording(rows):
+        stored = cut_lineage(rows)
+        with redirect_stdout(StringIO()) as plan:
+            rows.explain()
+        plans.append(plan.getvalue())
+        return stored
+
+    monkeypatch.setattr(graphs, "cut_lineage", recording)
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_ROWS", 100)
+    ring = [(node, (node + 1) % 50, 1) for node in range(50)]
+
+    found = graphs.walk_scores(frame(spark, LINKS, ring))
+
+    assert [score for *_, score in rows_of(found)] == pytest.approx([1 / 50] * 50)
+    assert min(plan.count("ShuffledHashJoin") for plan in plans) >= graphs.STEPS_PER_CHECKPOINT
