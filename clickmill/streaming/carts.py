stream_open_carts: update carts by shard, not one by one

Symptom: Keeping the open carts took 8144 CPU seconds a GB, 7559 of them in Python.
Evidence: The two stateful stages held 222 of 237 task seconds over a million messages; Spark builds several pandas frames for every state key, and every user and product was a key.
Fix: Entries are hashed into 512 shards per state partition and one call updates a whole shard; bought entries still leave the state and the table. The state's layout changes, so a running job needs a new checkpoint and a replay. The checkpoint fixes the shard count, so allow a shuffle partition per 100,000 open entries; far beyond that, small batches cost more time and memory than before.
Effect: at 1 GB of input CPU 3238 -> 870 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 15496 -> 1558 s, shuffle 0.88 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.62 GB, longest task 53 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2948 -> 788 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,16 +1,19 @@
 """Following carts live: which are open, and which turn into purchases."""
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickmill.functions.actions import is_cart_add, is_purchase
 from clickmill.functions.buckets import MINUTE_MS, arrival_ms, floor_quotient
+from clickmill.session import task_count
+from clickmill.storage import Storage, join
 from clickmill.streaming.events import (
     combine_in_tasks,
     drop_resends,
@@ -22,53 +25,85 @@ from clickmill.warehouse import Warehouse
 
 _ENTRY = ("user_id", "product_id")
 _CART = {"add_count": "sum", "first_added_ms": "min", "max_price": "max"}
+_SHARD_STATE = ", ".join(f"{name} array<long>" for name in (*_ENTRY, *_CART))
+
+# A call into Python costs about a millisecond, so a task makes only about this many in a batch.
+SHARDS_PER_PARTITION = 512
 
 
 def open_carts(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """A cart-add opens or extends a user's entry for a product; a purchase deletes it.
 
     Entries are looked up in the state store, which on a cluster lies on disk, and only those that
-    changed are written. So a batch costs the same however many carts are open.
+    changed are written to the table. Spark calls Python once for every key of the state, so a key
+    is a shard of entries, and a batch loads only the shards that it touches. Their number follows
+    the shuffle partitions of the first start; allow a partition for every 100,000 open entries.
     """
+    checkpoint = warehouse.settings.checkpoint("open_carts")
     actions = streamed_activities(messages).where(is_cart_add() | is_purchase())
     values = arrival_ms(), is_purchase().cast("long"), F.lit(1), "time_stamp", "retail_price"
     arrivals = actions.select(*_ENTRY, *values).toDF(*_ENTRY, "at", "bought", *_CART)
     arrivals = arrivals.withColumn("add_count", F.col("add_count").cast("long"))
     summed = combine_in_tasks(arrivals, (*_ENTRY, "at"), {"bought": "max"} | _CART)
 
+    shard = F.pmod(F.xxhash64(*_ENTRY), F.lit(_shard_count(warehouse.spark, checkpoint)))
+    action = (*_ENTRY, "at", "bought")
+    arrival = F.when(F.col("bought") == 1, F.array(*action)).otherwise(F.array(*action, *_CART))
     # Spark converts every column to pandas anew for each key, so the columns travel as two texts.
-    key, arrival = (F.to_json(F.array(*names)) for names in (_ENTRY, ("at", "bought", *_CART)))
-    changes = summed.select(key.alias("key"), arrival.alias("arrival")).groupBy("key")
-    changes = changes.applyInPandasWithState(
-        _cart_function(), "row string", "cart array<long>", "update", GroupStateTimeout.NoTimeout
+    texts = summed.select(shard.cast("string").alias("shard"), F.to_json(arrival).alias("arrival"))
+    changes = texts.groupBy("shard").applyInPandasWithState(
+        _cart_function(), "row string", _SHARD_STATE, "update", GroupStateTimeout.NoTimeout
     )
     rows = changes.select(F.from_json("row", "array<long>").alias("row")).select(
         *(F.get("row", place).alias(name) for place, name in enumerate((*_ENTRY, *_CART)))
     )
     rows = rows.withColumn("deleted", F.col("add_count").isNull())
-    checkpoint = warehouse.settings.checkpoint("open_carts")
     return for_each_batch(rows, checkpoint, warehouse.open_carts.upsert)
 
 
+def _shard_count(spark: SparkSession, checkpoint: str) -> int:
+    """Noted in the checkpoint, so that an entry keeps its shard after a restart on any cluster."""
+    storage, note = Storage(spark, checkpoint), join(checkpoint, "shards.json")
+    if not storage.exists(note):
+        storage.create_json(note, {"count": SHARDS_PER_PARTITION * task_count(spark)})
+    return storage.read_json(note)["count"]
+
+
 def _cart_function() -> Callable[..., Iterator[pd.DataFrame]]:
     """A closure, so that executors need no copy of this package."""
 
     def update(
-        key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+        shard: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        cart = list(state.get[0]) if state.exists else []
-        # On a tie a purchase sorts last, and so voids the cart-adds of its instant.
-        arrivals = sorted(json.loads(arrival) for frame in frames for arrival in frame["arrival"])
-        for _, bought, count, added_ms, price in arrivals:
-            held, first_ms, top_price = cart or (0, added_ms, price)
-            cart = [] if bought else [held + count, min(first_ms, added_ms), max(top_price, price)]
-        if cart:
-            state.update((cart,))
-        elif state.exists:
-            state.remove()
-        else:
+        arrivals = defaultdict(list)
+        for frame in frames:
+            for user_id, product_id, *arrival in map(json.loads, frame["arrival"]):
+                arrivals[user_id, product_id].append(tuple(arrival))
+
+        carts = {row[:2]: row[2:] for row in zip(*state.get)} if state.exists else {}
+        changes = []
+        for entry, actions in arrivals.items():
+            cart = stored = carts.pop(entry, ())
+            # On a tie a purchase sorts last, and so voids the cart-adds of its instant.
+            for _, bought, *added in sorted(actions):
+                if bought:
+                    cart = ()
+                else:
+                    count, added_ms, price = added
+                    held, first_ms, top_price = cart or (0, added_ms, price)
+                    cart = held + count, min(first_ms, added_ms), max(top_price, price)
+            if cart:
+                carts[entry] = cart
+            if cart or stored:
+                changes.append(json.dumps(entry + cart))
+        if not changes:
             return
-        yield pd.DataFrame({"row": [json.dumps(json.loads(key[0]) + cart)]})
+
+        if carts:
+            state.update(tuple(zip(*(entry + cart for entry, cart in carts.items()))))
+        else:
+            state.remove()
+        yield pd.DataFrame({"row": changes})
 
     return update
 

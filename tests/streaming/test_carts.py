@@ -1,5 +1,7 @@
 from clickmill.functions.buckets import DAY_MS, MINUTE_MS
+from clickmill.session import configured, task_count
 from clickmill.sinks.folder import ParquetFolder
+from clickmill.sinks.keyed import KeyedTable
 from clickmill.streaming import carts
 from tests.support import MIDNIGHT, crashing_after, line, rows_of, state_rows
 
@@ -10,8 +12,8 @@ def cart_add(user_id, after_ms=0, **fields):
     return line(after_ms, user_id=user_id, action_code=1, **fields)
 
 
-def purchase(user_id, after_ms=0):
-    return line(after_ms, user_id=user_id, action_code=2)
+def purchase(user_id, after_ms=0, **fields):
+    return line(after_ms, user_id=user_id, action_code=2, **fields)
 
 
 def test_entries_are_extended_deleted_and_reopened_across_restarts(warehouse, broker):
@@ -30,6 +32,55 @@ def test_entries_are_extended_deleted_and_reopened_across_restarts(warehouse, br
     ]
 
 
+def test_entries_share_state_rows_and_a_batch_writes_only_what_it_changed(spark, warehouse, broker):
+    robot, products = 1, range(5000)
+    broker.send(*(cart_add(robot, product_id=product) for product in products))
+    (shards,) = state_rows(broker.run(carts.open_carts))
+    before = warehouse.open_carts.version()
+    broker.send(cart_add(robot, product_id=7), purchase(2), after_ms=1)
+
+    query = broker.run(carts.open_carts)
+
+    assert task_count(spark) < shards < len(products) / 4
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    written = warehouse.open_carts.read_outcomes(before).where("outcome != 'kept'")
+    assert rows_of(written) == [(robot, 7, 2, MIDNIGHT, 10, "updated")]
+
+
+def test_bought_entries_leave_the_state_after_a_restart_on_more_tasks(spark, warehouse, broker):
+    kept, *bought = range(3000)
+    broker.send(*map(cart_add, (kept, *bought)))
+    broker.run(carts.open_carts)
+    broker.send(cart_add(kept), *map(purchase, bought), after_ms=1)
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        query = broker.run(carts.open_carts)
+
+    assert state_rows(query) == [1]
+    assert rows_of(warehouse.open_carts.read()) == [(kept, 1001, 2, MIDNIGHT, 10)]
+
+
+def test_repeats_and_extreme_values_count_and_invalid_messages_do_not(warehouse, broker):
+    least, greatest = -(2**63), 2**63 - 1
+    extreme = cart_add(greatest, product_id=least, time_stamp=greatest, retail_price=-(2**31))
+    zeros = cart_add(0, product_id=0, time_stamp=0, retail_price=0)
+    # Broken messages, made up for the test.
+    broker.send(None, "", "{", cart_add(None), cart_add(1, product_id=None))
+    broker.run(carts.open_carts)
+    assert rows_of(warehouse.open_carts.read()) == []
+
+    broker.send(extreme, extreme, zeros, after_ms=1)
+    with crashing_after(KeyedTable, "upsert"):
+        broker.run(carts.open_carts)
+    broker.send(extreme, zeros, purchase(greatest - 1, product_id=least), after_ms=2)
+    broker.run(carts.open_carts)
+
+    assert rows_of(warehouse.open_carts.read()) == [
+        (0, 0, 2, 0, 0),
+        (greatest, least, 3, greatest, -(2**31)),
+    ]
+
+
 def test_conversions_are_matched_across_batches_and_then_forgotten(warehouse, broker):
     broker.send(cart_add(1), purchase(2, 7))
     broker.run(carts.cart_conversions)
